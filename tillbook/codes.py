@@ -9,6 +9,9 @@ CLOSURE_SUBCLASS = "postotal"
 FIRST_STORE = 100
 LAST_STORE = 999
 
+# The store that also supplies distant ones, where a recall starts unless told otherwise.
+SUPPLYING_STORE = 101
+
 # Document types of a ticket.
 SALE = "sale"
 CANCELLATION = "sale-cancel"

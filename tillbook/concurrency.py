@@ -2,18 +2,27 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Results of `actions`, in order. A failure is raised only after every action has ended."""
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of `actions`, in order. A failure is raised only after every action has ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """The result of `action` for each key, all run together."""
+    actions = {key: partial(action, key) for key in keys}
+    return dict(zip(actions, run_together(spark, *actions.values())))

@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
+HOURS_PER_DAY = 24
+DAYS_PER_WEEK = 7
 
 
 def _origin() -> Column:
@@ -47,6 +49,21 @@ def within_days(moment: str, first_day: date, last_day: date) -> Column:
     return condition
 
 
+def before_day(moment: str, day: date) -> Column:
+    """Whether a moment lies before the start of a day, in a form that scans can use."""
+    return F.col(moment) < day_literal(day).cast("timestamp_ntz")
+
+
+def earliest_day(moment: str) -> Column:
+    """Aggregate: the first day, within the range of Python's dates; `date.max` if there is none."""
+    return F.greatest(F.least(F.min(day_of(moment)), day_literal(date.max)), day_literal(date.min))
+
+
+def latest_day(moment: str) -> Column:
+    """Aggregate: the last day, within the range of Python's dates; `date.min` if there is none."""
+    return F.least(F.greatest(F.max(day_of(moment)), day_literal(date.min)), day_literal(date.max))
+
+
 def second_number(moment: str) -> Column:
     """A number that two moments share exactly when they lie in the same whole second."""
     return (F.col(moment) - _origin()).cast("long")

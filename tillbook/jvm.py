@@ -1,36 +1,10 @@
-"""The few things that PySpark offers no Python call for. Nothing else in the package touches the JVM.
+"""The few things that PySpark offers no Python call for, apart from files (see `sources.files`)."""
 
-File operations go through Hadoop's file system, so every path can be on HDFS or an object store.
-"""
-
-from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of what lies directly in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder in `parent`, to be removed with its contents when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise FileExistsError(f"cannot create a new folder at {path}")
-    file_system.deleteOnExit(location)
-    return path
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size of a relation: from its files, or a huge number when it has no statistics."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -46,6 +20,11 @@ def set_property(spark: SparkSession, name: str, value: str) -> None:
     spark._jvm.java.lang.System.setProperty(name, value)
 
 
+def connect_once(spark: SparkSession, url: str) -> None:
+    """Open and close a JDBC connection, which is how an embedded database is started and stopped."""
+    spark._jvm.java.sql.DriverManager.getConnection(url).close()
+
+
 def sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
     """The SQLSTATE of the database error behind a failed JDBC call, if there is one."""
     cause = error.java_exception
@@ -54,8 +33,3 @@ def sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
             return cause.getSQLState()
         cause = cause.getCause()
     return None
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import codes
@@ -23,20 +23,21 @@ _LEDGER_NAMES = {
 }
 
 
-def closing_records(
-    totals: DataFrame, stores: Sequence[int] | None = None, register: int | None = None
-) -> DataFrame:
-    """The totals records that close a register of a trading store, optionally of chosen ones only."""
-    wanted = (
-        (F.col("subclass") == codes.CLOSURE_SUBCLASS)
-        & F.col("localid").between(codes.FIRST_STORE, codes.LAST_STORE)
-        & F.col("pos").isNotNull()
-    )
+def of_registers(stores: Sequence[int] | None = None, register: int | None = None) -> Column:
+    """Whether a row belongs to a register of a trading store, optionally to chosen ones only."""
+    wanted = F.col("localid").between(codes.FIRST_STORE, codes.LAST_STORE) & F.col("pos").isNotNull()
     if stores is not None:
         wanted &= F.col("localid").isin(*stores)
     if register is not None:
         wanted &= F.col("pos") == register
-    return totals.where(wanted)
+    return wanted
+
+
+def closing_records(
+    totals: DataFrame, stores: Sequence[int] | None = None, register: int | None = None
+) -> DataFrame:
+    """The totals records that close a register of a trading store, optionally of chosen ones only."""
+    return totals.where((F.col("subclass") == codes.CLOSURE_SUBCLASS) & of_registers(stores, register))
 
 
 def closure_ranges(totals: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillbook import codes
 from tillbook.functions.clock import day_of, time_text
-from tillbook.functions.money import round3, split_net_first, sum_or_zero, times, whole_amount
+from tillbook.functions.money import round3, split_net_first, sum_or_zero, to_units, whole_amount
 from tillbook.keys import CLOSURE, STORELESS_TICKET, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.ordered import number_rows
 from tillbook.operators.relational import broadcast_if_small, count_rows
-from tillbook.operators.tickets import is_guide, within_bounds
+from tillbook.operators.tickets import has_key, is_guide, within_bounds
 from tillbook.parameters import Bounds
 
 
@@ -42,7 +42,7 @@ def guide_scans(
         F.col("thenumber").alias("documentnumber"),
         "item",
         F.col("umsignedquantity").alias("quantity"),
-        whole_amount(F.col("amount")).alias("amount"),
+        whole_amount("amount").alias("amount"),
         day_of("opendate").alias("date"),
         time_text("opendate").alias("hour"),
         "patent",
@@ -87,17 +87,18 @@ def guide_header(lines: DataFrame) -> DataFrame:
 
 def guide_detail(lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
     """Quantity, value and VAT per closure, guide and item, numbered through all guides of the closure."""
-    net, tax = split_net_first(F.col("amount"), vat_rate)
+    net, tax = split_net_first(to_units("amount"), vat_rate)
+    copies = F.col("copies")
     sums = (
-        lines.dropna(subset=["z", "documentnumber", "item"])
+        lines.where(has_key(["z", "documentnumber", "item"]))
         .groupBy(*CLOSURE, "documentnumber", "item")
         .agg(
-            round3(sum_or_zero(times("quantity", "copies"))).alias("quantity"),
-            sum_or_zero(F.col("amount") * F.col("copies")).alias("amount"),
-            sum_or_zero(times(net, "copies")).alias("netamount"),
-            sum_or_zero(times(tax, "copies")).alias("taxamount"),
+            round3(sum_or_zero(to_units("quantity") * copies)).alias("quantity_units"),
+            sum_or_zero(F.col("amount") * copies).alias("amount"),
+            sum_or_zero(net * copies).alias("netamount_units"),
+            sum_or_zero(tax * copies).alias("taxamount_units"),
         )
-        .where(F.col("quantity") != 0)
+        .where(F.col("quantity_units") != 0)
     )
     numbered = number_rows(
         sums, CLOSURE, order=["documentnumber", "item"], block=F.col("documentnumber"), name="position"

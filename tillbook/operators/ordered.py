@@ -5,7 +5,7 @@ summed up in one row, only those summaries are scanned per group, and each block
 starting from what came before it. The input is read twice, so materialize an expensive one first.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -94,20 +94,22 @@ def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], momen
     return scanned.where(F.col("_event").isNull()).withColumnRenamed("preceding", name).drop("_event", "overall")
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group of n non-null values: `value_count`, and for each percent p the value at rank ceil(p n / 100)."""
-    histogram = count_rows(rows.where(F.col(value).isNotNull()), [*keys, value], "frequency")
-    cumulated = scan_in_blocks(
-        histogram,
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's different non-null values with their `frequency`, ready for `percentile`.
+
+    `preceding` counts the group's smaller values, repeats included, and `overall` all its values.
+    """
+    return scan_in_blocks(
+        count_rows(rows.where(F.col(value).isNotNull()), [value, *keys], "frequency"),
         keys,
         order=[value],
         block=magnitude_block(F.col(value)),
         value=F.col("frequency"),
         aggregate=F.sum,
     )
-    reached = (or_zero("preceding") + F.col("frequency")) * 100
-    percentiles = [
-        F.min(F.when(reached >= F.col("overall") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return cumulated.groupBy(*keys).agg(F.sum("frequency").alias("value_count"), *percentiles)
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Aggregate over a group's `ranked_values`: of its n values, the one at rank ceil(percent n / 100)."""
+    reached = (or_zero("preceding") + F.col("frequency")) * 100 >= F.col("overall") * percent
+    return F.min(F.when(reached, F.col(value)))

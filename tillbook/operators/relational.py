@@ -3,20 +3,42 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import jvm
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
+
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 # The longest array that `repeat_copies` builds.
 _COPIES_PER_CHUNK = 100_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind a stored table, or a filter or aggregate of one, are small enough to broadcast."""
+    return jvm.estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Ask for a broadcast if the table is known to be small; otherwise leave the choice to run time."""
-    return F.broadcast(lookup) if jvm.estimated_bytes(lookup) <= max_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def allowing_skew_split(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its own keys, with rows that may crowd onto one key.
+
+    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle. This
+    makes the planner forget that the aggregate is partitioned already, without changing its partitions.
+    """
+    return aggregate.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[str]]) -> DataFrame:
+    """A few rows of text as part of the plan, where `createDataFrame` would start Python workers."""
+    values = (F.lit(value) for row in rows for value in row)
+    return spark.range(1, numPartitions=1).select(F.stack(F.lit(len(rows)), *values).alias(*columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

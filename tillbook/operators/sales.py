@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 from tillbook import codes
 from tillbook.functions.clock import second_number
 from tillbook.functions.money import (
-    AMOUNT,
+    UNITS_PER_WHOLE,
     mean3,
     or_zero,
     round3,
     split_net_first,
     split_tax_first,
     sum_or_zero,
-    times,
+    to_units,
 )
-from tillbook.keys import CLOSURE, REGISTER, TICKET
+from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.relational import broadcast_if_small, union_all
 from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale
 
-# A discount is stamped slightly after its ticket, so the two are matched to the whole second.
-TICKET_SECOND = [*REGISTER, "ticketnumber", "second"]
-DISCOUNTED_ITEM = [*TICKET_SECOND, "item"]
-
 
 def with_second(rows: DataFrame) -> DataFrame:
     """Add the `second` by which discounts find their ticket."""
@@ -37,48 +33,62 @@ def discount_totals(discounts: DataFrame) -> DataFrame:
     return (
         with_second(discounts)
         .groupBy(*DISCOUNTED_ITEM)
-        .agg(F.count("*").alias("discount_rows"), sum_or_zero("discountamount").cast(AMOUNT).alias("discountamount"))
+        .agg(F.count("*").alias("discount_rows"), sum_or_zero(to_units("discountamount")).alias("discountamount_units"))
     )
 
 
-def net_scans(scans: DataFrame) -> DataFrame:
-    """Sum a ticket's scans and voids per item, description, price and measure."""
+def net_scans(scans: DataFrame, measures: DataFrame) -> DataFrame:
+    """Sum a ticket's scans and voids per item, description, price and measure. Unknown measures drop out.
+
+    This comes before any other shuffle of the scans, so that copies of a scan never travel one by one.
+    """
+    known = broadcast_if_small(measures.select(F.col("id").alias("idmeasure")))
     return (
         scans.where(has_key())
-        .groupBy(*TICKET, "item", "description", "unitamount", F.col("measure").alias("idmeasure"))
-        .agg(F.sum("umsignedquantity").alias("umquantity"), F.sum("signednationalamount").alias("amount"))
+        .withColumnRenamed("measure", "idmeasure")
+        .join(known, "idmeasure", "left_semi")
+        .groupBy(*TICKET, "item", "description", to_units("unitamount").alias("unitamount_units"), "idmeasure")
+        .agg(
+            F.sum(to_units("umsignedquantity")).alias("umquantity_units"),
+            F.sum(to_units("signednationalamount")).alias("amount_units"),
+        )
     )
 
 
-def attach_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Give every line its item's whole discount, or 0. An item at two prices gets it on both lines."""
+def attach_discounts(netted: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Give every netted line its item's whole discount, or 0. An item at two prices gets it on both lines."""
     totals = discount_totals(discounts).drop("discount_rows")
-    matched = with_second(lines).join(totals, DISCOUNTED_ITEM, "left")
-    return matched.withColumn("discountamount", or_zero("discountamount")).drop("second")
+    matched = with_second(netted).join(totals, DISCOUNTED_ITEM, "left")
+    return matched.withColumn("discountamount_units", or_zero("discountamount_units")).drop("second")
+
 
+def sum_per_ticket(discounted: DataFrame) -> DataFrame:
+    """Netted, discounted lines as one row per ticket, which is all that a header needs."""
+    sums = [F.sum(name).alias(name) for name in ("umquantity_units", "amount_units", "discountamount_units")]
+    return discounted.groupBy(*TICKET).agg(*sums)
 
-def sale_lines(documents: DataFrame, scans: DataFrame, measures: DataFrame, discounts: DataFrame) -> DataFrame:
-    """The netted, discounted lines of the receipts and invoices among `documents` (see `sale_documents`).
 
-    Lines with an unknown measure drop out. Scans are summed before they are first shuffled, and the wide
-    columns of the ticket, its closure and the measure are joined last.
+def attach_documents(discounted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Netted, discounted lines under each receipt or invoice among `documents` (see `sale_documents`).
+
+    A repeated ticket multiplies its quantities and amounts, but not its discounts.
     """
-    units = measures.select(F.col("id").alias("idmeasure"), F.col("name").alias("descripcion"), "decimals")
     return (
-        attach_discounts(net_scans(scans), discounts)
-        .join(documents.where(is_fiscal()), TICKET)
-        .join(broadcast_if_small(units), "idmeasure")
-        .withColumns({name: times(name, "copies") for name in ("umquantity", "amount")})
-        .drop("copies", "rounded")
+        discounted.join(documents.where(is_fiscal()), TICKET)
+        .withColumns({name: F.col(name) * F.col("copies") for name in ("umquantity_units", "amount_units")})
+        .drop("copies", "rounded_units")
     )
 
 
-def sold_gross(condition: Column) -> Column:
-    """Aggregate: amounts less discounts of the sold lines that meet a condition.
+def with_measure(rows: DataFrame, measures: DataFrame) -> DataFrame:
+    """Add the name (`descripcion`) and the `decimals` of each row's unit of measure."""
+    labels = measures.select(F.col("id").alias("idmeasure"), F.col("name").alias("descripcion"), "decimals")
+    return rows.join(broadcast_if_small(labels), "idmeasure")
 
-    A line without an amount still takes its discount off.
-    """
-    return sum_or_zero(F.when(is_sale() & condition, or_zero("amount") - F.col("discountamount")))
+
+def sold_units() -> Column:
+    """What a line adds to its closure's gross sales. One without an amount still takes its discount off."""
+    return F.when(is_sale(), or_zero("amount_units") - F.col("discountamount_units"))
 
 
 def sales_header(closures: DataFrame, lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
@@ -86,21 +96,22 @@ def sales_header(closures: DataFrame, lines: DataFrame, vat_rate: Decimal = code
 
     Cancellations are never subtracted; only their discounts are reported. VAT is worked out once per sum.
     """
+    discount, invoice_type = F.col("discountamount_units"), F.col("invoicetype")
     sums = (
         union_all([lines, closures.select(*CLOSURE)])
         .groupBy(*CLOSURE)
         .agg(
-            sum_or_zero(F.when(is_sale(), F.col("discountamount"))).alias("discountamountsale"),
-            sum_or_zero(F.when(is_cancellation(), F.col("discountamount"))).alias("discountamountsalecancel"),
-            sold_gross(F.col("invoicetype") == codes.RECEIPT).alias("grossamountboleta"),
-            sold_gross(F.col("invoicetype") == codes.INVOICE).alias("grossamountfactura"),
+            sum_or_zero(F.when(is_sale(), discount)).alias("discountamountsale_units"),
+            sum_or_zero(F.when(is_cancellation(), discount)).alias("discountamountsalecancel_units"),
+            sum_or_zero(F.when(invoice_type == codes.RECEIPT, sold_units())).alias("grossamountboleta_units"),
+            sum_or_zero(F.when(invoice_type == codes.INVOICE, sold_units())).alias("grossamountfactura_units"),
         )
-        .withColumn("grossamounttotal", F.col("grossamountboleta") + F.col("grossamountfactura"))
+        .withColumn("grossamounttotal_units", F.col("grossamountboleta_units") + F.col("grossamountfactura_units"))
     )
     splits = {}
     for part in ("boleta", "factura", "total"):
-        net, tax = split_net_first(F.col(f"grossamount{part}"), vat_rate)
-        splits |= {f"netamount{part}": net, f"taxamount{part}": tax}
+        net, tax = split_net_first(F.col(f"grossamount{part}_units"), vat_rate)
+        splits |= {f"netamount{part}_units": net, f"taxamount{part}_units": tax}
     return as_fact(sums.withColumns(splits), "sales_header")
 
 
@@ -110,38 +121,36 @@ def sales_detail(lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFr
     It need not add up to the header: VAT is rounded per line, a line worth exactly nothing is valued at 1,
     and unlabelled lines, items whose quantity nets to 0 and closures without a Z number are left out.
     """
-    discounted = F.col("amount") - F.col("discountamount")
-    sold = lines.where(is_sale() & has_key(["item", "description", "z"]))
-    valued = sold.withColumn("gross", F.when(discounted == 0, 1).otherwise(discounted))
-    sale = split_net_first(F.col("gross"), vat_rate)
-    discount = split_tax_first(F.col("discountamount"), vat_rate)
-    per_line = {
-        "umquantity": F.col("umquantity"),
-        "discountamount": F.col("discountamount"),
-        "grossamount": F.col("gross"),
-        "taxamount": sale.tax,
-        "netamount": sale.net,
-        "discounttaxamount": discount.tax,
-        "discountnetamount": discount.net,
-    }
-    sums = valued.groupBy(*CLOSURE, "item", "description", "invoicetype").agg(
-        *(round3(sum_or_zero(value)).alias(name) for name, value in per_line.items())
+    discounted = F.col("amount_units") - F.col("discountamount_units")
+    sale = split_net_first(F.col("grossamount_units"), vat_rate)
+    discount = split_tax_first(F.col("discountamount_units"), vat_rate)
+    unrounded = ("umquantity_units", "discountamount_units", "grossamount_units")
+    sums = (
+        lines.where(is_sale() & has_key(["item", "description", "z"]))
+        .withColumn("grossamount_units", F.when(discounted == 0, UNITS_PER_WHOLE).otherwise(discounted))
+        .groupBy(*CLOSURE, "item", "description", "invoicetype")
+        .agg(
+            *(round3(sum_or_zero(name)).alias(name) for name in unrounded),
+            sum_or_zero(sale.tax).alias("taxamount_units"),
+            sum_or_zero(sale.net).alias("netamount_units"),
+            sum_or_zero(discount.tax).alias("discounttaxamount_units"),
+            sum_or_zero(discount.net).alias("discountnetamount_units"),
+        )
     )
-    return as_fact(sums.where(F.col("umquantity") != 0), "sales_detail")
+    return as_fact(sums.where(F.col("umquantity_units") != 0), "sales_detail")
 
 
-def item_prices(lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
+def item_prices(lines: DataFrame, measures: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
     """Mean prices and discount per closure, item, description and measure. Every sold line weighs the same."""
-    labels = ["item", "description", "idmeasure", "descripcion", "decimals"]
-    price = split_net_first(F.col("unitamount"), vat_rate)
+    price = split_net_first(F.col("unitamount_units"), vat_rate)
     means = (
-        lines.where(is_sale() & has_key([*labels, "z"]))
-        .groupBy(*CLOSURE, *labels)
+        lines.where(is_sale() & has_key(["item", "description", "z"]))
+        .groupBy(*CLOSURE, "item", "description", "idmeasure")
         .agg(
-            mean3(F.col("unitamount")).alias("unitamount"),
-            mean3(price.net).alias("netunitamount"),
-            mean3(price.tax).alias("taxunitamount"),
-            mean3(F.col("discountamount")).alias("discountamount"),
+            mean3("unitamount_units").alias("unitamount_units"),
+            mean3(price.net).alias("netunitamount_units"),
+            mean3(price.tax).alias("taxunitamount_units"),
+            mean3("discountamount_units").alias("discountamount_units"),
         )
     )
-    return as_fact(means, "item_prices")
+    return as_fact(with_measure(means, measures).where(has_key(["descripcion", "decimals"])), "item_prices")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import codes
-from tillbook.functions.money import split_tax_first, times
+from tillbook.functions.money import split_tax_first, to_units
 from tillbook.keys import CLOSURE, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.relational import broadcast_if_small
@@ -30,11 +30,13 @@ def with_card_type(payments: DataFrame) -> DataFrame:
 def closure_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
     """What was paid for the sales among held `documents`, per closure, mode, card type and invoice type."""
     tender = ["paymentmode", "cardtypespdh4"]
-    per_ticket = payments.where(has_key()).groupBy(*TICKET, *tender).agg(F.sum("amount").alias("amount"))
     return (
-        per_ticket.join(documents.where(is_sale()), TICKET)
+        payments.where(has_key())
+        .groupBy(*TICKET, *tender)
+        .agg(F.sum(to_units("amount")).alias("amount_units"))
+        .join(documents.where(is_sale()), TICKET)
         .groupBy(*CLOSURE, *tender, "invoicetype")
-        .agg(F.sum(times("amount", "copies")).alias("grossamount"))
+        .agg(F.sum(F.col("amount_units") * F.col("copies")).alias("grossamount_units"))
     )
 
 
@@ -48,9 +50,10 @@ def payment_totals(
 
     A null and an empty card type are summed apart but shown alike, so two rows can have the same labels.
     """
-    takings = with_card_type(with_mode(paid.where(F.col("grossamount") > 0), modes, excluded_modes))
-    net, tax = split_tax_first(F.col("grossamount"), vat_rate)
-    return as_fact(takings.withColumns({"netamount": net, "taxamount": tax}), "tenders")
+    gross = F.col("grossamount_units")
+    takings = with_card_type(with_mode(paid.where(gross > 0), modes, excluded_modes))
+    net, tax = split_tax_first(gross, vat_rate)
+    return as_fact(takings.withColumns({"netamount_units": net, "taxamount_units": tax}), "tenders")
 
 
 def rounding_totals(documents: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def rounding_totals(documents: DataFrame) -> DataFrame:
     sums = (
         documents.where(is_sale() & is_fiscal())
         .groupBy(*CLOSURE, "invoicetype")
-        .agg(F.sum("rounded").alias("grossamount"))
+        .agg(F.sum("rounded_units").alias("grossamount_units"))
     )
     labels = {
         "paymentid": F.lit(codes.ROUNDING_MODE),
@@ -70,6 +73,11 @@ def rounding_totals(documents: DataFrame) -> DataFrame:
     return as_fact(sums.withColumns(labels), "tenders")
 
 
+def is_rounding() -> Column:
+    """Whether a row of the tender table is cash rounding rather than a payment."""
+    return (F.col("paymentid") == codes.ROUNDING_MODE) & F.col("name").eqNullSafe(codes.ROUNDING_NAME)
+
+
 def without_cancelling_rounding(rounding: DataFrame) -> DataFrame:
     """Drop a closure's rounding rows, of which it has two at most, when they add up to 0."""
     closure_sum = F.sum("grossamount").over(Window.partitionBy(*CLOSURE))

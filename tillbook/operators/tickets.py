@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook import codes
 from tillbook.functions.clock import day_of
-from tillbook.keys import REGISTER, TICKET
+from tillbook.functions.money import to_units
+from tillbook.keys import REGISTER, REGISTER_DAY, TICKET
+from tillbook.operators.relational import is_small
 from tillbook.parameters import Bounds
 
-REGISTER_DAY = [*REGISTER, "day"]
-
 # A session of up to this many days is listed day by day.
 MAX_LISTED_DAYS = 31
 
@@ -50,6 +50,11 @@ def within_bounds(bounds: Bounds = Bounds.INCLUSIVE) -> Column:
     return above & below
 
 
+def ticket_keys(tickets: DataFrame) -> DataFrame:
+    """Each complete ticket key once."""
+    return tickets.where(has_key()).select(*TICKET).distinct()
+
+
 def sale_documents(tickets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sales and cancellations with repeated rows folded into `copies`, and their cash rounding summed.
 
@@ -58,8 +63,8 @@ def sale_documents(tickets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     return (
         tickets.where((is_sale() | is_cancellation()) & has_key())
-        .groupBy(*dict.fromkeys([*per, *TICKET]), "document", "documenttype", "invoicetype")
-        .agg(F.count("*").alias("copies"), F.sum("rounded").alias("rounded"))
+        .groupBy(*dict.fromkeys([*TICKET, *per]), "document", "documenttype", "invoicetype")
+        .agg(F.count("*").alias("copies"), F.sum(to_units("rounded")).alias("rounded_units"))
     )
 
 
@@ -77,6 +82,14 @@ def closure_days(closures: DataFrame, tickets: DataFrame) -> DataFrame:
     return listed.unionByName(looked_up.where(F.col("day").between(first, last)))
 
 
+def on_register_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Drop, ahead of any shuffle, rows of other register-days than these, if they are few enough to broadcast."""
+    if not is_small(days):
+        return rows
+    dated = rows.withColumn("day", day_of("opendate"))
+    return dated.join(F.broadcast(days.select(*REGISTER_DAY)), REGISTER_DAY, "left_semi").select(*rows.columns)
+
+
 def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:
     """Each ticket with the columns of every closure that holds it, given the `closure_days`.
 

@@ -1,6 +1,5 @@
 """The seven fact tables of a settlement, as the load writes them or as the report shows them."""
 
-from collections.abc import Iterable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,6 @@ from tillbook.operators.tenders import without_cancelling_rounding
 from tillbook.parameters import Module
 from tillbook.plans.settlement import Settlement, Step
 
-# The source tables that each module reads, besides the totals.
-_MODULE_SOURCES = {
-    Module.SALES: ("tickets", "ticketitems", "measure_units", "discounts"),
-    Module.PAYMENTS: ("tickets", "payments", "paymentmodes"),
-    Module.ROUNDING: ("tickets",),
-    Module.DEPOSITS: ("tickets",),
-    Module.GUIDES: ("tickets", "ticketitems", "sheets", "dispatchguide", "addresses"),
-}
-
 # The step of a module that more than one output or gate starts from.
 _SHARED_STEPS: dict[Module, Step] = {
     Module.SALES: "sale_lines",
@@ -40,11 +30,6 @@ class Profile(StrEnum):
     REPORT = "report"
 
 
-def sources_of(modules: Iterable[Module]) -> list[str]:
-    """Names of the source tables that these modules read, besides the totals."""
-    return list(dict.fromkeys(name for module in modules for name in _MODULE_SOURCES[module]))
-
-
 def fact_tables(settlement: Settlement, profile: Profile) -> dict[str, DataFrame]:
     """The tables of the selected modules, by name. What several of them need is computed here, once."""
     parameters = settlement.parameters

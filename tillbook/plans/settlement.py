@@ -1,6 +1,7 @@
 """The settlement of a set of closures as one graph of plans.
 
-    closures ─ days ─┬─ documents ─┬─ sale_lines ── sales_header, sales_detail, item_prices
+    closures ─ days ─┬─ documents ─┬─ sale_lines ── sales_detail, item_prices
+                     │             ├─ sale_totals ─ sales_header
                      │             ├─ paid ──────── payment_totals
                      │             ├─────────────── rounding_totals
                      │             └─ guide_scans ─ guide_lines ─ guide_header, guide_detail
@@ -9,20 +10,32 @@
 All closures are settled together, so the number of scans does not depend on how many there are.
 """
 
+from collections.abc import Iterable
 from functools import cached_property, partial
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.concurrency import run_together
+from tillbook.concurrency import run_for_each
+from tillbook.functions.clock import earliest_day, latest_day
+from tillbook.keys import TICKET
 from tillbook.operators import gates, guides, sales, tenders
 from tillbook.operators.closures import select_closures
-from tillbook.operators.tickets import assign_closures, closure_days, is_sale, sale_documents
+from tillbook.operators.tickets import assign_closures, closure_days, is_sale, on_register_days, sale_documents
 from tillbook.parameters import Module, RunParameters
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SourceTables
 
-Step = Literal["days", "documents", "sale_lines", "paid", "guide_scans", "verdicts"]
+Step = Literal["days", "documents", "sale_lines", "sale_totals", "paid", "guide_scans", "verdicts"]
+
+# The source tables that each module reads, besides the totals.
+_MODULE_SOURCES = {
+    Module.SALES: ("tickets", "ticketitems", "measure_units", "discounts"),
+    Module.PAYMENTS: ("tickets", "payments", "paymentmodes"),
+    Module.ROUNDING: ("tickets",),
+    Module.DEPOSITS: ("tickets",),
+    Module.GUIDES: ("tickets", "ticketitems", "sheets", "dispatchguide", "addresses"),
+}
 
 
 class Settlement:
@@ -48,15 +61,31 @@ class Settlement:
         """The settlement of every closure in a folder of source tables."""
         return cls.of(SourceTables.in_folder(spark, source_dir))
 
+    @classmethod
+    def incremental(cls, tables: SourceTables, closures: DataFrame, parameters: RunParameters) -> Self:
+        """The settlement of some closures among many, at a cost that follows them rather than all history.
+
+        Scans are bounded by the closures' own sessions, which can begin before the run's first day.
+        """
+        first_day, last_day = closures.agg(earliest_day("opened"), latest_day("closed")).first()
+        tables = tables.restricted(first_day, last_day, parameters.stores, parameters.register)
+        tables = tables.extracted(sources_of(parameters.modules))
+        days = materialize(closure_days(closures, tables.tickets), "days")
+        settlement = cls(tables.mapped(partial(on_register_days, days=days), having=TICKET), closures, parameters)
+        settlement._keep("days", days)
+        return settlement
+
     def share(self, *steps: Step) -> Self:
         """Compute these steps now, side by side, so that all outputs asked for later start from them."""
-        missing = [step for step in steps if step not in self._shared]
-        actions = [partial(materialize, getattr(self, step), step) for step in missing]
-        for step, stored in zip(missing, run_together(self.tables.spark, actions)):
-            setattr(self, step, stored)
-        self._shared.update(missing)
+        plans = {step: getattr(self, step) for step in steps if step not in self._shared}
+        for step, stored in run_for_each(self.tables.spark, lambda step: materialize(plans[step], step), plans).items():
+            self._keep(step, stored)
         return self
 
+    def _keep(self, step: Step, stored: DataFrame) -> None:
+        setattr(self, step, stored)
+        self._shared.add(step)
+
     @cached_property
     def days(self) -> DataFrame:
         return closure_days(self.closures, self.tables.tickets)
@@ -71,7 +100,14 @@ class Settlement:
 
     @cached_property
     def sale_lines(self) -> DataFrame:
-        return lines_of(self.documents, self.tables)
+        return sales.attach_documents(discounted_lines(self.tables), self.documents)
+
+    @cached_property
+    def sale_totals(self) -> DataFrame:
+        """Rows that add up to each document's lines: those lines if they are at hand, or else their sums."""
+        if "sale_lines" in self._shared:
+            return self.sale_lines
+        return sales.attach_documents(sales.sum_per_ticket(discounted_lines(self.tables)), self.documents)
 
     @cached_property
     def paid(self) -> DataFrame:
@@ -88,7 +124,7 @@ class Settlement:
     def verdicts(self) -> DataFrame:
         """How each closure fares at the gates of the selected modules."""
         evidence = {
-            Module.SALES: lambda: self.sale_lines.where(is_sale()),
+            Module.SALES: lambda: self.sale_totals.where(is_sale()),
             Module.PAYMENTS: self.payment_totals,
             Module.DEPOSITS: self.deposits,
         }
@@ -96,13 +132,13 @@ class Settlement:
         return gates.judge_gates(self.closures, selected)
 
     def sales_header(self) -> DataFrame:
-        return sales.sales_header(self.closures, self.sale_lines, self.parameters.vat_rate)
+        return sales.sales_header(self.closures, self.sale_totals, self.parameters.vat_rate)
 
     def sales_detail(self) -> DataFrame:
         return sales.sales_detail(self.sale_lines, self.parameters.vat_rate)
 
     def item_prices(self) -> DataFrame:
-        return sales.item_prices(self.sale_lines, self.parameters.vat_rate)
+        return sales.item_prices(self.sale_lines, self.tables.measure_units, self.parameters.vat_rate)
 
     def payment_totals(self) -> DataFrame:
         return tenders.payment_totals(
@@ -126,6 +162,11 @@ class Settlement:
         return guides.guide_detail(self.guide_lines(), self.parameters.vat_rate)
 
 
-def lines_of(documents: DataFrame, tables: SourceTables) -> DataFrame:
-    """The sale lines of some `sale_documents`, from the scans, measures and discounts of `tables`."""
-    return sales.sale_lines(documents, tables.ticketitems, tables.measure_units, tables.discounts)
+def sources_of(modules: Iterable[Module]) -> list[str]:
+    """Names of the source tables that these modules read, besides the totals."""
+    return list(dict.fromkeys(name for module in modules for name in _MODULE_SOURCES[module]))
+
+
+def discounted_lines(tables: SourceTables) -> DataFrame:
+    """The scans of every ticket, netted into lines and given their discounts."""
+    return sales.attach_discounts(sales.net_scans(tables.ticketitems, tables.measure_units), tables.discounts)

@@ -1,8 +1,8 @@
 """Declared schemas of every table that is read or written."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BooleanType,
     ByteType,
     DataType,
     DateType,
@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 LONG = LongType()
 INT = IntegerType()
+FLAG = BooleanType()
 TEXT = StringType()
 DAY = DateType()
 MOMENT = TimestampNTZType()
@@ -175,7 +176,13 @@ _DIGITS = {ByteType(): 3, ShortType(): 5, INT: 10, LONG: 19}
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Exactly the declared columns, in their order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
+    casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in declared]
+    return rows.selectExpr(*casts)
+
+
+def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises as empty."""
+    return conform(spark.range(0).limit(0).selectExpr(*(f"NULL AS `{name}`" for name in declared.names)), declared)
 
 
 def check_schema(table: str, stored: StructType, declared: StructType) -> None:

@@ -2,13 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook import jvm
+from tillbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole application is one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may go without naming one."""
@@ -16,15 +27,32 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder inside the shared one. It lasts until the application ends."""
-    return jvm.make_temporary_folder(spark, shared_folder(spark), f"tillbook-{label}-{uuid.uuid4().hex}")
+    """Create a new folder inside the shared one. It lasts until its `scratch_scope` or the application ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/tillbook-{label}-{uuid.uuid4().hex}"
+    file_system, location = files.locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(f"cannot create a new folder at {path}")
+    scope = _scope.get()
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.callback(file_system.delete, location, True)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends, so that long jobs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,8 +67,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, Row]:
+def materialize_observing(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, Row]:
     """`materialize`, together with named aggregates of the rows taken during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *figures), label)
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in figures.items())), label)
     return stored, Row(**observation.get)
+
+
+def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`materialize`, together with the number of rows."""
+    stored, seen = materialize_observing(rows, label, row_count=F.count("*"))
+    return stored, seen.row_count

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillbook import jvm
+from tillbook.sources import files
 from tillbook.sources.schemas import TEXT, conform
+from tillbook.sources.scratch import materialize_counting, scratch_scope
 
 
 class Store(Protocol):
@@ -51,7 +53,7 @@ class FileStore:
         return f"{self.root}/{table}.{self.file_format}"
 
     def exists(self, table: str) -> bool:
-        return jvm.path_exists(self.spark, self.path(table))
+        return files.exists(self.spark, self.path(table))
 
     def stored_schema(self, table: str) -> StructType:
         return self.spark.read.load(self.path(table), self.file_format).schema
@@ -97,7 +99,7 @@ class CatalogStore:
         return f"{self.database}.{table}"
 
 
-# SQLSTATE of "no such table" in SQL Server, PostgreSQL, MySQL, Db2 and Derby.
+# SQLSTATE of "no such table" in SQL Server, PostgreSQL, H2, Db2 and Derby.
 _NO_SUCH_TABLE = {"S0002", "42P01", "42S02", "42704", "42X05"}
 
 # Columns by whose ranges a read is divided, best first. Ticket numbers spread any day and any large store.
@@ -147,10 +149,23 @@ class JdbcStore:
         return rows.withColumns({name: F.concat(name, F.lit("")) for name in texts})
 
     def create(self, table: str, rows: DataFrame) -> None:
-        self._writer(table, rows).save()
+        self._insert(table, rows, "errorifexists", "1 = 1")
 
     def append(self, table: str, rows: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> None:
-        self._writer(table, rows.withColumn("run_id", F.lit(run_id))).save(mode="append")
+        self._insert(table, rows.withColumn("run_id", F.lit(run_id)), "append", f"\"run_id\" LIKE '{run_id}'")
+
+    def _insert(self, table: str, rows: DataFrame, mode: str, is_inserted: str) -> None:
+        """Insert rows, and count them back: a task that is retried after its commit inserts its rows twice.
+
+        The rows are computed first, by the whole cluster rather than by the few tasks that hold connections.
+        """
+        with scratch_scope():
+            computed, sent = materialize_counting(rows, table)
+            self._writer(table, computed).save(mode=mode)
+        counting = f"SELECT COUNT(*) AS stored FROM {self._name(table)} WHERE {is_inserted}"
+        (stored,) = self._reader().load(query=counting).first()
+        if stored != sent:
+            raise RuntimeError(f"table {table} holds {stored} rows of this write, not the {sent} sent")
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)

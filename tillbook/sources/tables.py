@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from functools import cache, partial
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.concurrency import run_together
+from tillbook.concurrency import run_for_each
 from tillbook.functions.clock import within_days
 from tillbook.functions.parsing import parse_identifier
 from tillbook.sources.schemas import SOURCE_TABLES, TEXT, check_schema, schema
@@ -37,10 +37,10 @@ class SourceTables:
     closure_ledger = _table("closure_ledger")
     ticket_uploads = _table("ticket_uploads")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], cheap_to_rescan: bool = True):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], live: Iterable[str] = ()):
         self.spark = spark
         self._open_table = cache(open_table)
-        self._cheap_to_rescan = cheap_to_rescan
+        self._live = set(live)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -76,8 +76,8 @@ class SourceTables:
                 return rows.withColumn("ticketnumber", parse_identifier(F.col("ticketnumber")))
             return rows
 
-        run_together(store.spark, (partial(check_table, name) for name in check))
-        return cls(store.spark, open_table, store.cheap_to_rescan)
+        run_for_each(store.spark, check_table, check)
+        return cls(store.spark, open_table, live=() if store.cheap_to_rescan else SOURCE_TABLES)
 
     def replacing(self, replacements: Mapping[str, DataFrame]) -> Self:
         """The same source with some tables exchanged, for instance for cleaned ones."""
@@ -85,17 +85,22 @@ class SourceTables:
         def open_table(name: str) -> DataFrame:
             return replacements[name] if name in replacements else self[name]
 
-        return type(self)(self.spark, open_table, self._cheap_to_rescan)
+        return type(self)(self.spark, open_table, self._live - set(replacements))
+
+    def mapped(self, change: Callable[[DataFrame], DataFrame], having: Sequence[str]) -> Self:
+        """The same source with a change to every table that has these columns."""
+
+        def open_table(name: str) -> DataFrame:
+            return change(self[name]) if set(having) <= set(self[name].columns) else self[name]
+
+        return type(self)(self.spark, open_table, self._live)
 
     def restricted(
         self, first_day: date, last_day: date, stores: Sequence[int] | None = None, register: int | None = None
     ) -> Self:
         """Only these days' and registers' tickets, and what hangs on them. The conditions reach the scans."""
 
-        def open_table(name: str) -> DataFrame:
-            rows = self[name]
-            if "opendate" not in rows.columns:
-                return rows
+        def restrict(rows: DataFrame) -> DataFrame:
             wanted = within_days("opendate", first_day, last_day)
             if stores is not None and "localid" in rows.columns:
                 wanted &= F.col("localid").isin(*stores)
@@ -103,14 +108,9 @@ class SourceTables:
                 wanted &= F.col("pos") == register
             return rows.where(wanted)
 
-        return type(self)(self.spark, open_table, self._cheap_to_rescan)
+        return self.mapped(restrict, having=["opendate"])
 
     def extracted(self, names: Sequence[str]) -> Self:
         """Read the named tables of a live database once, so that every output and retry sees the same rows."""
-        if self._cheap_to_rescan:
-            return self
-        copies = run_together(self.spark, (partial(self._extract, name) for name in names))
-        return self.replacing(dict(zip(names, copies)))
-
-    def _extract(self, name: str) -> DataFrame:
-        return materialize(self[name], name)
+        live = self._live.intersection(names)
+        return self.replacing(run_for_each(self.spark, lambda name: materialize(self[name], name), live))
