@@ -56,7 +56,7 @@ def item_pairs(members: DataFrame, min_baskets: int = 5, chunk_size: int = CHUNK
         .where(baskets >= min_baskets)
         .select("item_a", "item_b", baskets, "baskets_a", "baskets_b")
         .withColumns({"confidence_a": ratio(baskets, "baskets_a"), "confidence_b": ratio(baskets, "baskets_b")})
-        .withColumn("lift", ratio(baskets * float(basket_count), F.col("baskets_a").cast("double") * F.col("baskets_b")))
+        .withColumn("lift", F.col("confidence_a") * basket_count / F.col("baskets_b"))
     )
 
 

@@ -51,7 +51,8 @@ def heavy_hitters(scans: DataFrame, min_share: float = 0.005, count_error: float
     """
     threshold = min_share - count_error
     # A frequent-items sketch with m counters errs by at most 3.5 / m of its rows.
-    top_items = F.expr(f"approx_top_k(item, {math.ceil(1 / (threshold - count_error))}, {math.ceil(3.5 / count_error)})")
+    counters, most_items = math.ceil(3.5 / count_error), math.ceil(1 / (threshold - count_error))
+    top_items = F.expr(f"approx_top_k(item, {most_items}, {counters})")
     return (
         scans.where(has_key(["item", "opendate"]))
         .groupBy(week_of("opendate").alias("week_start"))

@@ -7,7 +7,8 @@ WITH flagged AS (
     FROM sold_scans s WHERE item IS NOT NULL AND umsignedquantity > 0
 ),
 weekly AS (
-    SELECT item, date_trunc('week', opendate), avg(discounted::INT) >= 0.5 AS promoted, sum(umsignedquantity) AS quantity
+    SELECT item, date_trunc('week', opendate), avg(discounted::INT) >= 0.5 AS promoted,
+           sum(umsignedquantity) AS quantity
     FROM flagged GROUP BY ALL
 )
 SELECT item, count(*) FILTER (promoted) AS promoted_weeks, count(*) FILTER (NOT promoted) AS plain_weeks,

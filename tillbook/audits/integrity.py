@@ -33,7 +33,8 @@ def quarantine_failures(tables: SourceTables, quarantine: Store) -> DataFrame:
     """
     with scratch_scope():
         inspections = _inspect(tables)
-        run_for_each(tables.spark, lambda name: quarantine.create(name, _failures(name, inspections[name])), inspections)
+        failures = {name: _failures(name, inspection) for name, inspection in inspections.items()}
+        run_for_each(tables.spark, lambda name: quarantine.create(name, failures[name]), failures)
     rules = [(name, rule) for name, inspection in inspections.items() for rule in inspection.rules]
     inspected = union_all(tables[name].select(F.lit(name).alias("table_name")) for name in inspections)
     failed = union_all(quarantine.read(name, _RULE) for name in inspections)

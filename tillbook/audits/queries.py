@@ -12,7 +12,7 @@ from tillbook.operators.cancellations import match_cancellations, sales_and_canc
 from tillbook.operators.closures import closure_ranges
 from tillbook.plans.profiles import Profile, fact_tables
 from tillbook.plans.settlement import Settlement
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.stores import FileStore
 from tillbook.sources.tables import SourceTables
 
@@ -77,7 +77,7 @@ def cancellation_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unsettled_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets that no closure holds, and so never reach the warehouse."""
-    settlement = Settlement.of_folder(spark, source_dir).share("days")
+    settlement = Settlement.of_folder(spark, source_dir)
     return tickets.unheld_tickets(settlement.tables.tickets, settlement.days)
 
 
@@ -98,7 +98,8 @@ def ticket_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def closure_sequence_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Skipped Z numbers, counter resets, bad times, overlaps and shared ids among closures."""
-    return closures.sequence_faults(Settlement.of_folder(spark, source_dir).closures)
+    totals = SourceTables.in_folder(spark, source_dir).pos_totals
+    return closures.sequence_faults(materialize(closure_ranges(totals), "closures"))
 
 
 def days_without_closure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH sold AS (
     FROM held_lines WHERE documenttype = 'sale' GROUP BY ALL
 ),
 detailed AS (
-    SELECT (id, opened, closed, ticketnumberopened, ticketnumberclosed, z)::VARCHAR AS closure, sum(grossamount) AS gross
+    SELECT (id, opened, closed, ticketnumberopened, ticketnumberclosed, z)::VARCHAR AS closure,
+           sum(grossamount) AS gross
     FROM sales_detail GROUP BY ALL
 )
 SELECT c.* EXCLUDE (ck), s.gross::DECIMAL(19,4) AS header_gross, coalesce(d.gross, 0)::DECIMAL(19,4) AS detail_gross,

@@ -100,7 +100,8 @@ def misapplied_discounts(tables: SourceTables) -> DataFrame:
     recorded = sales.discount_totals(tables.discounts)
     discounted_items = allowing_skew_split(recorded.select(*DISCOUNTED_ITEM))
     scans = sales.with_second(tables.ticketitems).join(discounted_items, DISCOUNTED_ITEM, "left_semi")
-    lines = sales.attach_documents(sales.net_scans(scans, tables.measure_units), sale_documents(tables.tickets))
+    netted = sales.net_scans(sales.measurable_scans(scans, tables.measure_units))
+    lines = sales.attach_documents(netted, sale_documents(tables.tickets))
     matched = or_zero("matched_lines")
     return as_amounts(
         recorded.join(count_rows(sales.with_second(lines), DISCOUNTED_ITEM, "matched_lines"), DISCOUNTED_ITEM, "left")

@@ -4,7 +4,7 @@
 moves it by an hour when it falls into a daylight-saving gap. The functions here never involve a zone.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,17 +15,17 @@ DAYS_PER_WEEK = 7
 
 
 def _origin() -> Column:
-    return F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
 
 
 def day_literal(day: date) -> Column:
     """A date as a column; unlike `lit`, this also takes `date.min`."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day}'")
 
 
 def day_of(moment: str) -> Column:
     """The calendar day."""
-    return F.col(moment).cast("date")
+    return F.expr(f"CAST({moment} AS DATE)")
 
 
 def week_of(moment: str) -> Column:
@@ -40,18 +40,17 @@ def month_of(moment: str) -> Column:
 
 def within_days(moment: str, first_day: date, last_day: date) -> Column:
     """Whether a moment falls on one of the days, both ends included, in a form that scans can use."""
-    last_moment = F.lit(f"{last_day.isoformat()} 23:59:59.999999").cast("timestamp_ntz")
-    condition = F.col(moment).isNotNull()
+    conditions = [f"{moment} IS NOT NULL"]
     if first_day > date.min:
-        condition &= F.col(moment) >= day_literal(first_day).cast("timestamp_ntz")
+        conditions.append(f"{moment} >= TIMESTAMP_NTZ '{first_day} 00:00:00'")
     if last_day < date.max:
-        condition &= F.col(moment) <= last_moment
-    return condition
+        conditions.append(f"{moment} < TIMESTAMP_NTZ '{last_day + timedelta(days=1)} 00:00:00'")
+    return F.expr(" AND ".join(conditions))
 
 
 def before_day(moment: str, day: date) -> Column:
     """Whether a moment lies before the start of a day, in a form that scans can use."""
-    return F.col(moment) < day_literal(day).cast("timestamp_ntz")
+    return F.expr(f"{moment} < TIMESTAMP_NTZ '{day} 00:00:00'")
 
 
 def earliest_day(moment: str) -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import week_of
 from tillbook.keys import CLOSURE, REGISTER, TICKET
-from tillbook.operators import sales
 from tillbook.operators.closures import closing_records, select_closures
 from tillbook.operators.relational import join_nulls_equal
+from tillbook.operators.sales import sales_header
 from tillbook.operators.tickets import assign_closures, closure_days, sale_documents
 from tillbook.parameters import Module, RunParameters
-from tillbook.plans.settlement import Settlement, discounted_lines
+from tillbook.plans.settlement import Settlement, totals_of
 from tillbook.sources.schemas import FACT_TABLES, MOMENT, schema
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SourceTables
@@ -34,17 +34,16 @@ class RestatableHeaders:
         cutoffs = closing_records(tables.pos_totals).groupBy(*closing).agg(F.min("received").alias("cutoff"))
         found = select_closures(tables.pos_totals, self.parameters)
         new = join_nulls_equal(found, self.table.read().select(*CLOSURE), CLOSURE, "left_anti")
-        closures = materialize(new.join(cutoffs, closing), "closures")
+        settlement = Settlement(tables, new.join(cutoffs, closing), self.parameters)
         arrivals = sale_documents(tables.tickets, per=["received"])
         documents = (
-            assign_closures(arrivals, closure_days(closures, tables.tickets), self.parameters.ticket_bounds)
+            assign_closures(arrivals, settlement.days, self.parameters.ticket_bounds)
             .where(F.col("received") <= F.col("cutoff"))
             .groupBy(*dict.fromkeys([*TICKET, *CLOSURE]), "document", "documenttype", "invoicetype")
             .agg(F.sum("copies").alias("copies"))
         )
-        totals = sales.attach_documents(sales.sum_per_ticket(discounted_lines(tables)), documents)
-        headers = sales.sales_header(closures, totals, self.parameters.vat_rate)
-        self.table.commit(join_nulls_equal(headers, closures, CLOSURE))
+        headers = sales_header(settlement.closures, totals_of(documents, tables), self.parameters.vat_rate)
+        self.table.commit(join_nulls_equal(headers, settlement.closures, CLOSURE))
 
     def restate(self, tables: SourceTables) -> DataFrame:
         """Replace the headers of the closures that hold tickets received after their cutoff, and list them.
@@ -67,7 +66,9 @@ class RestatableHeaders:
             self.table.commit(kept.unionByName(restated.drop("late_rows")), replacing=weeks)
         changes = join_nulls_equal(
             before.selectExpr(*CLOSURE, "cutoff", "grossamounttotal AS gross_before", "taxamounttotal AS tax_before"),
-            restated.selectExpr(*CLOSURE, "late_rows", "grossamounttotal AS gross_after", "taxamounttotal AS tax_after"),
+            restated.selectExpr(
+                *CLOSURE, "late_rows", "grossamounttotal AS gross_after", "taxamounttotal AS tax_after"
+            ),
             CLOSURE,
         )
         return changes.select(*CLOSURE, "cutoff", "late_rows", "gross_before", "gross_after", "tax_before", "tax_after")

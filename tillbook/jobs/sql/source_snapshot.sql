@@ -20,7 +20,9 @@ WITH cells AS (
     UNION ALL SELECT 'addresses', * FROM (SELECT COLUMNS(*)::VARCHAR FROM addresses)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(cells.table_name) AS row_count, row_count - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count
-FROM cells
-GROUP BY ALL
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('pos_totals', 'tickets', 'ticketitems', 'measure_units', 'discounts', 'payments', 'paymentmodes',
+                     'sheets', 'dispatchguide', 'addresses')
+GROUP BY table_name, column_name

@@ -53,7 +53,9 @@ def closure_features(settlement: Settlement) -> DataFrame:
         F.when(is_sale(), F.col("discountamount_units")).alias("discounted"),
         F.when(is_cancellation(), -F.col("amount_units")).alias("cancelled"),
     )
-    issued = settlement.documents.where(is_sale() & is_fiscal()).selectExpr(*CLOSURE, "copies", "rounded_units AS rounded")
+    issued = settlement.documents.where(is_sale() & is_fiscal()).selectExpr(
+        *CLOSURE, "copies", "rounded_units AS rounded"
+    )
     paid = settlement.paid.where(is_fiscal()).selectExpr(
         *CLOSURE, "grossamount_units AS paid", f"if(paymentmode = {codes.CASH_MODE}, grossamount_units, 0) AS cash"
     )
@@ -62,7 +64,10 @@ def closure_features(settlement: Settlement) -> DataFrame:
     return (
         union_all([settlement.closures, sold, issued, paid, deposited])
         .groupBy(*CLOSURE)
-        .agg(sum_or_zero("copies").alias("tickets"), *((sum_or_zero(name) / UNITS_PER_WHOLE).alias(name) for name in amounts))
+        .agg(
+            sum_or_zero("copies").alias("tickets"),
+            *((sum_or_zero(name) / UNITS_PER_WHOLE).alias(name) for name in amounts),
+        )
         .withColumn("scale", F.expr("greatest(abs(gross), abs(paid), 1000)"))
         .selectExpr(*CLOSURE, *(f"{formula} AS {name}" for name, formula in _FEATURES.items()))
     )
@@ -84,17 +89,19 @@ def rank_closures(features: DataFrame, false_alarm_rate: float = 0.001) -> DataF
         *CLOSURE, "score", is_unusual.alias("is_unusual"), "main_factor"
     )
     return number_rows(
-        scored, ["localid"], order=[F.desc("score"), *CLOSURE], block=-magnitude_block(F.col("score")), name="store_rank"
+        scored,
+        ["localid"],
+        order=[F.desc("score"), *CLOSURE],
+        block=-magnitude_block(F.col("score")),
+        name="store_rank",
     )
 
 
 def _relative_to_register(features: DataFrame, names: Sequence[str]) -> DataFrame:
     features, chain = materialize_observing(features, "features", **{name: F.avg(name) for name in names})
+    weight = F.count("*") + _PRIOR_CLOSURES
     usual = features.groupBy(*REGISTER).agg(
-        *(
-            ((F.sum(name) + _PRIOR_CLOSURES * (chain[name] or 0)) / (F.count("*") + _PRIOR_CLOSURES)).alias(f"usual_{name}")
-            for name in names
-        )
+        *(((F.sum(name) + _PRIOR_CLOSURES * (chain[name] or 0)) / weight).alias(f"usual_{name}") for name in names)
     )
     residuals = (f"{name} - usual_{name} AS {name}" for name in names)
     return features.join(allowing_skew_split(usual), REGISTER).selectExpr(*CLOSURE, *residuals)

@@ -56,10 +56,13 @@ def score_sales(tickets: DataFrame, scans: DataFrame, first_day: date) -> DataFr
     log_odds = F.lit(math.log(chain_rate / (1 - chain_rate)))
     if 0 < chain.cancelled < chain.sales:
         # A sale is left out of its own register's record, as any new sale will be.
-        others = cells.join(records, REGISTER).withColumns({"sales": F.col("sales") - 1, "undone": F.col("undone") - label})
+        without_itself = {"sales": F.col("sales") - 1, "undone": F.col("undone") - label}
+        others = cells.join(records, REGISTER).withColumns(without_itself)
         log_odds = _fit(_with_register_odds(others, chain_rate))
     return _with_register_odds(sales.where(~is_past).join(records, REGISTER, "left"), chain_rate).select(
-        *TICKET_COLUMNS, F.col("cancelled_at").isNotNull().alias("cancelled"), (1 / (1 + F.exp(-log_odds))).alias("risk")
+        *TICKET_COLUMNS,
+        F.col("cancelled_at").isNotNull().alias("cancelled"),
+        (1 / (1 + F.exp(-log_odds))).alias("risk"),
     )
 
 

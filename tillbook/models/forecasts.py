@@ -23,12 +23,12 @@ def forecast_store_sales(
 
     A forecast is the store's level times its factor for the weekday. The level is a mean in which a day's
     weight halves every `half_life_days`. The factor is drawn toward the whole chain's as if the store had seen
-    that for `chain_weeks`, which steadies small and new stores.
+    that for `chain_weeks`, which steadies small and new stores. A day that nets below 0 counts as 0.
     """
     history = materialize(
         sold_tickets.where(before_day("opendate", first_day) & F.col("scanned_units").isNotNull())
         .groupBy("localid", day_of("opendate").alias("business_day"))
-        .agg(F.sum(from_units("scanned_units")).cast("double").alias("value")),
+        .agg(F.greatest(F.sum(from_units("scanned_units")).cast("double"), F.lit(0.0)).alias("value")),
         "history",
     )
     horizon = F.explode(F.sequence(day_literal(first_day), day_literal(first_day + timedelta(days - 1))))
@@ -42,7 +42,7 @@ def forecast_store_sales(
     return (
         union_all([history, future])
         .withColumn("weekday", F.weekday("business_day"))
-        .withColumn("relative", F.try_divide(value, F.avg(F.abs(value)).over(store)))
+        .withColumn("relative", F.try_divide(value, F.avg(value).over(store)))
         .withColumn("weight", F.when(value.isNotNull(), F.pow(0.5, age / half_life_days)))
         .withColumn("chain_factor", chain_factor)
         .repartition("localid")

@@ -19,7 +19,8 @@ def join_within_distance(
     )
     growth, piece = F.length(left_text) - F.col("_length"), F.col("_piece")
     lengths = F.sequence(F.greatest(F.length(left_text) - max_distance, F.lit(0)), F.length(left_text) + max_distance)
-    shifts = F.sequence(F.greatest(-piece, growth - max_distance + piece), F.least(piece, growth + max_distance - piece))
+    edits_after = max_distance - piece
+    shifts = F.sequence(F.greatest(-piece, growth - edits_after), F.least(piece, growth + edits_after))
     probes = (
         _cut(left.where(F.col(left_text).isNotNull()).withColumn("_length", F.explode(lengths)), max_distance + 1)
         .withColumn("_shift", F.explode(shifts))

@@ -26,6 +26,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a join of two tables that both grow with the tickets a sort-merge join, which spills and splits.
+
+    Ticket keys compress so well that Spark would otherwise take millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def allowing_skew_split(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its own keys, with rows that may crowd onto one key.
 
@@ -49,7 +57,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join (outer, semi or anti) in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 

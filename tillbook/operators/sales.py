@@ -19,7 +19,7 @@ from tillbook.functions.money import (
 )
 from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, TICKET
 from tillbook.operators.facts import as_fact
-from tillbook.operators.relational import broadcast_if_small, union_all
+from tillbook.operators.relational import allowing_skew_split, broadcast_if_small, never_broadcast, union_all
 from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale
 
 
@@ -37,45 +37,57 @@ def discount_totals(discounts: DataFrame) -> DataFrame:
     )
 
 
-def net_scans(scans: DataFrame, measures: DataFrame) -> DataFrame:
-    """Sum a ticket's scans and voids per item, description, price and measure. Unknown measures drop out.
+def measurable_scans(scans: DataFrame, measures: DataFrame) -> DataFrame:
+    """The scans that can become sale lines: those with a complete ticket key and a known unit of measure."""
+    known = broadcast_if_small(measures.selectExpr("id AS idmeasure"))
+    return scans.where(has_key()).withColumnRenamed("measure", "idmeasure").join(known, "idmeasure", "left_semi")
 
-    This comes before any other shuffle of the scans, so that copies of a scan never travel one by one.
-    """
-    known = broadcast_if_small(measures.select(F.col("id").alias("idmeasure")))
-    return (
-        scans.where(has_key())
-        .withColumnRenamed("measure", "idmeasure")
-        .join(known, "idmeasure", "left_semi")
-        .groupBy(*TICKET, "item", "description", to_units("unitamount").alias("unitamount_units"), "idmeasure")
-        .agg(
-            F.sum(to_units("umsignedquantity")).alias("umquantity_units"),
-            F.sum(to_units("signednationalamount")).alias("amount_units"),
-        )
+
+def net_scans(scans: DataFrame) -> DataFrame:
+    """Sum a ticket's `measurable_scans` and voids into one line per item, description, price and measure."""
+    price = to_units("unitamount").alias("unitamount_units")
+    return scans.groupBy(*TICKET, "item", "description", price, "idmeasure").agg(
+        F.sum(to_units("umsignedquantity")).alias("umquantity_units"),
+        F.sum(to_units("signednationalamount")).alias("amount_units"),
     )
 
 
-def attach_discounts(netted: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Give every netted line its item's whole discount, or 0. An item at two prices gets it on both lines."""
-    totals = discount_totals(discounts).drop("discount_rows")
-    matched = with_second(netted).join(totals, DISCOUNTED_ITEM, "left")
+def attach_discounts(rows: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Give every line its item's whole discount, or 0. An item at two prices gets it on both lines."""
+    totals = allowing_skew_split(discount_totals(discounts).drop("discount_rows"))
+    matched = with_second(rows).join(totals, DISCOUNTED_ITEM, "left")
     return matched.withColumn("discountamount_units", or_zero("discountamount_units")).drop("second")
 
 
-def sum_per_ticket(discounted: DataFrame) -> DataFrame:
-    """Netted, discounted lines as one row per ticket, which is all that a header needs."""
-    sums = [F.sum(name).alias(name) for name in ("umquantity_units", "amount_units", "discountamount_units")]
-    return discounted.groupBy(*TICKET).agg(*sums)
+def discounted_lines(scans: DataFrame, measures: DataFrame, discounts: DataFrame) -> DataFrame:
+    """The netted lines of every ticket with their discounts. Copies of a scan are summed before any shuffle."""
+    return attach_discounts(net_scans(measurable_scans(scans, measures)), discounts)
+
+
+def discounted_amounts(scans: DataFrame, measures: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Rows whose amounts and discounts add up to those of each ticket's `discounted_lines`, at half the cost.
+
+    Lines must be told apart only where each repeats a discount. All other scans of a ticket become one row.
+    """
+    is_discounted = F.col("discountamount_units") != 0
+    line = [F.when(is_discounted, F.col(name)) for name in ("item", "description", "idmeasure")]
+    return (
+        attach_discounts(measurable_scans(scans, measures), discounts)
+        .groupBy(*TICKET, "discountamount_units", *line, F.when(is_discounted, to_units("unitamount")))
+        .agg(F.sum(to_units("signednationalamount")).alias("amount_units"))
+        .select(*TICKET, "amount_units", "discountamount_units")
+    )
 
 
 def attach_documents(discounted: DataFrame, documents: DataFrame) -> DataFrame:
-    """Netted, discounted lines under each receipt or invoice among `documents` (see `sale_documents`).
+    """Discounted lines or amounts under each receipt or invoice among `documents` (see `sale_documents`).
 
     A repeated ticket multiplies its quantities and amounts, but not its discounts.
     """
+    multiplied = {"umquantity_units", "amount_units"}.intersection(discounted.columns)
     return (
-        discounted.join(documents.where(is_fiscal()), TICKET)
-        .withColumns({name: F.col(name) * F.col("copies") for name in ("umquantity_units", "amount_units")})
+        discounted.join(never_broadcast(documents.where(is_fiscal())), TICKET)
+        .withColumns({name: F.expr(f"{name} * copies") for name in multiplied})
         .drop("copies", "rounded_units")
     )
 

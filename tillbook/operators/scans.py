@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import week_of
 from tillbook.functions.money import to_units
 from tillbook.keys import TICKET
-from tillbook.operators.relational import allowing_skew_split
+from tillbook.operators.relational import allowing_skew_split, never_broadcast
 from tillbook.operators.tickets import has_key, is_fiscal, is_sale, ticket_keys
 
 
@@ -49,4 +49,4 @@ def sold_ticket_values(scans: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def _sale_keys(tickets: DataFrame) -> DataFrame:
-    return ticket_keys(tickets.where(is_sale() & is_fiscal()))
+    return never_broadcast(ticket_keys(tickets.where(is_sale() & is_fiscal())))

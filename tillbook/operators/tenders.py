@@ -10,7 +10,7 @@ from tillbook import codes
 from tillbook.functions.money import split_tax_first, to_units
 from tillbook.keys import CLOSURE, TICKET
 from tillbook.operators.facts import as_fact
-from tillbook.operators.relational import broadcast_if_small
+from tillbook.operators.relational import broadcast_if_small, never_broadcast
 from tillbook.operators.tickets import has_key, is_deposit, is_fiscal, is_sale
 
 
@@ -34,7 +34,7 @@ def closure_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
         payments.where(has_key())
         .groupBy(*TICKET, *tender)
         .agg(F.sum(to_units("amount")).alias("amount_units"))
-        .join(documents.where(is_sale()), TICKET)
+        .join(never_broadcast(documents.where(is_sale())), TICKET)
         .groupBy(*CLOSURE, *tender, "invoicetype")
         .agg(F.sum(F.col("amount_units") * F.col("copies")).alias("grossamount_units"))
     )

@@ -9,7 +9,7 @@ from tillbook import codes
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import to_units
 from tillbook.keys import REGISTER, REGISTER_DAY, TICKET
-from tillbook.operators.relational import is_small
+from tillbook.operators.relational import allowing_skew_split, broadcast_if_small
 from tillbook.parameters import Bounds
 
 # A session of up to this many days is listed day by day.
@@ -44,10 +44,9 @@ def has_key(key: Sequence[str] = TICKET) -> Column:
 
 def within_bounds(bounds: Bounds = Bounds.INCLUSIVE) -> Column:
     """Whether a row's ticket number lies in the range of the closure beside it."""
-    number, low, high = F.col("ticketnumber"), F.col("ticketnumberopened"), F.col("ticketnumberclosed")
-    above = number >= low if bounds == Bounds.INCLUSIVE else number > low
-    below = number < high if bounds == Bounds.EXCLUSIVE else number <= high
-    return above & below
+    above = ">=" if bounds == Bounds.INCLUSIVE else ">"
+    below = "<" if bounds == Bounds.EXCLUSIVE else "<="
+    return F.expr(f"ticketnumber {above} ticketnumberopened AND ticketnumber {below} ticketnumberclosed")
 
 
 def ticket_keys(tickets: DataFrame) -> DataFrame:
@@ -72,22 +71,30 @@ def closure_days(closures: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each closure once for every `day` of its session on which it could hold one of `tickets`.
 
     Ordinary sessions list their days. A register with a wrong clock can report a session of decades, so
-    long ones take the days on which their register really issued tickets instead.
+    long ones take the days on which their register really issued tickets instead. A closure without days
+    keeps one row with a null `day`, and `is_first_day` marks one row of every closure.
     """
     first, last = day_of("opened"), day_of("closed")
-    length = F.datediff(last, first) + 1
-    listed = closures.where(length.between(1, MAX_LISTED_DAYS)).withColumn("day", F.explode(F.sequence(first, last)))
-    trading_days = tickets.select(*REGISTER, day_of("opendate").alias("day")).distinct()
-    looked_up = closures.where(length > MAX_LISTED_DAYS).join(trading_days, REGISTER)
-    return listed.unionByName(looked_up.where(F.col("day").between(first, last)))
+    calendars = (
+        tickets.select(*REGISTER, day_of("opendate").alias("day"))
+        .distinct()
+        .groupBy(*REGISTER)
+        .agg(F.collect_list("day").alias("trading_days"))
+    )
+    days = F.when(F.datediff(last, first).between(0, MAX_LISTED_DAYS - 1), F.sequence(first, last)).otherwise(
+        F.filter("trading_days", lambda day: day.between(first, last))
+    )
+    return (
+        closures.join(allowing_skew_split(calendars), REGISTER, "left")
+        .select(*closures.columns, F.posexplode_outer(days).alias("place", "day"))
+        .selectExpr(*closures.columns, "day", "coalesce(place, 0) = 0 AS is_first_day")
+    )
 
 
 def on_register_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Drop, ahead of any shuffle, rows of other register-days than these, if they are few enough to broadcast."""
-    if not is_small(days):
-        return rows
+    """The rows of these `closure_days`. If the days are few, the other rows are dropped ahead of any shuffle."""
     dated = rows.withColumn("day", day_of("opendate"))
-    return dated.join(F.broadcast(days.select(*REGISTER_DAY)), REGISTER_DAY, "left_semi").select(*rows.columns)
+    return dated.join(broadcast_if_small(days), REGISTER_DAY, "left_semi").select(*rows.columns)
 
 
 def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:
@@ -98,4 +105,4 @@ def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds
     the register's whole history, and a busy register is spread over its days.
     """
     dated = tickets.withColumn("day", day_of("opendate"))
-    return dated.join(days, REGISTER_DAY).where(within_bounds(bounds)).drop("day")
+    return dated.join(days, REGISTER_DAY).where(within_bounds(bounds)).drop("day", "is_first_day")

@@ -15,6 +15,7 @@ from tillbook.plans.settlement import Settlement, Step
 _SHARED_STEPS: dict[Module, Step] = {
     Module.SALES: "sale_lines",
     Module.PAYMENTS: "paid",
+    Module.DEPOSITS: "deposit_tickets",
     Module.GUIDES: "guide_scans",
 }
 
@@ -34,7 +35,6 @@ def fact_tables(settlement: Settlement, profile: Profile) -> dict[str, DataFrame
     """The tables of the selected modules, by name. What several of them need is computed here, once."""
     parameters = settlement.parameters
     modules = parameters.modules
-    settlement.share("days")
     if len(set(modules) - {Module.DEPOSITS}) > 1:
         settlement.share("documents")
     settlement.share(*(step for module, step in _SHARED_STEPS.items() if module in modules))

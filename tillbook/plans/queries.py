@@ -8,12 +8,12 @@ from tillbook.functions.money import as_amounts, or_zero
 from tillbook.keys import CLOSURE, TICKET_COLUMNS
 from tillbook.operators import closures
 from tillbook.operators.relational import count_rows, join_nulls_equal, repeat_copies
-from tillbook.operators.sales import attach_documents, with_measure
+from tillbook.operators.sales import with_measure
 from tillbook.operators.tenders import without_cancelling_rounding
 from tillbook.operators.tickets import sale_documents, within_bounds
 from tillbook.parameters import Bounds, Module, RunParameters
 from tillbook.plans.profiles import Profile, fact_tables
-from tillbook.plans.settlement import Settlement, discounted_lines
+from tillbook.plans.settlement import Settlement, lines_of
 from tillbook.sources.tables import SourceTables
 
 
@@ -57,7 +57,7 @@ def ticket_closures(spark: SparkSession, source_dir: str) -> DataFrame:
 def netted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sale lines of all receipts and invoices, whether or not a closure holds them."""
     tables = SourceTables.in_folder(spark, source_dir)
-    lines = attach_documents(discounted_lines(tables), sale_documents(tables.tickets))
+    lines = lines_of(sale_documents(tables.tickets), tables)
     return as_amounts(with_measure(lines, tables.measure_units)).select(
         *TICKET_COLUMNS,
         "document",

@@ -5,7 +5,7 @@
                      │             ├─ paid ──────── payment_totals
                      │             ├─────────────── rounding_totals
                      │             └─ guide_scans ─ guide_lines ─ guide_header, guide_detail
-                     └─ held_tickets ────────────── deposits
+                     └─ held_tickets ─ deposit_tickets ─ deposits
 
 All closures are settled together, so the number of scans does not depend on how many there are.
 """
@@ -21,12 +21,20 @@ from tillbook.functions.clock import earliest_day, latest_day
 from tillbook.keys import TICKET
 from tillbook.operators import gates, guides, sales, tenders
 from tillbook.operators.closures import select_closures
-from tillbook.operators.tickets import assign_closures, closure_days, is_sale, on_register_days, sale_documents
+from tillbook.operators.relational import is_small
+from tillbook.operators.tickets import (
+    assign_closures,
+    closure_days,
+    is_deposit,
+    is_sale,
+    on_register_days,
+    sale_documents,
+)
 from tillbook.parameters import Module, RunParameters
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SourceTables
 
-Step = Literal["days", "documents", "sale_lines", "sale_totals", "paid", "guide_scans", "verdicts"]
+Step = Literal["documents", "deposit_tickets", "sale_lines", "sale_totals", "paid", "guide_scans", "verdicts"]
 
 # The source tables that each module reads, besides the totals.
 _MODULE_SOURCES = {
@@ -41,20 +49,21 @@ _MODULE_SOURCES = {
 class Settlement:
     """Lazy plans for every step and output of settling `closures`, without gates.
 
-    `closures` is read by several plans, so pass a table or a materialized result.
+    Only the closures and their days, which every plan starts from, are computed right away.
     """
 
-    def __init__(self, tables: SourceTables, closures: DataFrame, parameters: RunParameters | None = None):
+    def __init__(self, tables: SourceTables, closures: DataFrame, parameters: RunParameters):
         self.tables = tables
-        self.closures = closures
-        self.parameters = parameters or RunParameters.all_days()
+        self.parameters = parameters
+        self.days = materialize(closure_days(closures, tables.tickets), "days")
+        self.closures = self.days.where("is_first_day").select(*closures.columns)
         self._shared: set[Step] = set()
 
     @classmethod
     def of(cls, tables: SourceTables, parameters: RunParameters | None = None) -> Self:
         """The settlement of the closures that `parameters` select; by default, of all."""
         parameters = parameters or RunParameters.all_days()
-        return cls(tables, materialize(select_closures(tables.pos_totals, parameters), "closures"), parameters)
+        return cls(tables, select_closures(tables.pos_totals, parameters), parameters)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, source_dir: str) -> Self:
@@ -65,31 +74,24 @@ class Settlement:
     def incremental(cls, tables: SourceTables, closures: DataFrame, parameters: RunParameters) -> Self:
         """The settlement of some closures among many, at a cost that follows them rather than all history.
 
-        Scans are bounded by the closures' own sessions, which can begin before the run's first day.
+        Scans are bounded by the closures' own sessions, which can begin before the run's first day. The
+        closures are read twice, so pass a table or a materialized result.
         """
         first_day, last_day = closures.agg(earliest_day("opened"), latest_day("closed")).first()
         tables = tables.restricted(first_day, last_day, parameters.stores, parameters.register)
-        tables = tables.extracted(sources_of(parameters.modules))
-        days = materialize(closure_days(closures, tables.tickets), "days")
-        settlement = cls(tables.mapped(partial(on_register_days, days=days), having=TICKET), closures, parameters)
-        settlement._keep("days", days)
+        settlement = cls(tables.extracted(sources_of(parameters.modules)), closures, parameters)
+        if is_small(settlement.days):
+            settlement.tables = settlement.tables.mapped(partial(on_register_days, days=settlement.days), having=TICKET)
         return settlement
 
     def share(self, *steps: Step) -> Self:
         """Compute these steps now, side by side, so that all outputs asked for later start from them."""
         plans = {step: getattr(self, step) for step in steps if step not in self._shared}
         for step, stored in run_for_each(self.tables.spark, lambda step: materialize(plans[step], step), plans).items():
-            self._keep(step, stored)
+            setattr(self, step, stored)
+        self._shared.update(plans)
         return self
 
-    def _keep(self, step: Step, stored: DataFrame) -> None:
-        setattr(self, step, stored)
-        self._shared.add(step)
-
-    @cached_property
-    def days(self) -> DataFrame:
-        return closure_days(self.closures, self.tables.tickets)
-
     @cached_property
     def held_tickets(self) -> DataFrame:
         return assign_closures(self.tables.tickets, self.days, self.parameters.ticket_bounds)
@@ -98,16 +100,18 @@ class Settlement:
     def documents(self) -> DataFrame:
         return assign_closures(sale_documents(self.tables.tickets), self.days, self.parameters.ticket_bounds)
 
+    @cached_property
+    def deposit_tickets(self) -> DataFrame:
+        return self.held_tickets.where(is_deposit())
+
     @cached_property
     def sale_lines(self) -> DataFrame:
-        return sales.attach_documents(discounted_lines(self.tables), self.documents)
+        return lines_of(self.documents, self.tables)
 
     @cached_property
     def sale_totals(self) -> DataFrame:
         """Rows that add up to each document's lines: those lines if they are at hand, or else their sums."""
-        if "sale_lines" in self._shared:
-            return self.sale_lines
-        return sales.attach_documents(sales.sum_per_ticket(discounted_lines(self.tables)), self.documents)
+        return self.sale_lines if "sale_lines" in self._shared else totals_of(self.documents, self.tables)
 
     @cached_property
     def paid(self) -> DataFrame:
@@ -149,7 +153,7 @@ class Settlement:
         return tenders.rounding_totals(self.documents)
 
     def deposits(self) -> DataFrame:
-        return tenders.deposits(self.held_tickets)
+        return tenders.deposits(self.deposit_tickets)
 
     def guide_lines(self) -> DataFrame:
         """Guide scans with their destination; each row counts `copies` times."""
@@ -167,6 +171,13 @@ def sources_of(modules: Iterable[Module]) -> list[str]:
     return list(dict.fromkeys(name for module in modules for name in _MODULE_SOURCES[module]))
 
 
-def discounted_lines(tables: SourceTables) -> DataFrame:
-    """The scans of every ticket, netted into lines and given their discounts."""
-    return sales.attach_discounts(sales.net_scans(tables.ticketitems, tables.measure_units), tables.discounts)
+def lines_of(documents: DataFrame, tables: SourceTables) -> DataFrame:
+    """The sale lines of some `sale_documents`."""
+    lines = sales.discounted_lines(tables.ticketitems, tables.measure_units, tables.discounts)
+    return sales.attach_documents(lines, documents)
+
+
+def totals_of(documents: DataFrame, tables: SourceTables) -> DataFrame:
+    """Fewer and narrower rows than `lines_of`, with the same sums of amounts and discounts per document."""
+    amounts = sales.discounted_amounts(tables.ticketitems, tables.measure_units, tables.discounts)
+    return sales.attach_documents(amounts, documents)
