@@ -32,7 +32,8 @@ def unheld_tickets(tickets: DataFrame, days: DataFrame) -> DataFrame:
     return (
         tickets.withColumn("day", day_of("opendate"))
         .join(ranges, [*same_day, within_bounds()], "left_anti")
-        .join(covered, REGISTER_DAY, "left")
+        .transform(allowing_skew_split)
+        .join(allowing_skew_split(covered), REGISTER_DAY, "left")
         .select(*TICKET_COLUMNS, "documenttype", "invoicetype", reason.alias("reason"))
     )
 

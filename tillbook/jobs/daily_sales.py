@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import total
-from tillbook.operators.closures import select_closures
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.schemas import DAY, LONG, MONEY_TOTAL, TEXT, schema
-from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.versioned import VersionedTable
 
@@ -30,8 +29,13 @@ _DAILY_SALES = schema(
 
 
 def sum_by_day(detail: DataFrame) -> DataFrame:
-    """Sales detail per closing day, store and item, under the description of the day's last closure."""
-    return detail.groupBy("item", "localid", day_of("closed").alias("closing_day")).agg(
+    """Sales detail per closing day, store and item, under the description of the day's last closure.
+
+    The detail is an aggregate already, so one shuffle of its rows is cheaper than the two of a distinct count.
+    """
+    key = ["item", "localid", "closing_day"]
+    by_day = detail.withColumn("closing_day", day_of("closed")).repartition(*key).groupBy(*key)
+    return by_day.agg(
         F.max(F.struct("closed", "description"))["description"].alias("description"),
         F.count_distinct("id").alias("closure_ids"),
         *(total(source).alias(name) for name, source in _TOTALS.items()),
@@ -53,7 +57,6 @@ class DailyItemSales:
             raise ValueError("a day is replaced for the whole chain, so a refresh cannot choose stores or a register")
         first, last = parameters.first_day.isoformat(), parameters.last_day.isoformat()
         with scratch_scope():
-            closures = materialize(select_closures(tables.pos_totals, parameters), "closures")
-            settlement = Settlement.incremental(tables, closures, replace(parameters, modules=[Module.SALES]))
+            settlement = Settlement.of(tables, replace(parameters, modules=[Module.SALES]))
             days = [day for day in self.table.periods() if first <= day <= last]
             self.table.commit(sum_by_day(settlement.sales_detail()), replacing=days)

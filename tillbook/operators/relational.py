@@ -34,13 +34,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def allowing_skew_split(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its own keys, with rows that may crowd onto one key.
+def allowing_skew_split(rows: DataFrame) -> DataFrame:
+    """Make the planner forget how rows are partitioned, without changing their partitions.
 
-    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle. This
-    makes the planner forget that the aggregate is partitioned already, without changing its partitions.
+    Adaptive execution splits a join's oversized partition only if both sides come straight from a shuffle
+    and the next step does not count on the join's partitioning. So wrap an aggregate that is joined on its
+    own keys, or a join whose keys the next step groups by, wherever rows may crowd onto one key.
     """
-    return aggregate.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[str]]) -> DataFrame:

@@ -53,9 +53,9 @@ class Settlement:
     """
 
     def __init__(self, tables: SourceTables, closures: DataFrame, parameters: RunParameters):
-        self.tables = tables
+        self.tables = tables.extracted(sources_of(parameters.modules))
         self.parameters = parameters
-        self.days = materialize(closure_days(closures, tables.tickets), "days")
+        self.days = materialize(closure_days(closures, self.tables.tickets), "days")
         self.closures = self.days.where("is_first_day").select(*closures.columns)
         self._shared: set[Step] = set()
 
@@ -63,7 +63,10 @@ class Settlement:
     def of(cls, tables: SourceTables, parameters: RunParameters | None = None) -> Self:
         """The settlement of the closures that `parameters` select; by default, of all."""
         parameters = parameters or RunParameters.all_days()
-        return cls(tables, select_closures(tables.pos_totals, parameters), parameters)
+        closures = select_closures(tables.extracted(["pos_totals"]).pos_totals, parameters)
+        if parameters.covers_everything:
+            return cls(tables, closures, parameters)
+        return cls.incremental(tables, materialize(closures, "closures"), parameters)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, source_dir: str) -> Self:
@@ -79,7 +82,7 @@ class Settlement:
         """
         first_day, last_day = closures.agg(earliest_day("opened"), latest_day("closed")).first()
         tables = tables.restricted(first_day, last_day, parameters.stores, parameters.register)
-        settlement = cls(tables.extracted(sources_of(parameters.modules)), closures, parameters)
+        settlement = cls(tables, closures, parameters)
         if is_small(settlement.days):
             settlement.tables = settlement.tables.mapped(partial(on_register_days, days=settlement.days), having=TICKET)
         return settlement

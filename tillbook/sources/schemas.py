@@ -40,6 +40,10 @@ REGISTER_KEY = schema(localid=LONG, pos=LONG)
 TICKET_KEY = schema(REGISTER_KEY, ticketnumber=LONG, opendate=MOMENT)
 _STORELESS_KEY = schema(pos=LONG, ticketnumber=LONG, opendate=MOMENT)
 
+# What a register sends. The central database adds the time at which it `received` the row.
+TOTALS_CONTENT = schema(
+    REGISTER_KEY, opened=MOMENT, closed=MOMENT, ticketsequencenumber=LONG, znumber=LONG, subclass=TEXT
+)
 TICKET_CONTENT = schema(
     TICKET_KEY,
     document=TEXT,
@@ -53,15 +57,7 @@ TICKET_CONTENT = schema(
 
 # The ten tables of the point-of-sale database.
 POS_TABLES = {
-    "pos_totals": schema(
-        REGISTER_KEY,
-        opened=MOMENT,
-        closed=MOMENT,
-        ticketsequencenumber=LONG,
-        znumber=LONG,
-        subclass=TEXT,
-        received=MOMENT,
-    ),
+    "pos_totals": schema(TOTALS_CONTENT, received=MOMENT),
     "tickets": schema(TICKET_CONTENT, received=MOMENT),
     "ticketitems": schema(
         TICKET_KEY,

@@ -111,6 +111,7 @@ class RegisterStatus(StreamingJob):
             .unionByName(arrived.where(has_key()).select(*TICKET))
             .join(allowing_skew_split(closings), REGISTER)
             .where("last_closed IS NULL OR opendate > last_closed")
+            .transform(allowing_skew_split)
             .distinct()
         )
         self.open_tickets.commit(still_open, replacing=self.open_tickets.periods(), position=batch_id)
