@@ -1,18 +1,15 @@
-"""Every query against the plain SQL that defines it, on a generated chain with extra nulls and repeats."""
+"""Every query against the plain SQL that defines it."""
 
 import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_tables, connect
+from tests.jumble import jumbled_source
 from tillbook.definitions import defined_names, definition
-from tillbook.sources.schemas import SOURCE_TABLES
 
 MODULES = [
     importlib.import_module(f"tillbook.{package}.queries")
@@ -24,37 +21,29 @@ QUERIES = {
     for name, query in vars(module).items()
     if name in defined_names() and query.__module__ == module.__name__
 }
-
-UNIQUE_TABLES = {"measure_units", "paymentmodes", "addresses", "ticket_uploads"}
-DAMAGED_SHARE = 0.02
+CASES = [(source, name) for source in ("jumbled", "generated") for name in QUERIES]
 
 
 @pytest.fixture(scope="module")
-def rough_dir(data_dir, tmp_path_factory) -> str:
-    """A copy of the chain, deliberately damaged for the test: some rows repeat and some values are null."""
-    folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
-    for name in SOURCE_TABLES:
-        table = pq.read_table(data_dir / "sf0.01" / f"{name}.parquet")
-        if name not in UNIQUE_TABLES:
-            table = pa.concat_tables([table, table.filter(random.random(len(table)) < DAMAGED_SHARE)])
-        for index, field in enumerate(table.schema):
-            if field.name != "received" and (index > 0 or name not in UNIQUE_TABLES):
-                is_lost = random.random(len(table)) < DAMAGED_SHARE
-                table = table.set_column(index, field, pc.if_else(is_lost, None, table[index]))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
+def source_dirs(data_dir, tmp_path_factory) -> dict[str, str]:
+    jumbled = jumbled_source(seed=1).write(tmp_path_factory.mktemp("jumbled"))
+    return {"jumbled": jumbled, "generated": str(data_dir / "sf0.01")}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, rough_dir) -> Iterator[dict[str, Future]]:
-    """The selected queries, running a few at a time because each alone leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda query: query(spark, rough_dir).toArrow(), QUERIES[name]) for name in selected}
+def results(request, spark, source_dirs) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, running a few at a time because each alone leaves most cores idle."""
+
+    def run(source: str, name: str) -> pa.Table:
+        return QUERIES[name](spark, source_dirs[source]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["source"], case["name"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_definition(results, rough_dir, name):
-    connection = connect(rough_dir)
-    assert assert_same_tables(results[name].result(), connection.sql(definition(name)).to_arrow_table()) > 0
+@pytest.mark.parametrize(("source", "name"), CASES)
+def test_query_equals_its_definition(results, source_dirs, source, name):
+    connection = connect(source_dirs[source])
+    assert assert_same_tables(results[source, name].result(), connection.sql(definition(name)).to_arrow_table()) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.sample import at, frame, values
 from tillbook.functions import clock, money, parsing
-from tillbook.functions.identifiers import closure_id, line_code
+from tillbook.functions.identifiers import closure_id, line_code, ticket_code
 
 UNITS = st.integers(-(10**5), 10**5) | st.integers(-9 * 10**18, 9 * 10**18)
 RATES = st.sampled_from([Decimal("0.19"), Decimal("0.2")]) | st.decimals(0, "0.999999", places=6)
@@ -71,13 +71,11 @@ def test_whole_amounts_are_cut_toward_zero(spark):
 def test_wall_clock_values_ignore_a_daylight_saving_gap(spark, set_option):
     set_option("spark.sql.session.timeZone", "America/New_York")
     skipped = at("2024-03-10 02:30:15.75")
-    row = frame(
-        spark,
-        "closed timestamp_ntz, opendate timestamp_ntz, localid long, pos long, ticketnumber long, item string",
-        [(skipped, skipped, 101, 2, 77, "0042")],
-    ).select(
+    columns = "closed timestamp_ntz, opendate timestamp_ntz, localid long, pos long, ticketnumber long, item string"
+    coded = frame(spark, columns, [(skipped, skipped, 101, 2, 77, "0042")]).withColumn("code", ticket_code())
+    row = coded.select(
         closure_id(),
-        line_code(),
+        line_code("code"),
         clock.time_text("closed"),
         clock.hour_start("closed"),
         clock.second_start(clock.second_number("closed")),

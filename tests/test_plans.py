@@ -10,7 +10,7 @@ from tests.sample import on_the_day, values
 from tillbook.operators import relational
 from tillbook.operators.closures import select_closures
 from tillbook.operators.scans import sold_scans
-from tillbook.plans.profiles import Profile, fact_tables
+from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SourceTables
@@ -40,7 +40,7 @@ def large_cluster(set_option):
 def test_no_output_needs_python_a_cross_join_or_a_single_partition(sample, plan_of):
     settlement = Settlement.of(sample)
     unshared = [settlement.sales_header(), settlement.sales_detail(), settlement.guide_detail(), settlement.verdicts]
-    for rows in [*unshared, *fact_tables(settlement, Profile.LOAD).values()]:
+    for rows in [*unshared, *FactTables(settlement, Profile.LOAD).values()]:
         assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(rows))
 
 

@@ -10,7 +10,7 @@ from tests.sample import EVENING, MORNING, NEW_STORE, Source, on_the_day, ordere
 from tillbook.operators.closures import closure_ranges, select_closures
 from tillbook.operators.guides import guide_scans
 from tillbook.parameters import Module, RunParameters
-from tillbook.plans.profiles import Profile, fact_tables
+from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.schemas import FACT_TABLES
 
@@ -21,7 +21,7 @@ BOUNDS = ("ticketnumberopened", "ticketnumberclosed")
 @pytest.fixture(scope="module")
 def facts(sample):
     settlement = Settlement.of(sample, on_the_day())
-    return {profile: fact_tables(settlement, profile) for profile in (Profile.LOAD, Profile.REPORT)}
+    return {profile: FactTables(settlement, profile) for profile in (Profile.LOAD, Profile.REPORT)}
 
 
 def assert_rows(facts, table, columns, in_both, load_only=(), report_only=()):
@@ -135,7 +135,7 @@ def test_guide_detail(facts):
 
 
 def test_only_selected_modules_write_or_gate(sample):
-    loaded = fact_tables(Settlement.of(sample, on_the_day(modules=[Module.GUIDES])), Profile.LOAD)
+    loaded = FactTables(Settlement.of(sample, on_the_day(modules=[Module.GUIDES])), Profile.LOAD)
     assert list(loaded) == ["guide_header", "guide_detail"]
     assert values(loaded["guide_header"], "documentnumber") == [(9001,), (9002,)]
 

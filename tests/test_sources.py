@@ -84,13 +84,14 @@ def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
         type(database)(spark, f"{database.url}-absent").exists("closures")
 
 
-def test_an_export_keeps_text_exactly_and_replaces_the_one_before(spark, tmp_path, awkward):
+@pytest.mark.parametrize("file_format", exports.FORMAT_OPTIONS)
+def test_an_export_keeps_text_exactly_and_replaces_the_one_before(spark, tmp_path, awkward, file_format):
     root, schemas = str(tmp_path), dict.fromkeys(["first", "second"], awkward.schema)
     with pytest.raises(FileNotFoundError):
         exports.read_current(spark, root, schemas)
-    exports.publish(spark, root, {"first": awkward.limit(1), "second": awkward.limit(1)})
-    exports.publish(spark, root, {"second": awkward})
-    current = exports.read_current(spark, root, schemas)
+    exports.publish(spark, root, schemas, lambda _: awkward.limit(1), file_format)
+    exports.publish(spark, root, schemas, {"first": awkward.limit(0), "second": awkward}.get, file_format)
+    current = exports.read_current(spark, root, schemas, file_format)
     assert values(current["second"]) == values(awkward)
     assert current["first"].isEmpty()
     assert not (tmp_path / "current" / "first").exists()

@@ -10,7 +10,7 @@ from tillbook.audits import closures, guides, reconciliation, tickets, vat
 from tillbook.audits.integrity import quarantine_failures
 from tillbook.operators.cancellations import match_cancellations, sales_and_cancellations
 from tillbook.operators.closures import closure_ranges
-from tillbook.plans.profiles import Profile, fact_tables
+from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.stores import FileStore
@@ -37,7 +37,7 @@ def header_detail_differences(spark: SparkSession, source_dir: str) -> DataFrame
 def load_report_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a load from an empty ledger would write against what the report would export, row by row."""
     settlement = Settlement.of_folder(spark, source_dir)
-    loaded, reported = (fact_tables(settlement, profile) for profile in (Profile.LOAD, Profile.REPORT))
+    loaded, reported = (FactTables(settlement, profile) for profile in (Profile.LOAD, Profile.REPORT))
     return reconciliation.compare_fact_tables(loaded, reported)
 
 

@@ -14,6 +14,7 @@ from tillbook.jobs.snapshot import take_snapshot
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import sources_of
 from tillbook.session import build_session
+from tillbook.sources.exports import FORMAT_OPTIONS
 from tillbook.sources.stores import CatalogStore, FileStore, JdbcStore, Store
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ _JOBS = {
     "load": "append the closures that the ledger lacks to the warehouse",
     "backfill": "load a long range of days, one month per run",
     "repair": "add the rows that the load's gates withheld",
-    "report": "export closures as CSV files, whatever the ledger says",
+    "report": "export closures as files, whatever the ledger says",
     "snapshot": "copy the source tables unchanged",
 }
 
@@ -68,7 +69,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, parameters: RunPara
         case "repair":
             log.info("repair: %s", repair_withheld(tables, Warehouse(target), parameters) or "nothing was missing")
         case "report":
-            log.info("exported rows: %s", export_report(tables, arguments.target, parameters))
+            log.info("exported rows: %s", export_report(tables, arguments.target, parameters, arguments.format))
         case "snapshot":
             take_snapshot(source, target)
 
@@ -92,4 +93,5 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--vat-rate", default=codes.VAT_RATE, help="VAT included in prices (default: %(default)s)")
     parser.add_argument("--half-open", action="store_true", help="give a boundary ticket only to the closure it ends")
     parser.add_argument("--no-gates", dest="gates", action="store_false", help="let no empty module stop a closure")
+    parser.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="of a report (default: %(default)s)")
     return parser

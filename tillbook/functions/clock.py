@@ -88,6 +88,8 @@ def time_text(moment: str) -> Column:
     return F.substring(F.col(moment).cast("string"), 12, 8)
 
 
-def moment_digits(moment: str) -> Column:
-    """A moment as `yyyyMMddHHmmss`."""
-    return F.translate(F.substring(F.col(moment).cast("string"), 1, 19), "-: ", "")
+def moment_digits(moment: str, layout: str) -> Column:
+    """A moment's two-digit parts in a layout such as `{day}{month}{century}{year}`."""
+    parts = ("century", "year", "month", "day", "hour", "minute", "second")
+    groups = layout.format(**{part: f"${number}" for number, part in enumerate(parts, 1)})
+    return F.regexp_replace(F.col(moment).cast("string"), r"^.*?(\d\d)(\d\d)-(..)-(..) (..):(..):(..).*", groups)

@@ -8,15 +8,19 @@ from tillbook.functions.clock import moment_digits
 
 def closure_id() -> Column:
     """`closed` as `yyMMddHHmmss`, then store and register, unseparated."""
-    return F.concat(F.substring(moment_digits("closed"), 3, 12), _text("localid"), _text("pos"))
+    stamp = moment_digits("closed", "{year}{month}{day}{hour}{minute}{second}")
+    return F.concat(stamp, _text("localid"), _text("pos"))
 
 
-def line_code() -> Column:
-    """`opendate` as `MMddyyyyHHmmss`, ticket, store, register and item, dotted; null if any part is."""
-    digits = moment_digits("opendate")
-    year, month_and_day, time = F.substring(digits, 1, 4), F.substring(digits, 5, 4), F.substring(digits, 9, 6)
-    parts = [F.concat(F.lit("."), _text(name)) for name in ("ticketnumber", "localid", "pos", "item")]
-    return F.concat(month_and_day, year, time, *parts)
+def ticket_code() -> Column:
+    """`opendate` as `MMddyyyyHHmmss`, ticket number, store and register, dotted; null if any part is."""
+    stamp = moment_digits("opendate", "{month}{day}{century}{year}{hour}{minute}{second}")
+    return F.concat(stamp, *(F.concat(F.lit("."), _text(name)) for name in ("ticketnumber", "localid", "pos")))
+
+
+def line_code(code_of_ticket: str) -> Column:
+    """A `ticket_code` and the item, dotted; null if either is."""
+    return F.concat(code_of_ticket, F.lit("."), "item")
 
 
 def _text(name: str) -> Column:

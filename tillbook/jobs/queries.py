@@ -5,6 +5,7 @@ data without touching a real warehouse.
 """
 
 from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     inherited = warehouse.inherit_ledger(tables.closure_ledger)
     with scratch_scope():
         _, outputs = prepare_load(tables, warehouse, RunParameters.all_days())
-        warehouse.begin("load").append(dict(list(outputs.items())[:1]))
+        warehouse.begin("load").append(dict(islice(outputs.items(), 1)))
     load(tables, warehouse, RunParameters.all_days())
     visible = warehouse.read_all()
     return closure_inventory({name: rows.where(F.col("run_id") != inherited) for name, rows in visible.items()})

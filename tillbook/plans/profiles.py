@@ -1,5 +1,6 @@
 """The seven fact tables of a settlement, as the load writes them or as the report shows them."""
 
+from collections.abc import Iterator, Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,15 @@ from tillbook.operators.tenders import without_cancelling_rounding
 from tillbook.parameters import Module
 from tillbook.plans.settlement import Settlement, Step
 
-# The step of a module that more than one output or gate starts from.
+_TABLES = {
+    Module.SALES: ("sales_header", "sales_detail", "item_prices"),
+    Module.PAYMENTS: ("tenders",),
+    Module.ROUNDING: ("tenders",),
+    Module.DEPOSITS: ("deposits",),
+    Module.GUIDES: ("guide_header", "guide_detail"),
+}
+
+# The step of a module that more than one table or gate starts from.
 _SHARED_STEPS: dict[Module, Step] = {
     Module.SALES: "sale_lines",
     Module.PAYMENTS: "paid",
@@ -31,37 +40,60 @@ class Profile(StrEnum):
     REPORT = "report"
 
 
-def fact_tables(settlement: Settlement, profile: Profile) -> dict[str, DataFrame]:
-    """The tables of the selected modules, by name. What several of them need is computed here, once."""
-    parameters = settlement.parameters
-    modules = parameters.modules
-    if len(set(modules) - {Module.DEPOSITS}) > 1:
-        settlement.share("documents")
-    settlement.share(*(step for module, step in _SHARED_STEPS.items() if module in modules))
-
-    def admitted(module: Module, rows: DataFrame) -> DataFrame:
-        gates = gates_up_to(module, modules) if profile == Profile.LOAD else []
-        return admit(rows, settlement.share("verdicts").verdicts, gates) if gates else rows
-
-    facts, tenders = {}, []
-    if Module.SALES in modules:
-        facts["sales_header"] = admitted(Module.SALES, settlement.sales_header())
-        # These two are made of sold lines, so their closures have passed the gate.
-        facts["sales_detail"] = settlement.sales_detail()
-        facts["item_prices"] = settlement.item_prices()
-    if Module.PAYMENTS in modules:
-        tenders.append(admitted(Module.PAYMENTS, settlement.payment_totals()))
-    if Module.ROUNDING in modules:
-        rounding = admitted(Module.ROUNDING, settlement.rounding_totals())
-        tenders.append(without_cancelling_rounding(rounding) if profile == Profile.REPORT else rounding)
-    if tenders:
-        facts["tenders"] = union_all(tenders)
-    if Module.DEPOSITS in modules:
-        facts["deposits"] = admitted(Module.DEPOSITS, settlement.deposits())
-    if Module.GUIDES in modules:
+class FactTables(Mapping[str, DataFrame]):
+    """The tables of a settlement's modules, by name.
+
+    The sources are joined here, once. A table's own plan is built when it is asked for, so writers in
+    several threads do not wait for one another's plans, nor for gates that their table does not need.
+    """
+
+    def __init__(self, settlement: Settlement, profile: Profile):
+        self.settlement = settlement
+        self.profile = profile
+        self._modules = settlement.parameters.modules
+        self._names = list(dict.fromkeys(name for module in self._modules for name in _TABLES[module]))
+        if len(set(self._modules) - {Module.DEPOSITS}) > 1:
+            settlement.share("documents")
+        settlement.share(*(step for module, step in _SHARED_STEPS.items() if module in self._modules))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        settlement = self.settlement
+        plans = {
+            "sales_header": lambda: self._admitted(Module.SALES, settlement.sales_header()),
+            # These two are made of sold lines, so their closures have passed the gate.
+            "sales_detail": settlement.sales_detail,
+            "item_prices": settlement.item_prices,
+            "tenders": self._tenders,
+            "deposits": lambda: self._admitted(Module.DEPOSITS, settlement.deposits()),
+            "guide_header": lambda: guides.guide_header(self._guide_lines()),
+            "guide_detail": lambda: guides.guide_detail(self._guide_lines(), settlement.parameters.vat_rate),
+        }
+        if name not in self._names:
+            raise KeyError(name)
+        return plans[name]()
+
+    def _tenders(self) -> DataFrame:
+        parts = []
+        if Module.PAYMENTS in self._modules:
+            parts.append(self.settlement.payment_totals())
+        if Module.ROUNDING in self._modules:
+            rounding = self.settlement.rounding_totals()
+            parts.append(without_cancelling_rounding(rounding) if self.profile == Profile.REPORT else rounding)
+        # Rounding has no gate of its own, so both kinds of row face the same ones.
+        return self._admitted(Module.ROUNDING, union_all(parts))
+
+    def _guide_lines(self) -> DataFrame:
         # Gates come first: a withheld guide with an ambiguous address must not fail the load.
-        scans = admitted(Module.GUIDES, settlement.guide_scans)
-        lines = guides.resolve_destinations(scans, settlement.tables.addresses, parameters.transfer_patents)
-        facts["guide_header"] = guides.guide_header(lines)
-        facts["guide_detail"] = guides.guide_detail(lines, parameters.vat_rate)
-    return facts
+        settlement = self.settlement
+        scans = self._admitted(Module.GUIDES, settlement.guide_scans)
+        return guides.resolve_destinations(scans, settlement.tables.addresses, settlement.parameters.transfer_patents)
+
+    def _admitted(self, module: Module, rows: DataFrame) -> DataFrame:
+        gates = gates_up_to(module, self._modules) if self.profile == Profile.LOAD else []
+        return admit(rows, self.settlement.share("verdicts").verdicts, gates) if gates else rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.identifiers import line_code
+from tillbook.functions.identifiers import line_code, ticket_code
 from tillbook.functions.money import as_amounts, or_zero
 from tillbook.keys import CLOSURE, TICKET_COLUMNS
 from tillbook.operators import closures
@@ -12,7 +12,7 @@ from tillbook.operators.sales import with_measure
 from tillbook.operators.tenders import without_cancelling_rounding
 from tillbook.operators.tickets import sale_documents, within_bounds
 from tillbook.parameters import Bounds, Module, RunParameters
-from tillbook.plans.profiles import Profile, fact_tables
+from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement, lines_of
 from tillbook.sources.tables import SourceTables
 
@@ -57,7 +57,7 @@ def ticket_closures(spark: SparkSession, source_dir: str) -> DataFrame:
 def netted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sale lines of all receipts and invoices, whether or not a closure holds them."""
     tables = SourceTables.in_folder(spark, source_dir)
-    lines = lines_of(sale_documents(tables.tickets), tables)
+    lines = lines_of(sale_documents(tables.tickets).withColumn("code", ticket_code()), tables)
     return as_amounts(with_measure(lines, tables.measure_units)).select(
         *TICKET_COLUMNS,
         "document",
@@ -72,7 +72,7 @@ def netted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         "umquantity",
         "amount",
         "discountamount",
-        line_code().alias("thecode"),
+        line_code("code").alias("thecode"),
     )
 
 
@@ -110,7 +110,7 @@ def report_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load's tender table: payments and all cash rounding, of closures that have sales and takings."""
     parameters = RunParameters.all_days(modules=[Module.SALES, Module.PAYMENTS, Module.ROUNDING])
-    return fact_tables(Settlement.of(SourceTables.in_folder(spark, source_dir), parameters), Profile.LOAD)["tenders"]
+    return FactTables(Settlement.of(SourceTables.in_folder(spark, source_dir), parameters), Profile.LOAD)["tenders"]
 
 
 def closure_deposits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ All closures are settled together, so the number of scans does not depend on how
 
 from collections.abc import Iterable
 from functools import cached_property, partial
+from threading import Lock
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,7 @@ class Settlement:
         self.days = materialize(closure_days(closures, self.tables.tickets), "days")
         self.closures = self.days.where("is_first_day").select(*closures.columns)
         self._shared: set[Step] = set()
+        self._sharing = Lock()
 
     @classmethod
     def of(cls, tables: SourceTables, parameters: RunParameters | None = None) -> Self:
@@ -89,10 +91,13 @@ class Settlement:
 
     def share(self, *steps: Step) -> Self:
         """Compute these steps now, side by side, so that all outputs asked for later start from them."""
-        plans = {step: getattr(self, step) for step in steps if step not in self._shared}
-        for step, stored in run_for_each(self.tables.spark, lambda step: materialize(plans[step], step), plans).items():
-            setattr(self, step, stored)
-        self._shared.update(plans)
+
+        def compute(step: Step) -> None:
+            setattr(self, step, materialize(getattr(self, step), step))
+            self._shared.add(step)
+
+        with self._sharing:
+            run_for_each(self.tables.spark, compute, [step for step in steps if step not in self._shared])
         return self
 
     @cached_property

@@ -1,9 +1,17 @@
 """Small file operations through Hadoop's file system, so that every path can be on HDFS or an object store."""
 
+import uuid
+from datetime import UTC, datetime
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def unique_stamp() -> str:
+    """A new name that sorts by the time at which it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

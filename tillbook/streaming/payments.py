@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import hour_start, week_of
 from tillbook.functions.money import total
 from tillbook.keys import TICKET
-from tillbook.operators.relational import union_all
+from tillbook.operators.relational import never_broadcast, union_all
 from tillbook.operators.tenders import with_card_type, with_mode
 from tillbook.operators.tickets import has_key, is_sale
 from tillbook.sources.schemas import FLAG, LONG, MOMENT, MONEY, MONEY_TOTAL, TEXT, TICKET_KEY, conform, schema
@@ -85,4 +85,5 @@ class SalePayments(StreamingJob):
 
 def _pair(with_tickets: DataFrame, with_payments: DataFrame) -> DataFrame:
     tickets = with_tickets.where("is_ticket").select(*TICKET, *_FROM_TICKET.names)
-    return tickets.join(with_payments.where("NOT is_ticket").select(*TICKET, *_FROM_PAYMENT.names), TICKET)
+    payments = with_payments.where("NOT is_ticket").select(*TICKET, *_FROM_PAYMENT.names)
+    return payments.join(never_broadcast(tickets), TICKET)
