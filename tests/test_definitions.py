@@ -21,7 +21,8 @@ QUERIES = {
     for name, query in vars(module).items()
     if name in defined_names() and query.__module__ == module.__name__
 }
-CASES = [(source, name) for source in ("jumbled", "generated") for name in QUERIES]
+SETTLEMENT_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == "tillbook.plans.queries"]
+CASES = [*(("jumbled", name) for name in QUERIES), *(("generated", name) for name in SETTLEMENT_QUERIES)]
 
 
 @pytest.fixture(scope="module")

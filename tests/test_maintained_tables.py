@@ -36,8 +36,11 @@ def test_uploads_merge_to_the_same_tickets_in_any_order(spark, tables_of, tmp_pa
     tables = tables_of(source)
     current = CurrentTickets(spark, str(tmp_path))
     current.rebuild(tables.tickets)
-    for batch in ("uploadid IN (2, 5, 6)", "uploadid IN (1, 3, 4)", "true"):
+    for batch in ("uploadid IN (2, 5, 6)", "uploadid IN (1, 3, 4)"):
         current.merge(tables.ticket_uploads.where(batch))
+    merged_files = set(current.read().inputFiles())
+    current.merge(tables.ticket_uploads)
+    assert set(current.read().inputFiles()) == merged_files
     assert values(current.read(), "ticketnumber", "document", "uploadid", "outcome") == [
         (12, None, 2, "updated"),
         (13, "tied", None, "kept"),

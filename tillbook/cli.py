@@ -25,6 +25,7 @@ _JOBS = {
     "load": "append the closures that the ledger lacks to the warehouse",
     "backfill": "load a long range of days, one month per run",
     "repair": "add the rows that the load's gates withheld",
+    "inherit": "take over the source's closure_ledger, so that its closures count as loaded",
     "report": "export closures as files, whatever the ledger says",
     "snapshot": "copy the source tables unchanged",
 }
@@ -60,7 +61,8 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace, parameters: RunParameters) -> None:
     source, target = open_store(spark, "source", arguments.source), open_store(spark, "target", arguments.target)
-    tables = SourceTables.in_store(source, check=["pos_totals", *sources_of(parameters.modules)])
+    needed = ["closure_ledger"] if arguments.job == "inherit" else ["pos_totals", *sources_of(parameters.modules)]
+    tables = SourceTables.in_store(source, check=needed, text_ticket_numbers=arguments.text_ticket_numbers)
     match arguments.job:
         case "load":
             load(tables, Warehouse(target), parameters, arguments.gates)
@@ -68,6 +70,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, parameters: RunPara
             backfill(tables, Warehouse(target), parameters, arguments.gates)
         case "repair":
             log.info("repair: %s", repair_withheld(tables, Warehouse(target), parameters) or "nothing was missing")
+        case "inherit":
+            Warehouse(target).inherit_ledger(tables.closure_ledger)
         case "report":
             log.info("exported rows: %s", export_report(tables, arguments.target, parameters, arguments.format))
         case "snapshot":
@@ -94,4 +98,5 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--half-open", action="store_true", help="give a boundary ticket only to the closure it ends")
     parser.add_argument("--no-gates", dest="gates", action="store_false", help="let no empty module stop a closure")
     parser.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="of a report (default: %(default)s)")
+    parser.add_argument("--text-ticket-numbers", action="store_true", help="the source stores ticket numbers as text")
     return parser

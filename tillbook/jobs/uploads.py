@@ -16,7 +16,7 @@ from tillbook.operators.uploads import (
     rejected_uploads,
     type_uploads,
 )
-from tillbook.sources.schemas import FLAG, LONG, SOURCE_TABLES, conform, schema
+from tillbook.sources.schemas import FLAG, LONG, SOURCE_TABLES, schema
 from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.versioned import VersionedTable
 
@@ -69,7 +69,7 @@ class CurrentTickets:
         )
 
     def merge(self, uploads: DataFrame) -> None:
-        """Merge raw uploads, in any order and batching. Merging them again changes nothing."""
+        """Merge raw uploads, in any order and batching. Only weeks in which an upload wins are rewritten."""
         run_together(
             self.spark,
             lambda: self._merge_accepted(accepted_uploads(uploads)),
@@ -78,11 +78,16 @@ class CurrentTickets:
 
     def _merge_accepted(self, accepted: DataFrame) -> None:
         with scratch_scope():
-            incoming, weeks = self.table.stage(conform(accepted.withColumn("in_source", F.lit(False)), _CURRENT))
-            stored = self.table.read(weeks)
-            contested = stored.join(incoming, TICKET, "left_semi").unionByName(incoming)
-            winners = latest_versions(contested, [F.bool_or("in_source").alias("in_source")])
-            self.table.commit(stored.join(incoming, TICKET, "left_anti").unionByName(winners), replacing=weeks)
+            incoming, weeks = self.table.stage(accepted.withColumn("in_source", F.lit(False)))
+            contested = self.table.read(weeks).join(incoming, TICKET, "left_semi")
+            winners = latest_versions(
+                union_all([contested.withColumn("stored_upload", F.col("uploadid")), incoming]),
+                [F.bool_or("in_source").alias("in_source"), F.max("stored_upload").alias("stored_upload")],
+            )
+            changes, weeks = self.table.stage(winners.where("uploadid IS DISTINCT FROM stored_upload"))
+            if weeks:
+                kept = self.table.read(weeks).join(changes, TICKET, "left_anti")
+                self.table.commit(union_all([kept, changes]), replacing=weeks)
 
 
 def upload_quarantine(spark: SparkSession, folder: str) -> VersionedTable:

@@ -73,17 +73,17 @@ def closure_features(settlement: Settlement) -> DataFrame:
     )
 
 
-def rank_closures(features: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
+def rank_closures(features: DataFrame, tail_probability: float = 0.001) -> DataFrame:
     """Score `closure_features` by how far they lie from normal, and number each store's closures for review.
 
     Features are taken relative to their register's usual values. The `score` is their Mahalanobis distance
     under a normal model, which is fitted a second time without the closures that the first fit finds unusual.
     `main_factor` names the feature that contributes most, and `is_unusual` marks scores that the model would
-    reach less often than `false_alarm_rate`.
+    reach with less than `tail_probability`. Real closures have longer tails, so expect a few percent.
     """
     names = [name for name in features.columns if name not in CLOSURE]
     residuals = materialize(_relative_to_register(features, names), "residuals")
-    is_unusual = F.col("score") > _chi_quantile(len(names), 1 - false_alarm_rate)
+    is_unusual = F.col("score") > _chi_quantile(len(names), 1 - tail_probability)
     ordinary = _scored(residuals, names, _fit(residuals, names)).where(~is_unusual)
     scored = _scored(residuals, names, _fit(ordinary, names)).select(
         *CLOSURE, "score", is_unusual.alias("is_unusual"), "main_factor"

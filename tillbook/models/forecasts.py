@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,28 @@ from tillbook.sources.scratch import materialize, materialize_observing
 _PLACES = 4
 
 
+class Smoothing(NamedTuple):
+    """A weighted mean of weekly quantities.
+
+    Attributes:
+        rate: The share of its weight that a week loses with each week of age.
+        power: Quantities are averaged at this power. Below 1 it damps the peaks that offers cause.
+    """
+
+    rate: float
+    power: float
+
+    def level(self, known_weeks: int, hidden_weeks: int = 0) -> Column:
+        """Aggregate over an item's `quantity` by `age`, without the latest weeks. A missing week counts as 0."""
+        decay = 1 - self.rate
+        weight = f"{self.rate / (1 - decay ** (known_weeks - hidden_weeks))}D * pow({decay}D, age - {hidden_weeks})"
+        mean = f"sum(if(age >= {hidden_weeks}, {weight} * pow(quantity, {self.power}), 0))"
+        return F.expr(f"pow({mean}, {1 / self.power})")
+
+
+_CANDIDATES = tuple(Smoothing(rate, power) for rate in (0.2, 0.3, 0.4, 0.6, 1.0) for power in (0.5, 1.0))
+
+
 def forecast_store_sales(
     sold_tickets: DataFrame, first_day: date, days: int = 14, half_life_days: float = 28, chain_weeks: float = 4
 ) -> DataFrame:
@@ -54,11 +77,11 @@ def forecast_store_sales(
 
 
 def forecast_item_demand(
-    sold: DataFrame, first_week: date, weeks: int = 2, rates: Sequence[float] = (0.2, 0.3, 0.4, 0.6, 0.8, 1.0)
+    sold: DataFrame, first_week: date, weeks: int = 2, candidates: Sequence[Smoothing] = _CANDIDATES
 ) -> DataFrame:
     """Each item's quantity in the `weeks` from the Monday `first_week`, learned from the `sold_scans` before it.
 
-    Of the smoothing `rates`, the one is used that would have forecast the last known weeks best, over all items.
+    Of the `candidates`, the one is used that would have forecast the last known weeks best, over all items.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on a Monday, which {first_week} is not")
@@ -70,29 +93,22 @@ def forecast_item_demand(
         "demand",
         weeks=or_zero(F.max("age")) + 1,
     )
-    rate = _best_rate(demand, rates, weeks, known.weeks) if known.weeks > weeks else max(rates)
+    smoothing = _backtest(demand, candidates, known.weeks, weeks) if known.weeks > weeks else max(candidates)
     week_starts = F.array(*(day_literal(first_week + timedelta(weeks=ahead)) for ahead in range(weeks)))
     return (
         demand.groupBy("item")
-        .agg(F.round(_smoothed(rate, 0, known.weeks), _PLACES).alias("forecast"))
+        .agg(F.round(smoothing.level(known.weeks), _PLACES).alias("forecast"))
         .select("item", F.explode(week_starts).alias("week_start"), "forecast")
     )
 
 
-def _smoothed(rate: float, hidden_weeks: int, known_weeks: int) -> Column:
-    """Aggregate: an item's smoothed quantity without the latest weeks. A week without a row counts as 0."""
-    age = F.col("age") - hidden_weeks
-    total_weight = 1 - (1 - rate) ** (known_weeks - hidden_weeks)
-    return sum_or_zero(F.when(age >= 0, F.col("quantity") * rate * F.pow(1 - rate, age))) / total_weight
-
-
-def _best_rate(demand: DataFrame, rates: Sequence[float], hidden_weeks: int, known_weeks: int) -> float:
+def _backtest(demand: DataFrame, candidates: Sequence[Smoothing], known_weeks: int, hidden_weeks: int) -> Smoothing:
+    """The candidate with the least absolute error on the last weeks, had it not seen them."""
     actuals = [sum_or_zero(F.when(F.col("age") == age, F.col("quantity"))) for age in range(hidden_weeks)]
-    forecasts = [_smoothed(rate, hidden_weeks, known_weeks) for rate in rates]
     errors = {
-        f"error_{index}": sum(F.abs(actual - forecast) for actual in actuals)
-        for index, forecast in enumerate(forecasts)
+        f"error_{index}": sum(F.abs(actual - candidate.level(known_weeks, hidden_weeks)) for actual in actuals)
+        for index, candidate in enumerate(candidates)
     }
     per_item = demand.groupBy("item").agg(*(error.alias(name) for name, error in errors.items()))
     totals = per_item.agg(*(F.round(F.sum(name), _PLACES) for name in errors)).first()
-    return min(zip(totals, rates))[1]
+    return min(zip(totals, candidates))[1]

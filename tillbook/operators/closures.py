@@ -40,24 +40,24 @@ def closing_records(
     return totals.where((F.col("subclass") == codes.CLOSURE_SUBCLASS) & of_registers(stores, register))
 
 
-def closure_ranges(totals: DataFrame) -> DataFrame:
-    """Every closure with its id and its range of ticket numbers.
+def closure_ranges(totals: DataFrame, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+    """Every closure that closed on these days, with its id and its range of ticket numbers.
 
     The range runs from the ticket counter of the predecessor, the register's record with the latest earlier
     `opened`, to the closure's own counter; a missing counter is 0. Predecessors tied on `opened` give one
-    closure each. Repeated records give one closure. A record that never closed is only a predecessor.
+    closure each. Repeated records give one closure. A predecessor may have closed on any day, or never.
     """
     records = (
         closing_records(totals)
         .select(*REGISTER, "opened", "closed", or_zero("ticketsequencenumber").alias("counter"), "znumber")
         .distinct()
     )
+    closed_in_range = records.where(within_days("closed", first_day, last_day))
     predecessors = records.select(
         *REGISTER, F.col("opened").alias("previous_opened"), F.col("counter").alias("previous_counter")
     ).distinct()
     return (
-        latest_before(records, records, REGISTER, "opened", "previous_opened")
-        .where(F.col("closed").isNotNull())
+        latest_before(closed_in_range, records, REGISTER, "opened", "previous_opened")
         .join(predecessors, [*REGISTER, "previous_opened"], "left")
         .select(
             closure_id().alias("id"),
@@ -72,9 +72,9 @@ def closure_ranges(totals: DataFrame) -> DataFrame:
 
 
 def select_closures(totals: DataFrame, parameters: RunParameters) -> DataFrame:
-    """The closures that a run covers. Days are applied last: a predecessor can lie before the first one."""
-    closures = closure_ranges(closing_records(totals, parameters.stores, parameters.register))
-    return closures.where(within_days("closed", parameters.first_day, parameters.last_day))
+    """The closures that a run covers."""
+    records = closing_records(totals, parameters.stores, parameters.register)
+    return closure_ranges(records, parameters.first_day, parameters.last_day)
 
 
 def order_by_closure(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.functions.clock import day_of
 from tillbook.functions.money import or_zero
 from tillbook.operators.relational import count_rows, union_all
 
-_BLOCKS_PER_DOUBLING = 16
+_BLOCKS_PER_DOUBLING = 4096
 
 
 def preceding_rows(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
