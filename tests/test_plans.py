@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.sample import on_the_day, values
+from tests.sample import on_the_day, ten_tickets, values
+from tillbook.jobs.snapshot import take_snapshot
 from tillbook.operators import relational
 from tillbook.operators.closures import select_closures
-from tillbook.operators.scans import sold_scans
+from tillbook.operators.sales import measurable_scans, net_scans
+from tillbook.operators.scans import sold_scans, sold_ticket_values
 from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize
+from tillbook.sources.stores import CatalogStore, FileStore
 from tillbook.sources.tables import SourceTables
 
 
@@ -64,6 +67,16 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(sample, plan_of, large_clu
     assert "BroadcastExchange" not in plan_of(Settlement.of(sample).payment_totals())
 
 
+def test_a_bucketed_snapshot_needs_no_shuffle_to_match_scans_with_tickets(spark, tmp_path, plan_of, large_cluster):
+    spark.sql("CREATE DATABASE bucketed")
+    source = FileStore(spark, ten_tickets().write(tmp_path))
+    tables = take_snapshot(source, CatalogStore(spark, "bucketed", buckets=4))
+    sold = sold_ticket_values(tables.ticketitems, tables.tickets)
+    assert "Exchange" not in plan_of(sold)
+    assert values(sold, "ticketnumber") == [(11,), (12,), (14,), (20,)]
+    assert "Exchange hash" not in plan_of(net_scans(measurable_scans(tables.ticketitems, tables.measure_units)))
+
+
 def test_a_ticket_with_most_of_the_scans_is_split_among_tasks(spark, data_dir, plan_of, large_cluster):
     tables = SourceTables.in_folder(spark, str(data_dir / "sf0.001"))
     one_scan = sold_scans(tables.ticketitems, tables.tickets).dropna().limit(1)

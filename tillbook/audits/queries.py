@@ -46,6 +46,11 @@ def half_open_bounds_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.boundary_effects(Settlement.of_folder(spark, source_dir))
 
 
+def corrected_closure_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each affected closure's gross sales without its repeated tickets and less its cancellations."""
+    return reconciliation.sales_corrections(Settlement.of_folder(spark, source_dir))
+
+
 def cash_drawer_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each register's running balance of cash taken less cash deposited."""
     tables = SourceTables.in_folder(spark, source_dir)
@@ -81,6 +86,17 @@ def unsettled_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     return tickets.unheld_tickets(settlement.tables.tickets, settlement.days)
 
 
+def double_settled_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets that several closures hold, and so reach the warehouse more than once."""
+    settlement = Settlement.of_folder(spark, source_dir)
+    return tickets.multiply_held_tickets(settlement.tables.tickets, settlement.days)
+
+
+def deposit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deposits that lack a slip number or an amount, reuse a slip number, or were sent more than once."""
+    return tickets.deposit_problems(SourceTables.in_folder(spark, source_dir).tickets)
+
+
 def ticket_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of ticket numbers missing inside a closure."""
     return tickets.number_gaps(Settlement.of_folder(spark, source_dir).held_tickets)

@@ -1,4 +1,4 @@
-"""Tickets that settlement misses or misreads: unsettled, missing, reused, late, cancelled or misdiscounted."""
+"""Tickets that settlement misses or misreads: unsettled, doubled, missing, reused, late or misdiscounted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,18 @@ from tillbook.operators import sales
 from tillbook.operators.closures import of_registers
 from tillbook.operators.ordered import percentile, ranked_values, scan_in_blocks
 from tillbook.operators.relational import allowing_skew_split, count_rows
-from tillbook.operators.tickets import has_key, is_fiscal, is_guide, is_sale, sale_documents, within_bounds
+from tillbook.operators.tickets import (
+    assign_closures,
+    has_key,
+    is_deposit,
+    is_fiscal,
+    is_guide,
+    is_sale,
+    sale_documents,
+    ticket_keys,
+    within_bounds,
+)
+from tillbook.parameters import Bounds
 from tillbook.sources.tables import SourceTables
 
 # A closure's ticket numbers are put in order in blocks of 2 to this power.
@@ -38,6 +49,44 @@ def unheld_tickets(tickets: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def multiply_held_tickets(tickets: DataFrame, days: DataFrame) -> DataFrame:
+    """The tickets that several closures hold, given the `closure_days`, and that are therefore settled again.
+
+    The `cause` is `boundary` if half-open bounds would end that, and `overlap` if the ranges really overlap.
+    """
+    is_overlap = F.count_if(within_bounds(Bounds.HALF_OPEN)) > 1
+    return (
+        assign_closures(ticket_keys(tickets), days)
+        .groupBy(*TICKET_COLUMNS)
+        .agg(
+            F.count("*").alias("closure_count"),
+            F.min("closed").alias("first_closed"),
+            F.max("closed").alias("last_closed"),
+            F.when(is_overlap, "overlap").otherwise("boundary").alias("cause"),
+        )
+        .where(F.col("closure_count") > 1)
+    )
+
+
+def deposit_problems(tickets: DataFrame) -> DataFrame:
+    """Deposits that the bank's statement will not confirm: without a slip or amount, reusing a slip, or repeated."""
+    deposits = count_rows(tickets.where(is_deposit() & has_key()), [*TICKET, "numerodeposito", "montodeposito"], "rows")
+    slip = ["numerodeposito", "localid"]
+    uses = deposits.groupBy(*slip).agg((F.min(F.struct(*TICKET)) != F.max(F.struct(*TICKET))).alias("is_reused"))
+    problem = (
+        F.when(F.col("numerodeposito").isNull(), "no_folio")
+        .when(or_zero("montodeposito") <= 0, "no_amount")
+        .when(F.col("is_reused"), "reused_folio")
+        .when(F.col("rows") > 1, "repeated")
+    )
+    return (
+        deposits.join(allowing_skew_split(uses), slip, "left")
+        .select(*TICKET_COLUMNS, "numerodeposito", "montodeposito", "rows", problem)
+        .toDF(*TICKET_COLUMNS, "folio", "amount", "ticket_rows", "problem")
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def number_gaps(held_tickets: DataFrame) -> DataFrame:
     """Runs of ticket numbers missing between two that a closure holds, a sign of lost or suppressed tickets."""
     number, previous = F.col("ticketnumber"), F.col("preceding")

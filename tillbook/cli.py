@@ -46,15 +46,16 @@ def main(command_line: Sequence[str] | None = None) -> None:
 def open_store(spark: SparkSession, role: str, place: str) -> Store:
     """The store at a JDBC URL, at `catalog:<database>` or in a folder.
 
-    A database takes its options, such as `user` and `password`, from the settings `spark.tillbook.<role>.*`,
-    and its names for tables from `spark.tillbook.<role>.table.*`. This keeps secrets off the command line.
+    Its options are the settings `spark.tillbook.<role>.*`, which keeps secrets off the command line: `buckets`
+    for a catalog, and for a database `table.<name>` and JDBC options such as `user` and `password`.
     """
+    prefix = f"spark.tillbook.{role}."
+    settings = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
     if place.startswith("catalog:"):
-        return CatalogStore(spark, place.removeprefix("catalog:"))
+        buckets = int(settings["buckets"]) if "buckets" in settings else None
+        return CatalogStore(spark, place.removeprefix("catalog:"), buckets=buckets)
     if not place.startswith("jdbc:"):
         return FileStore(spark, place)
-    prefix = f"spark.tillbook.{role}."
-    settings = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
     table_names = {key.removeprefix("table."): settings.pop(key) for key in list(settings) if key.startswith("table.")}
     return JdbcStore(spark, place, settings, table_names)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillbook import jvm
+from tillbook.keys import TICKET
 from tillbook.sources import files
 from tillbook.sources.schemas import TEXT, conform
 from tillbook.sources.scratch import materialize_counting, scratch_scope
@@ -71,11 +72,16 @@ class FileStore:
 
 @dataclass(frozen=True)
 class CatalogStore:
-    """Tables of one database in Spark's catalog."""
+    """Tables of one database in Spark's catalog.
+
+    With `buckets`, tables that have the ticket key are created bucketed by it. Later jobs then net scans and
+    match them with tickets where they lie, without a shuffle.
+    """
 
     spark: SparkSession
     database: str
     table_format: str = "parquet"
+    buckets: int | None = None
 
     cheap_to_rescan: ClassVar[bool] = True
 
@@ -89,7 +95,10 @@ class CatalogStore:
         return conform(self.spark.table(self._name(table)), declared)
 
     def create(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._name(table), self.table_format)
+        writer = rows.write
+        if self.buckets is not None and set(TICKET) <= set(rows.columns):
+            writer = rows.repartition(self.buckets, *TICKET).write.bucketBy(self.buckets, *TICKET).sortBy(*TICKET)
+        writer.saveAsTable(self._name(table), self.table_format)
 
     def append(self, table: str, rows: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> None:
         writer = rows.withColumn("run_id", F.lit(run_id)).write.partitionBy("run_id", *partition_by)
