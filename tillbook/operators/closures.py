@@ -47,18 +47,13 @@ def closure_ranges(totals: DataFrame, first_day: date = date.min, last_day: date
     `opened`, to the closure's own counter; a missing counter is 0. Predecessors tied on `opened` give one
     closure each. Repeated records give one closure. A predecessor may have closed on any day, or never.
     """
-    records = (
-        closing_records(totals)
-        .select(*REGISTER, "opened", "closed", or_zero("ticketsequencenumber").alias("counter"), "znumber")
-        .distinct()
-    )
-    closed_in_range = records.where(within_days("closed", first_day, last_day))
-    predecessors = records.select(
-        *REGISTER, F.col("opened").alias("previous_opened"), F.col("counter").alias("previous_counter")
-    ).distinct()
+    counter = or_zero("ticketsequencenumber").alias("counter")
+    records = closing_records(totals).select(*REGISTER, "opened", "closed", counter, "znumber")
+    closed_in_range = records.where(within_days("closed", first_day, last_day)).distinct()
+    openings = records.select(*REGISTER, "opened", "counter").distinct()
     return (
-        latest_before(closed_in_range, records, REGISTER, "opened", "previous_opened")
-        .join(predecessors, [*REGISTER, "previous_opened"], "left")
+        latest_before(closed_in_range, openings, REGISTER, "opened", "previous_opened")
+        .join(openings.toDF(*REGISTER, "previous_opened", "previous_counter"), [*REGISTER, "previous_opened"], "left")
         .select(
             closure_id().alias("id"),
             *REGISTER,
