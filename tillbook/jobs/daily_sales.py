@@ -59,4 +59,4 @@ class DailyItemSales:
         with scratch_scope():
             settlement = Settlement.of(tables, replace(parameters, modules=[Module.SALES]))
             days = [day for day in self.table.periods() if first <= day <= last]
-            self.table.commit(sum_by_day(settlement.sales_detail()), replacing=days)
+            self.table.commit(self.table.gathered(sum_by_day(settlement.sales_detail())), replacing=days)

@@ -26,6 +26,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows that match none of `partners` ahead of any shuffle, if those are few enough to broadcast."""
+    return rows.join(F.broadcast(partners), list(keys), "left_semi") if is_small(partners) else rows
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep a join of two tables that both grow with the tickets a sort-merge join, which spills and splits.
 

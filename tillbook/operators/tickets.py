@@ -9,7 +9,7 @@ from tillbook import codes
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import to_units
 from tillbook.keys import REGISTER, REGISTER_DAY, TICKET
-from tillbook.operators.relational import allowing_skew_split, broadcast_if_small
+from tillbook.operators.relational import allowing_skew_split, prefilter
 from tillbook.parameters import Bounds
 
 # A session of up to this many days is listed day by day.
@@ -92,9 +92,8 @@ def closure_days(closures: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def on_register_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of these `closure_days`. If the days are few, the other rows are dropped ahead of any shuffle."""
-    dated = rows.withColumn("day", day_of("opendate"))
-    return dated.join(broadcast_if_small(days), REGISTER_DAY, "left_semi").select(*rows.columns)
+    """`prefilter` the rows of tickets by these `closure_days`."""
+    return prefilter(rows.withColumn("day", day_of("opendate")), days, REGISTER_DAY).select(*rows.columns)
 
 
 def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:

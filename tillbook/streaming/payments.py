@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import hour_start, week_of
 from tillbook.functions.money import total
 from tillbook.keys import TICKET
-from tillbook.operators.relational import never_broadcast, union_all
+from tillbook.operators.relational import never_broadcast, prefilter, union_all
 from tillbook.operators.tenders import with_card_type, with_mode
 from tillbook.operators.tickets import has_key, is_sale
 from tillbook.sources.schemas import FLAG, LONG, MOMENT, MONEY, MONEY_TOTAL, TEXT, TICKET_KEY, conform, schema
@@ -73,7 +73,7 @@ class SalePayments(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived, weeks = self.sides.stage(batch)
-        earlier = self.sides.read(weeks)
+        earlier = prefilter(self.sides.read(weeks), arrived, TICKET)
         pairs = _pair(arrived, earlier.unionByName(arrived)).unionByName(_pair(earlier, arrived))
         # Pairs go first: once the sides are stored, `earlier` would include this batch on a retry.
         self.pairs.commit(pairs, position=batch_id)

@@ -9,7 +9,7 @@ from tillbook.concurrency import run_together
 from tillbook.functions.clock import week_of
 from tillbook.jobs.uploads import upload_quarantine
 from tillbook.keys import TICKET
-from tillbook.operators.relational import join_nulls_equal, never_broadcast
+from tillbook.operators.relational import join_nulls_equal, never_broadcast, prefilter
 from tillbook.operators.tickets import has_key
 from tillbook.operators.uploads import accepted_uploads, latest_versions, rejected_uploads
 from tillbook.sources.schemas import LONG, SOURCE_TABLES, TICKET_CONTENT, schema
@@ -35,7 +35,8 @@ class TicketDeduplication(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived, weeks = self.tickets.stage(batch.distinct())
-        unseen = join_nulls_equal(arrived, never_broadcast(self.tickets.read(weeks)), _CONTENT, "left_anti")
+        earlier = prefilter(self.tickets.read(weeks), arrived, TICKET)
+        unseen = join_nulls_equal(arrived, never_broadcast(earlier), _CONTENT, "left_anti")
         self.tickets.commit(unseen, position=batch_id)
 
     def read(self) -> DataFrame:
