@@ -14,6 +14,7 @@ from tests.sample import Source, at, frame, scan, values
 from tillbook.analytics import queries
 from tillbook.analytics.baskets import basket_items, frequent_itemsets, item_pairs
 from tillbook.analytics.items import code_families
+from tillbook.analytics.sketches import heavy_hitters
 from tillbook.analytics.transfers import trace_items
 from tillbook.definitions import definition
 
@@ -67,6 +68,12 @@ def test_a_recall_follows_time_and_tells_the_fastest_chain_from_the_shortest(spa
     ]
 
 
+def test_heavy_hitters_stand_out_from_far_more_items_than_the_sketch_has_counters(spark):
+    item = "CASE WHEN id % 200 = 0 THEN 'frequent' WHEN id % 250 = 1 THEN 'nearly' ELSE CAST(id AS STRING) END AS item"
+    scans = spark.range(400_000, numPartitions=5).selectExpr(item, "TIMESTAMP_NTZ '2024-03-05 09:00:00' AS opendate")
+    assert values(heavy_hitters(scans), "item", "scan_estimate") == [("frequent", pytest.approx(2000, abs=160))]
+
+
 class TestSketches:
     @pytest.fixture
     def source_dir(self, data_dir):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.sample import on_the_day, ten_tickets, values
 from tillbook.jobs.snapshot import take_snapshot
 from tillbook.operators import relational
-from tillbook.operators.closures import select_closures
 from tillbook.operators.sales import measurable_scans, net_scans
 from tillbook.operators.scans import sold_scans, sold_ticket_values
 from tillbook.plans.profiles import FactTables, Profile
@@ -53,8 +52,7 @@ def test_the_header_reads_the_scans_once_and_only_their_needed_columns(sample, p
 
 
 def test_an_incremental_run_hands_its_days_and_stores_to_the_scan(sample, plan_of):
-    parameters = on_the_day(stores=[101])
-    settlement = Settlement.incremental(sample, select_closures(sample.pos_totals, parameters), parameters)
+    settlement = Settlement.of(sample, on_the_day(stores=[101]))
     (pushed,) = re.findall(r"ticketitems\.parquet.*PushedFilters: (.*?\])", plan_of(settlement.sales_detail()))
     assert "GreaterThanOrEqual(opendate,2024-03-05T00:00)" in pushed
     assert "LessThan(opendate,2024-03-06T00:00)" in pushed
@@ -67,6 +65,12 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(sample, plan_of, large_clu
     assert "BroadcastExchange" not in plan_of(Settlement.of(sample).payment_totals())
 
 
+def test_an_incremental_run_gives_the_same_rows_when_its_days_are_too_many_to_broadcast(sample, monkeypatch):
+    prefiltered = values(Settlement.of(sample, on_the_day()).sales_detail())
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
+    assert values(Settlement.of(sample, on_the_day()).sales_detail()) == prefiltered
+
+
 def test_a_bucketed_snapshot_needs_no_shuffle_to_match_scans_with_tickets(spark, tmp_path, plan_of, large_cluster):
     spark.sql("CREATE DATABASE bucketed")
     source = FileStore(spark, ten_tickets().write(tmp_path))

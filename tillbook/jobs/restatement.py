@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import week_of
-from tillbook.keys import CLOSURE, REGISTER, TICKET
-from tillbook.operators.closures import closing_records, select_closures
+from tillbook.keys import CLOSURE, REGISTER
+from tillbook.operators.closures import closing_records, loaded_ids, pending_closures, select_closures
 from tillbook.operators.relational import join_nulls_equal
 from tillbook.operators.sales import sales_header
 from tillbook.operators.tickets import assign_closures, closure_days, sale_documents
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import Settlement, totals_of
 from tillbook.sources.schemas import FACT_TABLES, MOMENT, schema
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.versioned import VersionedTable
 
@@ -29,21 +29,14 @@ class RestatableHeaders:
         return self.table.read().drop("cutoff")
 
     def settle(self, tables: SourceTables) -> None:
-        """Add the closures that are not stored yet, each as it stood when its totals record first arrived."""
+        """Add the closures whose id is not stored yet, each as it stood when its totals record first arrived."""
         closing = [*REGISTER, "closed"]
         cutoffs = closing_records(tables.pos_totals).groupBy(*closing).agg(F.min("received").alias("cutoff"))
-        found = select_closures(tables.pos_totals, self.parameters)
-        new = join_nulls_equal(found, self.table.read().select(*CLOSURE), CLOSURE, "left_anti")
-        settlement = Settlement(tables, new.join(cutoffs, closing), self.parameters)
-        arrivals = sale_documents(tables.tickets, per=["received"])
-        documents = (
-            assign_closures(arrivals, settlement.days, self.parameters.ticket_bounds)
-            .where(F.col("received") <= F.col("cutoff"))
-            .groupBy(*dict.fromkeys([*TICKET, *CLOSURE]), "document", "documenttype", "invoicetype")
-            .agg(F.sum("copies").alias("copies"))
-        )
-        headers = sales_header(settlement.closures, totals_of(documents, tables), self.parameters.vat_rate)
-        self.table.commit(join_nulls_equal(headers, settlement.closures, CLOSURE))
+        new = pending_closures(select_closures(tables.pos_totals, self.parameters), loaded_ids(self.table.read()))
+        with scratch_scope():
+            closures = materialize(new.join(cutoffs, closing), "closures")
+            headers = _headers_at_cutoff(Settlement.incremental(tables, closures, self.parameters))
+            self.table.commit(join_nulls_equal(headers, closures, CLOSURE))
 
     def restate(self, tables: SourceTables) -> DataFrame:
         """Replace the headers of the closures that hold tickets received after their cutoff, and list them.
@@ -72,3 +65,10 @@ class RestatableHeaders:
             CLOSURE,
         )
         return changes.select(*CLOSURE, "cutoff", "late_rows", "gross_before", "gross_after", "tax_before", "tax_after")
+
+
+def _headers_at_cutoff(settlement: Settlement) -> DataFrame:
+    """The sales headers without the tickets that were received after their closure's `cutoff`."""
+    held = settlement.held_tickets.where(F.col("received") <= F.col("cutoff"))
+    totals = totals_of(sale_documents(held, per=CLOSURE), settlement.tables)
+    return sales_header(settlement.closures, totals, settlement.parameters.vat_rate)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook import jvm
 
 MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_KEYS = 500_000
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
@@ -16,19 +17,16 @@ _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 _COPIES_PER_CHUNK = 100_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind a stored table, or a filter or aggregate of one, are small enough to broadcast."""
-    return jvm.estimated_bytes(rows) <= MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the table is known to be small; otherwise leave the choice to run time."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    """Ask for a broadcast if a lookup table's files are small; otherwise leave the choice to run time."""
+    return F.broadcast(lookup) if jvm.estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
-def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner_count: int) -> DataFrame:
     """Drop the rows that match none of `partners` ahead of any shuffle, if those are few enough to broadcast."""
-    return rows.join(F.broadcast(partners), list(keys), "left_semi") if is_small(partners) else rows
+    if partner_count > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(partners.select(*keys)), list(keys), "left_semi")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

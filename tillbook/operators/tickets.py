@@ -91,9 +91,9 @@ def closure_days(closures: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def on_register_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+def on_register_days(rows: DataFrame, days: DataFrame, day_count: int) -> DataFrame:
     """`prefilter` the rows of tickets by these `closure_days`."""
-    return prefilter(rows.withColumn("day", day_of("opendate")), days, REGISTER_DAY).select(*rows.columns)
+    return prefilter(rows.withColumn("day", day_of("opendate")), days, REGISTER_DAY, day_count).select(*rows.columns)
 
 
 def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:

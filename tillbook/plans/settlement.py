@@ -31,7 +31,7 @@ from tillbook.operators.tickets import (
     sale_documents,
 )
 from tillbook.parameters import Module, RunParameters
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counting
 from tillbook.sources.tables import SourceTables
 
 Step = Literal["documents", "deposit_tickets", "sale_lines", "sale_totals", "paid", "guide_scans", "verdicts"]
@@ -55,7 +55,7 @@ class Settlement:
     def __init__(self, tables: SourceTables, closures: DataFrame, parameters: RunParameters):
         self.tables = tables.extracted(sources_of(parameters.modules))
         self.parameters = parameters
-        self.days = materialize(closure_days(closures, self.tables.tickets), "days")
+        self.days, self._day_count = materialize_counting(closure_days(closures, self.tables.tickets), "days")
         self.closures = self.days.where("is_first_day").select(*closures.columns)
         self._shared: set[Step] = set()
         self._sharing = Lock()
@@ -84,7 +84,8 @@ class Settlement:
         first_day, last_day = closures.agg(earliest_day("opened"), latest_day("closed")).first()
         tables = tables.restricted(first_day, last_day, parameters.stores, parameters.register)
         settlement = cls(tables, closures, parameters)
-        settlement.tables = settlement.tables.mapped(partial(on_register_days, days=settlement.days), having=TICKET)
+        on_its_days = partial(on_register_days, days=settlement.days, day_count=settlement._day_count)
+        settlement.tables = settlement.tables.mapped(on_its_days, having=TICKET)
         return settlement
 
     def share(self, *steps: Step) -> Self:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Stores can be offline for any length of time, and a late row must still count. No watermark is safe, so a
-state store would have to hold all history. These jobs keep their state in tables divided by week instead:
-a batch reads and rewrites only the weeks that it touches, with map-side aggregation and adaptive joins.
+Stores can be offline for any length of time, and a late row must still count. No watermark is safe, so the
+state store could never forget a row. State that grows with the tickets therefore lies in tables divided by
+week: a batch reads and rewrites only the weeks that it touches.
 """

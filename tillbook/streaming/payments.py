@@ -16,8 +16,16 @@ from tillbook.sources.tables import SourceTables
 from tillbook.sources.versioned import VersionedTable
 from tillbook.streaming.job import StreamingJob
 
-_HOUR = schema(localid=LONG, hour_start=MOMENT, paymentid=LONG, name=TEXT)
-_TAKINGS = schema(payment_rows=LONG, taken=MONEY_TOTAL, paid_out=MONEY_TOTAL)
+_HOUR = ["localid", "hour_start", "paymentid"]
+_TAKINGS = schema(
+    localid=LONG,
+    hour_start=MOMENT,
+    paymentid=LONG,
+    name=TEXT,
+    payment_rows=LONG,
+    taken=MONEY_TOTAL,
+    paid_out=MONEY_TOTAL,
+)
 
 _FROM_TICKET = schema(document=TEXT, invoicetype=TEXT)
 _FROM_PAYMENT = schema(paymentid=LONG, name=TEXT, cardtype=TEXT, amount=MONEY)
@@ -26,30 +34,34 @@ _SIDE = schema(_PAIR, is_ticket=FLAG)
 
 
 class HourlyTakings(StreamingJob):
-    """Keeps what each store took and paid out per hour and payment mode. A late row counts in its own hour."""
+    """Keeps what each store took and paid out per hour and payment mode. A late row counts in its own hour.
+
+    The sums grow with stores and hours, not with payments, so the state store keeps them without a watermark.
+    """
 
     FEEDS = ("payments",)
 
     def __init__(self, tables: SourceTables, folder: str):
         super().__init__(tables, folder)
-        self.hours = VersionedTable(self.spark, f"{folder}/hours", schema(_HOUR, _TAKINGS), week_of("hour_start"))
+        self.hours = VersionedTable(self.spark, f"{folder}/hours", _TAKINGS, week_of("hour_start"))
 
     def select(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         payments = with_mode(feeds["payments"].where(has_key(["localid", "opendate"])), self.tables.paymentmodes)
-        return payments.withColumn("hour_start", hour_start("opendate")).select(*_HOUR.names, "amount")
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         amount = F.col("amount")
-        arrived, weeks = self.hours.stage(
-            batch.groupBy(*_HOUR.names).agg(
+        return (
+            payments.withColumn("hour_start", hour_start("opendate"))
+            .groupBy(*_HOUR, "name")
+            .agg(
                 F.count("*").alias("payment_rows"),
                 total(F.when(amount > 0, amount)).alias("taken"),
                 total(F.when(amount < 0, amount)).alias("paid_out"),
             )
         )
-        sums = [F.sum(name).alias(name) for name in _TAKINGS.names]
-        merged = self.hours.read(weeks).unionByName(arrived).groupBy(*_HOUR.names).agg(*sums)
-        self.hours.commit(merged, replacing=weeks, position=batch_id)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        updated, weeks = self.hours.stage(batch)
+        kept = self.hours.read(weeks).join(updated, _HOUR, "left_anti")
+        self.hours.commit(self.hours.gathered(kept.unionByName(updated)), replacing=weeks, position=batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -73,7 +85,7 @@ class SalePayments(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived, weeks = self.sides.stage(batch)
-        earlier = prefilter(self.sides.read(weeks), arrived, TICKET)
+        earlier = prefilter(self.sides.read(weeks), arrived, TICKET, arrived.count())
         pairs = _pair(arrived, earlier.unionByName(arrived)).unionByName(_pair(earlier, arrived))
         # Pairs go first: once the sides are stored, `earlier` would include this batch on a retry.
         self.pairs.commit(pairs, position=batch_id)

@@ -35,7 +35,7 @@ class TicketDeduplication(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived, weeks = self.tickets.stage(batch.distinct())
-        earlier = prefilter(self.tickets.read(weeks), arrived, TICKET)
+        earlier = prefilter(self.tickets.read(weeks), arrived, TICKET, arrived.count())
         unseen = join_nulls_equal(arrived, never_broadcast(earlier), _CONTENT, "left_anti")
         self.tickets.commit(unseen, position=batch_id)
 
