@@ -14,7 +14,7 @@ from tillbook.jobs.snapshot import profile_columns, take_snapshot
 from tillbook.sources import exports, files, scratch
 from tillbook.sources.embedded import embedded_database
 from tillbook.sources.schemas import MOMENT, POS_TABLES, TEXT, SchemaMismatch, schema
-from tillbook.sources.stores import FileStore
+from tillbook.sources.stores import FileStore, RowCountMismatch
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.versioned import VersionedTable
 
@@ -75,7 +75,7 @@ def test_a_database_returns_what_it_was_given_and_does_not_compare_text(spark, a
 def test_rows_that_a_retried_task_inserted_twice_fail_the_write(spark, awkward):
     with embedded_database(spark) as database:
         database.append("texts", awkward.limit(1), "run-1")
-        with pytest.raises(RuntimeError, match="holds 3 rows of this write, not the 2 sent"):
+        with pytest.raises(RowCountMismatch, match="holds 3 rows of this write, not the 2 sent"):
             database.append("texts", awkward.limit(2), "run-1")
 
 

@@ -14,6 +14,7 @@ from tillbook.jobs.load import LoadResult, backfill, load
 from tillbook.jobs.repair import repair_withheld
 from tillbook.jobs.report import export_report, read_report
 from tillbook.parameters import Module, RunParameters
+from tillbook.sources.embedded import embedded_database
 from tillbook.sources.schemas import LEDGER
 from tillbook.sources.stores import CatalogStore, JdbcStore
 from tillbook.sources.warehouse import Run, Warehouse
@@ -105,6 +106,21 @@ def test_the_warehouse_can_be_a_catalog_database(spark, sample):
     assert values(warehouse.read("deposits"), "folio") == [(7001,), (7002,)]
 
 
+def test_a_database_run_that_got_rows_twice_is_replaced_by_a_clean_one(spark, monkeypatch):
+    append = JdbcStore.append
+
+    def append_twice_the_first_time(*arguments, **options):
+        monkeypatch.undo()
+        append(*arguments, **options)
+        append(*arguments, **options)
+
+    monkeypatch.setattr(JdbcStore, "append", append_twice_the_first_time)
+    with embedded_database(spark) as database:
+        warehouse = Warehouse(database)
+        warehouse.inherit_ledger(frame(spark, "id string, closed timestamp_ntz", [(MORNING, "14:00")]))
+        assert values(warehouse.read(LEDGER), "id") == [(MORNING,)]
+
+
 class TestCommandLine:
     def test_it_loads_the_chosen_closures(self, warehouse, tmp_path):
         places = ["--source", ten_tickets().write(tmp_path / "source"), "--target", warehouse.store.root]

@@ -16,6 +16,10 @@ from tillbook.sources.schemas import TEXT, conform
 from tillbook.sources.scratch import materialize_counting, scratch_scope
 
 
+class RowCountMismatch(RuntimeError):
+    """A database holds more or fewer rows of a write than were sent to it."""
+
+
 class Store(Protocol):
     """What sources, snapshots and the warehouse need from their storage."""
 
@@ -174,7 +178,7 @@ class JdbcStore:
         counting = f"SELECT COUNT(*) AS stored FROM {self._name(table)} WHERE {is_inserted}"
         (stored,) = self._reader().load(query=counting).first()
         if stored != sent:
-            raise RuntimeError(f"table {table} holds {stored} rows of this write, not the {sent} sent")
+            raise RowCountMismatch(f"table {table} holds {stored} rows of this write, not the {sent} sent")
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
