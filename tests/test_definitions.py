@@ -1,6 +1,5 @@
 """Every query against the plain SQL that defines it."""
 
-import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,19 +9,10 @@ import pytest
 from tests.comparing import assert_same_tables, connect
 from tests.jumble import jumbled_source
 from tillbook.definitions import defined_names, definition
+from tillbook.queries import PACKAGES, queries_of
 
-MODULES = [
-    importlib.import_module(f"tillbook.{package}.queries")
-    for package in ("jobs", "streaming", "plans", "audits", "analytics", "models")
-]
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in vars(module).items()
-    if name in defined_names() and query.__module__ == module.__name__
-}
-SETTLEMENT_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == "tillbook.plans.queries"]
-CASES = [*(("jumbled", name) for name in QUERIES), *(("generated", name) for name in SETTLEMENT_QUERIES)]
+QUERIES = {name: query for name, query in queries_of(*PACKAGES).items() if name in defined_names()}
+CASES = [*(("jumbled", name) for name in QUERIES), *(("generated", name) for name in queries_of("plans"))]
 
 
 @pytest.fixture(scope="module")

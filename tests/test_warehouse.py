@@ -128,6 +128,14 @@ class TestCommandLine:
         cli.main(["load", *places, *choice.split()])
         assert values(warehouse.read("guide_header"), "documentnumber") == [(9001,), (9002,)]
 
+    def test_it_lists_queries_and_stores_the_result_of_one(self, spark, tmp_path, capsys):
+        cli.main(["queries"])
+        assert "unsettled_tickets" in capsys.readouterr().out
+        source_dir = ten_tickets().ticket(99, "22:00").write(tmp_path / "source")
+        cli.main(["query", "unsettled_tickets", "--source", source_dir, "--target", str(tmp_path)])
+        stored = spark.read.parquet(str(tmp_path / "unsettled_tickets.parquet"))
+        assert values(stored, "ticketnumber", "reason") == [(99, "outside_ticket_range")]
+
     def test_it_rejects_an_unknown_module_before_any_write(self, tmp_path, capsys):
         with pytest.raises(SystemExit):
             cli.main(["load", "--source", str(tmp_path), "--target", str(tmp_path), "--modules", "COMPRAS"])

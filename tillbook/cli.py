@@ -1,8 +1,9 @@
-"""Run the batch jobs from the command line, directly or under `spark-submit`."""
+"""Run the batch jobs and the ready-made queries from the command line, directly or under `spark-submit`."""
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ from tillbook.jobs.report import export_report
 from tillbook.jobs.snapshot import take_snapshot
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import sources_of
+from tillbook.queries import PACKAGES, queries_of
 from tillbook.session import build_session
 from tillbook.sources.exports import FORMAT_OPTIONS
 from tillbook.sources.stores import CatalogStore, FileStore, JdbcStore, Store
@@ -21,26 +23,20 @@ from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger("tillbook")
 
-_JOBS = {
-    "load": "append the closures that the ledger lacks to the warehouse",
-    "backfill": "load a long range of days, one month per run",
-    "repair": "add the rows that the load's gates withheld",
-    "inherit": "take over the source's closure_ledger, so that its closures count as loaded",
-    "report": "export closures as files, whatever the ledger says",
-    "snapshot": "copy the source tables unchanged",
-}
+_STORE = "a folder of Parquet tables, catalog:<database> or a JDBC URL"
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(command_line)
+    given = {field.name: getattr(arguments, field.name) for field in fields(RunParameters) if field.name in arguments}
     try:
-        parameters = _parameters(arguments)
+        arguments.parameters = RunParameters(**given)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    _run(build_session(), arguments, parameters)
+    arguments.command(arguments)
 
 
 def open_store(spark: SparkSession, role: str, place: str) -> Store:
@@ -60,36 +56,93 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
     return JdbcStore(spark, place, settings, table_names)
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace, parameters: RunParameters) -> None:
-    source, target = open_store(spark, "source", arguments.source), open_store(spark, "target", arguments.target)
-    needed = ["closure_ledger"] if arguments.job == "inherit" else ["pos_totals", *sources_of(parameters.modules)]
-    tables = SourceTables.in_store(source, check=needed, text_ticket_numbers=arguments.text_ticket_numbers)
-    match arguments.job:
-        case "load":
-            load(tables, Warehouse(target), parameters, arguments.gates)
-        case "backfill":
-            backfill(tables, Warehouse(target), parameters, arguments.gates)
-        case "repair":
-            log.info("repair: %s", repair_withheld(tables, Warehouse(target), parameters) or "nothing was missing")
-        case "inherit":
-            Warehouse(target).inherit_ledger(tables.closure_ledger)
-        case "report":
-            log.info("exported rows: %s", export_report(tables, arguments.target, parameters, arguments.format))
-        case "snapshot":
-            take_snapshot(source, target)
-
-
-def _parameters(arguments: argparse.Namespace) -> RunParameters:
-    names = ("modules", "stores", "register", "first_day", "last_day", "vat_rate", "half_open")
-    return RunParameters(**{name: getattr(arguments, name) for name in names})
-
-
-def _parser() -> argparse.ArgumentParser:
-    place = "a folder of Parquet tables, catalog:<database> or a JDBC URL"
-    parser = argparse.ArgumentParser(prog="tillbook", description="Settle cash-register closures.")
-    parser.add_argument("job", choices=_JOBS, help="; ".join(f"{job}: {purpose}" for job, purpose in _JOBS.items()))
-    parser.add_argument("--source", required=True, help=place)
-    parser.add_argument("--target", required=True, help=f"{place}; a report needs a folder")
+def _load(arguments: Namespace) -> None:
+    """Append the closures that the ledger lacks to the warehouse."""
+    load(_tables(arguments), _warehouse(arguments), arguments.parameters, arguments.gates)
+
+
+def _backfill(arguments: Namespace) -> None:
+    """Load a long range of days, one month per run."""
+    backfill(_tables(arguments), _warehouse(arguments), arguments.parameters, arguments.gates)
+
+
+def _repair(arguments: Namespace) -> None:
+    """Add the rows that the load's gates withheld."""
+    run_id = repair_withheld(_tables(arguments), _warehouse(arguments), arguments.parameters)
+    log.info("repair: %s", run_id or "nothing was missing")
+
+
+def _report(arguments: Namespace) -> None:
+    """Export closures as files, whatever the ledger says."""
+    row_counts = export_report(_tables(arguments), arguments.target, arguments.parameters, arguments.format)
+    log.info("exported rows: %s", row_counts)
+
+
+def _inherit(arguments: Namespace) -> None:
+    """Take over the source's closure_ledger, so that its closures count as loaded."""
+    tables = SourceTables.in_store(_store(arguments, "source"), check=["closure_ledger"])
+    _warehouse(arguments).inherit_ledger(tables.closure_ledger)
+
+
+def _snapshot(arguments: Namespace) -> None:
+    """Copy the source tables unchanged."""
+    take_snapshot(_store(arguments, "source"), _store(arguments, "target"))
+
+
+def _query(arguments: Namespace) -> None:
+    """Run a ready-made query and store its result as a new table of the same name."""
+    result = queries_of(*PACKAGES)[arguments.name](build_session(), arguments.source)
+    _store(arguments, "target").create(arguments.name, result)
+
+
+def _queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for package in PACKAGES:
+        print(f"{package}:")
+        for name, query in queries_of(package).items():
+            print(f"  {name:30}{query.__doc__}")
+
+
+def _store(arguments: Namespace, role: str) -> Store:
+    return open_store(build_session(), role, getattr(arguments, role))
+
+
+def _tables(arguments: Namespace) -> SourceTables:
+    needed = ["pos_totals", *sources_of(arguments.parameters.modules)]
+    source = _store(arguments, "source")
+    return SourceTables.in_store(source, check=needed, text_ticket_numbers=arguments.text_ticket_numbers)
+
+
+def _warehouse(arguments: Namespace) -> Warehouse:
+    return Warehouse(_store(arguments, "target"))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillbook", description="Settle cash-register closures.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable[[Namespace], None], **places: str) -> ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        for role, description in places.items():
+            options.add_argument(f"--{role}", required=True, help=description)
+        return options
+
+    for name, command in {"load": _load, "backfill": _backfill}.items():
+        options = _with_run_options(add(name, command, source=_STORE, target=_STORE))
+        options.add_argument("--no-gates", dest="gates", action="store_false", help="let no module stop a closure")
+    _with_run_options(add("repair", _repair, source=_STORE, target=_STORE))
+    options = _with_run_options(add("report", _report, source=_STORE, target="a folder"))
+    options.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="default: %(default)s")
+    add("inherit", _inherit, source=_STORE, target=_STORE)
+    add("snapshot", _snapshot, source=_STORE, target=_STORE)
+    options = add("query", _query, source="a folder of Parquet tables", target=_STORE)
+    options.add_argument("name", choices=queries_of(*PACKAGES), metavar="name", help="one that `queries` lists")
+    add("queries", _queries)
+    return parser
+
+
+def _with_run_options(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--modules", nargs="+", default=list(Module), help=f"of {', '.join(Module)} (default: all)")
     parser.add_argument("--stores", nargs="+", type=int, help="store ids (default: all)")
     parser.add_argument("--register", type=int, help="register number (default: all)")
@@ -97,7 +150,5 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--last-day", metavar="YYYYMMDD", help="last closing day (default: today)")
     parser.add_argument("--vat-rate", default=codes.VAT_RATE, help="VAT included in prices (default: %(default)s)")
     parser.add_argument("--half-open", action="store_true", help="give a boundary ticket only to the closure it ends")
-    parser.add_argument("--no-gates", dest="gates", action="store_false", help="let no empty module stop a closure")
-    parser.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="of a report (default: %(default)s)")
     parser.add_argument("--text-ticket-numbers", action="store_true", help="the source stores ticket numbers as text")
     return parser

@@ -43,7 +43,7 @@ EXAMPLE_RUNS = (
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every pending closure; control totals of what that added, per table and store."""
-    tables = SourceTables.in_folder(spark, source_dir)
+    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
     warehouse = _warehouse_with_ledger(tables)
     result = load(tables, warehouse, RunParameters.all_days())
     return control_totals(_added_by(warehouse, [result.run_id]))
@@ -51,7 +51,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: abandon a load after its first table, load again, and count each closure's rows."""
-    tables = SourceTables.in_folder(spark, source_dir)
+    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
     warehouse = _new_warehouse(spark)
     inherited = warehouse.inherit_ledger(tables.closure_ledger)
     with scratch_scope():
@@ -66,7 +66,7 @@ def warehouse_load_by_parameters(
     spark: SparkSession, source_dir: str, runs: Collection[RunParameters] = EXAMPLE_RUNS
 ) -> DataFrame:
     """Load one warehouse with each set of parameters in turn; control totals per run, table and store."""
-    tables = SourceTables.in_folder(spark, source_dir)
+    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
     warehouse = _warehouse_with_ledger(tables)
     run_ids = [load(tables, warehouse, parameters).run_id for parameters in runs]
     number = F.array_position(F.lit(run_ids).cast("array<string>"), F.col("run_id")).cast("int")
@@ -77,13 +77,13 @@ def warehouse_load_by_parameters(
 def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill an empty warehouse month by month; control totals per month and table."""
     warehouse = _new_warehouse(spark)
-    backfill(SourceTables.in_folder(spark, source_dir), warehouse, RunParameters.all_days())
+    backfill(SourceTables.in_folder(spark, source_dir, check=POS_TABLES), warehouse, RunParameters.all_days())
     return control_totals(warehouse.read_all(), by=["closing_month", "dataset"])
 
 
 def withheld_rows_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load with gates and then repair; control totals of what the repair added."""
-    tables = SourceTables.in_folder(spark, source_dir)
+    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
     warehouse = _warehouse_with_ledger(tables)
     load(tables, warehouse, RunParameters.all_days())
     run_id = repair_withheld(tables, warehouse, RunParameters.all_days())
@@ -92,7 +92,7 @@ def withheld_rows_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def database_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """`warehouse_load` over JDBC, with a copy of the tables in an embedded database as source and warehouse."""
-    originals = SourceTables.in_folder(spark, source_dir)
+    originals = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
     names = [*POS_TABLES, "closure_ledger"]
     with embedded_database(spark) as database:
         run_for_each(spark, lambda name: database.create(name, originals[name]), names)
@@ -105,7 +105,7 @@ def database_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def closure_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the report of every closure; control totals of the files, per dataset and store."""
     folder = scratch_folder(spark, "report")
-    export_report(SourceTables.in_folder(spark, source_dir), folder, RunParameters.all_days())
+    export_report(SourceTables.in_folder(spark, source_dir, check=POS_TABLES), folder, RunParameters.all_days())
     return control_totals(read_report(spark, folder))
 
 

@@ -46,9 +46,9 @@ class SourceTables:
         return self._open_table(name)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Tables stored as `<folder>/<table>.parquet`."""
-        return cls.in_store(FileStore(spark, folder))
+    def in_folder(cls, spark: SparkSession, folder: str, *, check: Iterable[str] = ()) -> Self:
+        """Tables stored as `<folder>/<table>.parquet`. In one that is not checked, a missing column reads as null."""
+        return cls.in_store(FileStore(spark, folder), check=check)
 
     @classmethod
     def in_store(cls, store: Store, *, check: Iterable[str] = (), text_ticket_numbers: bool = False) -> Self:
