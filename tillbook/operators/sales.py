@@ -20,7 +20,7 @@ from tillbook.functions.money import (
 from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.relational import allowing_skew_split, broadcast_if_small, never_broadcast, union_all
-from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale
+from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale, ticket_keys
 
 
 def with_second(rows: DataFrame) -> DataFrame:
@@ -92,6 +92,12 @@ def attach_documents(discounted: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_lines(documents: DataFrame, scans: DataFrame, measures: DataFrame) -> DataFrame:
+    """The receipts and invoices among `documents` that are sales and have at least one line."""
+    scanned = allowing_skew_split(ticket_keys(measurable_scans(scans, measures)))
+    return documents.where(is_sale() & is_fiscal()).join(never_broadcast(scanned), TICKET, "left_semi")
+
+
 def with_measure(rows: DataFrame, measures: DataFrame) -> DataFrame:
     """Add the name (`descripcion`) and the `decimals` of each row's unit of measure."""
     labels = measures.select(F.col("id").alias("idmeasure"), F.col("name").alias("descripcion"), "decimals")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.concurrency import run_for_each
 from tillbook.functions.clock import earliest_day, latest_day
-from tillbook.keys import TICKET
+from tillbook.keys import STORELESS_TICKET, TICKET
 from tillbook.operators import gates, guides, sales, tenders
 from tillbook.operators.closures import select_closures
+from tillbook.operators.relational import prefilter
 from tillbook.operators.tickets import (
     assign_closures,
     closure_days,
@@ -126,16 +127,15 @@ class Settlement:
 
     @cached_property
     def guide_scans(self) -> DataFrame:
-        tables = self.tables
-        return guides.guide_scans(
-            self.documents, tables.ticketitems, tables.sheets, tables.dispatchguide, self.parameters.guide_bounds
-        )
+        records = self.tables.dispatchguide
+        scans = prefilter(self.tables.ticketitems, records, STORELESS_TICKET, records.count())
+        return guides.guide_scans(self.documents, scans, self.tables.sheets, records, self.parameters.guide_bounds)
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """How each closure fares at the gates of the selected modules."""
         evidence = {
-            Module.SALES: lambda: self.sale_totals.where(is_sale()),
+            Module.SALES: self._sold,
             Module.PAYMENTS: self.payment_totals,
             Module.DEPOSITS: self.deposits,
         }
@@ -172,6 +172,12 @@ class Settlement:
     def guide_detail(self) -> DataFrame:
         return guides.guide_detail(self.guide_lines(), self.parameters.vat_rate)
 
+    def _sold(self) -> DataFrame:
+        """Rows of the closures that have a sold line: those lines if they are at hand, or else their documents."""
+        if "sale_lines" in self._shared:
+            return self.sale_lines.where(is_sale())
+        return sales.sales_with_lines(self.documents, self.tables.ticketitems, self.tables.measure_units)
+
 
 def sources_of(modules: Iterable[Module]) -> list[str]:
     """Names of the source tables that these modules read, besides the totals."""
