@@ -11,7 +11,7 @@ that happens to be frequent in abusive texts thereby loses its strength.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import HashIndex, as_lists, bounds_of, hash_spans, hash_windows, mix, owners_of
+from tillbook.llm.arrays import HashIndex, as_lists, bounds_of, hash_columns, hash_spans, hash_windows, mix, owners_of
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged, staged_counting, whole_row
 from tillbook.llm.tasks import SLICE_BYTES, Columns, columns_of, map_texts
 from tillbook.llm.tokens import Terms, decoded, split_terms
@@ -30,7 +30,9 @@ from tillbook.sources.scratch import scratch_scope
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
+# In choosing cues, a text speaks for a stem once for each different word with it, up to this often.
+_VOTES_PER_TEXT = 3
 _SIGNATURE_WORDS = 5
 _SENTENCE_END = re.compile(r"(?<=[.!?\n])\s")
 
@@ -197,24 +199,27 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _count_features(batch: pa.RecordBatch) -> Columns:
-    """In how many toxic and how many clean texts each word and stem occurs."""
+    """The votes of toxic and of clean texts for each word and stem."""
     terms = split_terms(decoded(batch["text"]))
-    positions, hashes = map(np.concatenate, zip(*_features(terms)))
+    owners = owners_of(terms.counts)
+    _, firsts = np.unique(hash_columns([terms.hashes, owners.view(np.uint64)]), return_index=True)
+    different = replace(terms, starts=terms.starts[firsts], ends=terms.ends[firsts])
+    positions, hashes = map(np.concatenate, zip(*_features(different)))
     features, numbers = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(numbers * len(batch) + owners_of(terms.counts)[positions])
-    numbers, texts = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
-    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
+    pairs, words = np.unique(numbers * len(batch) + owners[firsts[positions]], return_counts=True)
+    numbers, texts = np.divmod(pairs, len(batch))
+    votes, is_toxic = np.minimum(words, _VOTES_PER_TEXT), batch["toxic"].to_numpy(zero_copy_only=False)[texts]
     return {
         "cue": features.view(np.int64),
-        "toxic": np.bincount(numbers[is_toxic], minlength=len(features)),
-        "clean": np.bincount(numbers[~is_toxic], minlength=len(features)),
+        "toxic": np.bincount(numbers, votes * is_toxic).astype(np.int64),
+        "clean": np.bincount(numbers, votes * ~is_toxic).astype(np.int64),
     }
 
 
 def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that favour toxic texts most clearly, each with a first guess of its strength.
 
-    The guess is the size of the effect times the chance that it is no accident among so many features.
+    The guess is the squared size of the effect times the chance that it is no accident among so many features.
     """
     counts = map_texts(examples, _count_features, "cue long, toxic long, clean long", 4 * SLICE_BYTES)
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -226,8 +231,8 @@ def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nda
     usual = max(toxic / (toxic + clean), examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0])
     rate = (F.col("toxic") + usual) / (F.col("toxic") + F.col("clean") + 1)
     support = F.col("toxic") * F.log(rate / usual) + F.col("clean") * F.log((1 - rate) / (1 - usual))
-    prior = (rate - usual) / (1 - usual) / (1 + feature_count * F.exp(-support))
-    best = counts.where(prior >= _WEAKEST_CUE).orderBy(support.desc(), "cue").limit(max_cues)
+    prior = ((rate - usual) / (1 - usual)) ** 2 / (1 + feature_count * F.exp(-support))
+    best = counts.where((rate > usual) & (prior >= _WEAKEST_CUE)).orderBy(support.desc(), "cue").limit(max_cues)
     chosen = best.select("cue", F.least(prior, F.lit(_STRONGEST_CUE)).alias("prior"), support.alias("support"))
     ranked = chosen.toArrow().sort_by([("prior", "descending"), ("support", "descending"), ("cue", "ascending")])
     return ranked["cue"].to_numpy().view(np.uint64), ranked["prior"].to_numpy()
