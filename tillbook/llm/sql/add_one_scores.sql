@@ -1,9 +1,12 @@
-WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+'), ' ')) AS token
-    FROM documents JOIN folds USING (doc_id)
+-- uses: document_words
+WITH folds AS (
+    -- CRC-32 of the id's digits, bit by bit.
+    SELECT doc_id, xor(4294967295, list_reduce(
+        flatten(list_transform(string_split(doc_id::VARCHAR, ''), lambda digit: [(ascii(digit) >> n) & 1 FOR n IN range(8)])),
+        lambda crc, next: xor(crc >> 1, xor(crc & 1, next) * 3988292384), 4294967295)) % 7 = 2 AS held_out
+    FROM documents
 ),
+tokens AS (SELECT doc_id, held_out, unnest(list_append(words, ' ')) AS token FROM document_words JOIN folds USING (doc_id)),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
     (SELECT sum(seen) FROM counts)::BIGINT AS train_tokens,
