@@ -69,7 +69,7 @@ def test_every_token_scores_as_in_the_textbook_recursion(spark, tmp_path, order)
     scored = KatzModel.read(spark, str(tmp_path)).score(corpus(spark, rows), per_token=True)
     plain = PlainKatz([text for _, text in TRAINING], order)
     plain.probability = functools.cache(plain.probability)
-    for (_, text), (_, score, terms) in zip(ordered(rows), values(scored, "doc_id", "score", "token_scores"), strict=True):
+    for (_, text), (*_, score, terms) in zip(ordered(rows), values(scored), strict=True):
         assert terms == pytest.approx([math.log10(plain.probability(*event)) for event in plain.events(text)])
         assert score == pytest.approx(sum(terms))
 

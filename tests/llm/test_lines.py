@@ -64,7 +64,8 @@ def test_links_and_removals_equal_brute_force(spark, matching):
 
 def test_short_lines_must_be_equal_blank_ones_stay_and_odd_rows_are_unchanged(spark):
     long_line = prose(1, 20_000)
-    rows = [(1, f"Menu\n\n{long_line}\n\nMenu"), (2, f"Menus\n\n{long_line[:-9]}#{long_line[-9:]}\nMenu\n"), *odd_rows()]
+    mistyped = f"{long_line[:-9]}#{long_line[-9:]}"
+    rows = [(1, f"Menu\n\n{long_line}\n\nMenu"), (2, f"Menus\n\n{mistyped}\nMenu\n"), *odd_rows()]
     result = remove_repeated_lines(with_clashing_columns(corpus(spark, rows)))
     found = values(result, "doc_id", "text", "n_lines", "n_near", "removed_lines")
     assert found[1:3] == [(1, f"Menu\n\n{long_line}\n", 5, 0, [4]), (2, "Menus\n\n", 5, 1, [2, 3])]

@@ -57,7 +57,7 @@ def test_every_planted_passage_goes_from_all_but_its_first_document_and_only_rep
 def test_repeats_within_a_text_and_without_spaces_go_and_odd_rows_stay(spark):
     unspaced = "".join(random.Random(1).choices("漢字仮名交文書読東京都𝄞", k=400))
     rows = [row for row in odd_rows() if row[0] != 9003]
-    repeating = [(1, f"{prose(1, 100)} and again {prose(1, 100)}"), (2, unspaced), (3, f"é{unspaced}!"), (4, "x" * 70_000)]
+    repeating = enumerate([f"{prose(1, 100)} and again {prose(1, 100)}", unspaced, f"é{unspaced}!", "x" * 70_000], 1)
     result = remove_repeated_passages(with_clashing_columns(corpus(spark, [*rows, *repeating])))
     found = values(result, "doc_id", "text", "shared_bytes")
     (_, twice, shared), (_, first, _), (_, second, _), (_, monotonous, _) = found[1:5]

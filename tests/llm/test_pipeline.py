@@ -21,7 +21,7 @@ LEAKS = {400: f"{prose(400, 90)} {ITEM}"}
 def folder(tmp_path_factory) -> str:
     folder, texts = tmp_path_factory.mktemp("corpus"), CLEAN | TOXIC | COPIES | LEAKS
     tables = {
-        "documents": [{"doc_id": n, "text": text, "source": f"s{n % 3}", "n_chars": len(text)} for n, text in texts.items()],
+        "documents": [{"doc_id": n, "text": texts[n], "source": f"s{n % 3}", "n_chars": len(texts[n])} for n in texts],
         "labels": [{"doc_id": n, "toxic": int(n in TOXIC)} for n in texts if n % 4],
         "benchmark": [{"item_id": 1, "text": ITEM}],
     }
