@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import connect
 from tests.sample import Source, at, frame, scan, values
 from tillbook.analytics import queries
-from tillbook.analytics.baskets import basket_items, frequent_itemsets, item_pairs
+from tillbook.analytics.baskets import _pair_up, basket_items, frequent_itemsets, item_pairs
 from tillbook.analytics.items import code_families
 from tillbook.analytics.sketches import heavy_hitters
 from tillbook.analytics.transfers import trace_items
@@ -43,13 +43,30 @@ def test_pairs_are_exact_however_large_baskets_are_cut(baskets, members, chunk_s
     assert found == sorted((*pair, count) for pair, count in counts.items() if count >= 5)
 
 
-@pytest.mark.parametrize(("min_share", "min_count"), [(Fraction(1, 1000), 3), (Fraction(1, 10), 7)])
-def test_itemsets_of_every_size_are_found(baskets, members, min_share, min_count):
+@pytest.mark.parametrize(("min_share", "min_count", "chunk"), [(Fraction(1, 1000), 3, 100), (Fraction(1, 10), 7, 3)])
+def test_itemsets_of_every_size_are_found(baskets, members, min_share, min_count, chunk):
     subsets = (subset for basket in baskets for size in range(2, 13) for subset in combinations(basket, size))
-    found = values(frequent_itemsets(members, min_baskets=3, min_share=min_share), "itemset", "baskets")
+    found = values(frequent_itemsets(members, 3, min_share, chunk), "itemset", "baskets")
     assert found == sorted((list(subset), count) for subset, count in Counter(subsets).items() if count >= min_count)
 
 
+def test_a_basket_of_thousands_of_frequent_items_counts_without_being_paired_up(spark, monkeypatch):
+    items = [f"{number:04}" for number in range(5000)]
+    contents = [items, *[items[:3]] * 4, *([item] for item in items * 4)]
+    rows = [("09:00", number, 101, 1, item) for number, basket in enumerate(contents) for item in basket]
+    members = frame(spark, "opendate timestamp_ntz, ticketnumber long, localid long, pos long, item string", rows)
+    paired = []
+
+    def recording(*arguments):
+        paired.append(_pair_up(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr("tillbook.analytics.baskets._pair_up", recording)
+    found = values(frequent_itemsets(members, min_share=Fraction(0)), "itemset", "baskets")
+    assert found == sorted((list(subset), 5) for size in (2, 3) for subset in combinations(items[:3], size))
+    assert [pairs.count() for pairs in paired] == [12, 4]
+
+
 def test_families_follow_chains_of_descriptions_but_not_blank_ones(spark):
     linked = [("42", "Tea"), ("0042", " TEA "), ("0042", "Green"), ("7", "green")]
     labels = [*linked, ("8", " "), ("9", " "), (None, "Tea")]

@@ -3,7 +3,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
@@ -12,55 +12,54 @@ from tests.sample import at, frame, values
 from tillbook.functions import clock, money, parsing
 from tillbook.functions.identifiers import closure_id, line_code, ticket_code
 
-UNITS = st.integers(-(10**5), 10**5) | st.integers(-9 * 10**18, 9 * 10**18)
+AMOUNTS = st.decimals(-10, 10, places=4) | st.decimals(-(10**19), 10**19, places=4)
 RATES = st.sampled_from([Decimal("0.19"), Decimal("0.2")]) | st.decimals(0, "0.999999", places=6)
 
 
-def exact_round3(units: Fraction) -> int:
-    return round(Fraction(units) / 10) * 10
+def exact_round3(amount: Fraction) -> Fraction:
+    return round(amount, 3)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True)
-@given(st.lists(UNITS, min_size=50), RATES)
+@given(st.lists(AMOUNTS, min_size=50), RATES)
+@example([Decimal(units).scaleb(-4) for units in range(9_999_980, 10_000_020)], Decimal("0.999999"))
 def test_vat_splits_equal_exact_arithmetic(spark, drawn, rate):
-    amounts = [*drawn, *range(-130, 130)]
+    amounts = [*drawn, *(Decimal(units).scaleb(-4) for units in range(-130, 130))]
     gross, share = F.col("gross"), Fraction(rate)
-    splits = frame(spark, "gross long", [(units,) for units in amounts]).select(
+    splits = frame(spark, "gross decimal(38,4)", zip(amounts)).select(
         gross, *money.split_net_first(gross, rate), *money.split_tax_first(gross, rate)
     )
-    for units, *found in splits.collect():
-        net, tax = exact_round3(units / (1 + share)), exact_round3(units * share / (1 + share))
-        assert found == [net, exact_round3(units - net), exact_round3(units - tax), tax]
+    for amount, *found in (map(Fraction, row) for row in splits.collect()):
+        net, tax = exact_round3(amount / (1 + share)), exact_round3(amount * share / (1 + share))
+        assert found == [net, exact_round3(amount - net), exact_round3(amount - tax), tax]
 
 
 def test_the_order_of_rounding_matters_on_a_tie(spark):
-    gross, rate = money.to_units("gross"), Decimal("0.20")
+    gross, rate = F.col("gross"), Decimal("0.20")
     nets = [money.split_net_first(gross, rate).net, money.split_tax_first(gross, rate).net]
-    assert values(frame(spark, "gross decimal(19,4)", [(0.003,)]).select(*nets)) == [(20, 30)]
+    assert values(frame(spark, "gross decimal(19,4)", [(0.003,)]).select(*nets)) == [(0.002, 0.003)]
 
 
-def test_tax_in_a_total_is_exact_beyond_the_range_of_units(spark):
+def test_tax_in_a_total_is_exact_far_beyond_the_range_of_an_amount(spark):
     totals = [Decimal(units).scaleb(-4) for units in (*range(300), *range(10**25, 10**25 + 300))]
     rows = frame(spark, "gross decimal(38,4)", zip(totals))
-    taxed = rows.withColumn("tax", money.tax_in_total(F.col("gross"), Decimal("0.19")))
-    for gross, tax in taxed.collect():
-        units = Fraction(gross) * 10_000
-        assert Fraction(tax) * 10_000 == exact_round3(units - exact_round3(units / Fraction("1.19")))
+    taxed = rows.withColumn("tax", money.split_net_first(F.col("gross"), Decimal("0.19")).tax)
+    for gross, tax in (map(Fraction, row) for row in taxed.collect()):
+        assert tax == exact_round3(gross - exact_round3(gross / Fraction("1.19")))
 
 
 def test_means_skip_nulls_and_go_half_to_even(spark):
     prices = [("down", 1.002), ("down", 1.003), ("up", 1.003), ("up", 1.004), ("up", None), ("none", None)]
-    means = frame(spark, "kind string, price decimal(19,4)", prices).groupBy("kind")
-    means = money.as_amounts(means.agg(money.mean3(money.to_units("price")).alias("mean_units")))
-    assert values(means, "kind", "mean") == [("down", 1.002), ("none", None), ("up", 1.004)]
+    means = frame(spark, "kind string, price decimal(19,4)", prices).groupBy("kind").agg(money.mean3("price"))
+    assert values(means) == [("down", 1.002), ("none", None), ("up", 1.004)]
 
 
-def test_units_keep_every_digit_and_fail_beyond_their_range(spark):
-    amounts = [Decimal("-0.0001"), Decimal("912345678901234.5678"), None]
-    rows = frame(spark, "amount decimal(19,4)", zip(amounts)).select(money.to_units("amount").alias("amount_units"))
-    assert [row.amount for row in money.as_amounts(rows).collect()] == amounts
+def test_a_result_keeps_every_digit_and_fails_beyond_the_range_of_its_column(spark):
+    amounts = [Decimal("-0.0001"), Decimal("999999999999999.9999"), None]
+    narrowed = money.as_amounts(frame(spark, "amount decimal(38,4)", zip(amounts)))
+    assert [row.amount for row in narrowed.collect()] == amounts
     with pytest.raises(ArithmeticException):
-        frame(spark, "amount decimal(19,4)", [("999999999999999",)]).select(money.to_units("amount")).collect()
+        money.as_amounts(frame(spark, "amount decimal(38,4)", [(10**15,)])).collect()
 
 
 def test_whole_amounts_are_cut_toward_zero(spark):

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.sample import on_the_day, ten_tickets, values
+from tests.sample import on_the_day, scan, ten_tickets, values
 from tillbook.jobs.snapshot import take_snapshot
 from tillbook.operators import relational
-from tillbook.operators.sales import measurable_scans, net_scans
+from tillbook.operators.sales import measurable, net_scans
 from tillbook.operators.scans import sold_scans, sold_ticket_values
 from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement
@@ -39,6 +39,20 @@ def large_cluster(set_option):
     set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
 
 
+def steps_above(plan: str, table: str) -> list[list[str]]:
+    """For each scan of a table, the steps that its rows pass through, in that order."""
+    found, path = [], []
+    for indent, step in re.findall(r"^([ :+-]*)(.+)$", plan, re.MULTILINE):
+        path = [(depth, above) for depth, above in path if depth < len(indent)] + [(len(indent), step)]
+        if "FileScan" in step and re.search(f"Location: [^]]*{table}", step):
+            found.append([above for _, above in reversed(path)])
+    return found
+
+
+def shuffles(steps: list[str]) -> list[str]:
+    return [step for step in steps if step.startswith("Exchange")]
+
+
 def test_no_output_needs_python_a_cross_join_or_a_single_partition(sample, plan_of):
     settlement = Settlement.of(sample)
     unshared = [settlement.sales_header(), settlement.sales_detail(), settlement.guide_detail(), settlement.verdicts]
@@ -47,8 +61,8 @@ def test_no_output_needs_python_a_cross_join_or_a_single_partition(sample, plan_
 
 
 def test_the_header_reads_the_scans_once_and_only_their_needed_columns(sample, plan_of):
-    (scan,) = re.findall(r"FileScan.*ticketitems\.parquet.*", plan_of(Settlement.of(sample).sales_header()))
-    assert "signednationalamount" in scan and "umsignedquantity" not in scan
+    (read,) = re.findall(r"FileScan.*ticketitems\.parquet.*", plan_of(Settlement.of(sample).sales_header()))
+    assert "signednationalamount" in read and "umsignedquantity" not in read
 
 
 def test_an_incremental_run_hands_its_days_and_stores_to_the_scan(sample, plan_of):
@@ -59,15 +73,58 @@ def test_an_incremental_run_hands_its_days_and_stores_to_the_scan(sample, plan_o
     assert "EqualTo(localid,101)" in pushed
 
 
+def test_a_wrong_clock_widens_the_scans_of_its_own_register_only(sample, tables_of, plan_of):
+    source = ten_tickets().closure("2020-01-01", "19:00", 9, localid=103, pos=7)
+    source.ticket(1, "2021-06-01 09:00", scan("old"), localid=103, pos=7)
+    detail = Settlement.of(tables_of(source), on_the_day()).sales_detail()
+    (pushed,) = re.findall(r"ticketitems\.parquet.*PushedFilters: (.*?\])", plan_of(detail))
+    until = "LessThan(opendate,2024-03-06T00:00)"
+    assert re.search(r"Or\(.*2024-03-05T00:00.*2020-01-01T00:00.*localid,103.*pos,7", pushed) and until in pushed
+    assert values(detail.where("localid = 103"), "item") == [("old",)]
+    assert values(detail.where("localid != 103")) == values(Settlement.of(sample, on_the_day()).sales_detail())
+
+
+def test_sale_lines_are_shuffled_three_times_and_discounts_need_no_shuffle_of_their_own(sample, plan_of, large_cluster):
+    settlement = Settlement.of(sample)
+    for rows in (settlement.sales_header(), settlement.sales_detail(), settlement.item_prices()):
+        plan = plan_of(rows)
+        (scans,), (discounts,) = steps_above(plan, "ticketitems"), steps_above(plan, "discounts")
+        assert len(shuffles(scans)) == 3 and shuffles(discounts) == shuffles(scans)
+
+
+def test_guide_headers_shuffle_only_the_distinct_ticket_keys_of_the_scans(sample, plan_of, large_cluster):
+    (steps,) = steps_above(plan_of(Settlement.of(sample).guide_header()), "ticketitems")
+    fold = re.sub(r"#\d+L?", "", steps[steps.index(shuffles(steps)[0]) - 1])
+    assert fold == "HashAggregate(keys=[opendate, ticketnumber, localid, pos], functions=[])"
+
+
+def test_a_load_reads_the_scans_once(sample, plan_of, large_cluster, monkeypatch):
+    plans = []
+
+    def recording(rows: DataFrame, label: str) -> DataFrame:
+        plans.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("tillbook.plans.settlement.materialize", recording)
+    outputs = list(FactTables(Settlement.of(sample, on_the_day()), Profile.LOAD).values())
+    assert sum(len(steps_above(plan_of(rows), "ticketitems")) for rows in [*plans, *outputs]) == 1
+
+
+def test_a_prefilter_keeps_every_match_and_few_others_even_with_ten_keys_to_a_row(spark, monkeypatch):
+    monkeypatch.setattr(relational, "FILTER_ROWS", 100)
+    kept = [number for (number,) in values(relational.prefilter(spark.range(20_000), spark.range(1000), ["id"]))]
+    assert kept[:1000] == list(range(1000)) and len(kept) < 1000 + 1900
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(sample, plan_of, large_cluster, monkeypatch):
     assert "BroadcastExchange" in plan_of(Settlement.of(sample).payment_totals())
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
     assert "BroadcastExchange" not in plan_of(Settlement.of(sample).payment_totals())
 
 
-def test_an_incremental_run_gives_the_same_rows_when_its_days_are_too_many_to_broadcast(sample, monkeypatch):
+def test_an_incremental_run_gives_the_same_rows_when_its_days_overflow_the_prefilter(sample, monkeypatch):
     prefiltered = values(Settlement.of(sample, on_the_day()).sales_detail())
-    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(relational, "FILTER_ROWS", 1)
     assert values(Settlement.of(sample, on_the_day()).sales_detail()) == prefiltered
 
 
@@ -78,19 +135,21 @@ def test_a_bucketed_snapshot_needs_no_shuffle_to_match_scans_with_tickets(spark,
     sold = sold_ticket_values(tables.ticketitems, tables.tickets)
     assert "Exchange" not in plan_of(sold)
     assert values(sold, "ticketnumber") == [(11,), (12,), (14,), (20,)]
-    assert "Exchange hash" not in plan_of(net_scans(measurable_scans(tables.ticketitems, tables.measure_units)))
+    assert "Exchange hash" not in plan_of(net_scans(measurable(tables.ticketitems, tables.measure_units)))
 
 
-def test_a_ticket_with_most_of_the_scans_is_split_among_tasks(spark, data_dir, plan_of, large_cluster):
+def test_a_ticket_with_most_of_the_scans_is_folded_or_split_among_tasks(spark, data_dir, plan_of, large_cluster):
     tables = SourceTables.in_folder(spark, str(data_dir / "sf0.001"))
     one_scan = sold_scans(tables.ticketitems, tables.tickets).dropna().limit(1)
     repeated = one_scan.withColumn("signednationalamount", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
     crowded = tables.ticketitems.unionByName(repeated).repartition(8)
     tables = tables.replacing({"ticketitems": materialize(crowded, "crowded")})
     by_item = sold_scans(tables.ticketitems, tables.tickets).groupBy("item").agg(F.sum("signednationalamount"))
-    for rows in (by_item, Settlement.of(tables).sales_header()):
-        rows.collect()
-        assert "skew=true" in plan_of(rows)
+    by_item.collect()
+    assert "skew=true" in plan_of(by_item)
+    # The header has nothing to split: each task folds the ticket's scans into one row before the first shuffle.
+    (steps,) = steps_above(plan_of(Settlement.of(tables).sales_header()), "crowded")
+    assert "partial_sum(signednationalamount" in steps[steps.index(shuffles(steps)[0]) - 1]
 
 
 def test_copies_of_a_ticket_and_of_its_scans_are_counted_rather_than_paired(sample):

@@ -1,6 +1,7 @@
 """Settlement of the ten-ticket sample against figures worked out by hand, and its rules on odd rows."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.sample import EVENING, MORNING, NEW_STORE, Source, on_the_day, ordered, scan, values
 from tillbook.operators.closures import closure_ranges, select_closures
-from tillbook.operators.guides import guide_scans
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.profiles import FactTables, Profile
 from tillbook.plans.settlement import Settlement
@@ -226,7 +226,7 @@ def test_guides_of_two_stores_cross_match_unless_their_papers_name_the_store(tab
     assert settlement.guide_scans.count() == 8
     sheets = tables.sheets.withColumn("localid", F.col("thenumber"))
     records = tables.dispatchguide.withColumn("localid", F.col("patent"))
-    matched = guide_scans(settlement.documents, tables.ticketitems, sheets, records, match_store=True)
+    matched = Settlement.of(tables.replacing({"sheets": sheets, "dispatchguide": records})).guide_scans
     assert values(matched, "localid", "documentnumber") == [(101, 101), (102, 102)]
 
 
@@ -236,3 +236,23 @@ def test_a_shared_address_fails_only_a_transfer_that_needs_it(tables_of):
     assert values(Settlement.of(tables_of(source)).guide_header(), "localiddestino") == [(0,), (101,)]
     with pytest.raises(SparkRuntimeException, match="MAIN ST 1"):
         Settlement.of(tables_of(source.guide(4, "12:00", scan("A")))).guide_header().collect()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_the_largest_amounts_settle_exactly_and_fail_nothing_that_leaves_them_out(tables_of, set_option, ansi):
+    set_option("spark.sql.ansi.enabled", ansi)
+    most, net = Decimal("999999999999999"), Decimal("840336134453780.672")
+    dearest = scan("A", 1, most)
+    source = one_closure().ticket(1, "09:00", dearest, payments=[(1, None, most)]).guide(2, "10:00", dearest)
+    source.ticket(3, "11:00", dearest, dearest, invoicetype="INT", discounts=[("A", most)] * 2, rounded=most)
+    source.ticket(10**6, "12:00", dearest, dearest, payments=[(1, None, most)] * 2)
+    facts = FactTables(Settlement.of(tables_of(source)), Profile.REPORT)
+    columns = {
+        "sales_header": ["grossamounttotal", "netamounttotal", "taxamounttotal"],
+        "sales_detail": ["grossamount", "netamount", "taxamount"],
+        "item_prices": ["unitamount", "netunitamount", "taxunitamount"],
+        "tenders": ["grossamount", "netamount", "taxamount"],
+        "guide_detail": ["amount", "netamount", "taxamount"],
+    }
+    for table, names in columns.items():
+        assert facts[table].select(*names).collect() == [(most, net, most - net)], table

@@ -11,6 +11,7 @@ from tests.sample import Source, frame, ordered, scan, ten_tickets, values
 from tillbook.concurrency import run_together
 from tillbook.functions.clock import day_of
 from tillbook.jobs.snapshot import profile_columns, take_snapshot
+from tillbook.plans.queries import sales_header
 from tillbook.sources import exports, files, scratch
 from tillbook.sources.embedded import embedded_database
 from tillbook.sources.schemas import MOMENT, POS_TABLES, TEXT, SchemaMismatch, schema
@@ -43,11 +44,19 @@ def test_every_unfit_column_is_named_before_a_snapshot_is_written(spark, tmp_pat
     assert not (tmp_path / "snapshot").exists()
 
 
+def test_a_missing_column_fails_a_query_by_name(spark, tmp_path):
+    source = ten_tickets()
+    folder = source.write(tmp_path)
+    pq.write_table(source.table("ticketitems").drop_columns("signednationalamount"), f"{folder}/ticketitems.parquet")
+    with pytest.raises(SchemaMismatch, match="ticketitems: column signednationalamount is missing"):
+        sales_header(spark, folder)
+
+
 def test_narrower_types_and_text_ticket_numbers_are_read(spark, tmp_path):
     tickets = Source().ticket(1, "09:00").ticket(2, "09:00").table("tickets")
     tickets = tickets.set_column(0, "localid", tickets["localid"].cast(pa.int32()))
     pq.write_table(tickets.set_column(2, "ticketnumber", [["12", "12A"]]), tmp_path / "tickets.parquet")
-    tables = SourceTables.in_store(FileStore(spark, str(tmp_path)), check=["tickets"], text_ticket_numbers=True)
+    tables = SourceTables.in_store(FileStore(spark, str(tmp_path)), text_ticket_numbers=True)
     assert values(tables.tickets, "localid", "ticketnumber") == [(101, None), (101, 12)]
 
 

@@ -1,22 +1,33 @@
 """The load, its restart, backfill and repair, and the report, on the ten-ticket sample."""
 
 import csv
+import uuid
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.sample import EVENING, MORNING, NEW_STORE, frame, on_the_day, ten_tickets, values
+from tests.sample import DAY, EVENING, MORNING, NEW_STORE, frame, on_the_day, ordered, scan, ten_tickets, values
 from tillbook import cli
 from tillbook.audits.reconciliation import compare_fact_tables
 from tillbook.jobs.controls import closure_inventory
-from tillbook.jobs.load import LoadResult, backfill, load
+from tillbook.jobs.load import LoadResult, backfill, load, prepare_load
+from tillbook.jobs.outbox import Outbox
+from tillbook.jobs.queries import database_load
+from tillbook.jobs.reload import reload_corrected
 from tillbook.jobs.repair import repair_withheld
 from tillbook.jobs.report import export_report, read_report
+from tillbook.jobs.snapshot import rejected_rows
+from tillbook.operators.uploads import corrections
 from tillbook.parameters import Module, RunParameters
 from tillbook.sources.embedded import embedded_database
-from tillbook.sources.schemas import LEDGER
-from tillbook.sources.stores import CatalogStore, JdbcStore
+from tillbook.sources.plain_warehouse import PlainWarehouse
+from tillbook.sources.schemas import FACT_TABLES, LEDGER, POS_TABLES, WAREHOUSE_TABLES, empty_table
+from tillbook.sources.stores import CatalogStore, FileStore, JdbcStore
 from tillbook.sources.warehouse import Run, Warehouse
 
 # Rows in the ledger, header, detail, prices, tenders, deposits, guides and guide detail, and gross sales.
@@ -121,7 +132,122 @@ def test_a_database_run_that_got_rows_twice_is_replaced_by_a_clean_one(spark, mo
         assert values(warehouse.read(LEDGER), "id") == [(MORNING,)]
 
 
+@pytest.fixture(params=["catalog", "database"])
+def sql_store(request, spark):
+    if request.param == "catalog":
+        name = f"settled_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {name}")
+        yield CatalogStore(spark, name)
+    else:
+        with embedded_database(spark) as database:
+            yield database
+
+
+def read_plainly(store, table: str):
+    return store.read(table, store.stored_schema(table))
+
+
+def test_sql_readers_see_plain_columns_and_neither_failed_runs_nor_replaced_rows(sample, sql_store):
+    warehouse, deposits_only = Warehouse(sql_store), on_the_day(modules=[Module.DEPOSITS])
+    warehouse.begin("load").append(prepare_load(sample, warehouse, deposits_only)[1])
+    load(sample, warehouse, deposits_only)
+    corrected = sample.tickets.where("numerodeposito = 7002").withColumn("montodeposito", F.lit(5))
+    assert reload_corrected(sample, corrected, warehouse, deposits_only)
+    assert read_plainly(sql_store, "deposits").count() == 5
+    current = read_plainly(sql_store, "current_deposits")
+    assert current.columns == WAREHOUSE_TABLES["deposits"].names
+    assert values(current, "folio", "amount") == [(7001, 50000), (7002, 5)]
+    assert values(read_plainly(sql_store, "current_closures"), "id") == [(MORNING,), (NEW_STORE,), (EVENING,)]
+
+
+def test_a_second_load_into_a_given_database_adds_nothing(spark, tmp_path):
+    source = FileStore(spark, ten_tickets().write(tmp_path))
+    with embedded_database(spark) as target:
+        first, second = (database_load(spark, source.root, source, target) for _ in range(2))
+        assert ("sales_header", 101, 2, 2, 6382) in values(first)
+        assert second.isEmpty() and read_plainly(target, "sales_header").count() == 2
+
+
+def test_a_reload_judges_the_gates_anew_replaces_only_what_changed_and_is_done_once(tables_of, warehouse):
+    source = ten_tickets().upload(1, ticketnumber="12", received="09:00", documenttype="drawer-open")
+    source.upload(2, ticketnumber="15", opendate=f"{DAY} 12:00:00", documenttype="drawer-open")
+    source.upload(3, ticketnumber="27", opendate=f"{DAY} 17:00:00", documenttype="deposit", montodeposito="9")
+    tables = tables_of(source.upload(4, localid="102", ticketnumber="4", documenttype="sign-on"))
+    load(tables, warehouse, on_the_day())
+    corrected = corrections(tables.tickets, tables.ticket_uploads)
+    assert reload_corrected(tables, corrected, warehouse, on_the_day())
+    assert values(closure_inventory(warehouse.read_all())) == [
+        (MORNING, 1, 1, 3, 3, 5, 0, 0, 0, 5192),
+        LOADED[1],
+        (EVENING, 1, 1, 1, 1, 2, 1, 1, 1, 1190),
+    ]
+    assert reload_corrected(tables, corrected, warehouse, on_the_day()) is None
+
+
+def test_each_closure_is_handed_over_once_with_exactly_its_rows(spark, tables_of, warehouse, tmp_path):
+    # The texts are made up to trouble a JSON writer.
+    scans = [scan("", 0.5, 0.0002, description=text) for text in ("", " ", 'a\n"b"\\\u2028', "𝄞 null")]
+    source = ten_tickets().closure("21:30:00.000001", "22:00:00.123456", 40).ticket(35, "21:45", *scans)
+    tables = tables_of(source.closure(None, "14:00", 0, znumber=None).deposit(15, "12:00", None, None))
+    outbox, handed = Outbox(spark, str(tmp_path / "outbox")), []
+    warehouse.inherit_ledger(frame(spark, "id string, closed timestamp_ntz", [("inherited", "14:00")]))
+    for stores in ([101], [102]):
+        load(tables, warehouse, on_the_day(stores=stores))
+        handed.append(outbox.hand_over(warehouse))
+    assert [*handed, outbox.hand_over(warehouse)] == [4, 1, 0]
+    documents = outbox.documents().collect()
+    for name, rows in warehouse.read_all(tables=FACT_TABLES).items():
+        unnested = ordered(document[:8] + entry for document in documents for entry in document[name])
+        assert unnested == ordered(map(tuple, rows.select(*FACT_TABLES[name].names).collect()))
+
+
+class TestExistingTables:
+    @pytest.fixture(params=["files", "catalog", "database"])
+    def store(self, request, spark, tmp_path):
+        with embedded_database(spark) if request.param == "database" else nullcontext() as database:
+            if request.param == "catalog":
+                spark.sql("CREATE DATABASE existing")
+            stores = {"files": FileStore(spark, str(tmp_path / "tables")), "catalog": CatalogStore(spark, "existing")}
+            yield stores.get(request.param, database)
+
+    def test_a_load_that_died_within_a_table_is_finished_as_it_was_settled(self, spark, tables_of, store, tmp_path):
+        for name in (LEDGER, "deposits"):
+            store.create(name, empty_table(spark, WAREHOUSE_TABLES[name]))
+        warehouse, insert = PlainWarehouse(store, str(tmp_path / "journal")), type(store).insert
+        source, deposits_only = ten_tickets().deposit(15, "12:00", 7001, 50000), on_the_day(modules=[Module.DEPOSITS])
+
+        def insert_one_row(self, table, rows):
+            insert(self, table, rows.where("folio = 7001").limit(1))
+            raise ConnectionError("lost")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(type(store), "insert", insert_one_row)
+            load(tables_of(source), warehouse, deposits_only)
+        assert read_plainly(store, LEDGER).isEmpty()
+
+        assert load(tables_of(source.deposit(17, "13:00", 7009, 1)), warehouse, deposits_only) == LoadResult(3, 3, 0)
+        assert read_plainly(store, "deposits").columns == WAREHOUSE_TABLES["deposits"].names
+        assert values(read_plainly(store, "deposits"), "folio") == [(7001,), (7001,), (7002,)]
+        assert values(read_plainly(store, LEDGER), "id") == [(MORNING,), (NEW_STORE,), (EVENING,)]
+
+
 class TestCommandLine:
+    def test_it_loads_a_snapshot_of_a_source_without_arrival_times_and_with_text_numbers(self, warehouse, tmp_path):
+        source = ten_tickets().deposit(18, "13:00", 1, 1).ticket(None, "13:00")
+        raw, snapshot, odd_numbers = tmp_path, tmp_path / "copy", {15: " 015", 18: "18A", None: None}
+        for name in POS_TABLES:
+            columns = {column: source.table(name)[column] for column in POS_TABLES[name].names if column != "received"}
+            if "ticketnumber" in columns:
+                texts = (odd_numbers.get(number, str(number)) for number in columns["ticketnumber"].to_pylist())
+                columns["ticketnumber"] = pa.array(texts)
+            pq.write_table(pa.table(columns), raw / f"{name}.parquet")
+        cli.main(["snapshot", "--source", str(raw), "--target", str(snapshot), "--text-ticket-numbers"])
+        choice = "--modules DEPOSITOS --first-day 20240305 --last-day 20240305"
+        cli.main(["load", "--source", str(snapshot), "--target", warehouse.store.root, *choice.split()])
+        assert values(warehouse.read("deposits"), "folio") == [(7001,), (7002,)]
+        rejected = rejected_rows(FileStore(warehouse.store.spark, str(snapshot)))
+        assert values(rejected["rejected_tickets"], "ticketnumber") == [(None,), ("18A",)]
+
     def test_it_loads_the_chosen_closures(self, warehouse, tmp_path):
         places = ["--source", ten_tickets().write(tmp_path / "source"), "--target", warehouse.store.root]
         choice = "--modules DEPOSITOS GUIAS --stores 101 --first-day 20240305 --last-day 20240305 --no-gates"

@@ -1,13 +1,14 @@
 """Items that are bought together."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
-from tillbook.functions.money import ratio, to_units
+from tillbook.functions.money import ratio
 from tillbook.keys import TICKET
 from tillbook.operators.relational import count_rows, union_all
 from tillbook.operators.scans import sold_scans
@@ -23,8 +24,8 @@ def basket_items(scans: DataFrame, tickets: DataFrame) -> DataFrame:
     kept = (
         scans.where(has_key([*TICKET, "item"]))
         .groupBy(*TICKET, "item")
-        .agg(F.sum(to_units("umsignedquantity")).alias("quantity_units"))
-        .where(F.col("quantity_units") > 0)
+        .agg(F.sum("umsignedquantity").alias("quantity"))
+        .where(F.col("quantity") > 0)
     )
     return materialize(sold_scans(kept, tickets).select(*TICKET, "item"), "baskets")
 
@@ -36,96 +37,93 @@ def item_pairs(members: DataFrame, min_baskets: int = 5, chunk_size: int = CHUNK
     pair that counts must also occur outside the `min_baskets - 1` largest baskets, those only confirm pairs
     found elsewhere. Any other large basket is cut into chunks that are spread over the cluster.
     """
-    sizes = count_rows(members, TICKET, "size")
-    largest = sizes.where(F.col("size") > chunk_size).orderBy(F.desc("size"), *TICKET).limit(min_baskets - 1)
-    basket_count, largest = run_together(members.sparkSession, sizes.count, lambda: materialize(largest, "largest"))
-    marked = members.join(largest.select(*TICKET, F.struct(*TICKET).alias("giant")), TICKET, "left")
-    items = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.collect_list("giant").alias("giants"))
-        .where(F.col("baskets") >= min_baskets),
-        "items",
-    )
-    ordinary = marked.where(F.col("giant").isNull()).join(items, "item", "left_semi")
-    baskets = F.col("baskets")
+    basket_count, marked = _mark_giants(members, min_baskets - 1, chunk_size)
+    pairs, _ = _frequent_pairs(marked, [], min_baskets, chunk_size)
     return (
-        count_rows(_pair_up(ordinary, chunk_size), ["item_a", "item_b"], "baskets")
-        .join(items.toDF("item_a", "baskets_a", "giants_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b", "giants_b"), "item_b")
-        .withColumn("baskets", baskets + F.size(F.array_intersect("giants_a", "giants_b")))
-        .where(baskets >= min_baskets)
-        .select("item_a", "item_b", baskets, "baskets_a", "baskets_b")
-        .withColumns({"confidence_a": ratio(baskets, "baskets_a"), "confidence_b": ratio(baskets, "baskets_b")})
+        pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
+        .withColumns({"confidence_a": ratio("baskets", "baskets_a"), "confidence_b": ratio("baskets", "baskets_b")})
         .withColumn("lift", F.col("confidence_a") * basket_count / F.col("baskets_b"))
     )
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000), chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
     """All sets of two or more items found in at least `min_baskets` and `min_share` of the `basket_items`.
 
-    Sets grow one item per pass, and only a frequent set is extended, by the later items of the baskets that
-    contain it. Baskets keep only frequent items, of which there are at most the mean basket size divided by
-    `min_share`, and equal baskets are counted once with a weight.
+    Sets grow one item per pass: two frequent sets of a basket that differ only in their last item make a candidate.
+    Each pass is thus a count of pairs behind a common `prefix`, and copes with enormous baskets as `item_pairs`
+    does. Only the occurrences of frequent sets are stored for the next.
     """
-    spark = members.sparkSession
-    basket_count, items = run_together(
-        spark,
-        members.select(*TICKET).distinct().count,
-        lambda: materialize(count_rows(members, ["item"], "baskets"), "items"),
-    )
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(basket_count * min_share))
-    baskets = (
-        members.join(items.where(is_frequent), "item", "left_semi")
-        .groupBy(*TICKET)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
-    )
-    weighted = materialize(count_rows(baskets, ["items"], "weight"), "weighted")
-    occurrences = _extend(weighted.withColumns({"itemset": F.array().cast("array<string>"), "used": F.lit(0)}))
-    levels = []
+    basket_count, marked = _mark_giants(members, min_baskets - 1, chunk_size)
+    min_count = max(min_baskets, math.ceil(basket_count * min_share))
+    occurrences, levels = marked.withColumn("prefix", F.array().cast("array<string>")), []
+    grown = [F.array_append("prefix", F.col("item_a")).alias("prefix"), F.col("item_b").alias("item")]
     while True:
-        occurrences = _extend(occurrences)
-        counted = occurrences.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
-        level, set_count = materialize_counting(counted.where(is_frequent), "itemsets")
+        pairs, candidates = _frequent_pairs(occurrences, ["prefix"], min_count, chunk_size)
+        level, set_count = materialize_counting(pairs.select(*grown, "baskets", "giants"), "itemsets")
         levels.append(level)
         # A set of the next size needs as many frequent subsets as it has items.
         if set_count < len(levels) + 2:
             break
-        occurrences = occurrences.join(level, "itemset", "left_semi")
+        ordinary = candidates.select(*TICKET, *grown).join(level, ["item", "prefix"], "left_semi")
+        in_giants = level.select("prefix", "item", F.explode("giants").alias("giant"))
+        occurrences = materialize(union_all([ordinary, in_giants]), "occurrences")
+    itemset = F.array_append("prefix", F.col("item"))
     support = ratio("baskets", F.lit(basket_count)).alias("support")
-    return union_all(levels).select("itemset", F.size("itemset").alias("item_count"), "baskets", support)
+    return union_all(levels).select(itemset.alias("itemset"), F.size(itemset).alias("item_count"), "baskets", support)
+
+
+def _mark_giants(members: DataFrame, giants: int, chunk_size: int) -> tuple[int, DataFrame]:
+    """The number of baskets, and the members with a `giant` that names the few largest baskets of over a chunk."""
+    sizes = count_rows(members, TICKET, "size")
+    largest = sizes.where(F.col("size") > chunk_size).orderBy(F.desc("size"), *TICKET).limit(giants)
+    basket_count, largest = run_together(members.sparkSession, sizes.count, lambda: materialize(largest, "largest"))
+    return basket_count, members.join(largest.select(*TICKET, F.struct(*TICKET).alias("giant")), TICKET, "left")
+
+
+def _frequent_pairs(
+    marked: DataFrame, within: Sequence[str], min_count: int, chunk_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Among members that agree in `within`: the frequent pairs, and each pair of each basket that is no giant."""
+    items = materialize(
+        marked.groupBy("item", *within)
+        .agg(F.count("*").alias("baskets"), F.collect_list("giant").alias("giants"))
+        .where(F.col("baskets") >= min_count),
+        "items",
+    )
+    ordinary = marked.where(F.col("giant").isNull()).join(items, ["item", *within], "left_semi")
+    candidates = _pair_up(ordinary, [*TICKET, *within], chunk_size)
+    pairs = (
+        count_rows(candidates, ["item_a", "item_b", *within], "baskets")
+        .join(items.toDF("item_a", *within, "baskets_a", "giants_a"), ["item_a", *within])
+        .join(items.toDF("item_b", *within, "baskets_b", "giants_b"), ["item_b", *within])
+        .withColumn("giants", F.array_intersect("giants_a", "giants_b"))
+        .withColumn("baskets", F.col("baskets") + F.size("giants"))
+    )
+    return pairs.where(F.col("baskets") >= min_count), candidates
 
 
-def _pair_up(members: DataFrame, chunk_size: int) -> DataFrame:
+def _pair_up(members: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFrame:
     """`item_a` < `item_b` for each basket that has both, with no row producing more than a chunk squared."""
-    place = F.row_number().over(Window.partitionBy(*TICKET).orderBy("item")) - 1
+    place = F.row_number().over(Window.partitionBy(*basket).orderBy("item")) - 1
     chunks = materialize(
         members.withColumn("chunk", F.floor(place / chunk_size))
-        .groupBy(*TICKET, "chunk")
+        .groupBy(*basket, "chunk")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where((F.size("items") > 1) | (F.col("chunk") > 0)),
         "chunks",
     )
-    within = chunks.select("items", F.posexplode("items").alias("index", "item_a")).select(
-        "item_a", F.explode(_after(F.col("index") + 1)).alias("item_b")
+    within = chunks.select(*basket, "items", F.posexplode("items").alias("index", "item_a")).select(
+        *basket, "item_a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item_b")
     )
-    later = chunks.where(F.col("chunk") > 0).toDF(*TICKET, "later_chunk", "later_items")
+    later = chunks.where(F.col("chunk") > 0).toDF(*basket, "later_chunk", "later_items")
     across = (
         chunks.where(F.size("items") == chunk_size)
-        .join(later, TICKET)
+        .join(later, list(basket))
         .where(F.col("chunk") < F.col("later_chunk"))
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, *TICKET, "chunk", "later_chunk")
-        .select("later_items", F.explode("items").alias("item_a"))
-        .select("item_a", F.explode("later_items").alias("item_b"))
+        .repartition(members.sparkSession.sparkContext.defaultParallelism, *basket, "chunk", "later_chunk")
+        .select(*basket, "later_items", F.explode("items").alias("item_a"))
+        .select(*basket, "item_a", F.explode("later_items").alias("item_b"))
     )
     return within.unionByName(across)
-
-
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Grow each `itemset`, which draws on the first `used` of its basket's `items`, by every later item."""
-    grown = occurrences.select("*", F.posexplode(_after(F.col("used"))).alias("skipped", "item"))
-    return grown.selectExpr("items", "weight", "concat(itemset, array(item)) AS itemset", "used + skipped + 1 AS used")
-
-
-def _after(count: Column) -> Column:
-    return F.slice("items", count + 1, F.size("items"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import DAYS_PER_WEEK, week_of
-from tillbook.functions.money import as_amounts, ratio, to_units
+from tillbook.functions.money import ratio
 from tillbook.operators.relational import count_rows
 from tillbook.operators.scans import weekly_sales
 
@@ -13,26 +13,26 @@ def price_deviations(item_prices: DataFrame, max_percent: int = 10, min_stores:
     """Stores whose median price of an item in a week is more than `max_percent` from the median of all stores."""
     offer = ["item", "week_start", "idmeasure"]
     priced = item_prices.where(F.col("unitamount") > 0).withColumns(
-        {"week_start": week_of("closed"), "store_price_units": to_units("unitamount")}
+        {"week_start": week_of("closed"), "store_price": F.col("unitamount")}
     )
     in_store, in_chain = Window.partitionBy(*offer, "localid"), Window.partitionBy(*offer)
-    store_price, chain_price = F.col("store_price_units"), F.col("chain_price_units")
+    store_price, chain_price = F.col("store_price"), F.col("chain_price")
     half = F.ceil(F.sum("frequency").over(in_store) / 2)
     reached = F.sum("frequency").over(in_store.orderBy(store_price))
     is_middle_store = F.row_number().over(in_chain.orderBy(store_price)) == F.ceil(F.col("store_count") / 2)
     deviating = (
-        count_rows(priced, [*offer, "localid", "store_price_units"], "frequency")
+        count_rows(priced, [*offer, "localid", "store_price"], "frequency")
         .repartition(*offer)
         .withColumn("is_median", (reached >= half) & (reached - F.col("frequency") < half))
         .where("is_median")
         .withColumn("store_count", F.count("*").over(in_chain))
         .withColumn("middle_price", F.when(is_middle_store, store_price))
-        .withColumn("chain_price_units", F.max("middle_price").over(in_chain))
+        .withColumn("chain_price", F.max("middle_price").over(in_chain))
         .where(F.col("store_count") >= min_stores)
         .where(F.abs(store_price - chain_price) * 100 > chain_price * max_percent)
         .withColumn("price_ratio", ratio(store_price, chain_price))
     )
-    return as_amounts(deviating).select(
+    return deviating.select(
         "week_start", "item", "idmeasure", "localid", "store_price", "chain_price", "store_count", "price_ratio"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import DAYS_PER_WEEK, day_of, month_of
-from tillbook.functions.money import TOTAL, from_units, ratio, total
+from tillbook.functions.money import TOTAL, ratio, total
 from tillbook.keys import REGISTER
 
 # Each total of the rollup, and the column of the sales header that it sums.
@@ -65,7 +65,7 @@ def traffic_by_hour(sold_tickets: DataFrame) -> DataFrame:
     return (
         sold_tickets.withColumns({"day": day_of("opendate"), "hour_of_day": F.hour("opendate")})
         .groupBy(*store_hour, "pos")
-        .agg(F.count("*").alias("ticket_count"), F.sum(from_units("scanned_units")).alias("scanned"))
+        .agg(F.count("*").alias("ticket_count"), F.sum("scanned").alias("scanned"))
         .groupBy(*store_hour)
         .agg(*sums, F.count("*").alias("registers"))
         .groupBy("localid", (F.weekday("day") + 1).alias("iso_weekday"), "hour_of_day")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import month_of, week_of
-from tillbook.functions.money import UNITS_PER_WHOLE
 from tillbook.keys import TICKET
 from tillbook.operators.tickets import has_key
 
@@ -15,10 +14,11 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def value_quantiles(sold_tickets: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Median and upper quantiles of `sold_ticket_values` for each store and, with a null store, the chain."""
-    estimates = F.percentile_approx("scanned_units", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    quantiles = [(F.col("estimates")[index] / UNITS_PER_WHOLE).alias(name) for index, name in enumerate(_QUANTILES)]
+    value = F.col("scanned").cast("double")
+    estimates = F.percentile_approx(value, list(_QUANTILES.values()), math.ceil(1 / rank_error))
+    quantiles = [F.col("estimates")[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return (
-        sold_tickets.where(F.col("scanned_units").isNotNull())
+        sold_tickets.where(F.col("scanned").isNotNull())
         .rollup("localid")
         .agg(F.count("*").alias("ticket_count"), estimates.alias("estimates"))
         .select("localid", "ticket_count", *quantiles)

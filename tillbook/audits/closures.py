@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of
-from tillbook.functions.money import as_amounts, or_zero, ratio, to_units
+from tillbook.functions.money import as_amounts, or_zero, ratio
 from tillbook.keys import CLOSURE, REGISTER, REGISTER_DAY
 from tillbook.operators.closures import of_registers
 from tillbook.operators.ordered import percentile, ranked_values, scan_in_blocks
@@ -79,26 +79,26 @@ def sales_outliers(headers: DataFrame, min_closures: int = 10, max_spreads: int
 
     A register needs `min_closures` closures and a spread above 0 to be judged.
     """
-    sales = materialize(headers.select(*CLOSURE, to_units("grossamounttotal").alias("gross_units")), "sales")
+    sales = materialize(headers.select(*CLOSURE, F.col("grossamounttotal").alias("gross")), "sales")
     medians = (
-        ranked_values(sales, REGISTER, "gross_units")
+        ranked_values(sales, REGISTER, "gross")
         .groupBy(*REGISTER)
-        .agg(percentile("gross_units", 50).alias("median_gross_units"), F.sum("frequency").alias("closures"))
+        .agg(percentile("gross", 50).alias("median_gross"), F.sum("frequency").alias("closures"))
         .where(F.col("closures") >= min_closures)
     )
-    excess = F.col("gross_units") - F.col("median_gross_units")
+    excess = F.col("gross") - F.col("median_gross")
     centred = materialize(
         sales.join(allowing_skew_split(medians), REGISTER).withColumn("deviation", F.abs(excess)), "centred"
     )
     spreads = (
         ranked_values(centred, REGISTER, "deviation")
         .groupBy(*REGISTER)
-        .agg(percentile("deviation", 50).alias("spread_units"))
-        .where(F.col("spread_units") > 0)
+        .agg(percentile("deviation", 50).alias("spread"))
+        .where(F.col("spread") > 0)
     )
-    score = ratio(excess, "spread_units").alias("score")
+    score = ratio(excess, "spread").alias("score")
     return as_amounts(
         centred.join(allowing_skew_split(spreads), REGISTER)
-        .where(F.col("deviation") > F.col("spread_units") * max_spreads)
-        .select(*CLOSURE, "gross_units", "median_gross_units", "spread_units", score)
+        .where(F.col("deviation") > F.col("spread") * max_spreads)
+        .select(*CLOSURE, "gross", "median_gross", "spread", score)
     )

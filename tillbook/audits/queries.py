@@ -51,6 +51,11 @@ def corrected_closure_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.sales_corrections(Settlement.of_folder(spark, source_dir))
 
 
+def source_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's daily sales in the source against what settlement reports, with the causes of the gap."""
+    return reconciliation.daily_sales_gaps(Settlement.of_folder(spark, source_dir))
+
+
 def cash_drawer_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each register's running balance of cash taken less cash deposited."""
     tables = SourceTables.in_folder(spark, source_dir)
@@ -93,7 +98,7 @@ def double_settled_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deposit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deposits that lack a slip number or an amount, reuse a slip number, or were sent more than once."""
+    """Deposits that lack a key, a slip number or an amount, reuse a slip number, or were sent more than once."""
     return tickets.deposit_problems(SourceTables.in_folder(spark, source_dir).tickets)
 
 

@@ -69,19 +69,27 @@ def multiply_held_tickets(tickets: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def deposit_problems(tickets: DataFrame) -> DataFrame:
-    """Deposits that the bank's statement will not confirm: without a slip or amount, reusing a slip, or repeated."""
-    deposits = count_rows(tickets.where(is_deposit() & has_key()), [*TICKET, "numerodeposito", "montodeposito"], "rows")
+    """Deposits that the bank's statement will not confirm, one row for each slip and amount that a ticket states.
+
+    `ticket_rows` counts all rows of the ticket, each of which is settled. They are `conflicting` if they differ in
+    slip or amount. A deposit with an `incomplete_key` is never settled.
+    """
+    deposits = count_rows(tickets.where(is_deposit()), [*TICKET, "numerodeposito", "montodeposito"], "rows")
     slip = ["numerodeposito", "localid"]
     uses = deposits.groupBy(*slip).agg((F.min(F.struct(*TICKET)) != F.max(F.struct(*TICKET))).alias("is_reused"))
+    sent = deposits.groupBy(*TICKET).agg(F.sum("rows").alias("ticket_rows"), F.count("*").alias("versions"))
     problem = (
-        F.when(F.col("numerodeposito").isNull(), "no_folio")
+        F.when(~has_key(), "incomplete_key")
+        .when(F.col("versions") > 1, "conflicting")
+        .when(F.col("numerodeposito").isNull(), "no_folio")
         .when(or_zero("montodeposito") <= 0, "no_amount")
         .when(F.col("is_reused"), "reused_folio")
         .when(F.col("rows") > 1, "repeated")
     )
     return (
         deposits.join(allowing_skew_split(uses), slip, "left")
-        .select(*TICKET_COLUMNS, "numerodeposito", "montodeposito", "rows", problem)
+        .join(allowing_skew_split(sent), TICKET, "left")
+        .select(*TICKET_COLUMNS, "numerodeposito", "montodeposito", F.coalesce("ticket_rows", "rows"), problem)
         .toDF(*TICKET_COLUMNS, "folio", "amount", "ticket_rows", "problem")
         .where(F.col("problem").isNotNull())
     )
@@ -150,11 +158,11 @@ def misapplied_discounts(tables: SourceTables) -> DataFrame:
     recorded = sales.discount_totals(tables.discounts)
     discounted_items = allowing_skew_split(recorded.select(*DISCOUNTED_ITEM))
     scans = sales.with_second(tables.ticketitems).join(discounted_items, DISCOUNTED_ITEM, "left_semi")
-    netted = sales.net_scans(sales.measurable_scans(scans, tables.measure_units))
-    lines = sales.attach_documents(netted, sale_documents(tables.tickets))
+    netted = sales.with_second(sales.net_scans(sales.measurable(scans, tables.measure_units)))
+    lines = sales.attach_documents(netted, sale_documents(tables.tickets.where(is_fiscal())))
     matched = or_zero("matched_lines")
     return as_amounts(
-        recorded.join(count_rows(sales.with_second(lines), DISCOUNTED_ITEM, "matched_lines"), DISCOUNTED_ITEM, "left")
+        recorded.join(count_rows(lines, DISCOUNTED_ITEM, "matched_lines"), DISCOUNTED_ITEM, "left")
         .where(matched != 1)
         .select(
             *REGISTER,
@@ -162,9 +170,9 @@ def misapplied_discounts(tables: SourceTables) -> DataFrame:
             second_start(F.col("second")).alias("ticket_second"),
             "item",
             "discount_rows",
-            F.col("discountamount_units").alias("recorded_units"),
+            F.col("discountamount").alias("recorded"),
             matched.alias("matched_lines"),
-            (F.col("discountamount_units") * matched).alias("applied_units"),
+            (F.col("discountamount") * matched).alias("applied"),
             F.when(matched == 0, "lost").otherwise("multiplied").alias("status"),
         )
     )

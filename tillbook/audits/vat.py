@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from tillbook import codes
 from tillbook.functions.clock import month_of
-from tillbook.functions.money import TOTAL, tax_in_total, total
+from tillbook.functions.money import TOTAL, split_net_first, total
 from tillbook.operators import sales, tenders
 from tillbook.operators.relational import union_all
 from tillbook.plans.settlement import Settlement
@@ -31,7 +31,7 @@ def vat_book(headers: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFram
         headers.select("localid", month_of("closed").alias("closing_month"), entries)
         .groupBy("localid", "closing_month", "invoicetype")
         .agg(F.count_if(F.col("gross") != 0).alias("closures"), *(total(name).alias(name) for name in amounts))
-        .withColumn("tax_on_total", tax_in_total(F.col("gross"), vat_rate))
+        .withColumn("tax_on_total", split_net_first(F.col("gross"), vat_rate).tax.cast(TOTAL))
         .withColumn("drift", (F.col("tax") - F.col("tax_on_total")).cast(TOTAL))
     )
 

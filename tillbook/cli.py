@@ -8,15 +8,20 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from tillbook import codes
-from tillbook.jobs.load import backfill, load
+from tillbook.jobs.load import Target, backfill, load
+from tillbook.jobs.outbox import Outbox
+from tillbook.jobs.reload import reload_corrected
 from tillbook.jobs.repair import repair_withheld
 from tillbook.jobs.report import export_report
 from tillbook.jobs.snapshot import take_snapshot
+from tillbook.jobs.supplements import Supplements
+from tillbook.operators.uploads import corrections
 from tillbook.parameters import Module, RunParameters
-from tillbook.plans.settlement import sources_of
+from tillbook.plans.settlement import Settlement, sources_of
 from tillbook.queries import PACKAGES, queries_of
 from tillbook.session import build_session
 from tillbook.sources.exports import FORMAT_OPTIONS
+from tillbook.sources.plain_warehouse import PlainWarehouse
 from tillbook.sources.stores import CatalogStore, FileStore, JdbcStore, Store
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.warehouse import Warehouse
@@ -58,12 +63,33 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
 
 def _load(arguments: Namespace) -> None:
     """Append the closures that the ledger lacks to the warehouse."""
-    load(_tables(arguments), _warehouse(arguments), arguments.parameters, arguments.gates)
+    load(_tables(arguments), _load_target(arguments), arguments.parameters, arguments.gates)
 
 
 def _backfill(arguments: Namespace) -> None:
     """Load a long range of days, one month per run."""
-    backfill(_tables(arguments), _warehouse(arguments), arguments.parameters, arguments.gates)
+    backfill(_tables(arguments), _load_target(arguments), arguments.parameters, arguments.gates)
+
+
+def _reload(arguments: Namespace) -> None:
+    """Replace the loaded closures that the source's ticket_uploads correct."""
+    tables = _tables(arguments)
+    corrected = corrections(tables.tickets, tables.ticket_uploads)
+    run_id = reload_corrected(tables, corrected, _warehouse(arguments), arguments.parameters, arguments.gates)
+    log.info("reload: %s", run_id or "nothing changed")
+
+
+def _supplement(arguments: Namespace) -> None:
+    """Book the sales that no closure holds to their register's next closure."""
+    tables = SourceTables.in_store(_store(arguments, "source"), **_layout(arguments))
+    settlement = Settlement.of(tables, RunParameters.all_days(modules=[Module.SALES]))
+    Supplements(tables.spark, arguments.target).book(settlement)
+
+
+def _hand_over(arguments: Namespace) -> None:
+    """Write each loaded closure that is not yet handed over as one JSON document."""
+    warehouse = Warehouse(_store(arguments, "source"))
+    log.info("closures handed over: %d", Outbox(warehouse.store.spark, arguments.target).hand_over(warehouse))
 
 
 def _repair(arguments: Namespace) -> None:
@@ -80,13 +106,13 @@ def _report(arguments: Namespace) -> None:
 
 def _inherit(arguments: Namespace) -> None:
     """Take over the source's closure_ledger, so that its closures count as loaded."""
-    tables = SourceTables.in_store(_store(arguments, "source"), check=["closure_ledger"])
+    tables = SourceTables.in_store(_store(arguments, "source"))
     _warehouse(arguments).inherit_ledger(tables.closure_ledger)
 
 
 def _snapshot(arguments: Namespace) -> None:
     """Copy the source tables unchanged."""
-    take_snapshot(_store(arguments, "source"), _store(arguments, "target"))
+    take_snapshot(_store(arguments, "source"), _store(arguments, "target"), **_layout(arguments))
 
 
 def _query(arguments: Namespace) -> None:
@@ -109,14 +135,23 @@ def _store(arguments: Namespace, role: str) -> Store:
 
 def _tables(arguments: Namespace) -> SourceTables:
     needed = ["pos_totals", *sources_of(arguments.parameters.modules)]
-    source = _store(arguments, "source")
-    return SourceTables.in_store(source, check=needed, text_ticket_numbers=arguments.text_ticket_numbers)
+    return SourceTables.in_store(_store(arguments, "source"), **_layout(arguments)).opened(needed)
+
+
+def _layout(arguments: Namespace) -> dict[str, bool]:
+    return {"text_ticket_numbers": arguments.text_ticket_numbers, "match_store": arguments.match_store}
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(_store(arguments, "target"))
 
 
+def _load_target(arguments: Namespace) -> Target:
+    if arguments.journal:
+        return PlainWarehouse(_store(arguments, "target"), arguments.journal)
+    return _warehouse(arguments)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillbook", description="Settle cash-register closures.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -128,14 +163,18 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{role}", required=True, help=description)
         return options
 
-    for name, command in {"load": _load, "backfill": _backfill}.items():
+    for name, command in {"load": _load, "backfill": _backfill, "reload": _reload}.items():
         options = _with_run_options(add(name, command, source=_STORE, target=_STORE))
         options.add_argument("--no-gates", dest="gates", action="store_false", help="let no module stop a closure")
+        if command is not _reload:
+            options.add_argument("--journal", help="a folder through which to append to existing tables as they are")
     _with_run_options(add("repair", _repair, source=_STORE, target=_STORE))
     options = _with_run_options(add("report", _report, source=_STORE, target="a folder"))
     options.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="default: %(default)s")
     add("inherit", _inherit, source=_STORE, target=_STORE)
-    add("snapshot", _snapshot, source=_STORE, target=_STORE)
+    _with_layout_options(add("snapshot", _snapshot, source=_STORE, target=_STORE))
+    _with_layout_options(add("supplement", _supplement, source=_STORE, target="a folder"))
+    add("hand-over", _hand_over, source=f"the warehouse: {_STORE}", target="a folder")
     options = add("query", _query, source="a folder of Parquet tables", target=_STORE)
     options.add_argument("name", choices=queries_of(*PACKAGES), metavar="name", help="one that `queries` lists")
     add("queries", _queries)
@@ -150,5 +189,10 @@ def _with_run_options(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--last-day", metavar="YYYYMMDD", help="last closing day (default: today)")
     parser.add_argument("--vat-rate", default=codes.VAT_RATE, help="VAT included in prices (default: %(default)s)")
     parser.add_argument("--half-open", action="store_true", help="give a boundary ticket only to the closure it ends")
+    return _with_layout_options(parser)
+
+
+def _with_layout_options(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--text-ticket-numbers", action="store_true", help="the source stores ticket numbers as text")
+    parser.add_argument("--match-store", action="store_true", help="its sheets and delivery records have a localid")
     return parser

@@ -3,12 +3,14 @@
 Each statement lies in the `sql` folder beside its query and reads the source tables by name. It is written
 for clarity rather than scale, with correlated subqueries and plain range joins, so that it shares no
 technique with the plan it checks. A line `-- uses: a, b` lets it read the results of other statements.
+`{{a}}` stands for the whole of another statement, which then sees any tables that are redefined around it.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)\}\}")
 
 
 def defined_names() -> list[str]:
@@ -16,9 +18,9 @@ def defined_names() -> list[str]:
     return sorted(_files())
 
 
-def definition(name: str) -> str:
+def definition(name: str, *more_folders: Path) -> str:
     """A self-contained statement, with everything it uses as common table expressions."""
-    files = _files()
+    files = _files() | {path.stem: path for folder in more_folders for path in folder.glob("*.sql")}
     statements: dict[str, str] = {}
 
     def include(part: str) -> None:
@@ -26,7 +28,7 @@ def definition(name: str) -> str:
         for used in (used for line in _USES.findall(text) for used in line.split(", ")):
             if used not in statements:
                 include(used)
-        statements[part] = text
+        statements[part] = _NESTED.sub(lambda nested: definition(nested[1], *more_folders), text)
 
     include(name)
     expressions = ",\n".join(f"{part} AS (\n{text})" for part, text in statements.items())

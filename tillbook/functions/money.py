@@ -1,25 +1,23 @@
-"""Exact arithmetic for amounts that include VAT.
+"""Exact decimal arithmetic for amounts that include VAT.
 
-Spark holds a `DECIMAL(19,4)` as a number of arbitrary precision, which is slow to sum, shuffle and divide.
-Up to the level of a closure, amounts and quantities therefore travel as whole *units* of a ten-thousandth,
-in `BIGINT` columns whose names end in `_units`. These reach 9.2e14, nearly the range of the decimal type.
-Totals over many closures can be larger and are always decimals.
+Sums widen as they go and are narrowed only in a result, so a large amount fails no job that leaves it out.
 """
 
 from decimal import Decimal
-from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # The type of an amount or quantity up to the level of a closure, and of a total over many closures.
 AMOUNT = "decimal(19,4)"
 TOTAL = "decimal(38,4)"
 
-UNITS_PER_WHOLE = 10_000
-_UNITS_PER_THOUSANDTH = 10
-_SUFFIX = "_units"
+# Spark gives up places of a quotient as the dividend widens. These leave enough to tell a tie from a near tie at
+# any rate of six places: if the quotient is rounded as it is, and if it is subtracted first.
+_DIVIDEND = "decimal(26,4)"
+_MINUEND = "decimal(24,4)"
 
 
 class VatSplit(NamedTuple):
@@ -27,54 +25,36 @@ class VatSplit(NamedTuple):
     tax: Column
 
 
-def to_units(amount: str) -> Column:
-    """A column of amounts as units."""
-    return F.expr(f"CAST({amount} * {UNITS_PER_WHOLE} AS BIGINT)")
-
-
-def from_units(units: str) -> Column:
-    """A column of units as amounts."""
-    return F.expr(f"CAST({units} * 0.0001 AS {AMOUNT})")
-
-
 def as_amounts(rows: DataFrame) -> DataFrame:
-    """Turn every column `<name>_units` into the amount `<name>`, in place."""
-    names = {name: name.removesuffix(_SUFFIX) for name in rows.columns if name.endswith(_SUFFIX)}
-    return rows.withColumns({name: from_units(name) for name in names}).withColumnsRenamed(names)
+    """Narrow every decimal column to `AMOUNT`."""
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({name: F.col(name).cast(AMOUNT) for name in decimals})
 
 
-def round3(units: Column, factor: Fraction = Fraction(1)) -> Column:
-    """Units times a factor, rounded half-even to three decimals."""
-    numerator, denominator = (factor / _UNITS_PER_THOUSANDTH).as_integer_ratio()
-    return _scale_half_even(units, numerator, F.lit(denominator)) * _UNITS_PER_THOUSANDTH
+def round3(amount: Column) -> Column:
+    """Rounded half-even to three decimals."""
+    return F.bround(amount, 3)
 
 
-def mean3(units: Column | str) -> Column:
-    """Aggregate: the exact mean of the non-null units, rounded half-even to three decimals."""
-    count = F.greatest(F.count(units), F.lit(1))
-    return _scale_half_even(F.sum(units), 1, count * _UNITS_PER_THOUSANDTH) * _UNITS_PER_THOUSANDTH
+def mean3(amount: Column | str) -> Column:
+    """Aggregate: the exact mean of the non-null amounts, rounded half-even to three decimals."""
+    return round3(F.try_divide(F.sum(amount).cast(_DIVIDEND), F.count(amount)))
 
 
-def split_net_first(gross_units: Column, rate: Decimal) -> VatSplit:
+def split_net_first(gross: Column, rate: Decimal) -> VatSplit:
     """Round the net amount and take tax as the rest. For prices, sale lines, headers and guides."""
-    net = round3(gross_units, 1 / Fraction(1 + rate))
-    return VatSplit(net, round3(gross_units - net))
+    net = round3(gross.cast(_DIVIDEND) / F.lit(1 + rate))
+    return VatSplit(net, round3(gross - net))
 
 
-def split_tax_first(gross_units: Column, rate: Decimal) -> VatSplit:
+def split_tax_first(gross: Column, rate: Decimal) -> VatSplit:
     """Round the tax and take the net amount as the rest. For discounts and payments.
 
     It differs from `split_net_first` on ties, which a rate of 20% produces from whole thousandths.
     """
-    tax = round3(gross_units, Fraction(rate) / Fraction(1 + rate))
-    return VatSplit(round3(gross_units - tax), tax)
-
-
-def tax_in_total(gross: Column, rate: Decimal) -> Column:
-    """The tax of `split_net_first` for a decimal total, which may be too large for units."""
-    # Spark gives up places of a quotient when the dividend is wider than this.
-    gross = gross.cast("decimal(26,4)")
-    return F.bround(gross - F.bround(gross / F.lit(1 + rate), 3), 3).cast(TOTAL)
+    gross = gross.cast(_MINUEND)
+    tax = round3(gross - gross / F.lit(1 + rate))
+    return VatSplit(round3(gross - tax), tax)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -101,14 +81,3 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     """A quotient in full double precision, where wide decimals would keep six places; null over 0."""
     part, whole = (F.col(value) if isinstance(value, str) else value for value in (part, whole))
     return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
-def _scale_half_even(value: Column, numerator: int, denominator: Column) -> Column:
-    """`value * numerator / denominator`, rounded half-even to a whole number.
-
-    Multiples of twice the denominator scale to an even number without rounding. What remains is small
-    enough for a double to tell a tie from a near tie.
-    """
-    period = denominator * 2
-    remainder = F.rint(value % period * numerator / denominator).cast("long")
-    return F.call_function("div", value, period) * (2 * numerator) + remainder

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL, sum_or_zero, total
+from tillbook.keys import CLOSURE
 from tillbook.operators.relational import union_all
-from tillbook.sources.schemas import LEDGER
+from tillbook.sources.schemas import FACT_TABLES, LEDGER
 
 # The column of each table whose sum stands for its contents.
 _CONTROL_COLUMNS = {
@@ -57,6 +58,18 @@ def closure_inventory(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return _per_id(datasets, []).groupBy("id").agg(*counts, gross)
 
 
+def document_totals(documents: DataFrame) -> DataFrame:
+    """For each nested closure document and each of its lists (`dataset`), the rows and their control sum."""
+
+    def of_list(name: str) -> Column:
+        controls = F.array_compact(F.col(name)[_CONTROL_COLUMNS[name]])
+        control_sum = F.aggregate(controls, F.lit(0).cast(TOTAL), lambda so_far, value: (so_far + value).cast(TOTAL))
+        row_count = F.size(name).cast("long").alias("row_count")
+        return F.struct(F.lit(name).alias("dataset"), row_count, control_sum.alias("control_sum"))
+
+    return documents.select(*CLOSURE, F.inline(F.array(*map(of_list, FACT_TABLES))))
+
+
 def _per_id(datasets: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
     narrowed = (
         rows.selectExpr(f"'{name}' AS dataset", "id", *by, f"CAST({_CONTROL_COLUMNS[name]} AS {TOTAL}) AS control")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_literal, day_of, month_of
-from tillbook.functions.money import as_amounts, to_units
 from tillbook.operators.relational import union_all
 from tillbook.sources.schemas import DAY, LONG, MONEY, TEXT, schema
 from tillbook.sources.versioned import NO_PERIOD, VersionedTable
@@ -17,10 +16,10 @@ _HISTORY = schema(localid=LONG, item=TEXT, valid_from=DAY, valid_to=DAY, price=M
 
 def daily_prices(sold: DataFrame) -> DataFrame:
     """The `price` of an item in a store on a `day`: that of most of its sold scans, the highest on a tie."""
-    by_frequency = Window.partitionBy(*_STORE_ITEM, "day").orderBy(F.desc("scans"), F.desc("price_units"))
-    return as_amounts(
+    by_frequency = Window.partitionBy(*_STORE_ITEM, "day").orderBy(F.desc("scans"), F.desc("price"))
+    return (
         sold.where(F.col("item").isNotNull() & (F.col("unitamount") > 0))
-        .groupBy(*_STORE_ITEM, day_of("opendate").alias("day"), to_units("unitamount").alias("price_units"))
+        .groupBy(*_STORE_ITEM, day_of("opendate").alias("day"), F.col("unitamount").alias("price"))
         .agg(F.count("*").alias("scans"))
         .withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") == 1)

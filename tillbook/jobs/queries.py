@@ -5,28 +5,35 @@ data without touching a real warehouse.
 """
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.audits.reconciliation import compare_fact_tables
 from tillbook.concurrency import run_for_each
 from tillbook.functions.clock import earliest_day, latest_day
-from tillbook.jobs.controls import closure_inventory, control_totals
+from tillbook.jobs.controls import closure_inventory, control_totals, document_totals
 from tillbook.jobs.daily_sales import DailyItemSales
 from tillbook.jobs.load import backfill, load, prepare_load
+from tillbook.jobs.outbox import Outbox
 from tillbook.jobs.price_history import PriceHistory, daily_prices
+from tillbook.jobs.reload import reload_corrected
 from tillbook.jobs.repair import repair_withheld
 from tillbook.jobs.report import export_report, read_report
 from tillbook.jobs.restatement import RestatableHeaders
 from tillbook.jobs.snapshot import profile_columns, take_snapshot
+from tillbook.jobs.supplements import Supplements
 from tillbook.jobs.uploads import CurrentTickets, UploadIntake
 from tillbook.operators.scans import sold_scans
+from tillbook.operators.uploads import corrections
 from tillbook.parameters import Module, RunParameters
+from tillbook.plans.settlement import Settlement
 from tillbook.sources.embedded import embedded_database
-from tillbook.sources.schemas import POS_TABLES
+from tillbook.sources.schemas import FACT_TABLES, POS_TABLES, conform
 from tillbook.sources.scratch import materialize, materialize_observing, scratch_folder, scratch_scope
-from tillbook.sources.stores import FileStore
+from tillbook.sources.stores import FileStore, Store
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.warehouse import Warehouse
 
@@ -43,7 +50,7 @@ EXAMPLE_RUNS = (
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every pending closure; control totals of what that added, per table and store."""
-    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
+    tables = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES)
     warehouse = _warehouse_with_ledger(tables)
     result = load(tables, warehouse, RunParameters.all_days())
     return control_totals(_added_by(warehouse, [result.run_id]))
@@ -51,7 +58,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: abandon a load after its first table, load again, and count each closure's rows."""
-    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
+    tables = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES)
     warehouse = _new_warehouse(spark)
     inherited = warehouse.inherit_ledger(tables.closure_ledger)
     with scratch_scope():
@@ -66,7 +73,7 @@ def warehouse_load_by_parameters(
     spark: SparkSession, source_dir: str, runs: Collection[RunParameters] = EXAMPLE_RUNS
 ) -> DataFrame:
     """Load one warehouse with each set of parameters in turn; control totals per run, table and store."""
-    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
+    tables = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES)
     warehouse = _warehouse_with_ledger(tables)
     run_ids = [load(tables, warehouse, parameters).run_id for parameters in runs]
     number = F.array_position(F.lit(run_ids).cast("array<string>"), F.col("run_id")).cast("int")
@@ -77,35 +84,68 @@ def warehouse_load_by_parameters(
 def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill an empty warehouse month by month; control totals per month and table."""
     warehouse = _new_warehouse(spark)
-    backfill(SourceTables.in_folder(spark, source_dir, check=POS_TABLES), warehouse, RunParameters.all_days())
+    backfill(SourceTables.in_folder(spark, source_dir).opened(POS_TABLES), warehouse, RunParameters.all_days())
     return control_totals(warehouse.read_all(), by=["closing_month", "dataset"])
 
 
 def withheld_rows_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load with gates and then repair; control totals of what the repair added."""
-    tables = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
+    tables = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES)
     warehouse = _warehouse_with_ledger(tables)
     load(tables, warehouse, RunParameters.all_days())
     run_id = repair_withheld(tables, warehouse, RunParameters.all_days())
     return control_totals(_added_by(warehouse, [run_id]))
 
 
-def database_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`warehouse_load` over JDBC, with a copy of the tables in an embedded database as source and warehouse."""
-    originals = SourceTables.in_folder(spark, source_dir, check=POS_TABLES)
+def database_load(
+    spark: SparkSession, source_dir: str, source: Store | None = None, target: Store | None = None
+) -> DataFrame:
+    """`warehouse_load` from one database to another; by default both are an embedded copy of the folder's tables."""
     names = [*POS_TABLES, "closure_ledger"]
-    with embedded_database(spark) as database:
-        run_for_each(spark, lambda name: database.create(name, originals[name]), names)
-        tables, warehouse = SourceTables.in_store(database, check=names), Warehouse(database)
-        warehouse.inherit_ledger(tables.closure_ledger)
+    with embedded_database(spark) if source is None or target is None else nullcontext() as embedded:
+        if source is None:
+            originals = SourceTables.in_folder(spark, source_dir)
+            run_for_each(spark, lambda name: embedded.create(name, originals[name]), names)
+        tables, warehouse = SourceTables.in_store(source or embedded).opened(names), Warehouse(target or embedded)
+        if warehouse.runs().isEmpty():
+            warehouse.inherit_ledger(tables.closure_ledger)
         result = load(tables, warehouse, RunParameters.all_days())
         return materialize(control_totals(_added_by(warehouse, [result.run_id])), "controls")
 
 
+def corrected_ticket_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every closure, then carry the uploads into the warehouse; the rows that changed, and control totals."""
+    tables, warehouse = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES), _new_warehouse(spark)
+    load(tables, warehouse, RunParameters.all_days())
+    before = warehouse.read_all(tables=FACT_TABLES)
+    reload_corrected(tables, corrections(tables.tickets, tables.ticket_uploads), warehouse, RunParameters.all_days())
+    after = {name: conform(rows, FACT_TABLES[name]) for name, rows in warehouse.read_all(tables=FACT_TABLES).items()}
+    changes = compare_fact_tables(before, after).selectExpr(
+        "dataset", "localid", "load_only AS removed_rows", "report_only AS added_rows"
+    )
+    return changes.join(control_totals(after), ["dataset", "localid"], "left").fillna(0)
+
+
+def closure_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the pending closures and hand each over as one JSON document; control totals of each document's lists."""
+    tables = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES)
+    warehouse, outbox = _warehouse_with_ledger(tables), Outbox(spark, scratch_folder(spark, "outbox"))
+    load(tables, warehouse, RunParameters.all_days())
+    outbox.hand_over(warehouse)
+    return document_totals(outbox.documents())
+
+
+def unsettled_sales_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Book the sales that no closure holds to their register's next closure; what each closure gains."""
+    supplements = Supplements(spark, scratch_folder(spark, "supplements"))
+    supplements.book(Settlement.of_folder(spark, source_dir))
+    return supplements.totals.read()
+
+
 def closure_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the report of every closure; control totals of the files, per dataset and store."""
     folder = scratch_folder(spark, "report")
-    export_report(SourceTables.in_folder(spark, source_dir, check=POS_TABLES), folder, RunParameters.all_days())
+    export_report(SourceTables.in_folder(spark, source_dir).opened(POS_TABLES), folder, RunParameters.all_days())
     return control_totals(read_report(spark, folder))
 
 

@@ -10,7 +10,7 @@ from tillbook.operators.relational import join_nulls_equal
 from tillbook.operators.sales import sales_header
 from tillbook.operators.tickets import assign_closures, closure_days, sale_documents
 from tillbook.parameters import Module, RunParameters
-from tillbook.plans.settlement import Settlement, totals_of
+from tillbook.plans.settlement import Settlement, lines_of
 from tillbook.sources.schemas import FACT_TABLES, MOMENT, schema
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import SourceTables
@@ -70,5 +70,5 @@ class RestatableHeaders:
 def _headers_at_cutoff(settlement: Settlement) -> DataFrame:
     """The sales headers without the tickets that were received after their closure's `cutoff`."""
     held = settlement.held_tickets.where(F.col("received") <= F.col("cutoff"))
-    totals = totals_of(sale_documents(held, per=CLOSURE), settlement.tables)
-    return sales_header(settlement.closures, totals, settlement.parameters.vat_rate)
+    lines = lines_of(sale_documents(held, per=CLOSURE), settlement.tables)
+    return sales_header(settlement.closures, lines, settlement.parameters.vat_rate)

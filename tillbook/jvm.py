@@ -1,5 +1,7 @@
 """The few things that PySpark offers no Python call for, apart from files (see `sources.files`)."""
 
+from collections.abc import Mapping
+
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,18 @@ def connect_once(spark: SparkSession, url: str) -> None:
     spark._jvm.java.sql.DriverManager.getConnection(url).close()
 
 
+def execute(spark: SparkSession, url: str, options: Mapping[str, str], statement: str) -> None:
+    """Run one statement that returns no rows over a JDBC connection of its own."""
+    properties = spark._jvm.java.util.Properties()
+    for name, value in options.items():
+        properties.setProperty(name, value)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, properties)
+    try:
+        connection.createStatement().executeUpdate(statement)
+    finally:
+        connection.close()
+
+
 def sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
     """The SQLSTATE of the database error behind a failed JDBC call, if there is one."""
     cause = error.java_exception

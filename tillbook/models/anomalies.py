@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import codes
-from tillbook.functions.money import UNITS_PER_WHOLE, sum_or_zero, to_units
+from tillbook.functions.money import sum_or_zero
 from tillbook.keys import CLOSURE, REGISTER
 from tillbook.operators.ordered import magnitude_block, number_rows
 from tillbook.operators.relational import allowing_skew_split, union_all
-from tillbook.operators.sales import sold_units
+from tillbook.operators.sales import sold_value
 from tillbook.operators.tickets import is_cancellation, is_fiscal, is_sale
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize, materialize_observing
@@ -47,26 +47,24 @@ class _Normal(NamedTuple):
 
 def closure_features(settlement: Settlement) -> DataFrame:
     """Every closure with measures of its sales, discounts, cancellations, payments, rounding and deposits."""
-    sold = settlement.sale_totals.select(
+    sold = settlement.sale_lines.select(
         *CLOSURE,
-        sold_units().alias("gross"),
-        F.when(is_sale(), F.col("discountamount_units")).alias("discounted"),
-        F.when(is_cancellation(), -F.col("amount_units")).alias("cancelled"),
-    )
-    issued = settlement.documents.where(is_sale() & is_fiscal()).selectExpr(
-        *CLOSURE, "copies", "rounded_units AS rounded"
+        sold_value().alias("gross"),
+        F.when(is_sale(), F.col("discountamount")).alias("discounted"),
+        F.when(is_cancellation(), -F.col("amount")).alias("cancelled"),
     )
+    issued = settlement.documents.where(is_sale() & is_fiscal()).select(*CLOSURE, "copies", "rounded")
     paid = settlement.paid.where(is_fiscal()).selectExpr(
-        *CLOSURE, "grossamount_units AS paid", f"if(paymentmode = {codes.CASH_MODE}, grossamount_units, 0) AS cash"
+        *CLOSURE, "grossamount AS paid", f"if(paymentmode = {codes.CASH_MODE}, grossamount, 0) AS cash"
     )
-    deposited = settlement.deposits().select(*CLOSURE, to_units("amount").alias("deposited"))
+    deposited = settlement.deposits().select(*CLOSURE, F.col("amount").alias("deposited"))
     amounts = ["gross", "discounted", "cancelled", "rounded", "paid", "cash", "deposited"]
     return (
         union_all([settlement.closures, sold, issued, paid, deposited])
         .groupBy(*CLOSURE)
         .agg(
             sum_or_zero("copies").alias("tickets"),
-            *((sum_or_zero(name) / UNITS_PER_WHOLE).alias(name) for name in amounts),
+            *(sum_or_zero(name).cast("double").alias(name) for name in amounts),
         )
         .withColumn("scale", F.expr("greatest(abs(gross), abs(paid), 1000)"))
         .selectExpr(*CLOSURE, *(f"{formula} AS {name}" for name, formula in _FEATURES.items()))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import before_day
-from tillbook.functions.money import UNITS_PER_WHOLE, or_zero, sum_or_zero
+from tillbook.functions.money import or_zero, sum_or_zero
 from tillbook.keys import REGISTER, TICKET, TICKET_COLUMNS
 from tillbook.operators.cancellations import match_cancellations, sales_and_cancellations
 from tillbook.operators.relational import allowing_skew_split, count_rows
@@ -67,7 +67,7 @@ def score_sales(tickets: DataFrame, scans: DataFrame, first_day: date) -> DataFr
 
 
 def _with_bands(sales: DataFrame) -> DataFrame:
-    value = F.greatest(F.col("scanned_units") / UNITS_PER_WHOLE, F.lit(0.0))
+    value = F.greatest(F.col("scanned").cast("double"), F.lit(0.0))
     return sales.withColumns(
         {
             "has_value": (value > 0).cast("int"),

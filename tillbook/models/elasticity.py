@@ -1,9 +1,10 @@
 """How each item's demand responds to its price."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.scans import weekly_sales
+from tillbook.sources.scratch import materialize
 
 
 def fit_elasticities(sold: DataFrame, min_weeks: int = 6, min_variation: float = 0.01) -> DataFrame:
@@ -12,9 +13,10 @@ def fit_elasticities(sold: DataFrame, min_weeks: int = 6, min_variation: float =
     Shares take out the chain's own ups and downs. An item needs `min_weeks` of `sold_scans`, and a log price
     with a standard deviation above `min_variation`.
     """
-    share = F.col("quantity") / F.sum("quantity").over(Window.partitionBy("week_start"))
+    weekly = materialize(weekly_sales(sold), "weekly")
+    share = F.col("quantity") / F.col("chain_quantity")
     return (
-        weekly_sales(sold)
+        weekly.join(weekly.groupBy("week_start").agg(F.sum("quantity").alias("chain_quantity")), "week_start")
         .withColumns({"log_share": F.ln(share), "log_price": F.ln(F.col("value") / F.col("quantity"))})
         .groupBy("item")
         .agg(

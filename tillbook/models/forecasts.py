@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import DAYS_PER_WEEK, before_day, day_literal, day_of, week_of
-from tillbook.functions.money import from_units, or_zero, sum_or_zero
+from tillbook.functions.money import or_zero, sum_or_zero
 from tillbook.operators.relational import union_all
 from tillbook.operators.scans import is_purchase
 from tillbook.sources.scratch import materialize, materialize_observing
@@ -49,26 +49,25 @@ def forecast_store_sales(
     that for `chain_weeks`, which steadies small and new stores. A day that nets below 0 counts as 0.
     """
     history = materialize(
-        sold_tickets.where(before_day("opendate", first_day) & F.col("scanned_units").isNotNull())
+        sold_tickets.where(before_day("opendate", first_day) & F.col("scanned").isNotNull())
         .groupBy("localid", day_of("opendate").alias("business_day"))
-        .agg(F.greatest(F.sum(from_units("scanned_units")).cast("double"), F.lit(0.0)).alias("value")),
+        .agg(F.greatest(F.sum("scanned").cast("double"), F.lit(0.0)).alias("value")),
         "history",
     )
     horizon = F.explode(F.sequence(day_literal(first_day), day_literal(first_day + timedelta(days - 1))))
     future = history.select("localid").distinct().withColumn("business_day", horizon)
     store, store_weekday = Window.partitionBy("localid"), Window.partitionBy("localid", "weekday")
     value = F.col("value")
-    chain_factor = F.coalesce(F.avg("relative").over(Window.partitionBy("weekday")), F.lit(1.0))
-    evidence = or_zero(F.sum("relative").over(store_weekday)) + F.col("chain_factor") * chain_weeks
+    by_weekday = {"weekday": F.weekday("business_day"), "relative": F.try_divide(value, F.avg(value).over(store))}
+    weekdays = history.withColumns(by_weekday).groupBy("weekday").agg(F.avg("relative").alias("chain_factor"))
+    evidence = or_zero(F.sum("relative").over(store_weekday)) + F.coalesce("chain_factor", F.lit(1.0)) * chain_weeks
     age = F.datediff(F.max(F.when(value.isNotNull(), F.col("business_day"))).over(store), "business_day")
     level = F.try_divide(F.sum(F.col("weight") * value).over(store), F.sum(F.expr("weight * factor")).over(store))
     return (
         union_all([history, future])
-        .withColumn("weekday", F.weekday("business_day"))
-        .withColumn("relative", F.try_divide(value, F.avg(value).over(store)))
+        .withColumns(by_weekday)
+        .join(F.broadcast(weekdays), "weekday", "left")
         .withColumn("weight", F.when(value.isNotNull(), F.pow(0.5, age / half_life_days)))
-        .withColumn("chain_factor", chain_factor)
-        .repartition("localid")
         .withColumn("factor", evidence / (F.count("relative").over(store_weekday) + chain_weeks))
         .withColumn("forecast", F.round(F.greatest(level * F.col("factor"), F.lit(0.0)), _PLACES))
         .where(value.isNull())

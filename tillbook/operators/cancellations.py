@@ -28,19 +28,19 @@ def match_cancellations(valued: DataFrame) -> DataFrame:
     one before.
     """
     roles = "stack(3, true, 0, false, 0, false, 1) AS (as_sale, days_back)"
-    as_sale, value = F.col("as_sale"), F.col("scanned_units")
+    as_sale, value = F.col("as_sale"), F.col("scanned")
     # A cancellation sorts ahead of the sales of the same moment, so it sees only strictly earlier ones.
-    in_order = Window.partitionBy("sold_units", "day", *REGISTER).orderBy("opendate", "as_sale")
+    in_order = Window.partitionBy("sold", "day", *REGISTER).orderBy("opendate", "as_sale")
     sale = F.struct(F.col("opendate").alias("sale_opendate"), F.col("ticketnumber").alias("sale_ticketnumber"))
     is_recent = seconds_between("sale.sale_opendate", "opendate") <= HOURS_PER_DAY * SECONDS_PER_HOUR
     return as_amounts(
         valued.selectExpr("*", roles)
         .where(F.when(as_sale, F.col("sells") & (value > 0)).otherwise(F.col("cancels")))
-        .withColumn("sold_units", F.when(as_sale, value).otherwise(-value))
+        .withColumn("sold", F.when(as_sale, value).otherwise(-value))
         .withColumn("day", F.date_sub(day_of("opendate"), "days_back"))
         .withColumn("sale", F.max(F.when(as_sale, sale)).over(in_order))
         .where(~as_sale)
-        .groupBy(*TICKET, value.alias("total_units"))
+        .groupBy(*TICKET, value.alias("total"))
         .agg(F.max(F.when(is_recent, F.col("sale"))).alias("sale"))
-        .select(*TICKET_COLUMNS, "total_units", "sale.sale_ticketnumber", "sale.sale_opendate")
+        .select(*TICKET_COLUMNS, "total", "sale.sale_ticketnumber", "sale.sale_opendate")
     )

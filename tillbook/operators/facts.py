@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import codes
-from tillbook.functions.money import as_amounts
 from tillbook.sources.schemas import FACT_TABLES, SEND_FLAGS, conform
 
 
 def as_fact(rows: DataFrame, table: str) -> DataFrame:
     """The table's columns in order and type, marked as not yet sent where the table has such flags."""
-    flagged = as_amounts(rows).withColumns(dict.fromkeys(SEND_FLAGS, F.lit(codes.NOT_SENT)))
+    flagged = rows.withColumns(dict.fromkeys(SEND_FLAGS, F.lit(codes.NOT_SENT)))
     return conform(flagged, FACT_TABLES[table])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook import codes
 from tillbook.functions.clock import day_of, time_text
-from tillbook.functions.money import round3, split_net_first, sum_or_zero, to_units, whole_amount
+from tillbook.functions.money import AMOUNT, round3, split_net_first, sum_or_zero, whole_amount
 from tillbook.keys import CLOSURE, STORELESS_TICKET, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.ordered import number_rows
@@ -17,40 +17,63 @@ from tillbook.operators.tickets import has_key, is_guide, within_bounds
 from tillbook.parameters import Bounds
 
 
-def guide_scans(
-    documents: DataFrame,
-    scans: DataFrame,
-    sheets: DataFrame,
-    records: DataFrame,
-    bounds: Bounds = Bounds.EXCLUSIVE,
-    match_store: bool = False,
+def attach_records(
+    documents: DataFrame, sheets: DataFrame, records: DataFrame, bounds: Bounds = Bounds.EXCLUSIVE
 ) -> DataFrame:
-    """Every combination of a held guide with one of its scans, printed sheets and delivery records.
+    """Every combination of a held guide, or a line of one, with one of its printed sheets and delivery records.
 
     Repeats of the ticket, sheet and record are not multiplied out: `copies` says how often a row counts.
-    Sheets and records name no store, so two stores' guides match each other's when the rest of their key
-    agrees. Where both tables do have a `localid`, `match_store` prevents that.
+    Unless both sheets and records have a `localid`, two stores' guides match each other's when the rest of
+    their key agrees.
     """
-    key = TICKET if match_store else STORELESS_TICKET
-    guides = (
+    key = TICKET if "localid" in set(sheets.columns) & set(records.columns) else STORELESS_TICKET
+    return (
         documents.where(is_guide() & within_bounds(bounds))
         .join(count_rows(sheets, [*key, "thenumber"], "sheet_copies"), key)
         .join(count_rows(records, [*key, "patent", "deliveryaddress"], "record_copies"), key)
+        .withColumns(
+            {
+                "documentnumber": F.col("thenumber"),
+                "date": day_of("opendate"),
+                "hour": time_text("opendate"),
+                "copies": F.expr("copies * sheet_copies * record_copies"),
+            }
+        )
+        .drop("thenumber", "sheet_copies", "record_copies")
     )
+
+
+def guide_scans(guides: DataFrame, scans: DataFrame) -> DataFrame:
+    """Every scan of the guides that `attach_records` gives, with its amount cut to a whole number."""
     return scans.join(guides, TICKET).select(
         *CLOSURE,
-        F.col("thenumber").alias("documentnumber"),
+        "documentnumber",
         "item",
         F.col("umsignedquantity").alias("quantity"),
         whole_amount("amount").alias("amount"),
-        day_of("opendate").alias("date"),
-        time_text("opendate").alias("hour"),
+        "date",
+        "hour",
         "patent",
         "deliveryaddress",
-        (F.col("copies") * F.col("sheet_copies") * F.col("record_copies")).alias("copies"),
+        "copies",
     )
 
 
+def item_sums(vat_rate: Decimal = codes.VAT_RATE) -> list[Column]:
+    """Aggregates of scans from which `guide_detail` is made. VAT is worked out for each scan's whole amount."""
+    amount = whole_amount("amount").cast(AMOUNT)
+    return [
+        F.sum("umsignedquantity").alias("quantity"),
+        F.sum(amount).alias("whole_amount"),
+        F.sum(split_net_first(amount, vat_rate).net).alias("whole_net"),
+    ]
+
+
+def guide_items(guides: DataFrame, scans: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
+    """The `item_sums` of each item on the guides that `attach_records` gives."""
+    return scans.groupBy(*TICKET, "item").agg(*item_sums(vat_rate)).join(guides, TICKET)
+
+
 def resolve_destinations(
     lines: DataFrame, addresses: DataFrame, transfer_patents: Sequence[int] = codes.TRANSFER_PATENTS
 ) -> DataFrame:
@@ -85,20 +108,19 @@ def guide_header(lines: DataFrame) -> DataFrame:
     return as_fact(guides, "guide_header")
 
 
-def guide_detail(lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
+def guide_detail(items: DataFrame) -> DataFrame:
     """Quantity, value and VAT per closure, guide and item, numbered through all guides of the closure."""
-    net, tax = split_net_first(to_units("amount"), vat_rate)
     copies = F.col("copies")
     sums = (
-        lines.where(has_key(["z", "documentnumber", "item"]))
+        items.where(has_key(["z", "documentnumber", "item"]))
         .groupBy(*CLOSURE, "documentnumber", "item")
         .agg(
-            round3(sum_or_zero(to_units("quantity") * copies)).alias("quantity_units"),
-            sum_or_zero(F.col("amount") * copies).alias("amount"),
-            sum_or_zero(net * copies).alias("netamount_units"),
-            sum_or_zero(tax * copies).alias("taxamount_units"),
+            round3(sum_or_zero(F.col("quantity") * copies)).alias("quantity"),
+            sum_or_zero(F.col("whole_amount") * copies).alias("amount"),
+            sum_or_zero(F.col("whole_net") * copies).alias("netamount"),
         )
-        .where(F.col("quantity_units") != 0)
+        .where(F.col("quantity") != 0)
+        .withColumn("taxamount", F.col("amount") - F.col("netamount"))
     )
     numbered = number_rows(
         sums, CLOSURE, order=["documentnumber", "item"], block=F.col("documentnumber"), name="position"

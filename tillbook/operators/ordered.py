@@ -81,17 +81,14 @@ def number_rows(
 
 def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], moment: str, name: str) -> DataFrame:
     """As-of join: give each row the greatest strictly earlier `moment` among its group's events, or null."""
-    marks = events.where(F.col(moment).isNotNull()).select(*keys, moment, F.col(moment).alias("_event"))
     # Rows have a null `_event`, which sorts them ahead of the events of the same moment.
-    scanned = scan_in_blocks(
-        union_all([rows, marks]),
-        keys,
-        order=[moment, "_event"],
-        block=day_of(moment),
-        value=F.col("_event"),
-        aggregate=F.max,
-    )
-    return scanned.where(F.col("_event").isNull()).withColumnRenamed("preceding", name).drop("_event", "overall")
+    return _as_of(rows, events, keys, moment, name, order=[moment, "_event"], block=day_of(moment), nearest=F.max)
+
+
+def earliest_from(rows: DataFrame, events: DataFrame, keys: Sequence[str], moment: str, name: str) -> DataFrame:
+    """As-of join: give each row the least `moment` among its group's events that is not earlier, or null."""
+    backwards = [F.desc(moment), F.desc("_event")]
+    return _as_of(rows, events, keys, moment, name, order=backwards, block=-F.unix_date(day_of(moment)), nearest=F.min)
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -113,3 +110,20 @@ def percentile(value: str, percent: int) -> Column:
     """Aggregate over a group's `ranked_values`: of its n values, the one at rank ceil(percent n / 100)."""
     reached = (or_zero("preceding") + F.col("frequency")) * 100 >= F.col("overall") * percent
     return F.min(F.when(reached, F.col(value)))
+
+
+def _as_of(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    name: str,
+    *,
+    order: Sequence[Column | str],
+    block: Column,
+    nearest: Callable[[str], Column],
+) -> DataFrame:
+    marks = events.where(F.col(moment).isNotNull()).select(*keys, moment, F.col(moment).alias("_event"))
+    stacked = union_all([rows, marks])
+    scanned = scan_in_blocks(stacked, keys, order=order, block=block, value=F.col("_event"), aggregate=nearest)
+    return scanned.where(F.col("_event").isNull()).withColumnRenamed("preceding", name).drop("_event", "overall")

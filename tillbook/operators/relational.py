@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tillbook import jvm
 
 MAX_BROADCAST_BYTES = 8 * 2**20
-MAX_BROADCAST_KEYS = 500_000
+
+# The most rows, of two longs each, that `prefilter` broadcasts. They drop nine tenths of the rows without a partner
+# at twelve million partners, and half of them at thirty-five million.
+FILTER_ROWS = 2**20
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
@@ -22,11 +25,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if jvm.estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
-def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner_count: int) -> DataFrame:
-    """Drop the rows that match none of `partners` ahead of any shuffle, if those are few enough to broadcast."""
-    if partner_count > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(partners.select(*keys)), list(keys), "left_semi")
+def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most of the rows that match none of `partners`, ahead of any shuffle. The keys' types must agree.
+
+    This is a Bloom filter in which each key sets three bits of one long. Its size is bounded however many partners
+    there are, and more of them only let more rows through to the exact join that follows.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    position = F.expr(f"pmod({digest}, {FILTER_ROWS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52)))
+    bloom = partners.groupBy(position.alias("_position")).agg(F.bit_or(bits).alias("_bits"))
+    is_likely = (position == F.col("_position")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+    return rows.join(F.broadcast(bloom), is_likely, "left_semi")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

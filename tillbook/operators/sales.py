@@ -1,26 +1,22 @@
 """The sales module: from scans to sale lines, and from those to a closure's header, detail and prices."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import codes
 from tillbook.functions.clock import second_number
-from tillbook.functions.money import (
-    UNITS_PER_WHOLE,
-    mean3,
-    or_zero,
-    round3,
-    split_net_first,
-    split_tax_first,
-    sum_or_zero,
-    to_units,
-)
-from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, TICKET
+from tillbook.functions.money import mean3, or_zero, round3, split_net_first, split_tax_first, sum_or_zero
+from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, TICKET, TICKET_SECOND
 from tillbook.operators.facts import as_fact
-from tillbook.operators.relational import allowing_skew_split, broadcast_if_small, never_broadcast, union_all
-from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale, ticket_keys
+from tillbook.operators.relational import broadcast_if_small, never_broadcast, union_all
+from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale, with_scans
+
+# What tells the lines of one item on a ticket apart, and what is summed for each.
+_LINE = ["opendate", "description", "unitamount", "measure"]
+_SUMS = {"umquantity": "umsignedquantity", "amount": "signednationalamount"}
 
 
 def with_second(rows: DataFrame) -> DataFrame:
@@ -33,80 +29,77 @@ def discount_totals(discounts: DataFrame) -> DataFrame:
     return (
         with_second(discounts)
         .groupBy(*DISCOUNTED_ITEM)
-        .agg(F.count("*").alias("discount_rows"), sum_or_zero(to_units("discountamount")).alias("discountamount_units"))
+        .agg(F.count("*").alias("discount_rows"), sum_or_zero("discountamount").alias("discountamount"))
     )
 
 
-def measurable_scans(scans: DataFrame, measures: DataFrame) -> DataFrame:
-    """The scans that can become sale lines: those with a complete ticket key and a known unit of measure."""
-    known = broadcast_if_small(measures.selectExpr("id AS idmeasure"))
-    return scans.where(has_key()).withColumnRenamed("measure", "idmeasure").join(known, "idmeasure", "left_semi")
+def measurable(rows: DataFrame, measures: DataFrame, exempt: Column | None = None) -> DataFrame:
+    """The scans or lines with a known unit of measure, which alone can be sold, and any that are `exempt`."""
+    known = broadcast_if_small(measures.selectExpr("id AS measure", "true AS is_measured"))
+    is_kept = F.col("is_measured") if exempt is None else F.col("is_measured") | exempt
+    return rows.join(known, "measure", "left").where(is_kept).drop("is_measured")
 
 
 def net_scans(scans: DataFrame) -> DataFrame:
-    """Sum a ticket's `measurable_scans` and voids into one line per item, description, price and measure."""
-    price = to_units("unitamount").alias("unitamount_units")
-    return scans.groupBy(*TICKET, "item", "description", price, "idmeasure").agg(
-        F.sum(to_units("umsignedquantity")).alias("umquantity_units"),
-        F.sum(to_units("signednationalamount")).alias("amount_units"),
-    )
-
-
-def attach_discounts(rows: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Give every line its item's whole discount, or 0. An item at two prices gets it on both lines."""
-    totals = allowing_skew_split(discount_totals(discounts).drop("discount_rows"))
-    matched = with_second(rows).join(totals, DISCOUNTED_ITEM, "left")
-    return matched.withColumn("discountamount_units", or_zero("discountamount_units")).drop("second")
+    """Sum a ticket's scans and voids into one line per item, description, price and measure."""
+    sums = [F.sum(column).alias(name) for name, column in _SUMS.items()]
+    return scans.where(has_key()).groupBy(*dict.fromkeys([*TICKET, "item", *_LINE])).agg(*sums)
 
 
-def discounted_lines(scans: DataFrame, measures: DataFrame, discounts: DataFrame) -> DataFrame:
-    """The netted lines of every ticket with their discounts. Copies of a scan are summed before any shuffle."""
-    return attach_discounts(net_scans(measurable_scans(scans, measures)), discounts)
+def discounted_lines(scans: DataFrame, discounts: DataFrame, figures: Sequence[Column] = ()) -> DataFrame:
+    """`net_scans` with further aggregates, and with the item's whole discount on each of its lines, or 0.
 
-
-def discounted_amounts(scans: DataFrame, measures: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Rows whose amounts and discounts add up to those of each ticket's `discounted_lines`, at half the cost.
-
-    Lines must be told apart only where each repeats a discount. All other scans of a ticket become one row.
+    Discounts are not joined but travel with the scans. Copies of either are summed before any shuffle, and one
+    more shuffle, by ticket, serves both to hand the discounts to the lines and for `attach_documents`.
     """
-    is_discounted = F.col("discountamount_units") != 0
-    line = [F.when(is_discounted, F.col(name)) for name in ("item", "description", "idmeasure")]
+    stacked = union_all([scans.withColumn("is_scan", F.lit(True)), discounts.where(has_key(["item"]))])
+    sums = [F.sum(column).alias(name) for name, column in (_SUMS | {"discountamount": "discountamount"}).items()]
     return (
-        attach_discounts(measurable_scans(scans, measures), discounts)
-        .groupBy(*TICKET, "discountamount_units", *line, F.when(is_discounted, to_units("unitamount")))
-        .agg(F.sum(to_units("signednationalamount")).alias("amount_units"))
-        .select(*TICKET, "amount_units", "discountamount_units")
+        with_second(stacked.where(has_key()))
+        .groupBy(*DISCOUNTED_ITEM, *_LINE, "is_scan")
+        .agg(*sums, *figures)
+        .repartition(*TICKET_SECOND)
+        .withColumn("discountamount", or_zero(F.sum("discountamount").over(Window.partitionBy(*DISCOUNTED_ITEM))))
+        .where("is_scan")
+        .drop("is_scan")
     )
 
 
-def attach_documents(discounted: DataFrame, documents: DataFrame) -> DataFrame:
-    """Discounted lines or amounts under each receipt or invoice among `documents` (see `sale_documents`).
+def attach_documents(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """Lines that have their `second` under each of their ticket's `sale_documents`.
 
-    A repeated ticket multiplies its quantities and amounts, but not its discounts.
+    A repeated ticket multiplies its quantities and amounts by its `copies`, but not its discounts.
     """
-    multiplied = {"umquantity_units", "amount_units"}.intersection(discounted.columns)
+    issued = never_broadcast(with_second(documents).withColumnRenamed("opendate", "issued"))
     return (
-        discounted.join(never_broadcast(documents.where(is_fiscal())), TICKET)
-        .withColumns({name: F.expr(f"{name} * copies") for name in multiplied})
-        .drop("copies", "rounded_units")
+        lines.join(issued, TICKET_SECOND)
+        # An equality would become part of the join's key, and cost the lines another shuffle.
+        .where("opendate >= issued AND opendate <= issued")
+        .withColumns({name: F.expr(f"if(copies = 1, {name}, {name} * copies)") for name in _SUMS})
+        .drop("issued", "rounded")
     )
 
 
 def sales_with_lines(documents: DataFrame, scans: DataFrame, measures: DataFrame) -> DataFrame:
     """The receipts and invoices among `documents` that are sales and have at least one line."""
-    scanned = allowing_skew_split(ticket_keys(measurable_scans(scans, measures)))
-    return documents.where(is_sale() & is_fiscal()).join(never_broadcast(scanned), TICKET, "left_semi")
+    return with_scans(documents.where(is_sale() & is_fiscal()), measurable(scans, measures))
 
 
 def with_measure(rows: DataFrame, measures: DataFrame) -> DataFrame:
-    """Add the name (`descripcion`) and the `decimals` of each row's unit of measure."""
+    """Replace each row's `measure` with its id (`idmeasure`), name (`descripcion`) and `decimals`."""
     labels = measures.select(F.col("id").alias("idmeasure"), F.col("name").alias("descripcion"), "decimals")
-    return rows.join(broadcast_if_small(labels), "idmeasure")
+    return rows.withColumnRenamed("measure", "idmeasure").join(broadcast_if_small(labels), "idmeasure")
 
 
-def sold_units() -> Column:
+def sold_value() -> Column:
     """What a line adds to its closure's gross sales. One without an amount still takes its discount off."""
-    return F.when(is_sale(), or_zero("amount_units") - F.col("discountamount_units"))
+    return F.when(is_sale(), or_zero("amount") - F.col("discountamount"))
+
+
+def ticket_gross(lines: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
+    """Each ticket with sold lines and its `gross`. The lines are together already, so this takes no shuffle."""
+    sold = lines.where(is_sale()).groupBy(*TICKET, "second", *keeping)
+    return sold.agg(F.sum(sold_value()).alias("gross")).drop("second")
 
 
 def sales_header(closures: DataFrame, lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
@@ -114,22 +107,22 @@ def sales_header(closures: DataFrame, lines: DataFrame, vat_rate: Decimal = code
 
     Cancellations are never subtracted; only their discounts are reported. VAT is worked out once per sum.
     """
-    discount, invoice_type = F.col("discountamount_units"), F.col("invoicetype")
+    discount, invoice_type = F.col("discountamount"), F.col("invoicetype")
     sums = (
         union_all([lines, closures.select(*CLOSURE)])
         .groupBy(*CLOSURE)
         .agg(
-            sum_or_zero(F.when(is_sale(), discount)).alias("discountamountsale_units"),
-            sum_or_zero(F.when(is_cancellation(), discount)).alias("discountamountsalecancel_units"),
-            sum_or_zero(F.when(invoice_type == codes.RECEIPT, sold_units())).alias("grossamountboleta_units"),
-            sum_or_zero(F.when(invoice_type == codes.INVOICE, sold_units())).alias("grossamountfactura_units"),
+            sum_or_zero(F.when(is_sale(), discount)).alias("discountamountsale"),
+            sum_or_zero(F.when(is_cancellation(), discount)).alias("discountamountsalecancel"),
+            sum_or_zero(F.when(invoice_type == codes.RECEIPT, sold_value())).alias("grossamountboleta"),
+            sum_or_zero(F.when(invoice_type == codes.INVOICE, sold_value())).alias("grossamountfactura"),
         )
-        .withColumn("grossamounttotal_units", F.col("grossamountboleta_units") + F.col("grossamountfactura_units"))
+        .withColumn("grossamounttotal", F.col("grossamountboleta") + F.col("grossamountfactura"))
     )
     splits = {}
     for part in ("boleta", "factura", "total"):
-        net, tax = split_net_first(F.col(f"grossamount{part}_units"), vat_rate)
-        splits |= {f"netamount{part}_units": net, f"taxamount{part}_units": tax}
+        net, tax = split_net_first(F.col(f"grossamount{part}"), vat_rate)
+        splits |= {f"netamount{part}": net, f"taxamount{part}": tax}
     return as_fact(sums.withColumns(splits), "sales_header")
 
 
@@ -139,36 +132,37 @@ def sales_detail(lines: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFr
     It need not add up to the header: VAT is rounded per line, a line worth exactly nothing is valued at 1,
     and unlabelled lines, items whose quantity nets to 0 and closures without a Z number are left out.
     """
-    discounted = F.col("amount_units") - F.col("discountamount_units")
-    sale = split_net_first(F.col("grossamount_units"), vat_rate)
-    discount = split_tax_first(F.col("discountamount_units"), vat_rate)
-    unrounded = ("umquantity_units", "discountamount_units", "grossamount_units")
+    discounted = F.col("amount") - F.col("discountamount")
+    sale = split_net_first(F.col("grossamount"), vat_rate)
+    # Most lines have no discount, and a null spares them its arithmetic.
+    discount = split_tax_first(F.nullifzero("discountamount"), vat_rate)
+    unrounded = ("umquantity", "discountamount", "grossamount")
     sums = (
         lines.where(is_sale() & has_key(["item", "description", "z"]))
-        .withColumn("grossamount_units", F.when(discounted == 0, UNITS_PER_WHOLE).otherwise(discounted))
+        .withColumn("grossamount", F.when(discounted == 0, 1).otherwise(discounted))
         .groupBy(*CLOSURE, "item", "description", "invoicetype")
         .agg(
             *(round3(sum_or_zero(name)).alias(name) for name in unrounded),
-            sum_or_zero(sale.tax).alias("taxamount_units"),
-            sum_or_zero(sale.net).alias("netamount_units"),
-            sum_or_zero(discount.tax).alias("discounttaxamount_units"),
-            sum_or_zero(discount.net).alias("discountnetamount_units"),
+            sum_or_zero(sale.tax).alias("taxamount"),
+            sum_or_zero(sale.net).alias("netamount"),
+            sum_or_zero(discount.tax).alias("discounttaxamount"),
+            sum_or_zero(discount.net).alias("discountnetamount"),
         )
     )
-    return as_fact(sums.where(F.col("umquantity_units") != 0), "sales_detail")
+    return as_fact(sums.where(F.col("umquantity") != 0), "sales_detail")
 
 
 def item_prices(lines: DataFrame, measures: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFrame:
     """Mean prices and discount per closure, item, description and measure. Every sold line weighs the same."""
-    price = split_net_first(F.col("unitamount_units"), vat_rate)
+    price = split_net_first(F.col("unitamount"), vat_rate)
     means = (
         lines.where(is_sale() & has_key(["item", "description", "z"]))
-        .groupBy(*CLOSURE, "item", "description", "idmeasure")
+        .groupBy(*CLOSURE, "item", "description", "measure")
         .agg(
-            mean3("unitamount_units").alias("unitamount_units"),
-            mean3(price.net).alias("netunitamount_units"),
-            mean3(price.tax).alias("taxunitamount_units"),
-            mean3("discountamount_units").alias("discountamount_units"),
+            mean3("unitamount").alias("unitamount"),
+            mean3(price.net).alias("netunitamount"),
+            mean3(price.tax).alias("taxunitamount"),
+            mean3("discountamount").alias("discountamount"),
         )
     )
     return as_fact(with_measure(means, measures).where(has_key(["descripcion", "decimals"])), "item_prices")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import week_of
-from tillbook.functions.money import to_units
 from tillbook.keys import TICKET
 from tillbook.operators.relational import allowing_skew_split, never_broadcast
 from tillbook.operators.tickets import has_key, is_fiscal, is_sale, ticket_keys
@@ -35,11 +34,11 @@ def weekly_sales(sold: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def ticket_values(scans: DataFrame) -> DataFrame:
-    """Each ticket's `scan_rows`, and `scanned_units`: their value before discounts, null if none has one."""
+    """Each ticket's `scan_rows`, and `scanned`: their value before discounts, null if none has one."""
     return (
         scans.where(has_key())
         .groupBy(*TICKET)
-        .agg(F.count("*").alias("scan_rows"), F.sum(to_units("signednationalamount")).alias("scanned_units"))
+        .agg(F.count("*").alias("scan_rows"), F.sum("signednationalamount").alias("scanned"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import codes
-from tillbook.functions.money import split_tax_first, to_units
+from tillbook.functions.money import split_tax_first
 from tillbook.keys import CLOSURE, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.relational import broadcast_if_small, never_broadcast
@@ -33,10 +33,10 @@ def closure_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         payments.where(has_key())
         .groupBy(*TICKET, *tender)
-        .agg(F.sum(to_units("amount")).alias("amount_units"))
+        .agg(F.sum("amount").alias("amount"))
         .join(never_broadcast(documents.where(is_sale())), TICKET)
         .groupBy(*CLOSURE, *tender, "invoicetype")
-        .agg(F.sum(F.col("amount_units") * F.col("copies")).alias("grossamount_units"))
+        .agg(F.sum(F.col("amount") * F.col("copies")).alias("grossamount"))
     )
 
 
@@ -50,10 +50,10 @@ def payment_totals(
 
     A null and an empty card type are summed apart but shown alike, so two rows can have the same labels.
     """
-    gross = F.col("grossamount_units")
+    gross = F.col("grossamount")
     takings = with_card_type(with_mode(paid.where(gross > 0), modes, excluded_modes))
     net, tax = split_tax_first(gross, vat_rate)
-    return as_fact(takings.withColumns({"netamount_units": net, "taxamount_units": tax}), "tenders")
+    return as_fact(takings.withColumns({"netamount": net, "taxamount": tax}), "tenders")
 
 
 def rounding_totals(documents: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def rounding_totals(documents: DataFrame) -> DataFrame:
     sums = (
         documents.where(is_sale() & is_fiscal())
         .groupBy(*CLOSURE, "invoicetype")
-        .agg(F.sum("rounded_units").alias("grossamount_units"))
+        .agg(F.sum("rounded").alias("grossamount"))
     )
     labels = {
         "paymentid": F.lit(codes.ROUNDING_MODE),

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook import codes
 from tillbook.functions.clock import day_of
-from tillbook.functions.money import to_units
 from tillbook.keys import REGISTER, REGISTER_DAY, TICKET
-from tillbook.operators.relational import allowing_skew_split, prefilter
+from tillbook.operators.relational import allowing_skew_split, never_broadcast, prefilter
 from tillbook.parameters import Bounds
 
 # A session of up to this many days is listed day by day.
@@ -54,6 +53,11 @@ def ticket_keys(tickets: DataFrame) -> DataFrame:
     return tickets.where(has_key()).select(*TICKET).distinct()
 
 
+def with_scans(documents: DataFrame, scans: DataFrame) -> DataFrame:
+    """The documents that have a scan. Of the scans, only each ticket's key is shuffled."""
+    return documents.join(never_broadcast(ticket_keys(scans)), TICKET, "left_semi")
+
+
 def sale_documents(tickets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sales and cancellations with repeated rows folded into `copies`, and their cash rounding summed.
 
@@ -63,23 +67,25 @@ def sale_documents(tickets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return (
         tickets.where((is_sale() | is_cancellation()) & has_key())
         .groupBy(*dict.fromkeys([*TICKET, *per]), "document", "documenttype", "invoicetype")
-        .agg(F.count("*").alias("copies"), F.sum(to_units("rounded")).alias("rounded_units"))
+        .agg(F.count("*").alias("copies"), F.sum("rounded").alias("rounded"))
     )
 
 
-def closure_days(closures: DataFrame, tickets: DataFrame) -> DataFrame:
+def closure_days(closures: DataFrame, tickets: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
     """Each closure once for every `day` of its session on which it could hold one of `tickets`.
 
     Ordinary sessions list their days. A register with a wrong clock can report a session of decades, so
-    long ones take the days on which their register really issued tickets instead. A closure without days
-    keeps one row with a null `day`, and `is_first_day` marks one row of every closure.
+    long ones take the days on which their register really issued tickets instead. Only those registers get such
+    a calendar. They are found in the closures, or in their `sessions` if these are cheaper to read again.
+
+    A closure without days keeps one row with a null `day`, and `is_first_day` marks one row of every closure.
     """
     first, last = day_of("opened"), day_of("closed")
+    long_sessions = (closures if sessions is None else sessions).where(F.datediff(last, first) >= MAX_LISTED_DAYS)
     calendars = (
-        tickets.select(*REGISTER, day_of("opendate").alias("day"))
-        .distinct()
+        prefilter(tickets, long_sessions, REGISTER)
         .groupBy(*REGISTER)
-        .agg(F.collect_list("day").alias("trading_days"))
+        .agg(F.collect_set(day_of("opendate")).alias("trading_days"))
     )
     days = F.when(F.datediff(last, first).between(0, MAX_LISTED_DAYS - 1), F.sequence(first, last)).otherwise(
         F.filter("trading_days", lambda day: day.between(first, last))
@@ -91,9 +97,9 @@ def closure_days(closures: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def on_register_days(rows: DataFrame, days: DataFrame, day_count: int) -> DataFrame:
+def on_register_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """`prefilter` the rows of tickets by these `closure_days`."""
-    return prefilter(rows.withColumn("day", day_of("opendate")), days, REGISTER_DAY, day_count).select(*rows.columns)
+    return prefilter(rows.withColumn("day", day_of("opendate")), days, REGISTER_DAY).select(*rows.columns)
 
 
 def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:
@@ -105,3 +111,14 @@ def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds
     """
     dated = tickets.withColumn("day", day_of("opendate"))
     return dated.join(days, REGISTER_DAY).where(within_bounds(bounds)).drop("day", "is_first_day")
+
+
+def count_holders(documents: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:
+    """Add to each of `sale_documents` the number of closures that hold it, `holders`, given the `closure_days`."""
+    ranges = days.select(*REGISTER_DAY, "ticketnumberopened", "ticketnumberclosed")
+    return (
+        documents.withColumn("day", day_of("opendate"))
+        .join(ranges, REGISTER_DAY, "left")
+        .groupBy(*documents.columns)
+        .agg(F.count_if(within_bounds(bounds)).alias("holders"))
+    )

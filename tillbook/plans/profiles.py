@@ -25,8 +25,10 @@ _SHARED_STEPS: dict[Module, Step] = {
     Module.SALES: "sale_lines",
     Module.PAYMENTS: "paid",
     Module.DEPOSITS: "deposit_tickets",
-    Module.GUIDES: "guide_scans",
+    Module.GUIDES: "guide_items",
 }
+# Where both of these are needed, one pass over the scans serves them.
+_LINE_STEPS: set[Step] = {"sale_lines", "guide_items"}
 
 
 class Profile(StrEnum):
@@ -54,7 +56,8 @@ class FactTables(Mapping[str, DataFrame]):
         self._names = list(dict.fromkeys(name for module in self._modules for name in _TABLES[module]))
         if len(set(self._modules) - {Module.DEPOSITS}) > 1:
             settlement.share("documents")
-        settlement.share(*(step for module, step in _SHARED_STEPS.items() if module in self._modules))
+        steps = {step for module, step in _SHARED_STEPS.items() if module in self._modules}
+        settlement.share(*(steps - _LINE_STEPS | {"all_lines"} if steps >= _LINE_STEPS else steps))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)
@@ -71,8 +74,8 @@ class FactTables(Mapping[str, DataFrame]):
             "item_prices": settlement.item_prices,
             "tenders": self._tenders,
             "deposits": lambda: self._admitted(Module.DEPOSITS, settlement.deposits()),
-            "guide_header": lambda: guides.guide_header(self._guide_lines()),
-            "guide_detail": lambda: guides.guide_detail(self._guide_lines(), settlement.parameters.vat_rate),
+            "guide_header": lambda: guides.guide_header(self._guide_items()),
+            "guide_detail": lambda: guides.guide_detail(self._guide_items()),
         }
         if name not in self._names:
             raise KeyError(name)
@@ -88,11 +91,10 @@ class FactTables(Mapping[str, DataFrame]):
         # Rounding has no gate of its own, so both kinds of row face the same ones.
         return self._admitted(Module.ROUNDING, union_all(parts))
 
-    def _guide_lines(self) -> DataFrame:
+    def _guide_items(self) -> DataFrame:
         # Gates come first: a withheld guide with an ambiguous address must not fail the load.
-        settlement = self.settlement
-        scans = self._admitted(Module.GUIDES, settlement.guide_scans)
-        return guides.resolve_destinations(scans, settlement.tables.addresses, settlement.parameters.transfer_patents)
+        items = self.settlement.share("guide_items").guide_items
+        return self.settlement.with_destinations(self._admitted(Module.GUIDES, items))
 
     def _admitted(self, module: Module, rows: DataFrame) -> DataFrame:
         gates = gates_up_to(module, self._modules) if self.profile == Profile.LOAD else []

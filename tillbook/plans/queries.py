@@ -130,7 +130,7 @@ def guide_header(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def guide_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity, value and VAT of each item on each dispatch guide."""
-    return Settlement.of_folder(spark, source_dir).share("guide_scans").guide_detail()
+    return Settlement.of_folder(spark, source_dir).share("guide_items").guide_detail()
 
 
 def module_cascade(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,41 +1,52 @@
 """The settlement of a set of closures as one graph of plans.
 
-    closures ─ days ─┬─ documents ─┬─ sale_lines ── sales_detail, item_prices
-                     │             ├─ sale_totals ─ sales_header
-                     │             ├─ paid ──────── payment_totals
-                     │             ├─────────────── rounding_totals
-                     │             └─ guide_scans ─ guide_lines ─ guide_header, guide_detail
+    closures ─ days ─┬─ documents ─┬─ sale_lines ─── sales_header, sales_detail, item_prices
+                     │             ├─ paid ───────── payment_totals
+                     │             ├──────────────── rounding_totals
+                     │             └─ held_guides ─┬─ guide_header
+                     │                             ├─ guide_scans ─ guide_lines
+                     │                             └─ guide_items ─ guide_detail
                      └─ held_tickets ─ deposit_tickets ─ deposits
 
-All closures are settled together, so the number of scans does not depend on how many there are.
+All closures are settled together, so the number of scans does not depend on how many there are. Once `all_lines`
+is shared, `sale_lines` and `guide_items` both come from that single pass over the largest table.
 """
 
 from collections.abc import Iterable
 from functools import cached_property, partial
 from threading import Lock
-from typing import Literal, Self
+from typing import Literal, Self, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_for_each
-from tillbook.functions.clock import earliest_day, latest_day
+from tillbook.functions.clock import day_of, earliest_day, latest_day
 from tillbook.keys import STORELESS_TICKET, TICKET
 from tillbook.operators import gates, guides, sales, tenders
-from tillbook.operators.closures import select_closures
+from tillbook.operators.closures import closing_records, select_closures
 from tillbook.operators.relational import prefilter
 from tillbook.operators.tickets import (
     assign_closures,
     closure_days,
     is_deposit,
+    is_fiscal,
+    is_guide,
     is_sale,
     on_register_days,
     sale_documents,
+    with_scans,
 )
 from tillbook.parameters import Module, RunParameters
-from tillbook.sources.scratch import materialize, materialize_counting
-from tillbook.sources.tables import SourceTables
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import Reach, SourceTables
 
-Step = Literal["documents", "deposit_tickets", "sale_lines", "sale_totals", "paid", "guide_scans", "verdicts"]
+Step = Literal[
+    "documents", "deposit_tickets", "all_lines", "sale_lines", "paid", "guide_scans", "guide_items", "verdicts"
+]
+
+# A session that began more days before its closing day widens the scans of its own register only.
+_USUAL_SESSION_DAYS = 1
 
 # The source tables that each module reads, besides the totals.
 _MODULE_SOURCES = {
@@ -53,21 +64,24 @@ class Settlement:
     Only the closures and their days, which every plan starts from, are computed right away.
     """
 
-    def __init__(self, tables: SourceTables, closures: DataFrame, parameters: RunParameters):
+    def __init__(
+        self, tables: SourceTables, closures: DataFrame, parameters: RunParameters, sessions: DataFrame | None = None
+    ):
         self.tables = tables.extracted(sources_of(parameters.modules))
         self.parameters = parameters
-        self.days, self._day_count = materialize_counting(closure_days(closures, self.tables.tickets), "days")
+        self.days = materialize(closure_days(closures, self.tables.tickets, sessions), "days")
         self.closures = self.days.where("is_first_day").select(*closures.columns)
         self._shared: set[Step] = set()
-        self._sharing = Lock()
+        self._sharing = {step: Lock() for step in get_args(Step)}
 
     @classmethod
     def of(cls, tables: SourceTables, parameters: RunParameters | None = None) -> Self:
         """The settlement of the closures that `parameters` select; by default, of all."""
         parameters = parameters or RunParameters.all_days()
-        closures = select_closures(tables.extracted(["pos_totals"]).pos_totals, parameters)
+        totals = tables.extracted(["pos_totals"]).pos_totals
+        closures = select_closures(totals, parameters)
         if parameters.covers_everything:
-            return cls(tables, closures, parameters)
+            return cls(tables, closures, parameters, closing_records(totals))
         return cls.incremental(tables, materialize(closures, "closures"), parameters)
 
     @classmethod
@@ -82,22 +96,20 @@ class Settlement:
         Scans are bounded by the closures' own sessions, which can begin before the run's first day. The
         closures are read twice, so pass a table or a materialized result.
         """
-        first_day, last_day = closures.agg(earliest_day("opened"), latest_day("closed")).first()
-        tables = tables.restricted(first_day, last_day, parameters.stores, parameters.register)
-        settlement = cls(tables, closures, parameters)
-        on_its_days = partial(on_register_days, days=settlement.days, day_count=settlement._day_count)
-        settlement.tables = settlement.tables.mapped(on_its_days, having=TICKET)
+        settlement = cls(tables.restricted(_reaches(closures, parameters)), closures, parameters)
+        settlement.tables = settlement.tables.mapped(partial(on_register_days, days=settlement.days), having=TICKET)
         return settlement
 
     def share(self, *steps: Step) -> Self:
         """Compute these steps now, side by side, so that all outputs asked for later start from them."""
 
         def compute(step: Step) -> None:
-            setattr(self, step, materialize(getattr(self, step), step))
-            self._shared.add(step)
+            with self._sharing[step]:
+                if step not in self._shared:
+                    setattr(self, step, materialize(getattr(self, step), step))
+                    self._shared.add(step)
 
-        with self._sharing:
-            run_for_each(self.tables.spark, compute, [step for step in steps if step not in self._shared])
+        run_for_each(self.tables.spark, compute, steps)
         return self
 
     @cached_property
@@ -113,23 +125,36 @@ class Settlement:
         return self.held_tickets.where(is_deposit())
 
     @cached_property
-    def sale_lines(self) -> DataFrame:
-        return lines_of(self.documents, self.tables)
+    def all_lines(self) -> DataFrame:
+        """The lines of receipts, invoices and guides, with the sums that both the sales and the guides need."""
+        tables = self.tables
+        lines = sales.discounted_lines(tables.ticketitems, tables.discounts, guides.item_sums(self.parameters.vat_rate))
+        held = sales.attach_documents(lines, self.documents.where(is_fiscal() | is_guide()))
+        return sales.measurable(held, tables.measure_units, exempt=is_guide()).drop("second", "document")
 
     @cached_property
-    def sale_totals(self) -> DataFrame:
-        """Rows that add up to each document's lines: those lines if they are at hand, or else their sums."""
-        return self.sale_lines if "sale_lines" in self._shared else totals_of(self.documents, self.tables)
+    def sale_lines(self) -> DataFrame:
+        if "all_lines" in self._shared:
+            return self.all_lines.where(is_fiscal())
+        return lines_of(self.documents, self.tables)
 
     @cached_property
     def paid(self) -> DataFrame:
         return tenders.closure_payments(self.documents, self.tables.payments)
 
+    @cached_property
+    def held_guides(self) -> DataFrame:
+        return self._with_records(self.documents)
+
     @cached_property
     def guide_scans(self) -> DataFrame:
-        records = self.tables.dispatchguide
-        scans = prefilter(self.tables.ticketitems, records, STORELESS_TICKET, records.count())
-        return guides.guide_scans(self.documents, scans, self.tables.sheets, records, self.parameters.guide_bounds)
+        return guides.guide_scans(self.held_guides, self._likely_guide_scans())
+
+    @cached_property
+    def guide_items(self) -> DataFrame:
+        if "all_lines" in self._shared:
+            return self._with_records(self.all_lines)
+        return guides.guide_items(self.held_guides, self._likely_guide_scans(), self.parameters.vat_rate)
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -143,7 +168,7 @@ class Settlement:
         return gates.judge_gates(self.closures, selected)
 
     def sales_header(self) -> DataFrame:
-        return sales.sales_header(self.closures, self.sale_totals, self.parameters.vat_rate)
+        return sales.sales_header(self.closures, self.sale_lines, self.parameters.vat_rate)
 
     def sales_detail(self) -> DataFrame:
         return sales.sales_detail(self.sale_lines, self.parameters.vat_rate)
@@ -164,17 +189,26 @@ class Settlement:
 
     def guide_lines(self) -> DataFrame:
         """Guide scans with their destination; each row counts `copies` times."""
-        return guides.resolve_destinations(self.guide_scans, self.tables.addresses, self.parameters.transfer_patents)
+        return self.with_destinations(self.guide_scans)
 
     def guide_header(self) -> DataFrame:
-        return guides.guide_header(self.guide_lines())
+        return guides.guide_header(self.with_destinations(with_scans(self.held_guides, self._likely_guide_scans())))
 
     def guide_detail(self) -> DataFrame:
-        return guides.guide_detail(self.guide_lines(), self.parameters.vat_rate)
+        return guides.guide_detail(self.with_destinations(self.guide_items))
+
+    def with_destinations(self, guide_rows: DataFrame) -> DataFrame:
+        return guides.resolve_destinations(guide_rows, self.tables.addresses, self.parameters.transfer_patents)
+
+    def _with_records(self, rows: DataFrame) -> DataFrame:
+        return guides.attach_records(rows, self.tables.sheets, self.tables.dispatchguide, self.parameters.guide_bounds)
+
+    def _likely_guide_scans(self) -> DataFrame:
+        return prefilter(self.tables.ticketitems, self.tables.dispatchguide, STORELESS_TICKET)
 
     def _sold(self) -> DataFrame:
         """Rows of the closures that have a sold line: those lines if they are at hand, or else their documents."""
-        if "sale_lines" in self._shared:
+        if self._shared & {"sale_lines", "all_lines"}:
             return self.sale_lines.where(is_sale())
         return sales.sales_with_lines(self.documents, self.tables.ticketitems, self.tables.measure_units)
 
@@ -185,12 +219,21 @@ def sources_of(modules: Iterable[Module]) -> list[str]:
 
 
 def lines_of(documents: DataFrame, tables: SourceTables) -> DataFrame:
-    """The sale lines of some `sale_documents`."""
-    lines = sales.discounted_lines(tables.ticketitems, tables.measure_units, tables.discounts)
-    return sales.attach_documents(lines, documents)
-
-
-def totals_of(documents: DataFrame, tables: SourceTables) -> DataFrame:
-    """Fewer and narrower rows than `lines_of`, with the same sums of amounts and discounts per document."""
-    amounts = sales.discounted_amounts(tables.ticketitems, tables.measure_units, tables.discounts)
-    return sales.attach_documents(amounts, documents)
+    """The sale lines of the receipts and invoices among some `sale_documents`."""
+    lines = sales.discounted_lines(sales.measurable(tables.ticketitems, tables.measure_units), tables.discounts)
+    return sales.attach_documents(lines, documents.where(is_fiscal()))
+
+
+def _reaches(closures: DataFrame, parameters: RunParameters) -> list[Reach]:
+    """The days of the usual sessions, and one more range for each store with a long session that exceeds them."""
+    is_long = F.datediff(day_of("closed"), day_of("opened")) > _USUAL_SESSION_DAYS
+    ranges = closures.groupBy(F.when(is_long, F.col("localid")).alias("store")).agg(
+        earliest_day("opened"), latest_day("closed"), F.sort_array(F.collect_set(F.when(is_long, F.col("pos"))))
+    )
+    reaches = {store: Reach(first, last, [store], registers) for store, first, last, registers in ranges.collect()}
+    if None not in reaches:
+        return list(reaches.values())
+    registers = None if parameters.register is None else [parameters.register]
+    usual = reaches.pop(None)._replace(stores=parameters.stores, registers=registers)
+    wider = [long for long in reaches.values() if long.first_day < usual.first_day or long.last_day > usual.last_day]
+    return [usual, *wider]

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Mapping
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Spark's default. An amount that overflows must fail the job.
+    # Spark's default. A result too large for its column must fail the job, and would otherwise become null.
     "spark.sql.ansi.enabled": "true",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -40,7 +40,10 @@ REGISTER_KEY = schema(localid=LONG, pos=LONG)
 TICKET_KEY = schema(REGISTER_KEY, ticketnumber=LONG, opendate=MOMENT)
 _STORELESS_KEY = schema(pos=LONG, ticketnumber=LONG, opendate=MOMENT)
 
-# What a register sends. The central database adds the time at which it `received` the row.
+# The column in which a central database may note when it stored a row.
+ARRIVAL = "received"
+
+# What a register sends.
 TOTALS_CONTENT = schema(
     REGISTER_KEY, opened=MOMENT, closed=MOMENT, ticketsequencenumber=LONG, znumber=LONG, subclass=TEXT
 )
@@ -86,12 +89,12 @@ SOURCE_TABLES = {
 }
 
 _SESSION = schema(id=TEXT, localid=LONG, pos=LONG, opened=MOMENT, closed=MOMENT)
-_CLOSURE = schema(_SESSION, ticketnumberopened=LONG, ticketnumberclosed=LONG, z=LONG)
+CLOSURE_KEY = schema(_SESSION, ticketnumberopened=LONG, ticketnumberclosed=LONG, z=LONG)
 SEND_FLAGS = {"sendstate": TEXT, "sendresponse": TEXT}
 
 FACT_TABLES = {
     "sales_header": schema(
-        _CLOSURE,
+        CLOSURE_KEY,
         discountamountsale=MONEY,
         discountamountsalecancel=MONEY,
         grossamountboleta=MONEY,
@@ -106,7 +109,7 @@ FACT_TABLES = {
         **SEND_FLAGS,
     ),
     "sales_detail": schema(
-        _CLOSURE,
+        CLOSURE_KEY,
         item=TEXT,
         description=TEXT,
         invoicetype=TEXT,
@@ -119,7 +122,7 @@ FACT_TABLES = {
         discountnetamount=MONEY,
     ),
     "item_prices": schema(
-        _CLOSURE,
+        CLOSURE_KEY,
         item=TEXT,
         description=TEXT,
         idmeasure=LONG,
@@ -131,7 +134,7 @@ FACT_TABLES = {
         discountamount=MONEY,
     ),
     "tenders": schema(
-        _CLOSURE,
+        CLOSURE_KEY,
         paymentid=LONG,
         name=TEXT,
         cardtype=TEXT,
@@ -141,12 +144,12 @@ FACT_TABLES = {
         netamount=MONEY,
         **SEND_FLAGS,
     ),
-    "deposits": schema(_CLOSURE, folio=LONG, type=TEXT, amount=MONEY, **SEND_FLAGS),
+    "deposits": schema(CLOSURE_KEY, folio=LONG, type=TEXT, amount=MONEY, **SEND_FLAGS),
     "guide_header": schema(
-        _CLOSURE, documentnumber=LONG, date=DAY, hour=TEXT, patent=INT, localiddestino=LONG, **SEND_FLAGS
+        CLOSURE_KEY, documentnumber=LONG, date=DAY, hour=TEXT, patent=INT, localiddestino=LONG, **SEND_FLAGS
     ),
     "guide_detail": schema(
-        _CLOSURE,
+        CLOSURE_KEY,
         documentnumber=LONG,
         item=TEXT,
         quantity=MONEY,

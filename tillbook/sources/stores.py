@@ -1,6 +1,6 @@
 """Places that hold named tables: a folder of files, a catalog database or a relational database."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
@@ -15,6 +15,9 @@ from tillbook.sources import files
 from tillbook.sources.schemas import TEXT, conform
 from tillbook.sources.scratch import materialize_counting, scratch_scope
 
+# Writes a `SELECT`, given the store's ways to name a table and to quote a column.
+ViewQuery = Callable[[Callable[[str], str], Callable[[str], str]], str]
+
 
 class RowCountMismatch(RuntimeError):
     """A database holds more or fewer rows of a write than were sent to it."""
@@ -27,6 +30,7 @@ class Store(Protocol):
 
     # Whether Spark may scan a table as often as a plan needs to. If not, jobs extract it once.
     cheap_to_rescan: ClassVar[bool]
+    has_views: ClassVar[bool]
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created."""
@@ -43,6 +47,12 @@ class Store(Protocol):
     def append(self, table: str, rows: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> None:
         """Add a run's rows with a `run_id` column, creating the table if needed. Once per run and table."""
 
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table that has just their columns. A failure can leave some of them there."""
+
+    def create_view(self, view: str, select: ViewQuery) -> None:
+        """Define a new view, in a store that `has_views`."""
+
 
 @dataclass(frozen=True)
 class FileStore:
@@ -53,6 +63,7 @@ class FileStore:
     file_format: str = "parquet"
 
     cheap_to_rescan: ClassVar[bool] = True
+    has_views: ClassVar[bool] = False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.{self.file_format}"
@@ -64,7 +75,8 @@ class FileStore:
         return self.spark.read.load(self.path(table), self.file_format).schema
 
     def read(self, table: str, declared: StructType) -> DataFrame:
-        return self.spark.read.load(self.path(table), self.file_format, declared)
+        # Within one plan, Spark takes two reads with equal paths and options for the same, whatever their files.
+        return self.spark.read.load(self.path(table), self.file_format, declared, listing=files.unique_stamp())
 
     def create(self, table: str, rows: DataFrame) -> None:
         rows.write.save(self.path(table), self.file_format)
@@ -73,6 +85,17 @@ class FileStore:
         # A partition folder of its own keeps a run from sharing a staging area with one that crashed.
         rows.write.partitionBy(*partition_by).save(f"{self.path(table)}/run_id={run_id}", self.file_format)
 
+    def insert(self, table: str, rows: DataFrame) -> None:
+        # Spark's own append would also publish what a crashed one left in the table's staging area.
+        incoming = f"{self.root}/_incoming/{files.unique_stamp()}"
+        rows.write.save(incoming, self.file_format)
+        for name in files.child_names(self.spark, incoming):
+            if name.startswith("part-"):
+                files.rename(self.spark, f"{incoming}/{name}", f"{self.path(table)}/{name}")
+
+    def create_view(self, view: str, select: ViewQuery) -> None:
+        raise NotImplementedError("a folder has no views")
+
 
 @dataclass(frozen=True)
 class CatalogStore:
@@ -88,6 +111,7 @@ class CatalogStore:
     buckets: int | None = None
 
     cheap_to_rescan: ClassVar[bool] = True
+    has_views: ClassVar[bool] = True
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
@@ -108,6 +132,12 @@ class CatalogStore:
         writer = rows.withColumn("run_id", F.lit(run_id)).write.partitionBy("run_id", *partition_by)
         writer.saveAsTable(self._name(table), self.table_format, mode="append")
 
+    def insert(self, table: str, rows: DataFrame) -> None:
+        rows.select(*self.stored_schema(table).names).write.insertInto(self._name(table))
+
+    def create_view(self, view: str, select: ViewQuery) -> None:
+        self.spark.sql(f"CREATE VIEW {self._name(view)} AS {select(self._name, '`{}`'.format)}")
+
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
@@ -115,6 +145,8 @@ class CatalogStore:
 # SQLSTATE of "no such table" in SQL Server, PostgreSQL, H2, Db2 and Derby.
 _NO_SUCH_TABLE = {"S0002", "42P01", "42S02", "42704", "42X05"}
 
+_ALL_ROWS = "1 = 1"
+
 # Columns by whose ranges a read is divided, best first. Ticket numbers spread any day and any large store.
 _SPLIT_COLUMNS = ("ticketnumber", "ticketsequencenumber", "ticketnumberclosed", "ticketnumber_closed", "localid")
 
@@ -140,6 +172,7 @@ class JdbcStore:
     connections: int = 8
 
     cheap_to_rescan: ClassVar[bool] = False
+    has_views: ClassVar[bool] = True
 
     def exists(self, table: str) -> bool:
         try:
@@ -162,24 +195,39 @@ class JdbcStore:
         return rows.withColumns({name: F.concat(name, F.lit("")) for name in texts})
 
     def create(self, table: str, rows: DataFrame) -> None:
-        self._insert(table, rows, "errorifexists", "1 = 1")
+        self._write(table, rows, "errorifexists")
 
     def append(self, table: str, rows: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> None:
-        self._insert(table, rows.withColumn("run_id", F.lit(run_id)), "append", f"\"run_id\" LIKE '{run_id}'")
+        tagged, is_own = rows.withColumn("run_id", F.lit(run_id)), f"\"run_id\" LIKE '{run_id}'"
+        # Spark's usual type for text is a large object, which some databases cannot compare.
+        run_ids = ", ".join(f"{name} VARCHAR(64)" for name in tagged.columns if name.endswith("run_id"))
+        self._write(table, tagged, "append", is_own, createTableColumnTypes=run_ids)
+
+    def insert(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, "append", earlier=self._count(table))
 
-    def _insert(self, table: str, rows: DataFrame, mode: str, is_inserted: str) -> None:
+    def create_view(self, view: str, select: ViewQuery) -> None:
+        query = select(self._name, '"{}"'.format)
+        jvm.execute(self.spark, self.url, self.options, f"CREATE VIEW {self._name(view)} AS {query}")
+
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, counted: str = _ALL_ROWS, earlier: int = 0, **options: str
+    ) -> None:
         """Insert rows, and count them back: a task that is retried after its commit inserts its rows twice.
 
         The rows are computed first, by the whole cluster rather than by the few tasks that hold connections.
         """
         with scratch_scope():
             computed, sent = materialize_counting(rows, table)
-            self._writer(table, computed).save(mode=mode)
-        counting = f"SELECT COUNT(*) AS stored FROM {self._name(table)} WHERE {is_inserted}"
-        (stored,) = self._reader().load(query=counting).first()
+            self._writer(table, computed).save(mode=mode, **options)
+        stored = self._count(table, counted) - earlier
         if stored != sent:
             raise RowCountMismatch(f"table {table} holds {stored} rows of this write, not the {sent} sent")
 
+    def _count(self, table: str, condition: str = _ALL_ROWS) -> int:
+        counting = f"SELECT COUNT(*) AS stored FROM {self._name(table)} WHERE {condition}"
+        return self._reader().load(query=counting).first()[0]
+
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
 

@@ -3,26 +3,51 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cache
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook.concurrency import run_for_each
 from tillbook.functions.clock import within_days
 from tillbook.functions.parsing import parse_identifier
-from tillbook.sources.schemas import SOURCE_TABLES, TEXT, check_schema, schema
+from tillbook.sources.schemas import ARRIVAL, LONG, SOURCE_TABLES, TEXT, check_schema, schema
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stores import FileStore, Store
 
 
+class Reach(NamedTuple):
+    """A range of days, of all stores and registers or only of these."""
+
+    first_day: date
+    last_day: date
+    stores: Sequence[int] | None = None
+    registers: Sequence[int] | None = None
+
+
+def read_source(store: Store, name: str, text_ticket_numbers: bool = False, match_store: bool = False) -> DataFrame:
+    """One source table as it is stored, or `SchemaMismatch` naming its missing and unfit columns.
+
+    Settlement does not read the time of arrival, so a source may lack it. The table then has no such column.
+    """
+    stored = store.stored_schema(name)
+    types = {column.name: column.dataType for column in SOURCE_TABLES[name]}
+    if ARRIVAL not in map(str.lower, stored.names):
+        types.pop(ARRIVAL, None)
+    if text_ticket_numbers and "ticketnumber" in types:
+        types["ticketnumber"] = TEXT
+    if match_store and "ticketnumber" in types:
+        types.setdefault("localid", LONG)
+    check_schema(name, stored, schema(**types))
+    return store.read(name, schema(**types))
+
+
 def _table(name: str) -> property:
     return property(lambda tables: tables[name])
 
 
 class SourceTables:
-    """The source's tables, by attribute or by name. Each is opened when it is first asked for."""
+    """The source's tables, by attribute or by name. Each is opened and checked when it is first asked for."""
 
     pos_totals = _table("pos_totals")
     tickets = _table("tickets")
@@ -46,39 +71,34 @@ class SourceTables:
         return self._open_table(name)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, *, check: Iterable[str] = ()) -> Self:
-        """Tables stored as `<folder>/<table>.parquet`. In one that is not checked, a missing column reads as null."""
-        return cls.in_store(FileStore(spark, folder), check=check)
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """Tables stored as `<folder>/<table>.parquet`."""
+        return cls.in_store(FileStore(spark, folder))
 
     @classmethod
-    def in_store(cls, store: Store, *, check: Iterable[str] = (), text_ticket_numbers: bool = False) -> Self:
+    def in_store(cls, store: Store, *, text_ticket_numbers: bool = False, match_store: bool = False) -> Self:
         """Tables of any store.
 
         Args:
             store: The source, such as the production or the test database.
-            check: Tables whose stored columns are compared with the declared ones right away.
             text_ticket_numbers: The store keeps ticket numbers as text. Those that are not numeric are
                 read as null, so that no closure holds them.
+            match_store: Its printed sheets and delivery records have a `localid`, by which guides then match.
         """
 
-        def expected(name: str) -> StructType:
-            types = {column.name: column.dataType for column in SOURCE_TABLES[name]}
-            if text_ticket_numbers and "ticketnumber" in types:
-                types["ticketnumber"] = TEXT
-            return schema(**types)
-
-        def check_table(name: str) -> None:
-            check_schema(name, store.stored_schema(name), expected(name))
-
         def open_table(name: str) -> DataFrame:
-            rows = store.read(name, expected(name))
-            if text_ticket_numbers and "ticketnumber" in rows.columns:
+            rows = read_source(store, name, text_ticket_numbers, match_store)
+            if text_ticket_numbers and "ticketnumber" in rows.columns and name != "ticket_uploads":
                 return rows.withColumn("ticketnumber", parse_identifier(F.col("ticketnumber")))
             return rows
 
-        run_for_each(store.spark, check_table, check)
         return cls(store.spark, open_table, live=() if store.cheap_to_rescan else SOURCE_TABLES)
 
+    def opened(self, names: Iterable[str]) -> Self:
+        """Open and check these tables now, side by side, so that a job fails before it does any work."""
+        run_for_each(self.spark, self.__getitem__, names)
+        return self
+
     def replacing(self, replacements: Mapping[str, DataFrame]) -> Self:
         """The same source with some tables exchanged, for instance for cleaned ones."""
 
@@ -95,18 +115,19 @@ class SourceTables:
 
         return type(self)(self.spark, open_table, self._live)
 
-    def restricted(
-        self, first_day: date, last_day: date, stores: Sequence[int] | None = None, register: int | None = None
-    ) -> Self:
-        """Only these days' and registers' tickets, and what hangs on them. The conditions reach the scans."""
+    def restricted(self, reaches: Sequence[Reach]) -> Self:
+        """Only the tickets within any of these, and what hangs on them. The conditions reach the scans."""
+
+        def within(reach: Reach, has_store: bool) -> Column:
+            wanted = within_days("opendate", reach.first_day, reach.last_day)
+            if reach.stores is not None and has_store:
+                wanted &= F.col("localid").isin(*reach.stores)
+            if reach.registers is not None:
+                wanted &= F.col("pos").isin(*reach.registers)
+            return wanted
 
         def restrict(rows: DataFrame) -> DataFrame:
-            wanted = within_days("opendate", first_day, last_day)
-            if stores is not None and "localid" in rows.columns:
-                wanted &= F.col("localid").isin(*stores)
-            if register is not None:
-                wanted &= F.col("pos") == register
-            return rows.where(wanted)
+            return rows.where(_any_of([within(reach, "localid" in rows.columns) for reach in reaches]))
 
         return self.mapped(restrict, having=["opendate"])
 
@@ -114,3 +135,11 @@ class SourceTables:
         """Read the named tables of a live database once, so that every output and retry sees the same rows."""
         live = self._live.intersection(names)
         return self.replacing(run_for_each(self.spark, lambda name: materialize(self[name], name), live))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """As a balanced tree, since the planner recurses through a chain of hundreds."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

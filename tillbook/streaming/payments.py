@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import hour_start, week_of
+from tillbook.functions.clock import day_of, hour_start, week_of
 from tillbook.functions.money import total
 from tillbook.keys import TICKET
 from tillbook.operators.relational import never_broadcast, prefilter, union_all
@@ -36,32 +36,25 @@ _SIDE = schema(_PAIR, is_ticket=FLAG)
 class HourlyTakings(StreamingJob):
     """Keeps what each store took and paid out per hour and payment mode. A late row counts in its own hour.
 
-    The sums grow with stores and hours, not with payments, so the state store keeps them without a watermark.
+    A batch's sums are added to the stored ones of the days that it touches, so the job needs no other state.
     """
 
     FEEDS = ("payments",)
 
     def __init__(self, tables: SourceTables, folder: str):
         super().__init__(tables, folder)
-        self.hours = VersionedTable(self.spark, f"{folder}/hours", _TAKINGS, week_of("hour_start"))
+        self.hours = VersionedTable(self.spark, f"{folder}/hours", _TAKINGS, day_of("hour_start"))
 
     def select(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         payments = with_mode(feeds["payments"].where(has_key(["localid", "opendate"])), self.tables.paymentmodes)
         amount = F.col("amount")
-        return (
-            payments.withColumn("hour_start", hour_start("opendate"))
-            .groupBy(*_HOUR, "name")
-            .agg(
-                F.count("*").alias("payment_rows"),
-                total(F.when(amount > 0, amount)).alias("taken"),
-                total(F.when(amount < 0, amount)).alias("paid_out"),
-            )
-        )
+        signed = payments.withColumns({"taken": F.when(amount > 0, amount), "paid_out": F.when(amount < 0, amount)})
+        return conform(signed.withColumns({"hour_start": hour_start("opendate"), "payment_rows": F.lit(1)}), _TAKINGS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        updated, weeks = self.hours.stage(batch)
-        kept = self.hours.read(weeks).join(updated, _HOUR, "left_anti")
-        self.hours.commit(self.hours.gathered(kept.unionByName(updated)), replacing=weeks, position=batch_id)
+        arrived, days = self.hours.stage(_add_up(batch))
+        updated = _add_up(self.hours.read(days).unionByName(arrived))
+        self.hours.commit(self.hours.gathered(updated), replacing=days, position=batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -85,7 +78,7 @@ class SalePayments(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived, weeks = self.sides.stage(batch)
-        earlier = prefilter(self.sides.read(weeks), arrived, TICKET, arrived.count())
+        earlier = prefilter(self.sides.read(weeks), arrived, TICKET)
         pairs = _pair(arrived, earlier.unionByName(arrived)).unionByName(_pair(earlier, arrived))
         # Pairs go first: once the sides are stored, `earlier` would include this batch on a retry.
         self.pairs.commit(pairs, position=batch_id)
@@ -95,6 +88,11 @@ class SalePayments(StreamingJob):
         return self.pairs.read()
 
 
+def _add_up(takings: DataFrame) -> DataFrame:
+    amounts = (total(name).alias(name) for name in ("taken", "paid_out"))
+    return takings.groupBy(*_HOUR, "name").agg(F.sum("payment_rows").alias("payment_rows"), *amounts)
+
+
 def _pair(with_tickets: DataFrame, with_payments: DataFrame) -> DataFrame:
     tickets = with_tickets.where("is_ticket").select(*TICKET, *_FROM_TICKET.names)
     payments = with_payments.where("NOT is_ticket").select(*TICKET, *_FROM_PAYMENT.names)
