@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import codes
-from tillbook.functions.clock import hour_start, week_of
-from tillbook.keys import REGISTER, TICKET
+from tillbook.functions.clock import day_of, hour_start
+from tillbook.keys import REGISTER, REGISTER_DAY, TICKET
 from tillbook.operators.ordered import preceding_rows
 from tillbook.operators.relational import allowing_skew_split, union_all
 from tillbook.operators.tickets import has_key, is_cancellation
@@ -26,13 +26,17 @@ _STATUS = schema(REGISTER_KEY, last_closed=MOMENT, last_ticket=MOMENT, open_tick
 
 
 class RegisterActivity(StreamingJob):
-    """Keeps each register's periods of activity. A late ticket extends a period or joins two."""
+    """Keeps each register's periods of activity. A late ticket extends a period or joins two.
+
+    Periods are stored cut at midnight and put together when read. A batch thus rewrites only its own days, even
+    for a register that never pauses.
+    """
 
     FEEDS = ("tickets",)
 
     def __init__(self, tables: SourceTables, folder: str):
         super().__init__(tables, folder)
-        self.periods = VersionedTable(self.spark, f"{folder}/periods", _PERIOD, week_of("last_ticket"))
+        self.periods = VersionedTable(self.spark, f"{folder}/periods", _PERIOD, day_of("first_ticket"))
 
     def select(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         return feeds["tickets"].where(has_key([*REGISTER, "opendate"])).select(*REGISTER, "opendate", "documenttype")
@@ -44,36 +48,26 @@ class RegisterActivity(StreamingJob):
             F.count("*").alias("ticket_rows"),
             F.count_if(is_cancellation()).alias("cancel_rows"),
         )
-        spans, weeks = self.periods.stage(hours.drop("hour"))
-        touched = {*weeks, *self._weeks_reaching_into(weeks)}
-        merged = merge_spans(self.periods.read(touched).unionByName(spans))
-        self.periods.commit(merged, replacing=touched, position=batch_id)
+        spans, days = self.periods.stage(hours.drop("hour"))
+        touched = self.periods.read(days).unionByName(spans).withColumn("day", day_of("first_ticket"))
+        merged = merge_spans(touched, REGISTER_DAY)
+        self.periods.commit(self.periods.gathered(merged), replacing=days, position=batch_id)
 
     def read(self) -> DataFrame:
-        return self.periods.read()
-
-    def _weeks_reaching_into(self, weeks: Sequence[str]) -> list[str]:
-        """The weeks under which periods are stored that a ticket of one of these weeks could join."""
-        reach = self.periods.read().withColumns(
-            {"earliest": F.col("first_ticket") - MAX_SILENCE, "latest": F.col("last_ticket") + MAX_SILENCE}
-        )
-        is_near = F.exists(
-            F.lit(list(weeks)).cast("array<date>"), lambda week: week.between(week_of("earliest"), week_of("latest"))
-        )
-        return reach.where(is_near).agg(F.collect_set(self.periods.period)).first()[0]
+        return merge_spans(self.periods.read(), REGISTER)
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join a register's spans of tickets that overlap or lie within `MAX_SILENCE` of each other.
+def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a group's spans of tickets that overlap or lie within `MAX_SILENCE` of each other.
 
     Spans are whole periods or clock hours, so their number is bounded by the calendar however busy it is.
     """
     order = ["first_ticket", "last_ticket"]
-    reached = F.max("last_ticket").over(preceding_rows(REGISTER, order))
+    reached = F.max("last_ticket").over(preceding_rows(keys, order))
     return (
         spans.withColumn("follows_silence", F.col("first_ticket") > reached + MAX_SILENCE)
-        .withColumn("silences", F.count_if("follows_silence").over(Window.partitionBy(*REGISTER).orderBy(*order)))
-        .groupBy(*REGISTER, "silences")
+        .withColumn("silences", F.count_if("follows_silence").over(Window.partitionBy(*keys).orderBy(*order)))
+        .groupBy(*keys, "silences")
         .agg(
             F.min("first_ticket").alias("first_ticket"),
             F.max("last_ticket").alias("last_ticket"),
