@@ -1,12 +1,15 @@
 """Group documents whose sets of word shingles are nearly the same, by banding their SetSketch registers.
 
-Equal sets become one node before any search. Nodes that agree on a band share a bucket, led by its earliest
-node, and the pairs of a bucket are never listed:
+Equal sets become one node before any search. Nodes that agree on a band share a bucket, and the pairs of a bucket
+are never listed:
 
-1. Each node is tried against the one leader with which it shares most buckets. That joins up a group of copies
-   with one comparison for each of them.
-2. Only nodes that are still apart from one of their leaders are then tried against their fellow members, in
-   tiles of bounded size. This decides every pair that could still join two groups.
+1. A bucket is led by its most central node, and each node is tried against the one leader with which it shares
+   most buckets. That joins up a group of copies with one comparison for each of them.
+2. Only nodes that are still apart from most of their fellow members are then tried against those, in tiles of
+   bounded size. This decides every pair that could still join two groups.
+
+A passage that many unrelated texts share makes crowded buckets. Before the second step these lose the nodes that
+provably match nothing in them, because too many of their shingles occur in no other group.
 
 A pair is tried by its joint estimate first, and is linked only when its full sets confirm it.
 """
@@ -17,11 +20,11 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import setsketch
-from tillbook.llm.arrays import bounds_of, hash_spans, hash_windows, places, sum_runs
+from tillbook.llm.arrays import bounds_of, hash_spans, hash_windows, owners_of, places, sum_runs
 from tillbook.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -29,6 +32,7 @@ from tillbook.llm.corpus import (
     keyed,
     part_of,
     parts_for,
+    releasing_shuffles,
     staged,
     staged_counting,
     whole_row,
@@ -36,7 +40,8 @@ from tillbook.llm.corpus import (
 from tillbook.llm.tasks import Columns, columns_of, map_groups, map_texts
 from tillbook.llm.tokens import split_words
 from tillbook.operators.graphs import connected_components
-from tillbook.operators.relational import allowing_skew_split
+from tillbook.operators.relational import allowing_skew_split, never_broadcast
+from tillbook.sources.scratch import materialize_observing
 
 # Four registers of two bytes.
 _BAND_REGISTERS = 4
@@ -141,9 +146,12 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tile_
     texts = staged(texts.join(involved.drop("first"), "node"), "texts")
     link = partial(_links, texts=texts, similarity=similarity, tile_size=tile_size)
 
-    joined = connected_components(link(_closest_leaders(followers)))
-    components = staged(_with_component(texts.select("node"), joined), "components")
-    bridges = link(_still_apart(followers, components))
+    sizes = texts.select("node", "n_shingles")
+    joined = _roots(link(_closest_leaders(followers).join(sizes, "node")))
+    components = staged(_with_component(sizes, joined), "components")
+    cells = staged(_neighbourhoods(followers, components), "cells")
+    bridges = link(_with_probes(_thinned(cells, texts, similarity, tile_size)))
+    components = components.drop("n_shingles")
     if bridges.isEmpty():
         return components
     bridged = _with_component(components.toDF("member", "node"), connected_components(bridges))
@@ -160,10 +168,14 @@ def _followers(nodes: DataFrame, bands: int) -> DataFrame:
     """Each `node` with each `leader` of its buckets, itself included, and the number of `shared` buckets."""
     values = [F.substring("registers", band * _BAND_BYTES + 1, _BAND_BYTES) for band in range(bands)]
     buckets = F.array(*(F.xxhash64(F.lit(band), value) for band, value in enumerate(values)))
-    members = nodes.select("node", "first.doc", F.explode(buckets).alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min_by("node", "doc").alias("leader"), F.count("*").alias("members"))
-    leaders, count = staged_counting(leaders.where("members > 1").drop("members"), "leaders")
-    led = members.join(broadcast_if_few(leaders, count), "bucket")
+    members = nodes.select("node", F.explode(buckets).alias("bucket"))
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    members = staged(members.join(never_broadcast(allowing_skew_split(sizes)), "bucket"), "buckets")
+    # The text from which the others of a group were derived is the one that lies in all their full buckets.
+    centrality = members.groupBy("node").agg(F.sum("count").alias("fellows"), F.collect_list("bucket").alias("buckets"))
+    ranked = centrality.select(F.explode("buckets").alias("bucket"), F.struct("fellows", "node").alias("rank"))
+    leaders = ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
+    led = members.join(allowing_skew_split(leaders), "bucket")
     return led.groupBy("node", "leader").agg(F.count("*").alias("shared"))
 
 
@@ -175,10 +187,69 @@ def _closest_leaders(followers: DataFrame) -> DataFrame:
     return members.selectExpr("cell", "node", "node AS component", "node = cell AS probes")
 
 
-def _still_apart(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """Cells of the buckets led from one component, in which the nodes of other components probe."""
-    members = followers.join(components.toDF("leader", "cell"), "leader").select("cell", "node").distinct()
-    return members.join(components, "node").withColumn("probes", F.col("component") != F.col("cell"))
+def _roots(links: DataFrame) -> DataFrame:
+    """The components of links from leaders (`a`) to followers (`b`). They form trees, which each pass halves."""
+    pointers, moved = links.selectExpr("b AS node", "a AS component"), True
+    while moved:
+        jumps = pointers.join(pointers.toDF("component", "onward"), "component", "left")
+        with releasing_shuffles(links.sparkSession):
+            jumps, (moved,) = materialize_observing(jumps, "pointers", moved=F.count("onward"))
+        pointers = jumps.selectExpr("node", "coalesce(onward, component) AS component")
+    return pointers
+
+
+def _neighbourhoods(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """Cells that each hold the members of all buckets led from one component."""
+    led_from = components.selectExpr("node AS leader", "component AS cell")
+    return followers.join(led_from, "leader").select("cell", "node").distinct().join(components, "node")
+
+
+def _thinned(cells: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    """The members that may match another component of their cell, and whether as the `smaller` of the two.
+
+    Only cells of several tiles are examined. Two sets with a similarity of t share the part t of the larger and
+    2t / (1 + t) of the smaller, and can share no shingle that only one component has.
+    """
+
+    def shingles_of(batch: pa.RecordBatch) -> Columns:
+        elements, sizes = shingle_sets(batch["text"], similarity.shingle_words)
+        return columns_of(batch.drop_columns("text").take(owners_of(sizes))) | {"shingle": elements.view(np.int64)}
+
+    is_mixed = F.min("component") != F.max("component")
+    crowded = cells.groupBy("cell").agg((is_mixed & (F.sum(_weight()) > tile_size)).alias("is_crowded"))
+    crowded, count = staged_counting(crowded.where("is_crowded"), "crowded")
+    if not count:
+        return cells.withColumn("smaller", F.lit(True))
+    cells = cells.join(broadcast_if_few(crowded, count), "cell", "left")
+    nodes = cells.where("is_crowded").groupBy("node").agg(F.min("component").alias("component"))
+    crowd = nodes.join(texts.select("node", "text"), "node")
+    shingles = map_texts(crowd, shingles_of, "node long, component long, shingle long")
+    common = shingles.groupBy("shingle").agg(is_mixed.alias("is_common")).where("is_common")
+    counts = shingles.join(allowing_skew_split(common), "shingle").groupBy("node").count()
+    size, percent = F.col("n_shingles"), similarity.percent
+    shareable = F.when(F.col("is_crowded"), F.col("count")).otherwise(size)
+    return (
+        cells.join(counts, "node", "left")
+        .where(100 * shareable >= percent * size)
+        .withColumn("smaller", (100 + percent) * shareable >= 2 * percent * size)
+        .drop("is_crowded", "count")
+    )
+
+
+def _with_probes(members: DataFrame) -> DataFrame:
+    """Choose who probes. Any missing link has an end outside the cell's largest component, and a `smaller` end."""
+    parts = members.groupBy("cell", "component").agg(F.count("*").alias("nodes"), F.count_if("smaller").alias("small"))
+    choices = parts.groupBy("cell").agg(
+        F.max(F.struct("nodes", "component"))["component"].alias("largest"),
+        (F.sum("small") < F.sum("nodes") - F.max("nodes")).alias("are_smaller_fewer"),
+    )
+    probes = "if(are_smaller_fewer, smaller, component != largest) AS probes"
+    chosen = members.join(allowing_skew_split(choices), "cell")
+    return chosen.selectExpr("cell", "node", "component", "n_shingles", probes)
+
+
+def _weight() -> Column:
+    return F.col("n_shingles") + _NODE_WEIGHT
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
@@ -186,8 +257,7 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_si
 
     A cell is a grid of tiles. A member is a target in one column of it, and probes along one row.
     """
-    members = staged(members.join(texts.select("node", "n_shingles"), "node"), "members")
-    weight = F.col("n_shingles") + _NODE_WEIGHT
+    members, weight = staged(members, "members"), _weight()
     grids = members.groupBy("cell").agg(
         F.bool_or("probes").alias("is_open"),
         parts_for(F.sum(F.when(F.col("probes"), weight)), tile_size).alias("height"),
