@@ -62,8 +62,9 @@ class PlainKatz:
         return left * self.probability(context[1:], token) / unseen
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_every_token_scores_as_in_the_textbook_recursion(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 1024), (2, 1024), (2, 2), (4, 1024)])
+def test_every_token_scores_as_in_the_textbook_recursion(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr("tillbook.llm.packed.FAN_OUT", fan_out)
     rows = [*TRAINING[-12:], (300, chain_text(300)), (301, "always W0 unheard of the same"), (None, "W0")]
     KatzModel.train(corpus(spark, TRAINING), str(tmp_path), order, ngrams_per_shard=1000)
     scored = KatzModel.read(spark, str(tmp_path)).score(corpus(spark, rows), per_token=True)

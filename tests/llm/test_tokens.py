@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
 from tillbook.llm.arrays import HashIndex, bounds_of, constants, hash_spans, hash_windows
-from tillbook.llm.packed import dealt, entries_of
+from tillbook.llm.packed import Hop, entries_of
 from tillbook.llm.tokens import split_terms, split_words
 
 TEXTS = st.lists(st.none() | st.text("aAbBéÉ \t\n\x0b\x0c\r\x00\x1c 𝄞", max_size=40), max_size=8)
@@ -46,6 +46,6 @@ def test_an_index_finds_its_hashes_and_no_others():
 
 def test_keys_too_wide_for_one_long_are_summed_and_packed_without_loss():
     keys = np.array([[2**60, 5, 2**60, 5], [2**61, 2**61, 2**61, 0], [2**40, 1, 2**40, 1]])
-    rows = pa.table(dealt((keys, np.array([[1, 2, 4, 0.1]])), shards=2)).to_pylist()
+    rows = pa.table(Hop.first(2).deal((keys, np.array([[1, 2, 4, 0.1]])))).to_pylist()
     found = {tuple(key): value for row in rows for key, (value,) in zip(*(part.T for part in entries_of(row)))}
     assert found == {(2**60, 2**61, 2**40): 5, (5, 2**61, 1): 2, (5, 0, 1): 0.1}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import packed
 from tillbook.llm.arrays import as_lists, places, sum_runs
 from tillbook.llm.corpus import keyed
-from tillbook.llm.packed import Block, Entries, PackedTable, dealt, entries_of, pack, store_blocks, unpack
+from tillbook.llm.packed import Block, Entries, Hop, PackedTable, entries_of, pack, store_blocks, unpack
 from tillbook.llm.tasks import BATCH_BYTES, Columns, map_rows, map_texts
 from tillbook.llm.tokens import split_words
 from tillbook.sources import files
@@ -217,7 +217,7 @@ def _numbered(blocks: DataFrame, vocabulary: PackedTable) -> DataFrame:
 def _count_ngrams(docs: DataFrame, vocabulary_path: str, path: str, order: int, ngrams_per_shard: int) -> PackedTable:
     def count_words(block: Block) -> Columns:
         text = _Text.of(block)
-        return dealt((text.words[np.newaxis], np.bincount(text.tokens)[np.newaxis]), shards)
+        return hop.deal((text.words[np.newaxis], np.bincount(text.tokens)[np.newaxis]))
 
     def number_words(shard: int, entries: Entries) -> np.ndarray:
         """The shards take turns, so frequent words get small numbers without a global sort."""
@@ -230,12 +230,13 @@ def _count_ngrams(docs: DataFrame, vocabulary_path: str, path: str, order: int,
         values = np.zeros((len(_VALUES), keys.shape[1]))
         values[_COUNT] = 1
         values[_COUNT, : len(text.words)] = np.bincount(text.tokens)
-        return dealt((keys, values), shards)
+        return hop.deal((keys, values))
 
     with scratch_scope():
         blocks = _stored_blocks(docs)
         tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         shards = max(_MIN_SHARDS, math.ceil(tokens * max(order - 1, 1) / ngrams_per_shard))
+        hop = Hop.first(shards)
         words = map_rows(blocks, count_words, packed.SCHEMA)
         vocabulary = PackedTable.summing(words, shards, number_words).store(vocabulary_path)
         ngrams = map_rows(_numbered(blocks, vocabulary), count_ngrams, packed.SCHEMA)
@@ -262,7 +263,7 @@ def _summarise(ngrams: PackedTable, order: int) -> Summary:
 
 def _with_backoff(ngrams: PackedTable, summary: Summary, length: int) -> PackedTable:
     """Give the contexts of the n-grams of one length their values. Shorter contexts must have theirs."""
-    order = summary.order
+    order, hop = summary.order, Hop.first(summary.shards)
 
     def followers(row: Block) -> Entries:
         keys, values = entries_of(row)
@@ -283,7 +284,7 @@ def _with_backoff(ngrams: PackedTable, summary: Summary, length: int) -> PackedT
         else:
             covered = (shorter - summary.freed_from(shorter, length - 1)) / contexts[_DENOMINATOR]
         values = np.array([np.zeros(len(counts)), summary.freed_from(counts, length), covered])
-        return dealt((_filled(keys[:-1], order), values), summary.shards)
+        return hop.deal((_filled(keys[:-1], order), values))
 
     def normalise(_: int, entries: Entries) -> np.ndarray:
         keys, values = entries

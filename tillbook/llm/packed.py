@@ -3,10 +3,14 @@
 A Spark row holds a compressed matrix of keys and one of values, which takes a few bytes a key where a row of
 its own would take dozens. Every task sums or deduplicates its keys before it sends them, so a key that fills
 a third of the input weighs no more in its shard than any other key that all tasks have.
+
+Divided among very many shards, a task's keys would be too few to pack. They then travel by way of relays, each of
+which pools the keys of many senders for a range of shards and divides them further.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
@@ -16,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import hash_columns
-from tillbook.llm.corpus import releasing_shuffles
+from tillbook.llm.corpus import part_of, releasing_shuffles
 from tillbook.llm.tasks import Columns, map_cogroups, map_groups, map_rows
+from tillbook.sources.scratch import scratch_folder
 
 Block = dict[str, Any]
 # Keys (64-bit integers) and values (doubles), each a matrix with one column per entry.
@@ -25,6 +30,11 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 SCHEMA = "shard int, keys binary, values binary"
 
+# The most parts into which a task divides its keys.
+FAN_OUT = 1024
+
+_ANSWER_SCHEMA = "block long, shard int, found binary"
+
 # Parquet's defaults would buffer a hundred such rows and copy them into dictionaries.
 _LARGE_ROW_OPTIONS = {
     "compression": "none",
@@ -59,15 +69,40 @@ def entries_of(row: Block) -> Entries:
     return _unpack_keys(row["keys"]), unpack(row["values"], np.float64)
 
 
-def dealt(entries: Entries, shards: int) -> Columns:
-    """Entries summed by key and divided among the shards, as rows for `PackedTable.summing`."""
-    keys, values = _summed(entries)
-    parts = _by_shard(keys, shards)
-    return {
-        "shard": list(parts),
-        "keys": [_pack_keys(keys.take(part, axis=1)) for part in parts.values()],
-        "values": [pack(values.take(part, axis=1)) for part in parts.values()],
-    }
+@dataclass(frozen=True)
+class Hop:
+    """One leg of the keys' way to their shards: to ranges of `span` shards, each named by its first."""
+
+    shards: int
+    span: int
+
+    @classmethod
+    def first(cls, shards: int) -> Self:
+        span = 1
+        while shards > span * FAN_OUT:
+            span *= FAN_OUT
+        return cls(shards, span)
+
+    def following(self) -> Self:
+        return replace(self, span=self.span // FAN_OUT)
+
+    def divide(self, keys: np.ndarray) -> dict[int, np.ndarray]:
+        """The positions of each range's keys, ascending."""
+        shards = hash_columns(keys.view(np.uint64)) % self.shards
+        ranges = (shards // self.span * self.span).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(ranges, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1)
+        return {int(ranges[part[0]]): part for part in parts if len(part)}
+
+    def deal(self, entries: Entries) -> Columns:
+        """Entries summed by key and divided. From the `first` hop, these are rows for `PackedTable.summing`."""
+        keys, values = _summed(entries)
+        parts = self.divide(keys)
+        return {
+            "shard": list(parts),
+            "keys": [_pack_keys(keys.take(part, axis=1)) for part in parts.values()],
+            "values": [pack(values.take(part, axis=1)) for part in parts.values()],
+        }
 
 
 @dataclass(frozen=True)
@@ -79,16 +114,20 @@ class PackedTable:
 
     @classmethod
     def summing(cls, parts: DataFrame, shards: int, finish: Callable[[int, Entries], np.ndarray] | None = None) -> Self:
-        """Add up `dealt` rows by key. `finish` may turn a shard's sums into the values that are kept."""
+        """Add up dealt rows by key. `finish` may turn a shard's sums into the values that are kept."""
 
         def add_up(group: pa.Table) -> Columns:
-            # A fixed order makes the sums of fractions repeatable.
-            pieces = sorted(group.to_pylist(), key=lambda piece: (piece["keys"], piece["values"]))
-            shard = pieces[0]["shard"]
-            keys, values = _summed(tuple(map(np.hstack, zip(*map(entries_of, pieces)))))
+            shard, (keys, values) = group["shard"][0].as_py(), _summed(_pooled(group))
             kept = finish(shard, (keys, values)) if finish else values
             return {"shard": [shard], "keys": [_pack_keys(keys)], "values": [pack(kept)]}
 
+        def pass_on(onward: Hop, group: pa.Table) -> Columns:
+            return onward.deal(_pooled(group))
+
+        hop = Hop.first(shards)
+        while hop.span > 1:
+            relayed, hop = parts.withColumn("relay", part_of(F.lit(hop.span), "keys", "values")), hop.following()
+            parts = map_groups(relayed, ["shard", "relay"], partial(pass_on, hop), SCHEMA)
         return cls(map_groups(parts, ["shard"], add_up, SCHEMA), shards)
 
     @classmethod
@@ -109,6 +148,7 @@ class PackedTable:
         finish: Callable[[Block, np.ndarray], Columns],
         schema: str,
         value_count: int,
+        hop: Hop | None = None,
     ) -> DataFrame:
         """Join the table to the keys of each block, and make rows from the block and their values.
 
@@ -118,41 +158,75 @@ class PackedTable:
             finish: Gets a block and the values of its keys, in their order; zeros for an absent key.
             schema: What `finish` returns.
             value_count: How many values the table has for a key.
+            hop: Where the blocks are relays, the next leg of the way.
         """
-        shards = self.shards
+        hop = hop or Hop.first(self.shards)
 
         def ask(block: Block) -> Columns:
             keys, _ = _distinct(keys_of(block))
-            parts = _by_shard(keys, shards)
+            parts = hop.divide(keys)
             asked = [_pack_keys(keys.take(part, axis=1)) for part in parts.values()]
             return {"shard": list(parts), "block": [block["block"]] * len(parts), "asked": asked}
 
-        def answer(questions: pa.Table, stored: pa.Table) -> Columns:
-            if not (len(questions) and len(stored)):
-                return {"block": [], "shard": [], "found": []}
-            asked = [_unpack_keys(keys) for keys in questions["asked"].to_pylist()]
-            keys, values = entries_of(stored.to_pylist()[0])
-            known, *wanted = _codes(keys, *asked)
-            found = []
-            for codes in wanted:
-                nearest = np.searchsorted(known, codes).clip(max=len(known) - 1)
-                found.append(pack(np.where(known[nearest] == codes, values.take(nearest, axis=1), 0)))
-            return {"block": questions["block"], "shard": questions["shard"], "found": found}
-
         def gather(own: pa.Table, answers: pa.Table) -> Columns:
             (block,) = own.to_pylist()
             keys, inverse = _distinct(keys_of(block))
-            parts = _by_shard(keys, shards)
+            parts = hop.divide(keys)
             values = np.zeros((value_count, keys.shape[1]))
             for shard, found in zip(answers["shard"].to_pylist(), answers["found"].to_pylist()):
                 values[:, parts[shard]] = unpack(found, np.float64)
             return finish(block, values.take(inverse, axis=1))
 
         questions = map_rows(blocks, ask, "shard int, block long, asked binary")
-        answers = map_cogroups(questions, self.rows, ["shard"], answer, "block long, shard int, found binary")
+        if hop.span == 1:
+            answers = map_cogroups(questions, self.rows, ["shard"], _answer, _ANSWER_SCHEMA)
+        else:
+            relays = _relays(questions, hop)
+            answers = self.look_up(relays, _pooled_questions, _hand_back, _ANSWER_SCHEMA, value_count, hop.following())
         return map_cogroups(blocks, answers, ["block"], gather, schema)
 
 
+def _answer(questions: pa.Table, stored: pa.Table) -> Columns:
+    if not (len(questions) and len(stored)):
+        return {"block": [], "shard": [], "found": []}
+    keys, values = entries_of(stored.to_pylist()[0])
+    known, *wanted = _codes(keys, *map(_unpack_keys, questions["asked"].to_pylist()))
+    found = []
+    for codes in wanted:
+        nearest = np.searchsorted(known, codes).clip(max=len(known) - 1)
+        found.append(pack(np.where(known[nearest] == codes, values.take(nearest, axis=1), 0)))
+    return {"block": questions["block"], "shard": questions["shard"], "found": found}
+
+
+def _relays(questions: DataFrame, hop: Hop) -> DataFrame:
+    """Blocks that each ask on behalf of many others. A range gets as many as it has shards."""
+    pooled = questions.groupBy("shard", part_of(F.lit(hop.span), "block").alias("relay"))
+    relays = pooled.agg(F.collect_list(F.struct("block", "asked")).alias("questions"))
+    path = f"{scratch_folder(questions.sparkSession, 'relays')}/blocks"
+    return store_blocks(relays.withColumn("block", F.monotonically_increasing_id()), path)
+
+
+def _pooled_questions(relay: Block) -> np.ndarray:
+    return np.hstack([_unpack_keys(question["asked"]) for question in relay["questions"]])
+
+
+def _hand_back(relay: Block, values: np.ndarray) -> Columns:
+    questions = relay["questions"]
+    ends = np.cumsum([unpack(question["asked"]).shape[1] for question in questions])
+    return {
+        "block": [question["block"] for question in questions],
+        "shard": [relay["shard"]] * len(questions),
+        "found": list(map(pack, np.hsplit(values, ends[:-1]))),
+    }
+
+
+def _pooled(group: pa.Table) -> Entries:
+    # A fixed order makes the sums of fractions repeatable.
+    pieces = sorted(group.to_pylist(), key=lambda piece: (piece["keys"], piece["values"]))
+    keys, values = zip(*map(entries_of, pieces))
+    return np.hstack(keys), np.hstack(values)
+
+
 def _pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys, with the first part of each as its difference from the one before."""
     return pack(np.vstack([np.diff(keys[0], prepend=0), keys[1:]]))
@@ -188,11 +262,3 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _summed(entries: Entries) -> Entries:
     keys, inverse = _distinct(entries[0])
     return keys, np.array([np.bincount(inverse, values, keys.shape[1]) for values in entries[1]], np.float64)
-
-
-def _by_shard(keys: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """The positions of each shard's keys, ascending."""
-    owners = (hash_columns(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(owners[order])) + 1)
-    return {int(owners[part[0]]): part for part in parts if len(part)}
