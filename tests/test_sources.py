@@ -154,8 +154,4 @@ def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    assert scratch.scratch_folder(spark, "test").startswith(scratch.shared_folder(spark))
-    assert scratch.shared_folder(spark) in (
-        spark.conf.get(scratch.SHARED_FOLDER_SETTING, None),
-        spark.sparkContext.getCheckpointDir(),
-    )
+    assert scratch.scratch_folder(spark, "test").startswith(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
