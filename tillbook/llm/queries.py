@@ -50,7 +50,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard, balanced by bytes, with its `slot` (its position there) and a checksum of its text."""
     docs = with_sizes(read_table(spark, folder, "documents"))
-    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     records = staged(docs.select("doc_id", "size", "text_hash", checksum), "records")
     slot_map = stored_slot_map(records)
     return slot_map.arrange(records).select(
