@@ -50,9 +50,9 @@ def test_store_forecasts_beat_each_stores_mean(spark, source_dir, exactly):
 
 def test_store_forecasts_learn_weekdays_and_ignore_later_days(spark):
     days = [FORECAST_FROM + timedelta(offset) for offset in range(-28, 3)]
-    rows = [(101, f"{day} 09:00", 10**12 if day >= FORECAST_FROM else 10**4 * (day.weekday() + 1)) for day in days]
+    rows = [(101, f"{day} 09:00", 10**8 if day >= FORECAST_FROM else day.weekday() + 1) for day in days]
     rows += [(102, "09:00", -5), (103, "09:00", 0), (104, "09:00", None)]
-    sold = frame(spark, "localid long, opendate timestamp_ntz, scanned long", rows)
+    sold = frame(spark, "localid long, opendate timestamp_ntz, scanned decimal(19,4)", rows)
     forecasts = forecast_store_sales(sold, FORECAST_FROM, days=7)
     assert values(forecasts.where("localid = 101"), "forecast") == [(weekday,) for weekday in range(1, 8)]
     assert set(values(forecasts.where("localid > 101"), "localid", "forecast")) == {(102, 0), (103, 0)}
