@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import constants, extend_hash, hash_columns, hash_spans, places
-from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged, staged_counting
+from tillbook.llm.corpus import KEY, KEY_SCHEMA, keyed, staged
 from tillbook.llm.tasks import Columns, map_texts
 from tillbook.llm.tokens import utf8_bytes
+from tillbook.operators.relational import never_broadcast
 
 # A cut beats this many positions on each side, which makes chunks of about twice as many bytes.
 CUT_RADIUS = 16
@@ -43,8 +44,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame
     schema = f"{KEY_SCHEMA}, digest long, start int, end int, is_echo boolean"
     chunks = staged(map_texts(keyed(docs).drop("doc_id"), partial(_digests, min_bytes), schema), "chunks")
     owners = chunks.groupBy("digest").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
-    owners, count = staged_counting(owners.where("owner < last").drop("last"), "owners")
-    repeats = chunks.join(broadcast_if_few(owners, count), "digest", "left").where("is_echo OR owner IS NOT NULL")
+    owners = staged(owners.where("owner < last").drop("last"), "owners")
+    repeats = chunks.join(never_broadcast(owners), "digest", "left").where("is_echo OR owner IS NOT NULL")
     repeat = F.expr("struct(start, end, owner IS NOT NULL AS is_shared, is_echo OR owner < doc AS is_later)")
     repeats = staged(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set(repeat)).alias("repeats")), "repeats")
     return map_texts(
