@@ -42,10 +42,17 @@ def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
     """
     segments = max_edits + 1
 
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        indexed = (length - shorter_by).cast("long")
-        start, end = (F.floor(indexed * edge / segments).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(indexed, F.lit(segment), F.substr(text, start + shift + 1, end - start))
+    def edge(shorter_by: int, segment: int) -> Column:
+        return ((length - shorter_by).cast("long") * segment / segments).cast("int")
+
+    # Spark finds a character by walking from the string's start, so each segment is cut from a nearby tail.
+    tail_starts = [F.greatest(edge(max_edits, segment) - segment, F.lit(0)) for segment in range(segments)]
+
+    def key(tails: Column, shorter_by: int, segment: int, shift: int) -> Column:
+        start = edge(shorter_by, segment)
+        size = edge(shorter_by, segment + 1) - start if segment < max_edits else None
+        cut = F.substr(tails[segment], start + shift + 1 - tail_starts[segment], size)
+        return F.xxhash64(length - shorter_by, F.lit(segment), cut)
 
     own = [(0, segment, 0) for segment in range(segments)]
     probes = [
@@ -55,7 +62,8 @@ def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment and (shorter_by, segment, shift) not in own
     ]
-    return F.array(*(key(*choice) for choice in own + probes))
+    all_tails = F.array(*(F.substr(text, start + 1) for start in tail_starts))
+    return let(all_tails, lambda tails: F.array(*(key(tails, *choice) for choice in own + probes)))
 
 
 def projection_keys(text: Column, max_edits: int) -> Column:
