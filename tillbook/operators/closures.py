@@ -11,7 +11,7 @@ from tillbook.functions.clock import day_of, within_days
 from tillbook.functions.identifiers import closure_id
 from tillbook.functions.money import or_zero
 from tillbook.keys import CLOSURE, REGISTER
-from tillbook.operators.ordered import latest_before
+from tillbook.operators.ordered import scan_in_blocks
 from tillbook.parameters import RunParameters
 from tillbook.sources.schemas import LEDGER, WAREHOUSE_TABLES, conform
 
@@ -47,22 +47,24 @@ def closure_ranges(totals: DataFrame, first_day: date = date.min, last_day: date
     `opened`, to the closure's own counter; a missing counter is 0. Predecessors tied on `opened` give one
     closure each. Repeated records give one closure. A predecessor may have closed on any day, or never.
     """
-    counter = or_zero("ticketsequencenumber").alias("counter")
-    records = closing_records(totals).select(*REGISTER, "opened", "closed", counter, "znumber")
-    closed_in_range = records.where(within_days("closed", first_day, last_day)).distinct()
-    openings = records.select(*REGISTER, "opened", "counter").distinct()
+    counter = or_zero("ticketsequencenumber")
+    closing = F.struct("closed", counter.alias("ticketnumberclosed"), F.col("znumber").alias("z"))
+    # Records without an opening precede nothing, so they need not meet in one group.
+    apart = F.when(F.col("opened").isNull(), F.col("closed"))
+    openings = (
+        closing_records(totals)
+        .groupBy(*REGISTER, "opened", apart.alias("apart"))
+        .agg(F.collect_set(closing).alias("closings"))
+    )
+    opening = F.struct("opened", F.array_distinct("closings.ticketnumberclosed").alias("counters"))
+    value = F.when(F.col("opened").isNotNull(), opening)
     return (
-        latest_before(closed_in_range, openings, REGISTER, "opened", "previous_opened")
-        .join(openings.toDF(*REGISTER, "previous_opened", "previous_counter"), [*REGISTER, "previous_opened"], "left")
-        .select(
-            closure_id().alias("id"),
-            *REGISTER,
-            "opened",
-            "closed",
-            or_zero("previous_counter").alias("ticketnumberopened"),
-            F.col("counter").alias("ticketnumberclosed"),
-            F.col("znumber").alias("z"),
-        )
+        scan_in_blocks(openings, REGISTER, order=["opened"], block=day_of("opened"), value=value, aggregate=F.max)
+        .select(*REGISTER, "opened", "preceding.counters", F.inline("closings"))
+        .where(within_days("closed", first_day, last_day))
+        .withColumn("previous", F.explode_outer("counters"))
+        .withColumns({"id": closure_id(), "ticketnumberopened": or_zero("previous")})
+        .select(*CLOSURE)
     )
 
 
