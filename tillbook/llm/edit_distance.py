@@ -1,20 +1,16 @@
 """Column expressions for finding strings within a few edits of each other."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.llm.corpus import let
+
 # A band of twice as many diagonals and one more must fit a long, with room for a carry.
 MAX_EDITS = 30
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often and in whatever loop `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     """The Levenshtein distance in characters, or `max_edits + 1` if it is greater; null if a string is null.
 

@@ -11,9 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import KEY, broadcast_if_few, every_part, keyed, part_of, parts_for, staged, staged_counting
-from tillbook.llm.edit_distance import MAX_EDITS, bounded_edit_distance, let, projection_keys, segment_keys
-from tillbook.llm.tokens import WHITE_SPACE
+from tillbook.llm.corpus import (
+    KEY,
+    WHITE_SPACE,
+    broadcast_if_few,
+    every_part,
+    keyed,
+    let,
+    part_of,
+    parts_for,
+    staged,
+    staged_counting,
+)
+from tillbook.llm.edit_distance import MAX_EDITS, bounded_edit_distance, projection_keys, segment_keys
 from tillbook.operators.relational import allowing_skew_split
 
 

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import constants, hash_columns, mix, owners_of, places
-from tillbook.llm.corpus import KEY, KEY_SCHEMA, keyed, staged, whole_row
-from tillbook.llm.edit_distance import let
+from tillbook.llm.corpus import KEY, KEY_SCHEMA, WHITE_SPACE, keyed, let, staged, whole_row
 from tillbook.llm.tasks import Columns, columns_of, map_batches, map_texts
-from tillbook.llm.tokens import WHITE_SPACE, split_words
+from tillbook.llm.tokens import split_words
 from tillbook.operators.ordered import scan_in_blocks
 from tillbook.operators.relational import join_nulls_equal
 
@@ -34,6 +33,9 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 _FEISTEL_ROUNDS = 6
 # A source's documents are laid out in two to the power of this many stretches, each by one task.
 _STRETCH_BITS = 10
+# What identifies a row of the layout, and what leads back from it to the corpus.
+_PLACE = ["source_number", "offset", "size"]
+_OWNER = [*KEY, "source"]
 
 
 @dataclass(frozen=True)
@@ -240,11 +242,6 @@ def permute(indexes: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nda
     return values.view(np.int64)
 
 
-# What identifies a row of the layout, and what leads back from it to the corpus.
-_PLACE = ["source_number", "offset", "size"]
-_OWNER = [*KEY, "source"]
-
-
 def _with_source(docs: DataFrame, *more: Column) -> DataFrame:
     return keyed(docs, F.col("source").cast("string").alias("source"), *more)
 

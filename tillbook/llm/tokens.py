@@ -11,9 +11,6 @@ import pyarrow.compute as pc
 
 from tillbook.llm.arrays import bounds_of, hash_spans
 
-# The white space that separates words, as the inside of a regular expression's character class.
-WHITE_SPACE = r"\x20\x09-\x0D"
-
 SEPARATOR, LETTER, DIGIT, SYMBOL = range(4)
 
 # Kana and the unified ideographs, which are written without spaces.
@@ -65,7 +62,7 @@ def decoded(texts: pa.Array) -> list[str]:
 
 
 def split_words(texts: pa.Array) -> Tokens:
-    """The runs between `WHITE_SPACE`, with A to Z in lower case."""
+    """The runs between ASCII white space, with A to Z in lower case."""
     data, bounds = utf8_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
     is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
     edges = np.flatnonzero(np.diff(is_space, prepend=True))
