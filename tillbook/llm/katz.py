@@ -10,7 +10,6 @@ the context's probabilities sum to exactly 1. Two rules keep every probability a
 """
 
 import json
-import math
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
@@ -33,7 +32,6 @@ from tillbook.sources.scratch import scratch_folder, scratch_scope
 MAX_DISCOUNTED_COUNT = 5
 
 _BLOCK_BYTES = BATCH_BYTES // 2
-_MIN_SHARDS = 8
 _END_HASH = 0
 
 # An n-gram's key is its token numbers, filled up on the left to the model's order.
@@ -83,7 +81,7 @@ class KatzModel:
     ngrams: PackedTable
 
     @classmethod
-    def train(cls, docs: DataFrame, folder: str, order: int = 2, ngrams_per_shard: int = 1_000_000) -> Self:
+    def train(cls, docs: DataFrame, folder: str, order: int = 2, ngrams_per_shard: int = packed.KEYS_PER_SHARD) -> Self:
         """Count all n-grams of up to `order` tokens, none pruned, and store the model in a new folder.
 
         Repeated rows count each time. A model of no documents gives every token the probability 1.
@@ -183,7 +181,7 @@ def _lengths(keys: np.ndarray) -> np.ndarray:
 
 
 def _stored_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents whose `words` are hashes. Storing them fixes their contents and numbers."""
+    """Blocks of documents whose `words` are hashes."""
 
     def to_block(batch: pa.RecordBatch) -> Columns:
         split = split_words(batch["text"])
@@ -200,8 +198,7 @@ def _stored_blocks(docs: DataFrame) -> DataFrame:
         }
 
     blocks = map_texts(keyed(docs).select("doc_id", "text"), to_block, _BLOCK_SCHEMA, _BLOCK_BYTES)
-    path = f"{scratch_folder(docs.sparkSession, 'words')}/blocks"
-    return store_blocks(blocks.withColumn("block", F.monotonically_increasing_id()), path)
+    return packed.numbered_blocks(blocks, "words")
 
 
 def _numbered(blocks: DataFrame, vocabulary: PackedTable) -> DataFrame:
@@ -235,7 +232,7 @@ def _count_ngrams(docs: DataFrame, vocabulary_path: str, path: str, order: int,
     with scratch_scope():
         blocks = _stored_blocks(docs)
         tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-        shards = max(_MIN_SHARDS, math.ceil(tokens * max(order - 1, 1) / ngrams_per_shard))
+        shards = packed.shards_for(tokens * max(order - 1, 1), ngrams_per_shard)
         hop = Hop.first(shards)
         words = map_rows(blocks, count_words, packed.SCHEMA)
         vocabulary = PackedTable.summing(words, shards, number_words).store(vocabulary_path)

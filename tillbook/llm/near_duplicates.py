@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import setsketch
-from tillbook.llm.arrays import bounds_of, hash_spans, hash_windows, owners_of, places, sum_runs
+from tillbook.llm import packed, setsketch
+from tillbook.llm.arrays import bounds_of, hash_columns, hash_spans, hash_windows, places, sum_runs
 from tillbook.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -37,7 +37,8 @@ from tillbook.llm.corpus import (
     staged_counting,
     whole_row,
 )
-from tillbook.llm.tasks import Columns, columns_of, map_groups, map_texts
+from tillbook.llm.packed import Block, Hop, PackedTable, numbered_blocks, pack, shards_for, unpack
+from tillbook.llm.tasks import Columns, columns_of, map_groups, map_rows, map_texts
 from tillbook.llm.tokens import split_words
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.relational import allowing_skew_split, never_broadcast
@@ -49,6 +50,7 @@ _BAND_BYTES = 8
 # What a node adds to a tile besides its shingles, which bounds the number of short texts in one.
 _NODE_WEIGHT = 256
 _FIRST_VERIFIED = 8
+_BLOCK_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -207,35 +209,51 @@ def _neighbourhoods(followers: DataFrame, components: DataFrame) -> DataFrame:
 def _thinned(cells: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """The members that may match another component of their cell, and whether as the `smaller` of the two.
 
-    Only cells of several tiles are examined. Two sets with a similarity of t share the part t of the larger and
-    2t / (1 + t) of the smaller, and can share no shingle that only one component has.
+    Only cells that would need several rows of tiles are examined. Two sets with a similarity of t share the part t
+    of the larger and 2t / (1 + t) of the smaller, and can share no shingle that only one component has.
     """
-
-    def shingles_of(batch: pa.RecordBatch) -> Columns:
-        elements, sizes = shingle_sets(batch["text"], similarity.shingle_words)
-        return columns_of(batch.drop_columns("text").take(owners_of(sizes))) | {"shingle": elements.view(np.int64)}
-
-    is_mixed = F.min("component") != F.max("component")
-    crowded = cells.groupBy("cell").agg((is_mixed & (F.sum(_weight()) > tile_size)).alias("is_crowded"))
+    parts = cells.groupBy("cell", "component").agg(F.sum(_weight()).alias("weight"))
+    crowded = parts.groupBy("cell").agg((F.sum("weight") - F.max("weight") > tile_size).alias("is_crowded"))
     crowded, count = staged_counting(crowded.where("is_crowded"), "crowded")
     if not count:
         return cells.withColumn("smaller", F.lit(True))
     cells = cells.join(broadcast_if_few(crowded, count), "cell", "left")
     nodes = cells.where("is_crowded").groupBy("node").agg(F.min("component").alias("component"))
-    crowd = nodes.join(texts.select("node", "text"), "node")
-    shingles = map_texts(crowd, shingles_of, "node long, component long, shingle long")
-    common = shingles.groupBy("shingle").agg(is_mixed.alias("is_common")).where("is_common")
-    counts = shingles.join(allowing_skew_split(common), "shingle").groupBy("node").count()
+    counts = _shareable_shingles(nodes.join(texts.select("node", "text"), "node"), similarity)
     size, percent = F.col("n_shingles"), similarity.percent
-    shareable = F.when(F.col("is_crowded"), F.col("count")).otherwise(size)
+    shareable = F.when(F.col("is_crowded"), F.col("shareable")).otherwise(size)
     return (
         cells.join(counts, "node", "left")
         .where(100 * shareable >= percent * size)
         .withColumn("smaller", (100 + percent) * shareable >= 2 * percent * size)
-        .drop("is_crowded", "count")
+        .drop("is_crowded", "shareable")
     )
 
 
+def _shareable_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `node`, how many of its shingles are `shareable`: more frequent in the crowd than in its component."""
+
+    def to_block(batch: pa.RecordBatch) -> Columns:
+        elements, sizes = shingle_sets(batch["text"], similarity.shingle_words)
+        in_component = hash_columns([elements, np.repeat(batch["component"].to_numpy().view(np.uint64), sizes)])
+        keys = np.concatenate([elements, in_component]).view(np.int64)[np.newaxis]
+        return {"nodes": [batch["node"].to_numpy()], "sizes": [sizes], "key_count": [keys.size], "keys": [pack(keys)]}
+
+    def count(block: Block) -> Columns:
+        keys = unpack(block["keys"])
+        return hop.deal((keys, np.ones(keys.shape)))
+
+    def compare(block: Block, counts: np.ndarray) -> Columns:
+        in_crowd, in_component = np.split(counts[0], 2)
+        return {"node": block["nodes"], "shareable": sum_runs(in_crowd > in_component, np.array(block["sizes"]))}
+
+    schema = "nodes array<long>, sizes array<long>, key_count long, keys binary"
+    blocks = numbered_blocks(map_texts(crowd, to_block, schema, _BLOCK_BYTES), "shingles")
+    hop = Hop.first(shards_for(blocks.agg(F.sum("key_count")).first()[0]))
+    table = PackedTable.summing(map_rows(blocks, count, packed.SCHEMA), hop.shards)
+    return table.look_up(blocks, lambda block: unpack(block["keys"]), compare, "node long, shareable long", 1)
+
+
 def _with_probes(members: DataFrame) -> DataFrame:
     """Choose who probes. Any missing link has an end outside the cell's largest component, and a `smaller` end."""
     parts = members.groupBy("cell", "component").agg(F.count("*").alias("nodes"), F.count_if("smaller").alias("small"))

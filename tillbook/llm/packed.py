@@ -8,6 +8,7 @@ Divided among very many shards, a task's keys would be too few to pack. They the
 which pools the keys of many senders for a range of shards and divides them further.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -32,7 +33,9 @@ SCHEMA = "shard int, keys binary, values binary"
 
 # The most parts into which a task divides its keys.
 FAN_OUT = 1024
+KEYS_PER_SHARD = 1_000_000
 
+_MIN_SHARDS = 8
 _ANSWER_SCHEMA = "block long, shard int, found binary"
 
 # Parquet's defaults would buffer a hundred such rows and copy them into dictionaries.
@@ -64,6 +67,16 @@ def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
     return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
+def numbered_blocks(blocks: DataFrame, label: str) -> DataFrame:
+    """Give each row a unique `block`. Storing them in scratch space fixes their contents and numbers."""
+    path = f"{scratch_folder(blocks.sparkSession, label)}/blocks"
+    return store_blocks(blocks.withColumn("block", F.monotonically_increasing_id()), path)
+
+
+def shards_for(key_count: int, keys_per_shard: int = KEYS_PER_SHARD) -> int:
+    return max(_MIN_SHARDS, math.ceil(key_count / keys_per_shard))
+
+
 def entries_of(row: Block) -> Entries:
     """The contents of one of a table's rows."""
     return _unpack_keys(row["keys"]), unpack(row["values"], np.float64)
@@ -201,9 +214,7 @@ def _answer(questions: pa.Table, stored: pa.Table) -> Columns:
 def _relays(questions: DataFrame, hop: Hop) -> DataFrame:
     """Blocks that each ask on behalf of many others. A range gets as many as it has shards."""
     pooled = questions.groupBy("shard", part_of(F.lit(hop.span), "block").alias("relay"))
-    relays = pooled.agg(F.collect_list(F.struct("block", "asked")).alias("questions"))
-    path = f"{scratch_folder(questions.sparkSession, 'relays')}/blocks"
-    return store_blocks(relays.withColumn("block", F.monotonically_increasing_id()), path)
+    return numbered_blocks(pooled.agg(F.collect_list(F.struct("block", "asked")).alias("questions")), "relays")
 
 
 def _pooled_questions(relay: Block) -> np.ndarray:
