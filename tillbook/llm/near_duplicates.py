@@ -48,7 +48,7 @@ from tillbook.sources.scratch import materialize_observing
 _BAND_REGISTERS = 4
 _BAND_BYTES = 8
 # What a node adds to a tile besides its shingles, which bounds the number of short texts in one.
-_NODE_WEIGHT = 256
+_NODE_WEIGHT = 1024
 _FIRST_VERIFIED = 8
 _BLOCK_BYTES = 2**21
 
