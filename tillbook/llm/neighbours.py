@@ -30,6 +30,7 @@ MAX_PIVOTS = 1024
 
 _SAMPLE_PER_PIVOT = 16
 _REFINEMENTS = 4
+_CLASSES_PER_RANK = 4
 _SCORES_AT_ONCE = 2**21
 # Covers the rounding of distances on the unit sphere, so that no tie is pruned.
 _SLACK = 1e-6
@@ -179,14 +180,15 @@ def _plan(
     cells, counts, spreads = (column.to_numpy() for column in asked.columns)
     between = _distances(pivots[cells], pivots)
 
-    # The ids nearest to each pivot, one more than k because one may be the query's own.
-    by_id = candidates.groupBy("vec_id").agg(F.min(F.struct("cell", "distance")).alias("place")).select("place.*")
-    nearest = by_id.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("distance")))
-    witnesses = nearest.where(F.col("rank") <= k + 1).toArrow()
-    witness_cells, witness_distances = witnesses["cell"].to_numpy(), witnesses["distance"].to_numpy()
-    reach = np.full(len(cells), np.inf)
-    if len(witnesses) > k:
-        reach = spreads + [np.partition(row[witness_cells] + witness_distances, k)[k] for row in between]
+    # Each cell names its innermost candidate of each class of ids. Candidates of k + 1 classes are k + 1 different
+    # ids, one more than needed because one may be the query's own.
+    classes = _CLASSES_PER_RANK * (k + 1)
+    summary = candidates.groupBy("cell", part_of(F.lit(classes), "vec_id")).agg(F.min("distance"), F.max("distance"))
+    in_cell, in_class, nearest, furthest = (column.to_numpy() for column in summary.toArrow().columns)
+    innermost, radii = np.full((len(pivots), classes), np.inf), np.full(len(pivots), -np.inf)
+    innermost[in_cell, in_class] = nearest
+    np.maximum.at(radii, in_cell, furthest)
+    reach = spreads + [np.partition((row[:, np.newaxis] + innermost).min(axis=0), k)[k] for row in between]
     # A candidate at distance d from its pivot is at least `between - spread - d` from every query of a cell.
     least = between - (spreads + reach + _SLACK)[:, np.newaxis]
 
@@ -194,9 +196,6 @@ def _plan(
     parts = np.ceil(np.bincount(groups, counts) / partitioning.group_rows).astype(np.int32)
     needed = np.full((len(parts), len(pivots)), np.inf)
     np.minimum.at(needed, groups, least)
-    radii = np.full(len(pivots), -np.inf)
-    for cell, radius in candidates.groupBy("cell").max("distance").collect():
-        radii[cell] = radius
     takers, givers = np.nonzero(needed <= radii)
     return (
         pa.table({"cell": cells, "group": groups, "parts": parts[groups]}),
