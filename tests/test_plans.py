@@ -117,9 +117,9 @@ def test_a_prefilter_keeps_every_match_and_few_others_even_with_ten_keys_to_a_ro
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(sample, plan_of, large_cluster, monkeypatch):
-    assert "BroadcastExchange" in plan_of(Settlement.of(sample).payment_totals())
+    assert "BroadcastExchange" in plan_of(Settlement.of(sample).share().payment_totals())
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
-    assert "BroadcastExchange" not in plan_of(Settlement.of(sample).payment_totals())
+    assert "BroadcastExchange" not in plan_of(Settlement.of(sample).share().payment_totals())
 
 
 def test_an_incremental_run_gives_the_same_rows_when_its_days_overflow_the_prefilter(sample, monkeypatch):

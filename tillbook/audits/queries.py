@@ -43,7 +43,7 @@ def load_report_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def half_open_bounds_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales counted twice and the guides missed because closures share their boundary ticket number."""
-    return reconciliation.boundary_effects(Settlement.of_folder(spark, source_dir))
+    return reconciliation.boundary_effects(Settlement.of_folder(spark, source_dir).share())
 
 
 def corrected_closure_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def cancellation_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unsettled_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets that no closure holds, and so never reach the warehouse."""
-    settlement = Settlement.of_folder(spark, source_dir)
+    settlement = Settlement.of_folder(spark, source_dir).share()
     return tickets.unheld_tickets(settlement.tables.tickets, settlement.days)
 
 
@@ -104,7 +104,7 @@ def deposit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of ticket numbers missing inside a closure."""
-    return tickets.number_gaps(Settlement.of_folder(spark, source_dir).held_tickets)
+    return tickets.number_gaps(Settlement.of_folder(spark, source_dir).share().held_tickets)
 
 
 def reused_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ class Supplements:
         A booked ticket stays where it is, and a waiting one is tried again. The other two tables are derived from
         the bookings, so a run that stops halfway is completed by the next.
         """
+        settlement.share()
         with scratch_scope():
             sales = materialize(unheld_sales(settlement).join(self.booked.read(), TICKET, "left_anti"), "sales")
             placed = materialize(with_next_closure(sales, settlement.closures), "placed")

@@ -12,7 +12,7 @@ from tillbook.functions.money import mean3, or_zero, round3, split_net_first, sp
 from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, TICKET, TICKET_SECOND
 from tillbook.operators.facts import as_fact
 from tillbook.operators.relational import broadcast_if_small, never_broadcast, union_all
-from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale, with_scans
+from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale, times_copies, with_scans
 
 # What tells the lines of one item on a ticket apart, and what is summed for each.
 _LINE = ["opendate", "description", "unitamount", "measure"]
@@ -75,7 +75,7 @@ def attach_documents(lines: DataFrame, documents: DataFrame) -> DataFrame:
         lines.join(issued, TICKET_SECOND)
         # An equality would become part of the join's key, and cost the lines another shuffle.
         .where("opendate >= issued AND opendate <= issued")
-        .withColumns({name: F.expr(f"if(copies = 1, {name}, {name} * copies)") for name in _SUMS})
+        .withColumns({name: times_copies(name) for name in _SUMS})
         .drop("issued", "rounded")
     )
 

@@ -11,7 +11,7 @@ from tillbook.functions.money import split_tax_first
 from tillbook.keys import CLOSURE, TICKET
 from tillbook.operators.facts import as_fact
 from tillbook.operators.relational import broadcast_if_small, never_broadcast
-from tillbook.operators.tickets import has_key, is_deposit, is_fiscal, is_sale
+from tillbook.operators.tickets import has_key, is_deposit, is_fiscal, is_sale, times_copies
 
 
 def with_mode(
@@ -36,7 +36,7 @@ def closure_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
         .join(never_broadcast(documents.where(is_sale())), TICKET)
         .groupBy(*CLOSURE, *tender, "invoicetype")
-        .agg(F.sum(F.col("amount") * F.col("copies")).alias("grossamount"))
+        .agg(F.sum(times_copies("amount")).alias("grossamount"))
     )
 
 

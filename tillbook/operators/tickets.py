@@ -71,6 +71,11 @@ def sale_documents(tickets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def times_copies(amount: str) -> Column:
+    """An amount as often as its row counts. That is nearly always once, which needs no decimal arithmetic."""
+    return F.expr(f"if(copies = 1, {amount}, {amount} * copies)")
+
+
 def closure_days(closures: DataFrame, tickets: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
     """Each closure once for every `day` of its session on which it could hold one of `tickets`.
 

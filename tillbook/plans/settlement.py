@@ -42,7 +42,7 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Reach, SourceTables
 
 Step = Literal[
-    "documents", "deposit_tickets", "all_lines", "sale_lines", "paid", "guide_scans", "guide_items", "verdicts"
+    "days", "documents", "deposit_tickets", "all_lines", "sale_lines", "paid", "guide_scans", "guide_items", "verdicts"
 ]
 
 # A session that began more days before its closing day widens the scans of its own register only.
@@ -61,7 +61,8 @@ _MODULE_SOURCES = {
 class Settlement:
     """Lazy plans for every step and output of settling `closures`, without gates.
 
-    Only the closures and their days, which every plan starts from, are computed right away.
+    A single output is one plan, in which the closures are found while the large tables are being read. Before asking
+    for several, `share` the steps that they have in common.
     """
 
     def __init__(
@@ -69,8 +70,8 @@ class Settlement:
     ):
         self.tables = tables.extracted(sources_of(parameters.modules))
         self.parameters = parameters
-        self.days = materialize(closure_days(closures, self.tables.tickets, sessions), "days")
-        self.closures = self.days.where("is_first_day").select(*closures.columns)
+        self.closures = closures
+        self.days = closure_days(closures, self.tables.tickets, sessions)
         self._shared: set[Step] = set()
         self._sharing = {step: Lock() for step in get_args(Step)}
 
@@ -96,12 +97,12 @@ class Settlement:
         Scans are bounded by the closures' own sessions, which can begin before the run's first day. The
         closures are read twice, so pass a table or a materialized result.
         """
-        settlement = cls(tables.restricted(_reaches(closures, parameters)), closures, parameters)
+        settlement = cls(tables.restricted(_reaches(closures, parameters)), closures, parameters).share()
         settlement.tables = settlement.tables.mapped(partial(on_register_days, days=settlement.days), having=TICKET)
         return settlement
 
     def share(self, *steps: Step) -> Self:
-        """Compute these steps now, side by side, so that all outputs asked for later start from them."""
+        """Compute the closures and their days, and then these steps side by side, for all later outputs."""
 
         def compute(step: Step) -> None:
             with self._sharing[step]:
@@ -109,6 +110,8 @@ class Settlement:
                     setattr(self, step, materialize(getattr(self, step), step))
                     self._shared.add(step)
 
+        compute("days")
+        self.closures = self.days.where("is_first_day").select(*self.closures.columns)
         run_for_each(self.tables.spark, compute, steps)
         return self
 

@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more than the default hundred classes, and a backfill needs them again every month.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nothing is added to single sessions, and their class loaders slow down every compilation of a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A few megabytes of scans are hundreds of thousands of rows to sum, which is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
 }
 
