@@ -8,7 +8,7 @@ from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.sample import frame, ordered, values
 from tillbook.llm import corpus as shared
 from tillbook.llm import decontamination
-from tillbook.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from tillbook.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
 
 QUESTION = (
     "{0} walks {2} {4} to the market with {1} and then {5} rides home, while {6} runs for {3} {4} "
@@ -80,6 +80,26 @@ def test_odd_rows_are_kept_and_an_item_is_found_at_any_depth_but_not_across_docu
     assert kept.columns == docs.columns and values(kept, "doc_id", "text") == ordered(rows[:-3])
 
 
+def test_a_preamble_of_all_items_is_aligned_once_for_all_the_documents_that_quote_it(spark):
+    preamble = prose(1, 14)
+    items = [(number, f"{preamble} item {prose(100 + number, 20)}") for number in range(200)]
+    texts = {n: f"{prose(1000 + n, n % 50)} {preamble} text {prose(2000 + n, 9)}" for n in range(300)}
+    docs, questions = corpus(spark, texts | {300: planted(300, items[7][1])}), benchmark(spark, items)
+    hits, leaks = decontamination._search(docs, questions, Matching())
+    assert hits.select("pattern").distinct().count() == 2 and leaks.count() == 2 * len(items)
+    flags = values(flag_contaminated(docs, questions), "doc_id", "n_items", "matched_terms")
+    assert flags == [*((number, 200, 14) for number in texts), (300, 200, 35)]
+
+
+def test_the_same_windows_at_other_distances_are_aligned_separately(spark):
+    def story(first: str, filler: str, second: str) -> str:
+        return f"{prose(1, 4)} {first} {prose(2, 4)} {filler} {prose(3, 4)} {second} {prose(4, 4)}"
+
+    docs = corpus(spark, {1: story("Bob", "later", "Sue"), 2: story("Bob", "rather later", "Sue")})
+    leaks = find_leaks(docs, benchmark(spark, [(1, story("Tom", "meanwhile", "Tom"))]))
+    assert values(leaks, "doc_id", "matched_terms") == [(2, 18)]
+
+
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark):
     assert values(flag_contaminated(corpus(spark, {1: ORIGINAL}), benchmark(spark, []))) == [(1, False, 0, 0, 0, False)]
     assert flag_contaminated(corpus(spark, []), benchmark(spark, ITEMS)).isEmpty()

@@ -3,6 +3,9 @@
 Items and documents are reduced to `Templates`, and their windows are joined by hash. Windows that match at the
 same offset form an alignment. An alignment counts if it fills the item's slots consistently: what was one name
 is still one name, and different names stay different. Otherwise only its verbatim windows count.
+
+Documents with the same matching windows in the same arrangement share a `pattern`, which is aligned once. So a
+phrase that opens every item and stands in a third of the corpus meets each item once, not once a document.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,14 +15,15 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists, places
-from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged_counting, whole_row
+from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged, staged_counting, whole_row
 from tillbook.llm.tasks import Columns, columns_of, map_texts
 from tillbook.llm.templates import WORD, Templates
 from tillbook.llm.tokens import decoded
+from tillbook.operators.relational import allowing_skew_split
 
 # A Bloom filter of the items' windows keeps the documents' other windows out of the join. Each key sets three
 # bits of one long. Its size stops at 32 MB, beyond which it merely lets more through.
@@ -56,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     `reparameterised` says that a slot has another value than in the item. The benchmark has `item_id` and
     `text`. Its repeated rows count once, a null id is an id, and a null text matches nothing.
     """
-    return _leaks(docs, benchmark, matching).drop(*KEY)
+    hits, leaks = _search(docs, benchmark, matching)
+    return _by_document(hits, leaks).drop(*KEY)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -65,8 +70,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     `matched_terms` and `coverage` are the highest among those items, or 0, and `reparameterised` holds for any.
     """
     figures = {"matched_terms": 0, "coverage": 0.0, "reparameterised": False}
-    leaks = _leaks(docs, benchmark, matching).groupBy(*KEY)
-    found = leaks.agg(F.count("*").alias("n_items"), *(F.max(name).alias(name) for name in figures))
+    hits, leaks = _search(docs, benchmark, matching)
+    totals = leaks.groupBy("pattern").agg(F.count("*").alias("n_items"), *(F.max(name).alias(name) for name in figures))
+    found = _by_document(hits, totals).drop("doc_id")
     flagged = keyed(docs).drop("text").join(broadcast_if_few(*staged_counting(found, "leaks")), KEY, "left")
     contaminated = F.col("n_items").isNotNull().alias("contaminated")
     return flagged.select("doc_id", contaminated, "n_items", *figures).fillna({"n_items": 0, **figures})
@@ -74,37 +80,62 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that hold no item, unchanged."""
-    leaks = staged_counting(_leaks(docs, benchmark, matching).select(*KEY).distinct(), "leaks")
-    return keyed(docs, whole_row()).join(broadcast_if_few(*leaks), KEY, "left_anti").select("row.*")
+    hits, leaks = _search(docs, benchmark, matching)
+    found = staged_counting(_by_document(hits, leaks.select("pattern").distinct()).select(*KEY), "leaks")
+    return keyed(docs, whole_row()).join(broadcast_if_few(*found), KEY, "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The documents' `_hits`, and each of their patterns with each item that it holds."""
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, item long, item_terms int, is_slot array<boolean>, {_WINDOW_SCHEMA}"
     windows = map_texts(items.withColumn("item", F.xxhash64("text")), partial(_item_windows, matching), schema)
     windows, window_count = staged_counting(windows, "item-windows")
 
-    widths = [width for (width,) in windows.select(F.size("terms")).distinct().collect()] or [matching.window]
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows, window_count))
-    schema = f"{KEY_SCHEMA}, doc_id long, {_WINDOW_SCHEMA}"
-    likely = map_texts(keyed(docs), partial(_likely_windows, widths, bloom), schema)
-    found = likely.withColumnsRenamed({"position": "found_at", "terms": "found"})
-    matches = found.join(broadcast_if_few(windows, window_count * _WINDOW_ROW_WEIGHT), "key")
+    hits = staged(_hits(docs, windows, window_count, matching), "hits")
+    patterns = hits.select("pattern", "key", "found_at", "found").distinct()
+    matches = allowing_skew_split(patterns).join(broadcast_if_few(windows, window_count * _WINDOW_ROW_WEIGHT), "key")
 
-    pair = [*KEY, "doc_id", "item_id", "item", "item_terms"]
+    pair = ["pattern", "item_id", "item", "item_terms"]
     leaks = _alignments(matches, pair, matching).groupBy(*pair).agg(
         F.size(_union("covered")).alias("matched_terms"), F.bool_or("reparameterised").alias("reparameterised")
     )
-    return (
+    return hits, (
         leaks.withColumn("coverage", F.col("matched_terms") / F.col("item_terms"))
         .where((F.col("matched_terms") >= matching.min_terms) | (F.col("coverage") >= matching.min_coverage))
-        .select(*KEY, "doc_id", "item_id", "matched_terms", "coverage", "reparameterised")
+        .select("pattern", "item_id", "matched_terms", "coverage", "reparameterised")
+    )
+
+
+def _hits(docs: DataFrame, windows: DataFrame, window_count: int, matching: Matching) -> DataFrame:
+    """The documents' windows that some item has, each `found_at` so many terms after its document's first one.
+
+    A document's `pattern` is a digest of them all.
+    """
+    widths = [width for (width,) in windows.select(F.size("terms")).distinct().collect()] or [matching.window]
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows, window_count))
+    schema = f"{KEY_SCHEMA}, doc_id long, {_WINDOW_SCHEMA}"
+    likely = map_texts(keyed(docs), partial(_likely_windows, widths, bloom), schema)
+    keys = broadcast_if_few(allowing_skew_split(windows.select("key").distinct()), window_count)
+    in_document = Window.partitionBy(*KEY, "doc_id")
+    found_at = F.col("position") - F.min("position").over(in_document)
+    return (
+        likely.join(keys, "key", "left_semi")
+        .distinct()
+        .select(*KEY, "doc_id", "key", found_at.alias("found_at"), F.col("terms").alias("found"))
+        .withColumn("pattern", F.bit_xor(F.xxhash64("key", "found_at", "found")).over(in_document))
     )
 
 
+def _by_document(hits: DataFrame, findings: DataFrame) -> DataFrame:
+    """What was found for each `pattern`, for every document that has it."""
+    members = hits.where("found_at = 0").select(*KEY, "doc_id", "pattern").distinct()
+    return members.join(allowing_skew_split(findings), "pattern").drop("pattern")
+
+
 def _alignments(matches: DataFrame, pair: Sequence[str], matching: Matching) -> DataFrame:
-    """For each offset between a document and an item, the item's positions that count as `covered`."""
+    """For each offset between a pattern and an item, the item's positions that count as `covered`."""
     positions = F.sequence("position", F.col("position") + F.size("terms") - 1)
     fillings = F.filter(F.arrays_zip("is_slot", "terms", "found"), lambda term: term["is_slot"])
     aligned = matches.groupBy(*pair, F.col("found_at") - F.col("position")).agg(
