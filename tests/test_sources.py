@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -81,6 +82,15 @@ def test_a_database_returns_what_it_was_given_and_does_not_compare_text(spark, a
         assert stored.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
+def test_a_given_range_divides_a_database_read_and_loses_no_row_beyond_it(spark):
+    numbers = frame(spark, "ticketnumber long", [(number,) for number in (None, -5, 100, 149, 150, 199, 10**12)])
+    with embedded_database(spark) as database:
+        database.create("numbers", numbers)
+        stored = replace(database, connections=2, ranges={"ticketnumber": (100, 200)}).read("numbers", numbers.schema)
+        assert values(stored) == values(numbers)
+        assert values(stored.groupBy(F.spark_partition_id().alias("part")).count()) == [(0, 4), (1, 3)]
+
+
 def test_rows_that_a_retried_task_inserted_twice_fail_the_write(spark, awkward):
     with embedded_database(spark) as database:
         database.append("texts", awkward.limit(1), "run-1")

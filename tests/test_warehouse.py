@@ -273,5 +273,7 @@ class TestCommandLine:
         url = "jdbc:postgresql://example.invalid/pos"
         set_option("spark.tillbook.source.user", "reader")
         set_option("spark.tillbook.source.table.pos_totals", "pos.totals")
-        expected = JdbcStore(spark, url, {"user": "reader"}, {"pos_totals": "pos.totals"})
+        set_option("spark.tillbook.source.range.ticketnumber", "1, 9999")
+        ranges = {"ticketnumber": (1, 9999)}
+        expected = JdbcStore(spark, url, {"user": "reader"}, {"pos_totals": "pos.totals"}, ranges=ranges)
         assert cli.open_store(spark, "source", url) == expected

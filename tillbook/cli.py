@@ -48,7 +48,7 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
     """The store at a JDBC URL, at `catalog:<database>` or in a folder.
 
     Its options are the settings `spark.tillbook.<role>.*`, which keeps secrets off the command line: `buckets`
-    for a catalog, and for a database `table.<name>` and JDBC options such as `user` and `password`.
+    for a catalog, and for a database `table.<name>`, `range.<column>` and JDBC options such as `user` and `password`.
     """
     prefix = f"spark.tillbook.{role}."
     settings = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
@@ -57,8 +57,13 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
         return CatalogStore(spark, place.removeprefix("catalog:"), buckets=buckets)
     if not place.startswith("jdbc:"):
         return FileStore(spark, place)
-    table_names = {key.removeprefix("table."): settings.pop(key) for key in list(settings) if key.startswith("table.")}
-    return JdbcStore(spark, place, settings, table_names)
+
+    def take(group: str) -> dict[str, str]:
+        return {key.removeprefix(group): settings.pop(key) for key in list(settings) if key.startswith(group)}
+
+    table_names = take("table.")
+    ranges = {column: tuple(map(int, ends.split(","))) for column, ends in take("range.").items()}
+    return JdbcStore(spark, place, settings, table_names, ranges=ranges)
 
 
 def _load(arguments: Namespace) -> None:

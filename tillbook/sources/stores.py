@@ -163,6 +163,8 @@ class JdbcStore:
         options: Further options of Spark's JDBC source, such as `user` and `password`.
         table_names: The database's name, schema included, of each table that it calls differently.
         connections: The most connections that one read or write opens.
+        ranges: The usual least and greatest value of columns by which reads are divided, such as `ticketnumber`.
+            Without one, the database is asked for the extremes of the whole table. Rows beyond it are still read.
     """
 
     spark: SparkSession
@@ -170,6 +172,7 @@ class JdbcStore:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
     cheap_to_rescan: ClassVar[bool] = False
     has_views: ClassVar[bool] = True
@@ -248,7 +251,7 @@ class JdbcStore:
         if column is None or self.connections == 1:
             return {}
         extremes = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {self._name(table)}'
-        low, high = self._reader().load(query=extremes).first()
+        low, high = self.ranges.get(column.lower()) or self._reader().load(query=extremes).first()
         if low is None:
             return {}
         return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
