@@ -3,10 +3,12 @@
 The first pass judges each block alone, by its length and its shares of links and of stop words. The second
 gives the blocks that are too short to judge the label of their nearest judged neighbours.
 
-Where a page marks its article, the rules apply within it and give a block the benefit of the doubt.
+Within the article the rules give a block the benefit of the doubt. Where a page does not mark its article, the
+labels of the first pass show which element holds it.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -15,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.markup import TextBlock, Zone, text_blocks
+from tillbook.llm.markup import Outline, TextBlock, Zone, outline_of
 from tillbook.llm.tasks import Columns, columns_of, map_texts
 from tillbook.llm.tokens import decoded
 from tillbook.llm.wordlists import STOP_WORDS
 
+_WORD = re.compile(r"\w+")
 # The heading of a page's reader comments, in the languages of the stop words.
 _COMMENTS_HEADING = re.compile(
     r"\W*\d*\s*((readers?'? |user )?comments|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
@@ -44,7 +47,7 @@ class BlockRules:
         long_length: From this length, a block with many stop words is good.
         few_stop_words: Below this share of its words a block is not prose.
         many_stop_words: From this share it certainly is.
-        min_article_share: A marked part with less of the page's unlinked text is a teaser, not the article.
+        min_article_share: A marked part without a title and with less of the page's unlinked text is a teaser.
         stop_words: In lower case, for all languages of the pages.
     """
 
@@ -75,28 +78,31 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
-    blocks, is_marked = _article_blocks(text_blocks(page), rules)
-    labels = [judge_alone(block, rules, is_marked) for block in blocks]
-    end = _comments_start(blocks, labels, rules)
-    blocks, labels = blocks[:end], labels[:end]
-    if not is_marked and Label.GOOD not in labels and Label.NEARLY_GOOD in labels:
-        # A brief article has no long block to start from, so its longest prose stands in.
-        prose = (position for position, label in enumerate(labels) if label is Label.NEARLY_GOOD)
-        labels[max(prose, key=lambda position: len(blocks[position].text))] = Label.GOOD
-    return "\n\n".join(block.text for block, is_good in zip(blocks, judge_in_context(labels, is_marked)) if is_good)
+    """The article of one page.
+
+    A wrapper around the whole article may look like furniture, as a form or one of the class `sidebar-left` does.
+    So a page that has lost its title is read again, with the elements around that title taken for wrappers.
+    """
+    outline = outline_of(page)
+    texts = _kept_texts(outline, rules)
+    if outline.around_lost_title and not any(block.is_title for block in outline.blocks):
+        unwrapped = _kept_texts(outline_of(page, outline.around_lost_title), rules)
+        if len(unwrapped) > 1 and sum(map(len, unwrapped)) > 2 * sum(map(len, texts)) + rules.short_length:
+            texts = unwrapped
+    return "\n\n".join(texts)
 
 
 def judge_alone(block: TextBlock, rules: BlockRules, is_marked: bool) -> Label:
     """The first pass."""
     length = len(block.text)
-    if block.link_length > rules.max_link_density * length:
+    if _is_links(block, rules):
         return Label.BAD
     if not is_marked and ("©" in block.text or (block.link_length and length < rules.short_length)):
         return Label.BAD
     if length < rules.short_length:
         return Label.NEARLY_GOOD if block.is_heading else Label.SHORT
-    words = block.text.lower().split()
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    words = _WORD.findall(block.text.lower())
+    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density >= rules.many_stop_words and (is_marked or length >= rules.long_length):
         return Label.GOOD
     return Label.NEARLY_GOOD if is_marked or density >= rules.few_stop_words else Label.BAD
@@ -127,17 +133,76 @@ def judge_in_context(labels: Sequence[Label], is_marked: bool) -> list[bool]:
     return list(map(is_kept, labels, preceding(labels), reversed(list(preceding(labels[::-1])))))
 
 
-def _article_blocks(blocks: list[TextBlock], rules: BlockRules) -> tuple[list[TextBlock], bool]:
-    """The blocks of the most plainly marked part that can be the article, and whether there is such a part."""
+def _is_links(block: TextBlock, rules: BlockRules) -> bool:
+    return block.link_length > rules.max_link_density * len(block.text)
+
+
+def _kept_texts(outline: Outline, rules: BlockRules) -> list[str]:
+    positions, zone = _marked_positions(outline.blocks, rules)
+    is_marked = zone > Zone.UNMARKED
+    judged = {position: judge_alone(outline.blocks[position], rules, is_marked) for position in positions}
+    if zone < Zone.ARTICLE:
+        judged = _judge_by_place(outline, judged, rules, is_marked)
+    blocks, labels = [outline.blocks[position] for position in judged], list(judged.values())
+    end = _comments_start(blocks, labels, rules)
+    blocks, labels = blocks[:end], labels[:end]
+    if not is_marked and Label.GOOD not in labels and Label.NEARLY_GOOD in labels:
+        # A brief article has no long block to start from, so its longest prose stands in.
+        prose = (position for position, label in enumerate(labels) if label is Label.NEARLY_GOOD)
+        labels[max(prose, key=lambda position: len(blocks[position].text))] = Label.GOOD
+    return [block.text for block, is_good in zip(blocks, judge_in_context(labels, is_marked)) if is_good]
+
+
+def _marked_positions(blocks: Sequence[TextBlock], rules: BlockRules) -> tuple[Sequence[int], Zone]:
+    """The most plainly marked blocks that can be the article, and their zone.
 
-    def unlinked_length(part: list[TextBlock]) -> int:
-        return sum(len(block.text) - block.link_length for block in part)
+    Beside an article with a title and a body, those without a title are teasers or reader comments.
+    """
+
+    def unlinked_length(positions: Sequence[int]) -> int:
+        return sum(len(blocks[position].text) - blocks[position].link_length for position in positions)
 
+    page = range(len(blocks))
+    titled = {block.article for block in blocks if block.article and block.is_title}
+    marked = [position for position in page if blocks[position].article in titled]
+    if any(len(blocks[position].text) >= rules.short_length and not blocks[position].is_heading for position in marked):
+        return marked, Zone.ARTICLE
     for zone in (Zone.ARTICLE, Zone.CONTENT):
-        marked = [block for block in blocks if block.zone >= zone]
-        if marked and unlinked_length(marked) >= rules.min_article_share * unlinked_length(blocks):
-            return marked, True
-    return blocks, False
+        marked = [position for position in page if blocks[position].zone >= zone]
+        if marked and unlinked_length(marked) >= rules.min_article_share * unlinked_length(page):
+            return marked, zone
+    return page, Zone.UNMARKED
+
+
+def _judge_by_place(outline: Outline, labels: dict[int, Label], rules: BlockRules, is_marked: bool) -> dict[int, Label]:
+    """Revise the labels of the first pass, given by position, once they show where the article is.
+
+    Its body is the part that itself holds most text that is not bad, and is judged like a marked article. Outside
+    the smallest part with both the body and its title, only later sections under a heading can belong to it.
+    """
+    blocks, holders, lengths = outline.blocks, outline.holders(), Counter()
+    for position, label in labels.items():
+        if label is not Label.BAD:
+            lengths[holders[position]] += len(blocks[position].text)
+    if not lengths:
+        return labels
+    body = max(lengths, key=lengths.get)
+    inside = [position for position in body if position in labels]
+    longest = max(inside, key=lambda position: len(blocks[position].text))
+    titles = [position for position in labels if position <= longest and blocks[position].is_title]
+    revised = dict(labels)
+    if titles:
+        frame = next(part for part in outline.parts if titles[-1] in part and body[0] in part and body[-1] in part)
+        for position in labels:
+            holder = holders[position]
+            if position not in frame and not (holder.start >= frame.stop and blocks[holder.start].is_heading):
+                revised[position] = Label.BAD
+    # A part that runs from a menu or to a copyright line is a page without any structure.
+    is_whole_page = len(body) == len(blocks) or _is_links(blocks[body[0]], rules) or "©" in blocks[body[-1]].text
+    if is_marked or not is_whole_page:
+        kept = judge_in_context([judge_alone(blocks[position], rules, True) for position in inside], True)
+        revised |= {position: Label.GOOD if is_kept else Label.BAD for position, is_kept in zip(inside, kept)}
+    return revised
 
 
 def _comments_start(blocks: Sequence[TextBlock], labels: Sequence[Label], rules: BlockRules) -> int:

@@ -21,10 +21,46 @@ class Zone(IntEnum):
 
 @dataclass(frozen=True)
 class TextBlock:
+    """A run of text in the block `element`. Blocks of one marked article have the same `article` number."""
+
     text: str
     link_length: int
     zone: Zone
-    is_heading: bool
+    element: str
+    article: int
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element in _HEADINGS
+
+    @property
+    def is_title(self) -> bool:
+        return self.element == "h1" and not self.link_length
+
+
+@dataclass(frozen=True)
+class Outline:
+    """A page without its furniture.
+
+    Attributes:
+        blocks: In page order, with references decoded and white space made single.
+        parts: The positions of the blocks in each element that has several, inner ones first, and then in the page.
+        around_lost_title: The numbers of the elements around the last title that went with the furniture.
+    """
+
+    blocks: list[TextBlock]
+    parts: list[range]
+    around_lost_title: frozenset[int]
+
+    def holders(self) -> list[range]:
+        """The smallest part around each block."""
+        holders, waiting, seen = [range(0)] * len(self.blocks), [], 0
+        for part in self.parts:
+            waiting += range(seen, part.stop)
+            seen = part.stop
+            while waiting and waiting[-1] >= part.start:
+                holders[waiting.pop()] = part
+        return holders
 
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,6 +70,8 @@ _BLOCKS = _HEADINGS | frozenset(
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+# Those that can hold an article, a section of one, or a reader's comment.
+_CONTAINERS = frozenset("article center div form li main section td".split())
 # Elements without an end tag, and those whose end tag may be left out before the next of their kind.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIBLINGS = frozenset("dd dt li td th tr".split())
@@ -66,12 +104,12 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-def text_blocks(page: str) -> list[TextBlock]:
-    """The page's blocks in order, without its furniture, with references decoded and white space made single.
+def outline_of(page: str, wrappers: frozenset[int] = frozenset()) -> Outline:
+    """Read a page. One line break is white space, and two in a row end a block.
 
-    One line break is white space, and two in a row end a block.
+    The elements numbered in `wrappers` are not taken for furniture by their class or id, or for being a form.
     """
-    reader = _Reader()
+    reader = _Reader(wrappers)
     position = 0
     for token in _TOKEN.finditer(page):
         if token.start() > position:
@@ -82,8 +120,7 @@ def text_blocks(page: str) -> list[TextBlock]:
         elif token["name"]:
             reader.open(token["name"].lower(), token["attributes"])
     reader.add_text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 class _Element(NamedTuple):
@@ -92,12 +129,21 @@ class _Element(NamedTuple):
     in_link: bool
     # The innermost block element at or around it.
     block: str
+    # Counted in the order of the start tags.
+    number: int
+    # The number of the outermost article at or around it, or 0.
+    article: int
 
 
 class _Reader:
-    def __init__(self) -> None:
-        self.blocks: list[TextBlock] = []
-        self._stack = [_Element("", Zone.UNMARKED, False, "")]
+    def __init__(self, wrappers: frozenset[int]) -> None:
+        self._wrappers = wrappers
+        self._blocks: list[TextBlock] = []
+        self._parts: list[range] = []
+        self._stack = [_Element("", Zone.UNMARKED, False, "", 0, 0)]
+        # By the number of each element, that of its parent and the position of its first block.
+        self._parents, self._first_blocks = [0], [0]
+        self._lost_title = 0
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._owner: _Element | None = None
@@ -133,8 +179,15 @@ class _Reader:
         parent = self._stack[-1]
         in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
         block = name if name in _BLOCKS else parent.block
-        self._stack.append(_Element(name, _zone(name, attributes, parent.zone), in_link, block))
+        number = len(self._parents)
+        zone = _zone(name, attributes, parent.zone, number in self._wrappers)
+        article = (parent.article or number) if zone == Zone.ARTICLE else 0
+        self._stack.append(_Element(name, zone, in_link, block, number, article))
+        self._parents.append(parent.number)
+        self._first_blocks.append(len(self._blocks))
         self._open_counts[name] += 1
+        if name == "h1" and zone < Zone.UNMARKED:
+            self._lost_title = number
 
     def close(self, name: str) -> None:
         """Close the innermost such element, with whatever was left open inside it."""
@@ -142,17 +195,30 @@ class _Reader:
             self.end_block()
         remaining = self._open_counts[name] - 1
         while self._open_counts[name] > remaining >= 0:
-            self._open_counts[self._stack.pop().name] -= 1
+            element = self._stack.pop()
+            self._open_counts[element.name] -= 1
+            part = range(self._first_blocks[element.number], len(self._blocks))
+            if len(part) > 1 and element.name in _CONTAINERS:
+                self._parts.append(part)
 
     def end_block(self) -> None:
-        if self._owner:
+        if owner := self._owner:
             text = " ".join("".join(self._pieces).split())
-            self.blocks.append(TextBlock(text, self._link_length, self._owner.zone, self._owner.block in _HEADINGS))
+            self._blocks.append(TextBlock(text, self._link_length, owner.zone, owner.block, owner.article))
         self._pieces, self._owner, self._link_length = [], None, 0
 
+    def finish(self) -> Outline:
+        self.end_block()
+        while len(self._stack) > 1:
+            self.close(self._stack[-1].name)
+        around = [self._lost_title]
+        while around[-1]:
+            around.append(self._parents[around[-1]])
+        return Outline(self._blocks, [*self._parts, range(len(self._blocks))], frozenset(around[:-1]))
+
 
 @lru_cache(maxsize=1024)
-def _zone(name: str, source: str, around: Zone) -> Zone:
+def _zone(name: str, source: str, around: Zone, is_wrapper: bool) -> Zone:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
     role = attributes.get("role", "").lower()
     if name in ("html", "body"):
@@ -163,12 +229,12 @@ def _zone(name: str, source: str, around: Zone) -> Zone:
     if name == "main" or role == "main":
         return max(around, Zone.CONTENT)
     names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = set() if is_wrapper else {word.lower() for word in _NAME_WORD.findall(names)}
     is_page_header = (name == "header" or "header" in words) and around < Zone.CONTENT
     is_furniture = name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
     if around == Zone.FURNITURE or is_page_header or is_furniture:
         return Zone.FURNITURE
-    if name == "form":
+    if name == "form" and not is_wrapper:
         return Zone.FORM
     if name == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         return Zone.ARTICLE
