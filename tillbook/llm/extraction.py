@@ -9,9 +9,10 @@ labels of the first pass show which element holds it.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -142,7 +143,7 @@ def _kept_texts(outline: Outline, rules: BlockRules) -> list[str]:
     is_marked = zone > Zone.UNMARKED
     judged = {position: judge_alone(outline.blocks[position], rules, is_marked) for position in positions}
     if zone < Zone.ARTICLE:
-        judged = _judge_by_place(outline, judged, rules, is_marked)
+        judged = _judge_by_place(outline, judged, rules)
     blocks, labels = [outline.blocks[position] for position in judged], list(judged.values())
     end = _comments_start(blocks, labels, rules)
     blocks, labels = blocks[:end], labels[:end]
@@ -174,35 +175,61 @@ def _marked_positions(blocks: Sequence[TextBlock], rules: BlockRules) -> tuple[S
     return page, Zone.UNMARKED
 
 
-def _judge_by_place(outline: Outline, labels: dict[int, Label], rules: BlockRules, is_marked: bool) -> dict[int, Label]:
+def _judge_by_place(outline: Outline, labels: dict[int, Label], rules: BlockRules) -> dict[int, Label]:
     """Revise the labels of the first pass, given by position, once they show where the article is.
 
-    Its body is the part that itself holds most text that is not bad, and is judged like a marked article. Outside
-    the smallest part with both the body and its title, only later sections under a heading can belong to it.
+    Its body is the part that itself holds most text that is not bad, and its frame the smallest part with both that
+    body and its title. Outside the frame only later sections count. Inside, it is judged like a marked article.
     """
     blocks, holders, lengths = outline.blocks, outline.holders(), Counter()
+    comments = _thread_entries(blocks, holders, labels, rules)
+    labels = {position: label for position, label in labels.items() if holders[position] not in comments}
     for position, label in labels.items():
         if label is not Label.BAD:
             lengths[holders[position]] += len(blocks[position].text)
     if not lengths:
         return labels
-    body = max(lengths, key=lengths.get)
-    inside = [position for position in body if position in labels]
-    longest = max(inside, key=lambda position: len(blocks[position].text))
-    titles = [position for position in labels if position <= longest and blocks[position].is_title]
-    revised = dict(labels)
-    if titles:
-        frame = next(part for part in outline.parts if titles[-1] in part and body[0] in part and body[-1] in part)
-        for position in labels:
-            holder = holders[position]
-            if position not in frame and not (holder.start >= frame.stop and blocks[holder.start].is_heading):
-                revised[position] = Label.BAD
-    # A part that runs from a menu or to a copyright line is a page without any structure.
-    is_whole_page = len(body) == len(blocks) or _is_links(blocks[body[0]], rules) or "©" in blocks[body[-1]].text
-    if is_marked or not is_whole_page:
-        kept = judge_in_context([judge_alone(blocks[position], rules, True) for position in inside], True)
-        revised |= {position: Label.GOOD if is_kept else Label.BAD for position, is_kept in zip(inside, kept)}
-    return revised
+    frame = body = max(lengths, key=lengths.get)
+    longest = max(body, key=lambda position: len(blocks[position].text))
+    title = max((at for at in labels if at <= longest and blocks[at].is_title), default=body.start)
+    if blocks[title].is_heading:
+        frame = next(part for part in outline.parts if title in part and body[0] in part and body[-1] in part)
+        sections = {part for part in lengths if part.start >= frame.stop and blocks[part.start].element == "h2"}
+        sections -= {holders[position] for position in labels if _is_boundary(blocks[position], rules)}
+        labels |= {at: Label.BAD for at in labels if at not in frame and holders[at] not in sections}
+    trusted = [position for position in _article_run(blocks, [frame, body], title, rules) if position in labels]
+    kept = judge_in_context([judge_alone(blocks[position], rules, True) for position in trusted], True)
+    return labels | {position: Label.GOOD if is_kept else Label.BAD for position, is_kept in zip(trusted, kept)}
+
+
+def _is_boundary(block: TextBlock, rules: BlockRules) -> bool:
+    return _is_links(block, rules) or "©" in block.text
+
+
+def _article_run(blocks: Sequence[TextBlock], parts: Sequence[range], title: int, rules: BlockRules) -> Iterable[int]:
+    """The first of the parts that is not the page itself, or else what lies between the title and the next menu."""
+    for part in parts:
+        if len(part) < len(blocks) and not _is_links(blocks[part[0]], rules) and "©" not in blocks[part[-1]].text:
+            return part
+    onward = range(title, len(blocks)) if blocks[title].is_heading else ()
+    return takewhile(lambda position: not _is_boundary(blocks[position], rules), onward)
+
+
+def _thread_entries(
+    blocks: Sequence[TextBlock], holders: Sequence[range], labels: dict[int, Label], rules: BlockRules
+) -> set[range]:
+    """Reader comments by their shape: adjoining parts that each open with a byline, after some other prose."""
+
+    def opens_with_byline(part: range) -> bool:
+        first = blocks[part.start]
+        is_byline = len(first.text) < rules.short_length and first.element in ("div", "li")
+        return is_byline and len(part) > 1 and blocks[part[-1]].element != first.element
+
+    entries = sorted(filter(opens_with_byline, set(holders)), key=lambda part: (part.start, -part.stop))
+    threaded = {entry for pair in pairwise(entries) if pair[0].stop == pair[1].start for entry in pair}
+    prose = (at for at, label in labels.items() if label in (Label.GOOD, Label.NEARLY_GOOD))
+    first_prose = next((at for at in prose if not blocks[at].is_heading and holders[at] not in threaded), len(blocks))
+    return {entry for entry in threaded if entry.start > first_prose}
 
 
 def _comments_start(blocks: Sequence[TextBlock], labels: Sequence[Label], rules: BlockRules) -> int:
