@@ -65,6 +65,12 @@ def test_odd_rows_are_scored_and_kept_unchanged_and_only_the_toxic_text_of_an_id
     assert model.score(corpus(spark, [])).isEmpty()
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    path, texts = str(tmp_path / "toxicity.json"), ["dolt, cretin", prose(902, 40), None]
+    model.store(spark, path)
+    assert scores(spark, ToxicityModel.read(spark, path), texts) == scores(spark, model, texts)
+
+
 @pytest.mark.parametrize("examples", [[], [("calm words", 0), (None, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     assert max(scores(spark, ToxicityModel.train(*labelled(spark, examples)), ["dolt", ""])) < 0.1

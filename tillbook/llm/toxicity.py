@@ -9,16 +9,17 @@ group are paired with copies that name other groups, and any difference within a
 that happens to be frequent in abusive texts thereby loses its strength.
 """
 
+import json
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import HashIndex, as_lists, bounds_of, hash_columns, hash_spans, hash_windows, mix, owners_of
@@ -26,6 +27,7 @@ from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged
 from tillbook.llm.tasks import SLICE_BYTES, Columns, columns_of, map_texts
 from tillbook.llm.tokens import Terms, decoded, split_terms
 from tillbook.llm.wordlists import IDENTITY_TERMS
+from tillbook.sources import files
 from tillbook.sources.scratch import scratch_scope
 
 THRESHOLD = 0.7
@@ -86,6 +88,17 @@ class ToxicityModel:
             rows = map_texts(examples, partial(_training_rows, cues, training), schema).toArrow()
         return _fit(cues, priors, rows.sort_by([("example", "ascending"), ("variant", "ascending")]), training)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Self:
+        """A stored model, which scores exactly as it did before."""
+        stored = json.loads(files.read_text(spark, path))
+        cues = np.array(stored["cues"], np.uint64)
+        return cls(cues, np.array(stored["strengths"]), np.array(stored["head"]), stored["log_length"])
+
+    def store(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later crawls are judged alike without the labels."""
+        files.write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row its `doc_id` and a `score` from 0 to 1 that depends on its whole text alone."""
         return self._keyed_scores(docs).drop(*KEY)
