@@ -66,6 +66,16 @@ def test_repeats_within_a_text_and_without_spaces_go_and_odd_rows_stay(spark):
     assert [row[:2] for row in found[:1] + found[5:]] == ordered(rows)
 
 
+def test_a_word_said_over_and_over_is_found_at_any_offset_and_makes_few_rows(spark):
+    texts = {number: f"{prose(number, 20 + number)} {'Again. ' * 55}{prose(50 + number, 20)}" for number in range(8)}
+    found = values(remove_repeated_passages(corpus(spark, texts)), "doc_id", "text", "shared_bytes")
+    for number, text, shared in found:
+        assert shared > 0 and 0 < text.count("Again.") < 15
+        assert text.replace("Again. ", "") == texts[number].replace("Again. ", "")
+    batch = pa.record_batch({"doc": [1], "version": [0], "text": ["ab " * 100_000]})
+    assert len(found) == 8 and len(passages._digests(128, batch)["digest"]) < 10
+
+
 def test_a_corpus_without_text_is_unchanged(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
     assert values(remove_repeated_passages(corpus(spark, {1: None, 2: ""}))) == [(1, None, 0, 0, []), (2, "", 0, 0, [])]

@@ -1,6 +1,6 @@
 """Remove passages that repeat an earlier part of the corpus, found by content-defined chunking.
 
-A text is cut wherever a gear hash of its last bytes is higher than anywhere else nearby. The cuts depend on the
+A text is cut wherever a gear hash of its last bytes is as high as anywhere else nearby. The cuts depend on the
 neighbouring bytes alone, so an insertion moves no cut further away, and a passage falls into the same chunks
 wherever it stands. A chunk is only a few words, which recur by chance. Each is therefore deduplicated by a digest
 that also covers the chunks after it, as many as make up `min_bytes`.
@@ -20,7 +20,7 @@ from tillbook.llm.tasks import Columns, map_texts
 from tillbook.llm.tokens import utf8_bytes
 from tillbook.operators.relational import never_broadcast
 
-# A cut beats this many positions on each side, which makes chunks of about twice as many bytes.
+# No hash within this many positions of a cut is higher, which makes chunks of about twice as many bytes.
 CUT_RADIUS = 16
 MAX_CHUNK_BYTES = 256
 
@@ -80,31 +80,39 @@ def chunk_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     while covered < CUT_RADIUS:
         highest = np.maximum(highest[:-covered], highest[covered:])
         covered *= 2
-    is_peak = (hashes > highest[: len(data)]) & (hashes >= highest[CUT_RADIUS + 1 :][: len(data)])
-    edges = np.sort(np.concatenate([np.flatnonzero(is_peak) + 1, bounds]))
+    peaks = np.flatnonzero(hashes >= np.maximum(highest[: len(data)], highest[CUT_RADIUS + 1 :][: len(data)]))
+    # Ties cut a word that is said over and over once each time, but do not cut a run of one byte.
+    peaks = peaks[hashes[peaks] > hashes[peaks - 1]]
+    edges = np.sort(np.concatenate([peaks + 1, bounds]))
     pieces = -(-np.diff(edges) // MAX_CHUNK_BYTES)
     return np.append(np.repeat(edges[:-1], pieces) + MAX_CHUNK_BYTES * places(pieces), len(data))
 
 
 def _digests(min_bytes: int, batch: pa.RecordBatch) -> Columns:
-    """For each chunk, the shortest run of chunks from it that has `min_bytes`; an echo repeats one of its text."""
+    """For each chunk, the shortest run of chunks from it that has `min_bytes`; an echo repeats one of its text.
+
+    Successive echoes with one digest become one row, so the tiny chunks of a monotonous text make few rows.
+    """
     data, bounds = utf8_bytes(batch["text"])
     edges = chunk_edges(data, bounds)
     chunks = hash_spans(data, edges[:-1], edges[1:])
     texts = np.searchsorted(bounds, edges[:-1], side="right") - 1
     firsts = np.flatnonzero(edges[:-1] + min_bytes <= bounds[texts + 1])
     texts, stops = texts[firsts], np.searchsorted(edges, edges[firsts] + min_bytes)
-    digests = chunks[firsts]
+    digests, longer = chunks[firsts], np.arange(len(firsts))
     for step in range(1, (stops - firsts).max(initial=0)):
-        longer = np.flatnonzero(firsts + step < stops)
+        longer = longer[firsts[longer] + step < stops[longer]]
         digests[longer] = extend_hash(digests[longer], chunks[firsts[longer] + step])
-    is_echo = np.ones(len(digests), bool)
-    is_echo[np.unique(hash_columns([digests, texts.view(np.uint64)]), return_index=True)[1]] = False
+    in_text, is_echo = hash_columns([digests, texts.view(np.uint64)]), np.ones(len(digests), bool)
+    is_echo[np.unique(in_text, return_index=True)[1]] = False
+    continues = is_echo & np.roll(is_echo, 1) & (in_text == np.roll(in_text, 1))
+    opening, closing = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
+    texts = texts[opening]
     return {name: batch[name].take(texts) for name in KEY} | {
-        "digest": digests.view(np.int64),
-        "start": edges[firsts] - bounds[texts],
-        "end": edges[stops] - bounds[texts],
-        "is_echo": is_echo,
+        "digest": digests[opening].view(np.int64),
+        "start": edges[firsts[opening]] - bounds[texts],
+        "end": edges[stops[closing]] - bounds[texts],
+        "is_echo": is_echo[opening],
     }
 
 
