@@ -297,6 +297,9 @@ class _Tile:
     """Nodes that are compared in one task."""
 
     def __init__(self, rows: pa.Table, similarity: Similarity) -> None:
+        # A node that has probed is no longer a target. Two probing nodes can meet in two tiles, each as the target
+        # in one, so they are sure to be compared only if all tiles take them in the same order.
+        rows = rows.sort_by("node")
         self._rows = rows
         self._similarity = similarity
         self._sizes = rows["n_shingles"].to_numpy()
