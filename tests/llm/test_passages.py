@@ -1,4 +1,5 @@
 import random
+import string
 from itertools import pairwise
 
 import pyarrow as pa
@@ -54,6 +55,22 @@ def test_every_planted_passage_goes_from_all_but_its_first_document_and_only_rep
         seen.add(passage)
 
 
+def test_every_repeat_of_51_words_is_found_however_short_they_are(spark):
+    draw, texts, passage_of = random.Random(1), {}, {}
+    for number, lengths in enumerate([(1,), (2,), (2, 3), (3, 4)] * 25):
+        words = ("".join(draw.choices(string.ascii_lowercase, k=draw.choice(lengths))) for _ in range(51))
+        passage_of[number] = passage = " ".join(words)
+        for copy in (number, 100 + number):
+            before, after = prose(copy, draw.choice([0, 9, 60])), prose(1000 + copy, draw.choice([0, 9, 60]))
+            texts[copy] = f"{before} {passage} {after}".strip()
+    found = values(remove_repeated_passages(corpus(spark, texts)))
+    assert [(shared > 0, removed > 0) for _, _, removed, shared, _ in found] == [(True, n >= 100) for n in range(200)]
+    for number, text, _, _, spans in found[100:]:
+        original, passage = texts[number].encode(), f" {passage_of[number - 100]} "
+        assert all(original[start:end].decode() in passage for start, end in spans)
+        assert len(original.split()) - len(text.split()) >= 24
+
+
 def test_repeats_within_a_text_and_without_spaces_go_and_odd_rows_stay(spark):
     unspaced = "".join(random.Random(1).choices("漢字仮名交文書読東京都𝄞", k=400))
     rows = [row for row in odd_rows() if row[0] != 9003]

@@ -4,6 +4,9 @@ A text is cut wherever a gear hash of its last bytes is as high as anywhere else
 neighbouring bytes alone, so an insertion moves no cut further away, and a passage falls into the same chunks
 wherever it stands. A chunk is only a few words, which recur by chance. Each is therefore deduplicated by a digest
 that also covers the chunks after it, as many as make up `min_bytes`.
+
+A passage of short words may hold too few whole chunks for that. So runs of `min_words` words are deduplicated
+as well, of which winnowing (Schleimer et al., 2003) picks the same one from every copy of a passage twice as long.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import constants, extend_hash, hash_columns, hash_spans, places
+from tillbook.llm.arrays import constants, extend_hash, hash_columns, hash_spans, hash_windows, owners_of, places
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, keyed, staged
 from tillbook.llm.tasks import Columns, map_texts
 from tillbook.llm.tokens import utf8_bytes
@@ -23,18 +26,23 @@ from tillbook.operators.relational import never_broadcast
 # No hash within this many positions of a cut is higher, which makes chunks of about twice as many bytes.
 CUT_RADIUS = 16
 MAX_CHUNK_BYTES = 256
+MIN_WORDS = 25
 
 # The hash shifts by one bit a byte, so its width is also the number of bytes that it depends on.
 _GEAR_BITS = 16
 _GEARS = constants(256, seed=2).astype(np.uint16)
 
+# For each run of chunks or words: the number of its text, its start and end among all bytes, and its digest.
+_Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, min_words: int = MIN_WORDS) -> DataFrame:
     """For each row its `doc_id` and its `text` without the passages that occurred before, in it or elsewhere.
 
-    Only repeats of `min_bytes` or more are removed, and no word or character is cut apart. Some 30 bytes at
-    each end of a passage stay, since their chunks reach beyond it. So a repeat is found dependably from about
-    twice the default length, or 40 words. A null text stays null. Rows that share an id are not compared.
+    Only repeats that reach `min_bytes` or `min_words` are removed, and no word or character is cut apart. A
+    verbatim repeat of more than twice `min_words` is always found, and one of fewer words dependably from about
+    256 bytes by default. The ends of a passage stay, typically some 30 bytes each, since their chunks reach
+    beyond it. A null text stays null. Rows that share an id are not compared.
 
     The other columns count UTF-8 bytes:
         removed_bytes: All that were removed.
@@ -42,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame
         shared_bytes: Those that another document has as well, even if they stay here because it is later.
     """
     schema = f"{KEY_SCHEMA}, digest long, start int, end int, is_echo boolean"
-    chunks = staged(map_texts(keyed(docs).drop("doc_id"), partial(_digests, min_bytes), schema), "chunks")
+    digests = partial(_digests, min_bytes, min_words=min_words)
+    chunks = staged(map_texts(keyed(docs).drop("doc_id"), digests, schema), "chunks")
     owners = chunks.groupBy("digest").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
     owners = staged(owners.where("owner < last").drop("last"), "owners")
     repeats = chunks.join(never_broadcast(owners), "digest", "left").where("is_echo OR owner IS NOT NULL")
@@ -88,12 +97,29 @@ def chunk_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(edges[:-1], pieces) + MAX_CHUNK_BYTES * places(pieces), len(data))
 
 
-def _digests(min_bytes: int, batch: pa.RecordBatch) -> Columns:
-    """For each chunk, the shortest run of chunks from it that has `min_bytes`; an echo repeats one of its text.
+def _digests(min_bytes: int, batch: pa.RecordBatch, min_words: int = MIN_WORDS) -> Columns:
+    """The runs of chunks and of words by which texts are compared; an echo repeats one of its own text.
 
     Successive echoes with one digest become one row, so the tiny chunks of a monotonous text make few rows.
     """
     data, bounds = utf8_bytes(batch["text"])
+    runs = _chunk_runs(data, bounds, min_bytes), _word_runs(data, bounds, min_words)
+    texts, starts, ends, digests = map(np.concatenate, zip(*runs))
+    in_text, is_echo = hash_columns([digests, texts.view(np.uint64)]), np.ones(len(digests), bool)
+    is_echo[np.unique(in_text, return_index=True)[1]] = False
+    continues = is_echo & np.roll(is_echo, 1) & (in_text == np.roll(in_text, 1)) & (starts <= np.roll(ends, 1))
+    opening, closing = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
+    texts = texts[opening]
+    return {name: batch[name].take(texts) for name in KEY} | {
+        "digest": digests[opening].view(np.int64),
+        "start": starts[opening] - bounds[texts],
+        "end": ends[closing] - bounds[texts],
+        "is_echo": is_echo[opening],
+    }
+
+
+def _chunk_runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> _Runs:
+    """For each chunk, the shortest run of chunks from it that has `min_bytes`."""
     edges = chunk_edges(data, bounds)
     chunks = hash_spans(data, edges[:-1], edges[1:])
     texts = np.searchsorted(bounds, edges[:-1], side="right") - 1
@@ -103,17 +129,31 @@ def _digests(min_bytes: int, batch: pa.RecordBatch) -> Columns:
     for step in range(1, (stops - firsts).max(initial=0)):
         longer = longer[firsts[longer] + step < stops[longer]]
         digests[longer] = extend_hash(digests[longer], chunks[firsts[longer] + step])
-    in_text, is_echo = hash_columns([digests, texts.view(np.uint64)]), np.ones(len(digests), bool)
-    is_echo[np.unique(in_text, return_index=True)[1]] = False
-    continues = is_echo & np.roll(is_echo, 1) & (in_text == np.roll(in_text, 1))
-    opening, closing = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
-    texts = texts[opening]
-    return {name: batch[name].take(texts) for name in KEY} | {
-        "digest": digests[opening].view(np.int64),
-        "start": edges[firsts[opening]] - bounds[texts],
-        "end": edges[stops[closing]] - bounds[texts],
-        "is_echo": is_echo[opening],
-    }
+    return texts, edges[firsts], edges[stops], digests
+
+
+def _word_runs(data: np.ndarray, bounds: np.ndarray, width: int) -> _Runs:
+    """Of every `width` successive runs of `width` words, the first with the lowest digest.
+
+    A word includes the white space after it. A run's first word counts for its digest but lies before its start,
+    so that a word which is said over and over never vanishes altogether.
+    """
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    may_start = np.append(True, is_space)
+    may_start[bounds] = True
+    starts = np.flatnonzero(may_start[:-1] & ~is_space)
+    texts = owners_of(np.diff(np.searchsorted(starts, bounds)))
+    ends = np.minimum(np.append(starts, len(data))[1:], bounds[texts + 1])
+    digests = hash_windows(hash_spans(data, starts, ends), width)
+    # With a run's position in the low half of its digest, a minimum also tells where it is.
+    lowest, covered = digests >> 32 << 32 | np.arange(len(digests), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    in_one_text = texts[: len(lowest)] == texts[2 * width - 2 :]
+    firsts = np.unique(lowest[in_one_text].astype(np.uint32)).astype(np.int64)
+    return texts[firsts], ends[firsts], ends[firsts + width - 1], digests[firsts]
 
 
 def _remove(batch: pa.RecordBatch) -> Columns:
@@ -138,7 +178,8 @@ def _remove(batch: pa.RecordBatch) -> Columns:
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The union of spans whose starts and ends both ascend."""
+    """The union of spans whose starts ascend."""
+    ends = np.maximum.accumulate(ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     return zip([*starts[:1].tolist(), *starts[gaps + 1].tolist()], [*ends[gaps].tolist(), *ends[-1:].tolist()])
 
