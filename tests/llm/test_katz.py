@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns, words_of
 from tests.sample import ordered, values
 from tillbook.llm.katz import KatzModel, good_turing_discounts
+from tillbook.llm.queries import language_model_scores
 
 END = None
 
@@ -75,6 +76,17 @@ def test_every_token_scores_as_in_the_textbook_recursion(spark, tmp_path, monkey
         assert score == pytest.approx(sum(terms))
 
 
+def test_the_corpus_is_scored_by_trigrams(spark, tmp_path):
+    corpus(spark, TRAINING).write.parquet(str(tmp_path / "documents.parquet"))
+    scored, texts = values(language_model_scores(spark, str(tmp_path)), "doc_id", "held_out", "score"), dict(TRAINING)
+    plain = PlainKatz([texts[number] for number, held_out, _ in scored if not held_out], order=3)
+    plain.probability = functools.cache(plain.probability)
+    assert len(scored) == len(TRAINING)
+    for number, _, score in scored:
+        terms = [math.log10(plain.probability(*event)) for event in plain.events(texts[number])]
+        assert score == pytest.approx(sum(terms))
+
+
 def test_the_probabilities_after_a_context_sum_to_one_and_word_order_matters(spark, tmp_path):
     model = KatzModel.train(corpus(spark, TRAINING), str(tmp_path), order=3)
     known = sorted({word.decode() for _, text in TRAINING for word in words_of(text)})

@@ -20,6 +20,7 @@ from tillbook.llm.toxicity import THRESHOLD, ToxicityModel
 from tillbook.sources.scratch import scratch_folder
 
 SHARDS = 8
+NGRAM_ORDER = 3
 SOURCE_WEIGHTS = (3, 1, 2)
 RECIPE = Recipe(volume=1.5, max_epochs=2)
 
@@ -72,9 +73,9 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability under a backoff model of six sevenths of the corpus."""
+    """Each document's log10 probability under a trigram backoff model of six sevenths of the corpus."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
-    model = KatzModel.train(docs.where(~held_out), scratch_folder(spark, "language-model"))
+    model = KatzModel.train(docs.where(~held_out), scratch_folder(spark, "language-model"), NGRAM_ORDER)
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
