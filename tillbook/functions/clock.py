@@ -4,6 +4,7 @@
 moves it by an hour when it falls into a daylight-saving gap. The functions here never involve a zone.
 """
 
+from calendar import monthrange
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -23,6 +24,16 @@ def day_literal(day: date) -> Column:
     return F.expr(f"DATE '{day}'")
 
 
+def days_before(day: date, days: int) -> date:
+    """The day so many days earlier, or the first that there is."""
+    return date.fromordinal(max(day.toordinal() - days, 1))
+
+
+def month_days(month: date) -> tuple[date, date]:
+    """The first and the last day of a day's month."""
+    return month.replace(day=1), month.replace(day=monthrange(month.year, month.month)[1])
+
+
 def day_of(moment: str) -> Column:
     """The calendar day."""
     return F.expr(f"CAST({moment} AS DATE)")

@@ -21,3 +21,10 @@ DISCOUNTED_ITEM = [*TICKET_SECOND, "item"]
 
 # Closures can share an id, so it takes all eight columns, nulls equal, to tell them apart.
 CLOSURE = ["id", *REGISTER, "opened", "closed", "ticketnumberopened", "ticketnumberclosed", "z"]
+
+# Those of them that the ledger names differently.
+LEDGER_NAMES = {
+    "ticketnumberopened": "ticketnumber_opened",
+    "ticketnumberclosed": "ticketnumber_closed",
+    "z": "znumber",
+}

@@ -10,17 +10,12 @@ from tillbook import codes
 from tillbook.functions.clock import day_of, within_days
 from tillbook.functions.identifiers import closure_id
 from tillbook.functions.money import or_zero
-from tillbook.keys import CLOSURE, REGISTER
+from tillbook.keys import CLOSURE, LEDGER_NAMES, REGISTER
 from tillbook.operators.ordered import scan_in_blocks
+from tillbook.operators.predecessors import with_predecessors
+from tillbook.operators.relational import join_nulls_equal
 from tillbook.parameters import RunParameters
-from tillbook.sources.schemas import LEDGER, WAREHOUSE_TABLES, conform
-
-# Columns of a closure that the ledger names differently.
-_LEDGER_NAMES = {
-    "ticketnumberopened": "ticketnumber_opened",
-    "ticketnumberclosed": "ticketnumber_closed",
-    "z": "znumber",
-}
+from tillbook.sources.schemas import LEDGER, SEND_FLAGS, WAREHOUSE_TABLES, conform
 
 
 def of_registers(stores: Sequence[int] | None = None, register: int | None = None) -> Column:
@@ -69,9 +64,11 @@ def closure_ranges(totals: DataFrame, first_day: date = date.min, last_day: date
 
 
 def select_closures(totals: DataFrame, parameters: RunParameters) -> DataFrame:
-    """The closures that a run covers."""
-    records = closing_records(totals, parameters.stores, parameters.register)
-    return closure_ranges(records, parameters.first_day, parameters.last_day)
+    """The closures that a run covers. For a range of days, the rest of history is not shuffled."""
+    records, days = closing_records(totals, parameters.stores, parameters.register), parameters.closing_days
+    if days != (date.min, date.max):
+        records = with_predecessors(records.where(within_days("closed", *days)), records, *days)
+    return closure_ranges(records, *days)
 
 
 def order_by_closure(rows: DataFrame) -> DataFrame:
@@ -118,10 +115,35 @@ def daily_run_counts(closures: DataFrame, ledger: DataFrame) -> DataFrame:
 def to_ledger_rows(closures: DataFrame) -> DataFrame:
     """Closures as the rows that record them in the ledger."""
     constants = {"subclass": F.lit(codes.CLOSURE_SUBCLASS), "state": F.lit(codes.NOT_SENT)}
-    return conform(closures.withColumnsRenamed(_LEDGER_NAMES).withColumns(constants), WAREHOUSE_TABLES[LEDGER])
+    return conform(closures.withColumnsRenamed(LEDGER_NAMES).withColumns(constants), WAREHOUSE_TABLES[LEDGER])
 
 
 def from_ledger_rows(ledger: DataFrame) -> DataFrame:
     """The closures that a ledger describes in full; inherited entries have only an id and a time."""
-    names = {ledger_name: name for name, ledger_name in _LEDGER_NAMES.items()}
-    return ledger.dropna(subset=REGISTER).withColumnsRenamed(names).select(*CLOSURE)
+    return with_closure_names(ledger.dropna(subset=REGISTER)).select(*CLOSURE)
+
+
+def not_inherited(closures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The closures but those that an earlier system loaded, of which the ledger has only an id and a time."""
+    return pending_closures(closures, loaded_ids(ledger.where(F.col("localid").isNull())))
+
+
+def with_closure_names(rows: DataFrame) -> DataFrame:
+    """Rows of any warehouse table, with their closure's columns named as in the fact tables."""
+    return rows.withColumnsRenamed({ledger_name: name for name, ledger_name in LEDGER_NAMES.items()})
+
+
+def named_as_in(rows: DataFrame, closures: DataFrame) -> DataFrame:
+    """Closures with the column names of these rows of a warehouse table."""
+    return closures.withColumnsRenamed({name: other for name, other in LEDGER_NAMES.items() if other in rows.columns})
+
+
+def rows_of_closures(rows: DataFrame, closures: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of any warehouse table that equal one of `closures` in all its columns, or with `left_anti` none."""
+    keys = named_as_in(rows, closures)
+    return join_nulls_equal(rows, keys, keys.columns, how)
+
+
+def without_marks(rows: DataFrame) -> DataFrame:
+    """Rows of any warehouse table without the columns that a sender changes."""
+    return rows.drop("state", *SEND_FLAGS)

@@ -80,6 +80,15 @@ def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def row_balances(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each different row that two sides do not have equally often, and how many more `rows` has, as `balance`.
+
+    Only the columns of `rows` count.
+    """
+    sides = [side.select(*rows.columns, F.lit(sign).alias("balance")) for side, sign in ((rows, 1), (others, -1))]
+    return union_all(sides).groupBy(*rows.columns).agg(F.sum("balance").alias("balance")).where("balance != 0")
+
+
 def repeat_copies(rows: DataFrame) -> DataFrame:
     """Each row as many times as its positive `copies` says, without that column."""
     chunk_starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_CHUNK))

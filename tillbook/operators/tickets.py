@@ -118,6 +118,16 @@ def assign_closures(tickets: DataFrame, days: DataFrame, bounds: Bounds = Bounds
     return dated.join(days, REGISTER_DAY).where(within_bounds(bounds)).drop("day", "is_first_day")
 
 
+def closures_holding(closures: DataFrame, tickets: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:
+    """Those of many closures that hold one of a few materialized tickets. Hardly any other closure is shuffled."""
+    dated = tickets.withColumn("day", day_of("opendate"))
+    ends = F.array_distinct(F.array(day_of("opened"), day_of("closed")))
+    is_short = F.datediff(day_of("closed"), day_of("opened")) <= 1
+    short = prefilter(closures.where(is_short).withColumn("day", F.explode(ends)), dated, REGISTER_DAY).drop("day")
+    likely = short.unionByName(prefilter(closures.where(~is_short), tickets, REGISTER))
+    return assign_closures(tickets, closure_days(likely, tickets), bounds).select(*closures.columns).distinct()
+
+
 def count_holders(documents: DataFrame, days: DataFrame, bounds: Bounds = Bounds.INCLUSIVE) -> DataFrame:
     """Add to each of `sale_documents` the number of closures that hold it, `holders`, given the `closure_days`."""
     ranges = days.select(*REGISTER_DAY, "ticketnumberopened", "ticketnumberclosed")

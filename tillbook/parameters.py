@@ -74,6 +74,10 @@ class RunParameters:
         """Parameters without a limit on the closing day."""
         return cls(first_day=date.min, last_day=date.max, **others)
 
+    @property
+    def closing_days(self) -> tuple[date, date]:
+        return self.first_day, self.last_day
+
     @property
     def covers_everything(self) -> bool:
         return (self.first_day, self.last_day, self.stores, self.register) == (date.min, date.max, None, None)
