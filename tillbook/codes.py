@@ -34,8 +34,9 @@ ROUNDING_NAME = "REDONDEO"
 TRANSFER_PATENTS = (2, 6)
 UNKNOWN_STORE = 0
 
-# Initial value of the ledger's state and of a fact row's send flags.
+# Initial value of the ledger's state and of a fact row's send flags, and the state that marks a closure as sent.
 NOT_SENT = "0"
+SENT = "1"
 
 # VAT included in all prices.
 VAT_RATE = Decimal("0.19")

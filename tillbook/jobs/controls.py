@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook import codes
 from tillbook.functions.money import TOTAL, sum_or_zero, total
 from tillbook.keys import CLOSURE
-from tillbook.operators.relational import union_all
-from tillbook.sources.schemas import FACT_TABLES, LEDGER
+from tillbook.operators.relational import count_rows, union_all
+from tillbook.sources.schemas import FACT_TABLES, LEDGER, MARK_COLUMNS, WAREHOUSE_TABLES
 
 # The column of each table whose sum stands for its contents.
 _CONTROL_COLUMNS = {
@@ -47,6 +48,48 @@ def control_totals(datasets: Mapping[str, DataFrame], by: Sequence[str] = ("data
     )
 
 
+def row_census(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each different row of these tables as one text, its `content`, with its number of `copies`."""
+
+    def as_text(name: str) -> DataFrame:
+        exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+        content = F.to_json(F.struct(*WAREHOUSE_TABLES[name].names), exact).alias("content")
+        control = F.col(_CONTROL_COLUMNS[name]).cast(TOTAL).alias("control")
+        return datasets[name].select(content, F.lit(name).alias("dataset"), "localid", "id", control)
+
+    stacked = union_all(map(as_text, datasets)).groupBy("content", "dataset", "localid", "id")
+    return stacked.agg(F.count("*").alias("copies"), F.sum("control").alias("control_sum"))
+
+
+def change_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per table and store, the rows removed and added between one `row_census` and another, and the new totals."""
+    earlier = before.selectExpr("content", "dataset", "localid", "id", "copies AS earlier")
+    gain = F.col("copies") - F.col("earlier")
+    return (
+        union_all([earlier, after])
+        .groupBy("content", "dataset", "localid", "id")
+        .agg(*(sum_or_zero(F.col(name)).alias(name) for name in ("earlier", "copies", "control_sum")))
+        .groupBy("dataset", "localid")
+        .agg(
+            F.sum(F.greatest(-gain, F.lit(0))).alias("removed_rows"),
+            F.sum(F.greatest(gain, F.lit(0))).alias("added_rows"),
+            F.sum("copies").alias("row_count"),
+            F.count_distinct(F.when(F.col("copies") > 0, F.col("id"))).alias("id_count"),
+            total("control_sum").alias("control_sum"),
+        )
+    )
+
+
+def marked_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and store that has any, the number of rows that are `marked` as sent."""
+    marked = (
+        rows.where(F.col(MARK_COLUMNS[name]) != codes.NOT_SENT).select(F.lit(name).alias("dataset"), "localid")
+        for name, rows in datasets.items()
+        if name in MARK_COLUMNS
+    )
+    return count_rows(union_all(marked), ["dataset", "localid"], "marked")
+
+
 def closure_inventory(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per closure id, its rows in each table and its gross sales, which shows a lost or doubled closure."""
     dataset = F.col("dataset")

@@ -27,14 +27,21 @@ def connect_once(spark: SparkSession, url: str) -> None:
     spark._jvm.java.sql.DriverManager.getConnection(url).close()
 
 
-def execute(spark: SparkSession, url: str, options: Mapping[str, str], statement: str) -> None:
-    """Run one statement that returns no rows over a JDBC connection of its own."""
+def execute(spark: SparkSession, url: str, options: Mapping[str, str], *statements: str) -> None:
+    """Run statements that return no rows as one transaction, over a JDBC connection of their own."""
     properties = spark._jvm.java.util.Properties()
     for name, value in options.items():
         properties.setProperty(name, value)
     connection = spark._jvm.java.sql.DriverManager.getConnection(url, properties)
     try:
-        connection.createStatement().executeUpdate(statement)
+        connection.setAutoCommit(False)
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    except BaseException:
+        # Some drivers commit what is open when a connection is closed.
+        connection.rollback()
+        raise
     finally:
         connection.close()
 

@@ -54,6 +54,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The text that `add_version` stored last in a folder, if any."""
+    names = child_names(spark, f"{folder}/versions")
+    return read_text(spark, f"{folder}/versions/{names[-1]}") if names else None
+
+
+def add_version(spark: SparkSession, folder: str, text: str) -> None:
+    """Store a text as a folder's next version, whole or not at all."""
+    names, draft = child_names(spark, f"{folder}/versions"), f"{folder}/drafts/{unique_stamp()}"
+    write_text(spark, draft, text)
+    rename(spark, draft, f"{folder}/versions/{int(names[-1]) + 1 if names else 1:010}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

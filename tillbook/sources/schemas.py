@@ -169,6 +169,9 @@ WAREHOUSE_TABLES = {
     **FACT_TABLES,
 }
 
+# The column that says whether a row has been sent, in each table that has one.
+MARK_COLUMNS = {LEDGER: "state"} | {name: "sendstate" for name in FACT_TABLES if "sendstate" in FACT_TABLES[name].names}
+
 # Decimal digits that each whole-number type can need.
 _DIGITS = {ByteType(): 3, ShortType(): 5, INT: 10, LONG: 19}
 

@@ -1,11 +1,13 @@
 """Places that hold named tables: a folder of files, a catalog database or a relational database."""
 
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -13,7 +15,9 @@ from tillbook import jvm
 from tillbook.keys import TICKET
 from tillbook.sources import files
 from tillbook.sources.schemas import TEXT, conform
-from tillbook.sources.scratch import materialize_counting, scratch_scope
+from tillbook.sources.scratch import materialize_counting, materialize_observing, scratch_scope
+from tillbook.sources.staging import COPY_MARK, COPY_MARK_TYPE, ROW_NUMBER, StagingTable, copy_mark
+from tillbook.sources.table_files import TableFiles
 
 # Writes a `SELECT`, given the store's ways to name a table and to quote a column.
 ViewQuery = Callable[[Callable[[str], str], Callable[[str], str]], str]
@@ -50,6 +54,18 @@ class Store(Protocol):
     def insert(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table that has just their columns. A failure can leave some of them there."""
 
+    def replace(self, table: str, keys: DataFrame, rows: DataFrame, within: Column) -> None:
+        """`insert`, in place of the rows that equal one of `keys` in its columns. It is safe to repeat.
+
+        Nulls are equal. `within` is a condition that all those rows meet, and by which a scan can skip others.
+        """
+
+    def can_replace(self, table: str) -> bool:
+        """Whether the table is stored in a way that allows `replace`."""
+
+    def recover(self, table: str) -> None:
+        """Finish an `insert` or `replace` that stopped after its point of no return."""
+
     def create_view(self, view: str, select: ViewQuery) -> None:
         """Define a new view, in a store that `has_views`."""
 
@@ -86,16 +102,23 @@ class FileStore:
         rows.write.partitionBy(*partition_by).save(f"{self.path(table)}/run_id={run_id}", self.file_format)
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        # Spark's own append would also publish what a crashed one left in the table's staging area.
-        incoming = f"{self.root}/_incoming/{files.unique_stamp()}"
-        rows.write.save(incoming, self.file_format)
-        for name in files.child_names(self.spark, incoming):
-            if name.startswith("part-"):
-                files.rename(self.spark, f"{incoming}/{name}", f"{self.path(table)}/{name}")
+        self._files(table).insert(rows)
+
+    def replace(self, table: str, keys: DataFrame, rows: DataFrame, within: Column) -> None:
+        self._files(table).replace(keys, rows, within)
+
+    def can_replace(self, table: str) -> bool:
+        return not any("=" in name for name in files.child_names(self.spark, self.path(table)))
+
+    def recover(self, table: str) -> None:
+        self._files(table).finish()
 
     def create_view(self, view: str, select: ViewQuery) -> None:
         raise NotImplementedError("a folder has no views")
 
+    def _files(self, table: str) -> TableFiles:
+        return TableFiles(self.spark, self.path(table), self.file_format)
+
 
 @dataclass(frozen=True)
 class CatalogStore:
@@ -135,12 +158,28 @@ class CatalogStore:
     def insert(self, table: str, rows: DataFrame) -> None:
         rows.select(*self.stored_schema(table).names).write.insertInto(self._name(table))
 
+    def replace(self, table: str, keys: DataFrame, rows: DataFrame, within: Column) -> None:
+        self._files(table).replace(keys, rows, within)
+        self.spark.catalog.refreshTable(self._name(table))
+
+    def can_replace(self, table: str) -> bool:
+        is_flat = not any(c.isPartition or c.isBucket for c in self.spark.catalog.listColumns(self._name(table)))
+        return is_flat and self._files(table).file_format in ("parquet", "orc")
+
+    def recover(self, table: str) -> None:
+        self._files(table).finish()
+        self.spark.catalog.refreshTable(self._name(table))
+
     def create_view(self, view: str, select: ViewQuery) -> None:
         self.spark.sql(f"CREATE VIEW {self._name(view)} AS {select(self._name, '`{}`'.format)}")
 
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
+    def _files(self, table: str) -> TableFiles:
+        details = {name: value for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)}").collect()}
+        return TableFiles(self.spark, details["Location"], details["Provider"].lower())
+
 
 # SQLSTATE of "no such table" in SQL Server, PostgreSQL, H2, Db2 and Derby.
 _NO_SUCH_TABLE = {"S0002", "42P01", "42S02", "42704", "42X05"}
@@ -165,6 +204,8 @@ class JdbcStore:
         connections: The most connections that one read or write opens.
         ranges: The usual least and greatest value of columns by which reads are divided, such as `ticketnumber`.
             Without one, the database is asked for the extremes of the whole table. Rows beyond it are still read.
+        staging_prefix: How the names of staging tables start, schema included. `insert` and `replace` create and
+            drop them. Those that a killed job leaves are never read again.
     """
 
     spark: SparkSession
@@ -173,6 +214,7 @@ class JdbcStore:
     table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+    staging_prefix: str = "staged_"
 
     cheap_to_rescan: ClassVar[bool] = False
     has_views: ClassVar[bool] = True
@@ -207,30 +249,75 @@ class JdbcStore:
         self._write(table, tagged, "append", is_own, createTableColumnTypes=run_ids)
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "append", earlier=self._count(table))
+        """All rows appear in one transaction, and once, however often a task or that transaction is repeated."""
+        with self._staged(rows) as incoming:
+            self.transact(*incoming.insertion_into(self._name(table)))
+
+    def replace(self, table: str, keys: DataFrame, rows: DataFrame, within: Column) -> None:
+        with self._staged(keys) as outgoing, self._staged(rows) as incoming:
+            if indexable := [column.name for column in keys.schema if column.dataType != TEXT]:
+                self._define(outgoing.index_on(indexable))
+            self.transact(*outgoing.removal_from(self._name(table)), *incoming.insertion_into(self._name(table)))
+
+    def can_replace(self, table: str) -> bool:
+        return True
+
+    def recover(self, table: str) -> None:
+        """A transaction leaves nothing half done."""
 
     def create_view(self, view: str, select: ViewQuery) -> None:
         query = select(self._name, '"{}"'.format)
-        jvm.execute(self.spark, self.url, self.options, f"CREATE VIEW {self._name(view)} AS {query}")
+        self._define(f"CREATE VIEW {self._name(view)} AS {query}")
 
-    def _write(
-        self, table: str, rows: DataFrame, mode: str, counted: str = _ALL_ROWS, earlier: int = 0, **options: str
-    ) -> None:
-        """Insert rows, and count them back: a task that is retried after its commit inserts its rows twice.
+    def send(self, table: str, rows: DataFrame, mode: str = "append", **options: str) -> None:
+        """Let the executors insert rows. Each task commits on its own, and inserts again if it is retried."""
+        writer = rows.write.format("jdbc").options(url=self.url, dbtable=self._name(table))
+        writer = writer.options(numPartitions=self.connections, batchsize=10_000).options(**self.options)
+        writer.save(mode=mode, **options)
+
+    def transact(self, *statements: str) -> None:
+        """Change rows by statements that take effect together or not at all."""
+        jvm.execute(self.spark, self.url, self.options, *statements)
+
+    def _define(self, statement: str) -> None:
+        jvm.execute(self.spark, self.url, self.options, statement)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[StagingTable]:
+        """A new table that is counted to hold every row at least once. Storing the rows first fixes their numbers."""
+        name = f"{self.staging_prefix}{uuid.uuid4().hex[:16]}"
+        numbered = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+        value_counts = {column: F.count(column) for column in numbered.columns}
+        try:
+            with scratch_scope():
+                numbered, values = materialize_observing(numbered, "staged", **value_counts)
+                marked = numbered.withColumn(COPY_MARK, copy_mark())
+                self.send(name, marked, createTableColumnTypes=f"{COPY_MARK} {COPY_MARK_TYPE}")
+            counting = f'SELECT COUNT(*) AS copies, COUNT(DISTINCT "{ROW_NUMBER}") AS arrived FROM {name}'
+            (copies, arrived), sent = self._reader().load(query=counting).first(), values[ROW_NUMBER]
+            if arrived != sent:
+                raise RowCountMismatch(f"{arrived} of {sent} rows have reached the staging table")
+            staged = StagingTable(name, rows.schema, [c for c in rows.columns if values[c] < sent], copies > sent)
+            if staged.has_copies:
+                self._define(staged.index_on([ROW_NUMBER]))
+            yield staged
+        finally:
+            if self.exists(name):
+                self._define(f"DROP TABLE {name}")
+
+    def _write(self, table: str, rows: DataFrame, mode: str, counted: str = _ALL_ROWS, **options: str) -> None:
+        """`send` rows, and count them back.
 
         The rows are computed first, by the whole cluster rather than by the few tasks that hold connections.
         """
         with scratch_scope():
             computed, sent = materialize_counting(rows, table)
-            self._writer(table, computed).save(mode=mode, **options)
-        stored = self._count(table, counted) - earlier
+            self.send(table, computed, mode, **options)
+        counting = f"SELECT COUNT(*) AS stored FROM {self._name(table)} WHERE {counted}"
+        (stored,) = self._reader().load(query=counting).first()
         if stored != sent:
             raise RowCountMismatch(f"table {table} holds {stored} rows of this write, not the {sent} sent")
 
-    def _count(self, table: str, condition: str = _ALL_ROWS) -> int:
-        counting = f"SELECT COUNT(*) AS stored FROM {self._name(table)} WHERE {condition}"
-        return self._reader().load(query=counting).first()[0]
-
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
 
@@ -239,10 +326,6 @@ class JdbcStore:
         reader = self.spark.read.format("jdbc").option("pushDownPredicate", jvm.runs_in_utc(self.spark))
         return reader.options(url=self.url, preferTimestampNTZ=True, fetchsize=10_000).options(**self.options)
 
-    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(url=self.url, dbtable=self._name(table))
-        return writer.options(numPartitions=self.connections, batchsize=10_000).options(**self.options)
-
     def _split(self, table: str) -> dict[str, str | int]:
         """Reader options that divide a table among the connections; none for a lookup or an empty table."""
         stored = self.stored_schema(table)

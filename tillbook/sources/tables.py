@@ -115,6 +115,14 @@ class SourceTables:
 
         return type(self)(self.spark, open_table, self._live)
 
+    def filtered(self, table: str, condition: Column) -> Self:
+        """The same source with only some rows of one table."""
+
+        def open_table(name: str) -> DataFrame:
+            return self[name].where(condition) if name == table else self[name]
+
+        return type(self)(self.spark, open_table, self._live)
+
     def restricted(self, reaches: Sequence[Reach]) -> Self:
         """Only the tickets within any of these, and what hangs on them. The conditions reach the scans."""
 
