@@ -4,14 +4,25 @@ import csv
 import uuid
 from contextlib import nullcontext
 from datetime import date
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.sample import DAY, EVENING, MORNING, NEW_STORE, frame, on_the_day, ordered, scan, ten_tickets, values
+from tests.sample import (
+    DAY,
+    EVENING,
+    MORNING,
+    NEW_STORE,
+    frame,
+    on_the_day,
+    ordered,
+    scan,
+    stored_files,
+    ten_tickets,
+    values,
+)
 from tillbook import cli
 from tillbook.audits.reconciliation import compare_fact_tables
 from tillbook.jobs.controls import closure_inventory
@@ -43,10 +54,6 @@ def warehouse(spark, tmp_path):
     return Warehouse.in_folder(spark, str(tmp_path / "warehouse"))
 
 
-def stored_files(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 def test_a_load_that_dies_before_its_commit_is_invisible_and_can_be_rerun(sample, warehouse, tmp_path, monkeypatch):
     def crash(_):
         raise ConnectionError("lost")

@@ -4,20 +4,24 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tillbook import codes
+from tillbook.jobs.compaction import FILE_BYTES, Compactor
 from tillbook.jobs.load import Target, backfill, load
 from tillbook.jobs.outbox import Outbox
+from tillbook.jobs.refresh import Refresher
 from tillbook.jobs.reload import reload_corrected
 from tillbook.jobs.repair import repair_withheld
 from tillbook.jobs.report import export_report
 from tillbook.jobs.snapshot import take_snapshot
 from tillbook.jobs.supplements import Supplements
+from tillbook.jobs.verification import verify
 from tillbook.operators.uploads import corrections
-from tillbook.parameters import Module, RunParameters
-from tillbook.plans.settlement import Settlement, sources_of
+from tillbook.parameters import Module, RunParameters, parse_day
+from tillbook.plans.settlement import sources_of
 from tillbook.queries import PACKAGES, queries_of
 from tillbook.session import build_session
 from tillbook.sources.exports import FORMAT_OPTIONS
@@ -48,7 +52,8 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
     """The store at a JDBC URL, at `catalog:<database>` or in a folder.
 
     Its options are the settings `spark.tillbook.<role>.*`, which keeps secrets off the command line: `buckets`
-    for a catalog, and for a database `table.<name>`, `range.<column>` and JDBC options such as `user` and `password`.
+    for a catalog, and for a database `table.<name>`, `range.<column>`, `staging_prefix` and JDBC options such as
+    `user` and `password`.
     """
     prefix = f"spark.tillbook.{role}."
     settings = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
@@ -63,7 +68,8 @@ def open_store(spark: SparkSession, role: str, place: str) -> Store:
 
     table_names = take("table.")
     ranges = {column: tuple(map(int, ends.split(","))) for column, ends in take("range.").items()}
-    return JdbcStore(spark, place, settings, table_names, ranges=ranges)
+    staging_prefix = settings.pop("staging_prefix", JdbcStore.staging_prefix)
+    return JdbcStore(spark, place, settings, table_names, ranges=ranges, staging_prefix=staging_prefix)
 
 
 def _load(arguments: Namespace) -> None:
@@ -80,21 +86,50 @@ def _reload(arguments: Namespace) -> None:
     """Replace the loaded closures that the source's ticket_uploads correct."""
     tables = _tables(arguments)
     corrected = corrections(tables.tickets, tables.ticket_uploads)
-    run_id = reload_corrected(tables, corrected, _warehouse(arguments), arguments.parameters, arguments.gates)
+    run_id = reload_corrected(tables, corrected, _load_target(arguments), arguments.parameters, arguments.gates)
     log.info("reload: %s", run_id or "nothing changed")
 
 
+def _refresh(arguments: Namespace) -> None:
+    """Add, restate and withdraw the closures that newly received totals and tickets affect."""
+    refresher = Refresher(_load_target(arguments), arguments.positions, arguments.parameters, arguments.gates)
+    result = refresher.run(_tables(arguments), arguments.cutoff)
+    log.info("closures: %d examined, %d changed", result.examined, result.changed)
+
+
+def _verify(arguments: Namespace) -> None:
+    """Compare the warehouse with the source. Exits with 1 if closures differ and were not mended."""
+    options = {"mend": arguments.mend, "gated": arguments.gates, "compare_marks": arguments.compare_marks}
+    found = verify(_tables(arguments), _load_target(arguments), arguments.evidence, arguments.parameters, **options)
+    if not found.damaged_closures:
+        log.info("every closure equals the source")
+        return
+    log.warning("closures that differ: %d; see %s", found.damaged_closures, found.evidence.root)
+    if found.run_id is None:
+        raise SystemExit(1)
+    log.info("mended by run %s", found.run_id)
+
+
+def _compact(arguments: Namespace) -> None:
+    """Merge a warehouse's small files, and shed the rows of unfinished runs and replaced closures."""
+    run_ids = Compactor(_warehouse(arguments), arguments.file_mb * 2**20).run(*arguments.parameters.closing_days)
+    log.info("months compacted: %s", ", ".join(f"{month:%Y-%m}" for month in run_ids) or "none")
+
+
 def _supplement(arguments: Namespace) -> None:
     """Book the sales that no closure holds to their register's next closure."""
     tables = SourceTables.in_store(_store(arguments, "source"), **_layout(arguments))
-    settlement = Settlement.of(tables, RunParameters.all_days(modules=[Module.SALES]))
-    Supplements(tables.spark, arguments.target).book(settlement)
+    Supplements(tables.spark, arguments.target).book(tables, arguments.since)
 
 
 def _hand_over(arguments: Namespace) -> None:
     """Write each loaded closure that is not yet handed over as one JSON document."""
-    warehouse = Warehouse(_store(arguments, "source"))
-    log.info("closures handed over: %d", Outbox(warehouse.store.spark, arguments.target).hand_over(warehouse))
+    store, days = _store(arguments, "source"), arguments.parameters.closing_days
+    outbox = Outbox(store.spark, arguments.target)
+    if arguments.journal:
+        log.info("closures sent and marked: %d", outbox.send(PlainWarehouse(store, arguments.journal), days))
+    else:
+        log.info("closures handed over: %d", outbox.hand_over(Warehouse(store), days))
 
 
 def _repair(arguments: Namespace) -> None:
@@ -168,33 +203,51 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{role}", required=True, help=description)
         return options
 
-    for name, command in {"load": _load, "backfill": _backfill, "reload": _reload}.items():
-        options = _with_run_options(add(name, command, source=_STORE, target=_STORE))
+    def add_writer(name: str, command: Callable[[Namespace], None], all_days: bool, **places: str) -> ArgumentParser:
+        options = _with_run_options(add(name, command, source=_STORE, target=_STORE, **places), all_days)
         options.add_argument("--no-gates", dest="gates", action="store_false", help="let no module stop a closure")
-        if command is not _reload:
-            options.add_argument("--journal", help="a folder through which to append to existing tables as they are")
+        options.add_argument("--journal", help="a folder through which to write to existing tables as they are")
+        return options
+
+    for name, command in {"load": _load, "backfill": _backfill, "reload": _reload}.items():
+        add_writer(name, command, all_days=False)
+    options = add_writer("refresh", _refresh, all_days=True, positions="a folder for how far the source is read")
+    options.add_argument("--cutoff", type=parse_day, metavar="YYYYMMDD", help="ignore rows received from this day on")
+    options = add_writer("verify", _verify, all_days=True, evidence="a folder for the report and the removed rows")
+    options.add_argument("--mend", action="store_true", help="replace the closures that differ")
+    options.add_argument("--compare-marks", action="store_true", help="take a send mark for damage too")
+    options = _with_day_options(add("compact", _compact, target="the warehouse's folder"), all_days=True)
+    options.add_argument("--file-mb", type=int, default=FILE_BYTES // 2**20, help="wanted size (default: %(default)s)")
     _with_run_options(add("repair", _repair, source=_STORE, target=_STORE))
     options = _with_run_options(add("report", _report, source=_STORE, target="a folder"))
     options.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="default: %(default)s")
     add("inherit", _inherit, source=_STORE, target=_STORE)
     _with_layout_options(add("snapshot", _snapshot, source=_STORE, target=_STORE))
-    _with_layout_options(add("supplement", _supplement, source=_STORE, target="a folder"))
-    add("hand-over", _hand_over, source=f"the warehouse: {_STORE}", target="a folder")
+    options = _with_layout_options(add("supplement", _supplement, source=_STORE, target="a folder"))
+    options.add_argument("--since", type=parse_day, default=date.min, metavar="YYYYMMDD", help="first day of sale")
+    options = add("hand-over", _hand_over, source=f"the warehouse: {_STORE}", target="a folder")
+    options.add_argument("--journal", help="that of existing tables, in which the closures are then marked as sent")
+    _with_day_options(options, all_days=True)
     options = add("query", _query, source="a folder of Parquet tables", target=_STORE)
     options.add_argument("name", choices=queries_of(*PACKAGES), metavar="name", help="one that `queries` lists")
     add("queries", _queries)
     return parser
 
 
-def _with_run_options(parser: ArgumentParser) -> ArgumentParser:
+def _with_run_options(parser: ArgumentParser, all_days: bool = False) -> ArgumentParser:
     parser.add_argument("--modules", nargs="+", default=list(Module), help=f"of {', '.join(Module)} (default: all)")
     parser.add_argument("--stores", nargs="+", type=int, help="store ids (default: all)")
     parser.add_argument("--register", type=int, help="register number (default: all)")
-    parser.add_argument("--first-day", metavar="YYYYMMDD", help="first closing day (default: today)")
-    parser.add_argument("--last-day", metavar="YYYYMMDD", help="last closing day (default: today)")
     parser.add_argument("--vat-rate", default=codes.VAT_RATE, help="VAT included in prices (default: %(default)s)")
     parser.add_argument("--half-open", action="store_true", help="give a boundary ticket only to the closure it ends")
-    return _with_layout_options(parser)
+    return _with_layout_options(_with_day_options(parser, all_days))
+
+
+def _with_day_options(parser: ArgumentParser, all_days: bool) -> ArgumentParser:
+    for end, limit in {"first": date.min, "last": date.max}.items():
+        description = f"{end} closing day (default: {'none' if all_days else 'today'})"
+        parser.add_argument(f"--{end}-day", metavar="YYYYMMDD", default=limit if all_days else None, help=description)
+    return parser
 
 
 def _with_layout_options(parser: ArgumentParser) -> ArgumentParser:

@@ -4,21 +4,32 @@ They return what the job wrote, or control totals read back from it, so they ser
 data without touching a real warehouse.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
+from datetime import date
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import codes
 from tillbook.audits.reconciliation import compare_fact_tables
 from tillbook.concurrency import run_for_each
 from tillbook.functions.clock import earliest_day, latest_day
-from tillbook.jobs.controls import closure_inventory, control_totals, document_totals
+from tillbook.jobs.compaction import FILE_BYTES, Compactor
+from tillbook.jobs.controls import (
+    change_totals,
+    closure_inventory,
+    control_totals,
+    document_totals,
+    marked_rows,
+    row_census,
+)
 from tillbook.jobs.daily_sales import DailyItemSales
 from tillbook.jobs.load import backfill, load, prepare_load
 from tillbook.jobs.outbox import Outbox
 from tillbook.jobs.price_history import PriceHistory, daily_prices
+from tillbook.jobs.refresh import Refresher
 from tillbook.jobs.reload import reload_corrected
 from tillbook.jobs.repair import repair_withheld
 from tillbook.jobs.report import export_report, read_report
@@ -26,12 +37,13 @@ from tillbook.jobs.restatement import RestatableHeaders
 from tillbook.jobs.snapshot import profile_columns, take_snapshot
 from tillbook.jobs.supplements import Supplements
 from tillbook.jobs.uploads import CurrentTickets, UploadIntake
+from tillbook.operators.relational import union_all
 from tillbook.operators.scans import sold_scans
 from tillbook.operators.uploads import corrections
 from tillbook.parameters import Module, RunParameters
-from tillbook.plans.settlement import Settlement
 from tillbook.sources.embedded import embedded_database
-from tillbook.sources.schemas import FACT_TABLES, POS_TABLES, conform
+from tillbook.sources.plain_warehouse import PlainWarehouse
+from tillbook.sources.schemas import FACT_TABLES, POS_TABLES, WAREHOUSE_TABLES, conform, empty_table
 from tillbook.sources.scratch import materialize, materialize_observing, scratch_folder, scratch_scope
 from tillbook.sources.stores import FileStore, Store
 from tillbook.sources.tables import SourceTables
@@ -47,6 +59,9 @@ EXAMPLE_RUNS = (
     ),
 )
 
+# Most of history, then a single day's arrivals, and then the rest.
+EXAMPLE_CUTOFFS = (date(2024, 2, 23), date(2024, 2, 24), None)
+
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every pending closure; control totals of what that added, per table and store."""
@@ -61,9 +76,7 @@ def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES)
     warehouse = _new_warehouse(spark)
     inherited = warehouse.inherit_ledger(tables.closure_ledger)
-    with scratch_scope():
-        _, outputs = prepare_load(tables, warehouse, RunParameters.all_days())
-        warehouse.begin("load").append(dict(islice(outputs.items(), 1)))
+    _abandon_load(tables, warehouse)
     load(tables, warehouse, RunParameters.all_days())
     visible = warehouse.read_all()
     return closure_inventory({name: rows.where(F.col("run_id") != inherited) for name, rows in visible.items()})
@@ -135,10 +148,76 @@ def closure_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     return document_totals(outbox.documents())
 
 
+def existing_warehouse_resend(spark: SparkSession, source_dir: str, target: Store | None = None) -> DataFrame:
+    """Send the closures of eight plain tables, carry the uploads in and send what changed; totals per hand-over."""
+    tables, everything = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES), RunParameters.all_days()
+    warehouse = PlainWarehouse(target or _empty_tables(spark), scratch_folder(spark, "journal"))
+    outbox = Outbox(spark, scratch_folder(spark, "outbox"))
+
+    def send(number: int) -> DataFrame:
+        marks, earlier = materialize(marked_rows(warehouse.read_all()), "marks"), outbox.hand_overs()
+        outbox.send(warehouse)
+        lists = document_totals(outbox.documents([name for name in outbox.hand_overs() if name not in earlier]))
+        totals = lists.groupBy("localid", "dataset").agg(
+            F.count("*").alias("document_count"), *(F.sum(name).alias(name) for name in ("row_count", "control_sum"))
+        )
+        totals = totals.join(marks.withColumnRenamed("marked", "marked_before"), ["localid", "dataset"], "left")
+        return totals.select(F.lit(number).alias("handover"), "*").fillna({"marked_before": 0})
+
+    load(tables, warehouse, everything)
+    first = send(1)
+    reload_corrected(tables, corrections(tables.tickets, tables.ticket_uploads), warehouse, everything)
+    return first.unionByName(send(2))
+
+
+def incremental_warehouse_refresh(
+    spark: SparkSession, source_dir: str, cutoffs: Sequence[date | None] = EXAMPLE_CUTOFFS
+) -> DataFrame:
+    """Refresh a warehouse with what was received before each cutoff in turn; the rows that each run changed."""
+    tables, warehouse = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES), _new_warehouse(spark)
+    refresher, changes = Refresher(warehouse, scratch_folder(spark, "positions")), []
+    after = row_census(warehouse.read_all())
+    for number, cutoff in enumerate(cutoffs, 1):
+        refresher.run(tables, cutoff)
+        before, after = after, materialize(row_census(warehouse.read_all()), "census")
+        changes.append(change_totals(before, after).select(F.lit(number).alias("run"), "*"))
+    return union_all(changes)
+
+
+def warehouse_compaction(
+    spark: SparkSession,
+    source_dir: str,
+    closing_days: tuple[date, date] = (date.min, date.max),
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Compact what two loads and an abandoned one left, with a stop on the way; totals and files per month."""
+    tables, warehouse = SourceTables.in_folder(spark, source_dir).opened(POS_TABLES), _new_warehouse(spark)
+    load(tables, warehouse, RunParameters.all_days(stores=[codes.SUPPLYING_STORE]))
+    _abandon_load(tables, warehouse)
+    load(tables, warehouse, RunParameters.all_days())
+    compactor, keys = Compactor(warehouse, file_bytes), ["closing_month", "dataset"]
+
+    def file_counts(name: str) -> DataFrame:
+        return materialize(compactor.parts().groupBy(*keys).agg(F.sum("files").alias(name)), "files")
+
+    files_before = file_counts("files_before")
+    for month, merges in islice(compactor.plan(*closing_days).items(), 1):
+        compactor.prepare(month, merges)
+    compactor.run(*closing_days)
+
+    stored = control_totals({name: warehouse.stored(name) for name in WAREHOUSE_TABLES}, keys)
+    return (
+        control_totals(warehouse.read_all(), keys)
+        .join(stored.selectExpr(*keys, "row_count AS stored_rows"), keys)
+        .join(files_before, keys)
+        .join(file_counts("files_after"), keys)
+    )
+
+
 def unsettled_sales_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Book the sales that no closure holds to their register's next closure; what each closure gains."""
     supplements = Supplements(spark, scratch_folder(spark, "supplements"))
-    supplements.book(Settlement.of_folder(spark, source_dir))
+    supplements.book(SourceTables.in_folder(spark, source_dir))
     return supplements.totals.read()
 
 
@@ -205,6 +284,19 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.in_folder(spark, scratch_folder(spark, "warehouse"))
 
 
+def _empty_tables(spark: SparkSession) -> Store:
+    store = FileStore(spark, scratch_folder(spark, "tables"))
+    run_for_each(spark, lambda name: store.create(name, empty_table(spark, WAREHOUSE_TABLES[name])), WAREHOUSE_TABLES)
+    return store
+
+
+def _abandon_load(tables: SourceTables, warehouse: Warehouse) -> None:
+    """Write the first fact table of a load, and no more."""
+    with scratch_scope():
+        _, outputs = prepare_load(tables, warehouse, RunParameters.all_days())
+        warehouse.begin("load").append(dict(islice(outputs.items(), 1)))
+
+
 def _warehouse_with_ledger(tables: SourceTables) -> Warehouse:
     warehouse = _new_warehouse(tables.spark)
     warehouse.inherit_ledger(tables.closure_ledger)

@@ -20,7 +20,7 @@ WITH stacked AS (
     UNION ALL BY NAME
     SELECT *, 'guide_detail' AS dataset, 'GUIAS' AS module, amount AS control FROM guide_detail
 )
-SELECT dataset, module, control, s::VARCHAR AS content, g.*,
+SELECT dataset, module, control, s.taxamount, s::VARCHAR AS content, g.*,
        CASE WHEN module = 'LEDGER' THEN true
             WHEN module = 'VENTAS' THEN has_sale
             WHEN module IN ('MEDIOS_PAGO', 'REDONDEOS') THEN has_sale AND has_payment

@@ -1,22 +1,25 @@
 """Supplementary settlement of the sales that no closure holds, after counter resets, bad times or lost closures."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import codes
-from tillbook.functions.clock import week_of
+from tillbook.functions.clock import before_day, week_of
 from tillbook.functions.money import split_net_first, total
 from tillbook.keys import CLOSURE, REGISTER, TICKET
-from tillbook.operators.closures import of_registers
+from tillbook.operators.closures import of_registers, select_closures
 from tillbook.operators.ordered import earliest_from
 from tillbook.operators.relational import allowing_skew_split, prefilter
 from tillbook.operators.sales import ticket_gross
 from tillbook.operators.tickets import count_holders, is_sale, sale_documents
+from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import Settlement, lines_of
 from tillbook.sources.schemas import CLOSURE_KEY, LONG, MOMENT, MONEY_TOTAL, TICKET_KEY, schema
 from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.tables import Reach, SourceTables
 from tillbook.sources.versioned import VersionedTable
 
 _WAITING = schema(TICKET_KEY, gross=MONEY_TOTAL)
@@ -34,20 +37,24 @@ class Supplements:
         self.waiting = VersionedTable(spark, f"{folder}/waiting", _WAITING)
         self.totals = VersionedTable(spark, f"{folder}/totals", _SUPPLEMENT)
 
-    def book(self, settlement: Settlement) -> None:
-        """Book each sale that the settlement of all closures misses to its register's next closure.
+    def book(self, tables: SourceTables, first_day: date = date.min, vat_rate: Decimal = codes.VAT_RATE) -> None:
+        """Book each sale from `first_day` on that no closure holds to its register's next closure.
 
-        A booked ticket stays where it is, and a waiting one is tried again. The other two tables are derived from
-        the bookings, so a run that stops halfway is completed by the next.
+        Earlier tickets are not read. A booked ticket stays where it is, and a waiting one of those days is tried
+        again. The other two tables are derived from the bookings, so a run that stops halfway is completed by the next.
         """
-        settlement.share()
+        parameters = RunParameters(modules=[Module.SALES], first_day=first_day, last_day=date.max)
         with scratch_scope():
-            sales = materialize(unheld_sales(settlement).join(self.booked.read(), TICKET, "left_anti"), "sales")
-            placed = materialize(with_next_closure(sales, settlement.closures), "placed")
+            closures = materialize(select_closures(tables.extracted(["pos_totals"]).pos_totals, parameters), "closures")
+            settlement = Settlement(tables.restricted([Reach(first_day, date.max)]), closures, parameters).share()
+            booked = self.booked.read().where(~before_day("opendate", first_day))
+            sales = materialize(unheld_sales(settlement).join(booked, TICKET, "left_anti"), "sales")
+            placed = materialize(with_next_closure(sales, closures), "placed")
             self.booked.commit(placed.where(F.col("closed").isNotNull()))
-            self.waiting.commit(placed.where(F.col("closed").isNull()), replacing=self.waiting.periods())
-        totals = supplement_totals(self.booked.read(), settlement.parameters.vat_rate)
-        self.totals.commit(totals, replacing=self.totals.periods())
+            waiting = placed.where(F.col("closed").isNull()).select(*_WAITING.names)
+            earlier = self.waiting.read().where(before_day("opendate", first_day))
+            self.waiting.commit(waiting.unionByName(earlier), replacing=self.waiting.periods())
+        self.totals.commit(supplement_totals(self.booked.read(), vat_rate), replacing=self.totals.periods())
 
 
 def unheld_sales(settlement: Settlement) -> DataFrame:

@@ -1,6 +1,6 @@
 """The seven fact tables of a settlement, as the load writes them or as the report shows them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -42,6 +42,11 @@ class Profile(StrEnum):
     REPORT = "report"
 
 
+def tables_of(modules: Iterable[Module]) -> list[str]:
+    """Names of the fact tables that these modules fill."""
+    return list(dict.fromkeys(name for module in modules for name in _TABLES[module]))
+
+
 class FactTables(Mapping[str, DataFrame]):
     """The tables of a settlement's modules, by name.
 
@@ -53,7 +58,7 @@ class FactTables(Mapping[str, DataFrame]):
         self.settlement = settlement
         self.profile = profile
         self._modules = settlement.parameters.modules
-        self._names = list(dict.fromkeys(name for module in self._modules for name in _TABLES[module]))
+        self._names = tables_of(self._modules)
         if len(set(self._modules) - {Module.DEPOSITS}) > 1:
             settlement.share("documents")
         steps = {step for module, step in _SHARED_STEPS.items() if module in self._modules}
