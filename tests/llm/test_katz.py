@@ -4,13 +4,16 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import corpus, odd_rows, with_clashing_columns, words_of
+from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns, words_of
 from tests.sample import ordered, values
-from tillbook.llm.katz import KatzModel, good_turing_discounts
+from tillbook.llm import katz
+from tillbook.llm.katz import KatzModel, Partitioning, good_turing_discounts
 from tillbook.llm.queries import language_model_scores
 
 END = None
+ONE_WAVE = Partitioning(waves=1)
 
 
 def chain_text(seed: int, words: int = 40) -> str:
@@ -63,11 +66,11 @@ class PlainKatz:
         return left * self.probability(context[1:], token) / unseen
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 1024), (2, 1024), (2, 2), (4, 1024)])
-def test_every_token_scores_as_in_the_textbook_recursion(spark, tmp_path, monkeypatch, order, fan_out):
-    monkeypatch.setattr("tillbook.llm.packed.FAN_OUT", fan_out)
+@pytest.mark.parametrize(("order", "ngrams_per_shard"), [(1, 1000), (2, 1000), (4, 48)])
+def test_every_token_scores_as_in_the_textbook_recursion(spark, tmp_path, monkeypatch, order, ngrams_per_shard):
+    monkeypatch.setattr("tillbook.llm.vocabulary.COMMON_WORDS", 20)
     rows = [*TRAINING[-12:], (300, chain_text(300)), (301, "always W0 unheard of the same"), (None, "W0")]
-    KatzModel.train(corpus(spark, TRAINING), str(tmp_path), order, ngrams_per_shard=1000)
+    KatzModel.train(corpus(spark, TRAINING), str(tmp_path), order, Partitioning(ngrams_per_shard, waves=2))
     scored = KatzModel.read(spark, str(tmp_path)).score(corpus(spark, rows), per_token=True)
     plain = PlainKatz([text for _, text in TRAINING], order)
     plain.probability = functools.cache(plain.probability)
@@ -88,7 +91,7 @@ def test_the_corpus_is_scored_by_trigrams(spark, tmp_path):
 
 
 def test_the_probabilities_after_a_context_sum_to_one_and_word_order_matters(spark, tmp_path):
-    model = KatzModel.train(corpus(spark, TRAINING), str(tmp_path), order=3)
+    model = KatzModel.train(corpus(spark, TRAINING), str(tmp_path), 3, ONE_WAVE)
     known = sorted({word.decode() for _, text in TRAINING for word in words_of(text)})
     contexts = ["", "w0", "w0 w0", "w0 w1", "always the", "same w1", "unheard"]
     rows = [(number, f"{context} {word}") for number, context in enumerate(contexts) for word in [*known, ""]]
@@ -107,10 +110,30 @@ def test_the_probabilities_after_a_context_sum_to_one_and_word_order_matters(spa
     assert forwards > base > backwards
 
 
+def test_a_phrase_that_fills_half_the_corpus_makes_no_shard_hot(spark, tmp_path, monkeypatch):
+    texts = {n: " ".join(f"the same old {word} {word}s {word}ed" for word in prose(n, 20).split()) for n in range(300)}
+    loads = []
+
+    def measuring(group):
+        def measured(rows, *arguments):
+            sizes = [size for _, size in values(rows.groupBy("shard").agg(F.sum(F.length("records")))) if size]
+            loads.append(max(sizes, default=0) * len(sizes) / (sum(sizes) or 1))
+            return group(rows, *arguments)
+
+        return measured
+
+    for name in ("map_groups", "map_cogroups"):
+        monkeypatch.setattr(katz, name, measuring(getattr(katz, name)))
+    model = KatzModel.train(corpus(spark, texts), str(tmp_path), 3, Partitioning(2000, waves=1))
+    foreign = {1000 + n: prose(1000 + n, 120).replace(" ", "q ") for n in range(300)}
+    assert model.score(corpus(spark, texts | foreign)).count() == 600
+    assert model.summary.shards > 15 and len(loads) == 7 and max(loads) < 1.5
+
+
 def test_odd_rows_are_counted_and_scored_whole(spark, tmp_path):
     rows = ordered(odd_rows())
     docs = with_clashing_columns(corpus(spark, rows))
-    model = KatzModel.train(docs.where("doc_id % 2 = 0"), str(tmp_path))
+    model = KatzModel.train(docs.where("doc_id % 2 = 0"), str(tmp_path), 3, ONE_WAVE)
     counts = Counter(token for n, text in rows if n and n % 2 == 0 for token in [*words_of(text), END])
     assert (model.summary.tokens, model.summary.distinct_tokens) == (counts.total(), len(counts))
     expected = []
@@ -124,7 +147,7 @@ def test_odd_rows_are_counted_and_scored_whole(spark, tmp_path):
 
 
 def test_a_model_of_nothing_scores_zero_and_nothing_gets_no_scores(spark, tmp_path):
-    model = KatzModel.train(corpus(spark, []), str(tmp_path))
+    model = KatzModel.train(corpus(spark, []), str(tmp_path), 3, ONE_WAVE)
     assert values(model.score(corpus(spark, {1: "two words"}))) == [(1, 3, 0, 0, 0)]
     assert model.score(corpus(spark, [])).isEmpty()
 

@@ -90,7 +90,24 @@ def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and each that differs from the one before it in any column."""
+    is_new = np.zeros(len(columns[0]), bool)
+    is_new[:1] = True
+    for column in columns:
+        is_new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_new)
+
+
+def positions_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is in a sorted array, or -1."""
+    if not len(ascending):
+        return np.full(len(values), -1)
+    nearest = np.searchsorted(ascending, values)
+    return np.where(ascending.take(nearest, mode="clip") == values, nearest, -1)
+
+
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs as an array column."""
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
 

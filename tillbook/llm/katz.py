@@ -1,16 +1,25 @@
 """An n-gram language model with Good-Turing discounts and backoff (Katz, 1987), counted over a whole corpus.
 
-A text's tokens are its words (`split_words`) and one end mark, which is also the context of a first word.
-A seen n-gram has its discounted count over its context's denominator. An unseen one has its context's backoff
-weight times its probability after a context that is one token shorter, and each weight is the one with which
-the context's probabilities sum to exactly 1. Two rules keep every probability above 0:
+A text's tokens are its words and one end mark, which is also the context of a first word. A seen n-gram has its
+discounted count over its context's denominator. An unseen one has its context's backoff weight times its
+probability after a context that is one token shorter, and each weight is the one with which the context's
+probabilities sum to exactly 1. Two rules keep every probability above 0:
 
 - Where discounting frees nothing, the denominator is the context's count plus one.
 - What single tokens leave over is shared by as many unknown words as there are known tokens, plus one.
+
+Each length of n-gram has one table, partitioned by context (`ngram_shards`) and written once. To be scored, a token
+goes to the shard of its longest n-gram, and on to the next table only if it is unseen there. Contexts that end in
+different tokens never need each other, so all this is done in a few waves, each of which frees its shuffles.
+
+    <folder>/vocabulary/                   each token's count and number
+    <folder>/ngrams-<length>/wave=<n>/     a row for each shard
+    <folder>/summary.json                  the discounts and the partitioning, written last
 """
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -19,91 +28,108 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import packed
-from tillbook.llm.arrays import as_lists, places, sum_runs
-from tillbook.llm.corpus import keyed
-from tillbook.llm.packed import Block, Entries, Hop, PackedTable, entries_of, pack, store_blocks, unpack
-from tillbook.llm.tasks import BATCH_BYTES, Columns, map_rows, map_texts
-from tillbook.llm.tokens import split_words
+from tillbook.llm.arrays import bounds_of, mix, run_starts, sum_runs
+from tillbook.llm.corpus import staged
+from tillbook.llm.ngram_shards import (
+    FREQUENT_SUMS,
+    SHARD_SCHEMA,
+    Frequent,
+    Summary,
+    build_shard,
+    context_values,
+    look_up,
+    ngrams_ending_at,
+    summed,
+)
+from tillbook.llm.packed import DEALT, RECORDS_PER_SHARD, deal, lengths_of, records_of, shards_for, store_blocks, unpack
+from tillbook.llm.tasks import Columns, columns_of, map_batches, map_cogroups, map_groups
+from tillbook.llm.vocabulary import UNKNOWN, Frequencies, Vocabulary
+from tillbook.operators.relational import never_broadcast, union_all
 from tillbook.sources import files
-from tillbook.sources.scratch import scratch_folder, scratch_scope
+from tillbook.sources.scratch import scratch_scope
 
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED_COUNT = 5
+# The most frequent n-grams of one length, all of which are sent to every task.
+MAX_FREQUENT = 2**22
 
-_BLOCK_BYTES = BATCH_BYTES // 2
-_END_HASH = 0
+# To find the discounts, counts are told apart up to this, which fills the low bits of an n-gram's digest.
+_TALLY_MASK = np.uint64(2 ** (MAX_DISCOUNTED_COUNT + 2).bit_length() - 1)
+_STORED_FIELDS = ("waves", "shards", "frequent_count", "freed")
 
-# An n-gram's key is its token numbers, filled up on the left to the model's order.
-_FILLER, _UNKNOWN, _FIRST_NUMBER = range(3)
-# Its values. The last two describe it as a context.
-_VALUES = _COUNT, _DENOMINATOR, _BACKOFF = range(3)
+# A term of a row's score. `place` is that of its token, or 0 if only the sum is wanted.
+_TERM = np.dtype([("row", np.int64), ("place", np.int32), ("score", np.float64)])
+_TERM_SCHEMA = "row long, place int, score double"
 
 
 @dataclass(frozen=True)
-class Summary:
-    """The part of a model that is not a table.
+class Partitioning:
+    """How the work is divided. Neither affects a score.
 
     Attributes:
-        shards: Partitions of each table.
-        tokens: Training tokens, end marks included.
-        distinct_tokens: Different ones among them.
-        freed: For each n-gram length, what discounting takes from a count of 0, 1, 2, and so on.
-        freed_from_tokens: What it takes from all single tokens together.
+        ngrams_per_shard: Bounds a task's memory.
+        waves: The more there are, the less shuffle data exists at a time, and the more often the tokens are read.
     """
 
-    shards: int
-    tokens: int
-    distinct_tokens: int
-    freed: list[list[float]]
-    freed_from_tokens: float
-
-    @property
-    def order(self) -> int:
-        return len(self.freed)
-
-    def freed_from(self, counts: np.ndarray, length: int) -> np.ndarray:
-        return np.take(self.freed[length - 1], counts.astype(np.int64), mode="clip")
-
-    def token_probabilities(self, counts: np.ndarray) -> np.ndarray:
-        """Without any context."""
-        unknown = (self.freed_from_tokens or 1) / (self.distinct_tokens + 1)
-        discounted = np.where(counts > 0, counts - self.freed_from(counts, 1), unknown)
-        return discounted / (self.tokens + (self.freed_from_tokens == 0))
+    ngrams_per_shard: int = RECORDS_PER_SHARD
+    waves: int = 5
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A stored model: the `vocabulary` numbers the tokens, and `ngrams` holds counts and backoff weights."""
+    """A model that is stored in `folder`."""
 
+    vocabulary: Vocabulary
     summary: Summary
-    vocabulary: PackedTable
-    ngrams: PackedTable
+    folder: str
 
     @classmethod
-    def train(cls, docs: DataFrame, folder: str, order: int = 2, ngrams_per_shard: int = packed.KEYS_PER_SHARD) -> Self:
+    def train(cls, docs: DataFrame, folder: str, order: int = 3, partitioning: Partitioning = Partitioning()) -> Self:
         """Count all n-grams of up to `order` tokens, none pruned, and store the model in a new folder.
 
         Repeated rows count each time. A model of no documents gives every token the probability 1.
         """
+        vocabulary = cls.count_words(docs, folder)
+        with scratch_scope():
+            return cls.fit(vocabulary, vocabulary.encode(docs), folder, order, partitioning)
+
+    @staticmethod
+    def count_words(docs: DataFrame, folder: str) -> Vocabulary:
+        """The first half of `train`, for callers that want to encode their texts once for training and scoring."""
+        return Vocabulary.count(docs, f"{folder}/vocabulary")
+
+    @classmethod
+    def fit(
+        cls,
+        vocabulary: Vocabulary,
+        encoded: DataFrame,
+        folder: str,
+        order: int = 3,
+        partitioning: Partitioning = Partitioning(),
+    ) -> Self:
+        """The second half of `train`, given exactly the texts whose words were counted."""
         if order < 1:
             raise ValueError("the order must be at least 1")
-        spark = docs.sparkSession
-        with scratch_scope():
-            scratch = scratch_folder(spark, "ngrams")
-            ngrams = _count_ngrams(docs, f"{folder}/vocabulary", f"{scratch}/counts", order, ngrams_per_shard)
-            summary = _summarise(ngrams, order)
-            for length in range(2, order):
-                ngrams = _with_backoff(ngrams, summary, length).store(f"{scratch}/weighted-{length}")
-            (_with_backoff(ngrams, summary, order) if order > 1 else ngrams).store(f"{folder}/ngrams")
-        files.write_text(spark, f"{folder}/summary.json", json.dumps(asdict(summary)))
-        return cls.read(spark, folder)
+        frequencies, per_shard = vocabulary.frequencies, partitioning.ngrams_per_shard
+        frequent_count = max(per_shard // 8, frequencies.tokens // MAX_FREQUENT)
+        shards = shards_for(frequencies.tokens // partitioning.waves, per_shard)
+        freed = _discounts(frequencies.counts, frequencies.kinds)
+        frequent = _frequent(vocabulary, frequent_count, [])
+        summary = Summary(frequencies, frequent, partitioning.waves, shards, frequent_count, [freed])
+        model = cls(vocabulary, summary, folder)
+        while model.summary.order < order:
+            model = model._with_longer_ngrams(encoded.select("tokens"))
+        stored = {name: getattr(model.summary, name) for name in _STORED_FIELDS}
+        files.write_text(encoded.sparkSession, f"{folder}/summary.json", json.dumps(stored))
+        return model
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        summary = Summary(**json.loads(files.read_text(spark, f"{folder}/summary.json")))
-        tables = (PackedTable.read(spark, f"{folder}/{name}", summary.shards) for name in ("vocabulary", "ngrams"))
-        return cls(summary, *tables)
+        stored = json.loads(files.read_text(spark, f"{folder}/summary.json"))
+        vocabulary = Vocabulary.read(spark, f"{folder}/vocabulary")
+        tables = [_table(spark, folder, length) for length in range(2, len(stored["freed"]) + 1)]
+        frequent = _frequent(vocabulary, stored["frequent_count"], tables)
+        return cls(vocabulary, Summary(vocabulary.frequencies, frequent, **stored), folder)
 
     def score(self, docs: DataFrame, per_token: bool = False) -> DataFrame:
         """For each row its `doc_id`, `n_tokens`, `n_known` (seen in training) and log10 probability, `score`.
@@ -111,18 +137,49 @@ class KatzModel:
         `base_score` is that of an add-one model without context, for comparison. A null or empty text has just
         the end mark. With `per_token`, `token_scores` lists the terms of `score`.
         """
-        spark, summary = docs.sparkSession, self.summary
-        path = f"{scratch_folder(spark, 'numbered')}/blocks"
-        with scratch_scope():
-            numbered = store_blocks(_numbered(_stored_blocks(docs), self.vocabulary), path)
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return self.ngrams.look_up(
-            numbered,
-            lambda block: _Text.of(block).ngram_keys(summary.order),
-            partial(_score_block, summary),
-            f"{schema}, token_scores array<double>" if per_token else schema,
-            len(_VALUES),
+        return self.score_encoded(self.vocabulary.encode(docs), per_token)
+
+    def score_encoded(self, encoded: DataFrame, per_token: bool = False) -> DataFrame:
+        """`score` for texts that the model's vocabulary has encoded."""
+        total = F.sum("score").alias("score")
+        terms = union_all(
+            staged(self._terms(encoded, wave, per_token).groupBy("row", "place").agg(total), "terms")
+            for wave in range(self.summary.waves)
         )
+        listed = F.sort_array(F.collect_list(F.struct("place", "score")))["score"].alias("token_scores")
+        scores = terms.groupBy("row").agg(total, *([listed] if per_token else []))
+        schema = "row long, doc_id long, n_tokens long, n_known long, base_score double"
+        add_one = map_batches(encoded, partial(_add_one_scores, self.summary.frequencies), schema)
+        return add_one.join(never_broadcast(scores), "row").drop("row")
+
+    def _with_longer_ngrams(self, texts: DataFrame) -> Self:
+        spark, length = texts.sparkSession, self.summary.order + 1
+        summary = replace(self.summary, freed=[*self.summary.freed, _tally_discounts(texts, self.summary, length)])
+        for wave in range(summary.waves):
+            counts = map_batches(texts, partial(_count_ngrams, summary, wave), DEALT)
+            if length > 2:
+                shorter = _table(spark, self.folder, length - 1, wave).drop("frequent")
+                counts = map_cogroups(counts, shorter, ["shard"], partial(_add_shorter, summary), DEALT)
+            shards = map_groups(counts, ["shard"], partial(_build, summary), SHARD_SCHEMA)
+            store_blocks(shards, _table_path(self.folder, length, wave))
+        tables = [_table(spark, self.folder, stored) for stored in range(2, length + 1)]
+        frequent = _frequent(self.vocabulary, summary.frequent_count, tables)
+        return replace(self, summary=replace(summary, frequent=frequent))
+
+    def _terms(self, encoded: DataFrame, wave: int, per_token: bool) -> DataFrame:
+        summary, texts = self.summary, encoded.select("row", "tokens")
+
+        def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
+            yield _pass_on(summary, _questions(summary, wave, per_token, batch), np.zeros(0, _TERM))
+
+        def schema_for(length: int) -> str:
+            return f"{DEALT}, terms binary" if length > 1 else _TERM_SCHEMA
+
+        rows = map_batches(texts, ask, schema_for(summary.order))
+        for length in range(summary.order, 1, -1):
+            table = _table(encoded.sparkSession, self.folder, length, wave).drop("frequent")
+            rows = map_cogroups(rows, table, ["shard"], partial(_answer, summary, length), schema_for(length - 1))
+        return rows
 
 
 def good_turing_discounts(kinds: list[int]) -> list[float]:
@@ -142,181 +199,133 @@ def good_turing_discounts(kinds: list[int]) -> list[float]:
     return freed
 
 
-_BLOCK_SCHEMA = "doc_ids array<long>, lengths array<long>, n_tokens long, words binary, tokens binary"
+def _discounts(counts: np.ndarray, kinds: np.ndarray) -> list[float]:
+    return good_turing_discounts([int(kinds[counts == count].sum()) for count in range(MAX_DISCOUNTED_COUNT + 2)])
 
 
-@dataclass(frozen=True)
-class _Text:
-    """A block of documents: its different `words`, its `tokens` as positions among those, and its `lengths`."""
+def _table_path(folder: str, length: int, wave: int | None = None) -> str:
+    return f"{folder}/ngrams-{length}" + ("" if wave is None else f"/wave={wave}")
 
-    words: np.ndarray
-    tokens: np.ndarray
-    lengths: np.ndarray
 
-    @classmethod
-    def of(cls, block: Block) -> Self:
-        return cls(unpack(block["words"])[0], unpack(block["tokens"])[0], np.array(block["lengths"]))
-
-    def ngram_ends(self, length: int) -> np.ndarray:
-        """The tokens that end an n-gram which reaches back no further than the previous end mark."""
-        return np.flatnonzero(places(self.lengths) >= length - 2)
-
-    def ngram_keys(self, order: int) -> np.ndarray:
-        """The key of each of `words`, then of each occurrence of two tokens, then of three, and so on."""
-        numbers = self.words[self.tokens]
-        # Position -1 is the block's last token, an end mark, which is what precedes the first document too.
-        ngrams = [[self.words]]
-        for length in range(2, order + 1):
-            ends = self.ngram_ends(length)
-            ngrams.append([numbers[ends - back] for back in reversed(range(length))])
-        return np.hstack([_filled(np.array(parts), order) for parts in ngrams])
-
-
-def _filled(keys: np.ndarray, order: int) -> np.ndarray:
-    return np.pad(keys, [(order - len(keys), 0), (0, 0)], constant_values=_FILLER)
-
-
-def _lengths(keys: np.ndarray) -> np.ndarray:
-    return (keys != _FILLER).sum(axis=0)
-
-
-def _stored_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents whose `words` are hashes."""
-
-    def to_block(batch: pa.RecordBatch) -> Columns:
-        split = split_words(batch["text"])
-        hashes = np.insert(split.hashes.view(np.int64), np.cumsum(split.counts), _END_HASH)
-        words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        # Small positions for frequent words compress best.
-        by_frequency = np.argsort(-counts, kind="stable")
-        return {
-            "doc_ids": [batch["doc_id"].to_pylist()],
-            "lengths": [split.counts + 1],
-            "n_tokens": [len(tokens)],
-            "words": [pack(words[by_frequency][np.newaxis])],
-            "tokens": [pack(np.argsort(by_frequency)[tokens][np.newaxis])],
-        }
-
-    blocks = map_texts(keyed(docs).select("doc_id", "text"), to_block, _BLOCK_SCHEMA, _BLOCK_BYTES)
-    return packed.numbered_blocks(blocks, "words")
-
-
-def _numbered(blocks: DataFrame, vocabulary: PackedTable) -> DataFrame:
-    """The blocks with the vocabulary's numbers as their `words`."""
-
-    def renumber(block: Block, numbers: np.ndarray) -> Columns:
-        words = pack(np.maximum(numbers, _UNKNOWN).astype(np.int64))
-        return {name: [value] for name, value in (block | {"words": words}).items()}
-
-    return vocabulary.look_up(blocks, lambda block: unpack(block["words"]), renumber, f"{_BLOCK_SCHEMA}, block long", 1)
-
-
-def _count_ngrams(docs: DataFrame, vocabulary_path: str, path: str, order: int, ngrams_per_shard: int) -> PackedTable:
-    def count_words(block: Block) -> Columns:
-        text = _Text.of(block)
-        return hop.deal((text.words[np.newaxis], np.bincount(text.tokens)[np.newaxis]))
-
-    def number_words(shard: int, entries: Entries) -> np.ndarray:
-        """The shards take turns, so frequent words get small numbers without a global sort."""
-        ranks = np.argsort(np.argsort(-entries[1], kind="stable"))
-        return (_FIRST_NUMBER + ranks * shards + shard).astype(np.float64)
-
-    def count_ngrams(block: Block) -> Columns:
-        text = _Text.of(block)
-        keys = text.ngram_keys(order)
-        values = np.zeros((len(_VALUES), keys.shape[1]))
-        values[_COUNT] = 1
-        values[_COUNT, : len(text.words)] = np.bincount(text.tokens)
-        return hop.deal((keys, values))
-
-    with scratch_scope():
-        blocks = _stored_blocks(docs)
-        tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-        shards = packed.shards_for(tokens * max(order - 1, 1), ngrams_per_shard)
-        hop = Hop.first(shards)
-        words = map_rows(blocks, count_words, packed.SCHEMA)
-        vocabulary = PackedTable.summing(words, shards, number_words).store(vocabulary_path)
-        ngrams = map_rows(_numbered(blocks, vocabulary), count_ngrams, packed.SCHEMA)
-        return PackedTable.summing(ngrams, shards).store(path)
-
-
-def _summarise(ngrams: PackedTable, order: int) -> Summary:
-    highest = MAX_DISCOUNTED_COUNT + 2
-
-    def tally(row: Block) -> Columns:
-        keys, values = entries_of(row)
-        cells = (_lengths(keys) - 1) * (highest + 1) + np.minimum(values[_COUNT], highest).astype(np.int64)
-        kinds, occurrences = np.bincount(cells), np.bincount(cells, values[_COUNT]).astype(np.int64)
-        return {"cell": np.arange(len(kinds)), "kinds": kinds, "occurrences": occurrences}
-
-    tallies = map_rows(ngrams.rows, tally, "cell long, kinds long, occurrences long")
-    kinds, occurrences = np.zeros((2, order, highest + 1), np.int64)
-    for cell, *sums in tallies.groupBy("cell").sum("kinds", "occurrences").collect():
-        kinds.flat[cell], occurrences.flat[cell] = sums
-    freed = [good_turing_discounts(of_length[:highest]) for of_length in kinds.tolist()]
-    freed_from_tokens = float(np.dot(freed[0], kinds[0, :highest]))
-    return Summary(ngrams.shards, int(occurrences[0].sum()), int(kinds[0].sum()), freed, freed_from_tokens)
-
-
-def _with_backoff(ngrams: PackedTable, summary: Summary, length: int) -> PackedTable:
-    """Give the contexts of the n-grams of one length their values. Shorter contexts must have theirs."""
-    order, hop = summary.order, Hop.first(summary.shards)
-
-    def followers(row: Block) -> Entries:
-        keys, values = entries_of(row)
-        chosen = _lengths(keys) == length
-        return keys.compress(chosen, axis=1), values[_COUNT][chosen]
-
-    def shorter_keys(row: Block) -> np.ndarray:
-        """Each n-gram without its first token, and then the contexts of those, if they have any."""
-        shorter = followers(row)[0][1 - length :]
-        return np.hstack([_filled(keys, order) for keys in (shorter, shorter[:-1]) if len(keys)])
-
-    def shares(row: Block, found: np.ndarray) -> Columns:
-        """To its context each n-gram adds what it frees, and the probability it would have had by backing off."""
-        keys, counts = followers(row)
-        shorter, contexts = found[_COUNT, : len(counts)], found[:, len(counts) :]
-        if length == 2:
-            covered = summary.token_probabilities(shorter)
-        else:
-            covered = (shorter - summary.freed_from(shorter, length - 1)) / contexts[_DENOMINATOR]
-        values = np.array([np.zeros(len(counts)), summary.freed_from(counts, length), covered])
-        return hop.deal((_filled(keys[:-1], order), values))
-
-    def normalise(_: int, entries: Entries) -> np.ndarray:
-        keys, values = entries
-        contexts = np.flatnonzero(_lengths(keys) == length - 1)
-        counts, freed, covered = values[:, contexts]
-        extra = freed == 0
-        values[_DENOMINATOR, contexts] = counts + extra
-        values[_BACKOFF, contexts] = (freed + extra) / (counts + extra) / (1 - covered)
-        return values
-
-    sums = ngrams.look_up(ngrams.as_blocks(), shorter_keys, shares, packed.SCHEMA, len(_VALUES))
-    return PackedTable.summing(ngrams.rows.unionByName(sums), ngrams.shards, normalise)
-
-
-def _score_block(summary: Summary, block: Block, found: np.ndarray) -> Columns:
-    text = _Text.of(block)
-    # For each token, the column of `found` that describes the longest n-gram so far which it ends.
-    columns, used = text.tokens.copy(), len(text.words)
-    token_counts = found[_COUNT][columns]
-    probabilities = summary.token_probabilities(token_counts)
-    for length in range(2, summary.order + 1):
-        ends = text.ngram_ends(length)
-        counts, contexts = found[_COUNT, used : used + len(ends)], found.take(columns[ends - 1], axis=1)
-        backed_off = np.where(contexts[_COUNT] > 0, contexts[_BACKOFF], 1) * probabilities[ends]
-        discounted = counts - summary.freed_from(counts, length)
-        probabilities[ends] = np.divide(discounted, contexts[_DENOMINATOR], out=backed_off, where=counts > 0)
-        columns[ends] = used + np.arange(len(ends))
-        used += len(ends)
-    scores = np.log10(probabilities)
-    add_one = np.log10((token_counts + 1) / (summary.tokens + summary.distinct_tokens + 1))
-    return {
-        "doc_id": block["doc_ids"],
-        "n_tokens": text.lengths,
-        "n_known": sum_runs(token_counts > 0, text.lengths),
-        "base_score": sum_runs(add_one, text.lengths),
-        "score": sum_runs(scores, text.lengths),
-        "token_scores": as_lists(scores, text.lengths),
-    }
+def _table(spark: SparkSession, folder: str, length: int, wave: int | None = None) -> DataFrame:
+    return spark.read.schema(SHARD_SCHEMA).parquet(_table_path(folder, length, wave))
+
+
+def _frequent(vocabulary: Vocabulary, frequent_count: int, tables: list[DataFrame]) -> Frequent:
+    """Add up what the shards have reported."""
+    blanks = (F.lit(0.0).alias(name) for name in FREQUENT_SUMS[1:])
+    words = vocabulary.words.where(F.col("count") > frequent_count)
+    words = words.select((F.col("number") + 1).alias("code"), "count", *blanks)
+    reports = union_all([words, *(table.select(F.inline("frequent")) for table in tables)])
+    codes, counts, *sums = (column.to_numpy() for column in reports.groupBy("code").sum(*FREQUENT_SUMS).toArrow())
+    return Frequent(codes.view(np.uint64), counts.astype(np.int64), *context_values(*sums))
+
+
+def _in_wave(summary: Summary, wave: int, tokens: np.ndarray) -> np.ndarray:
+    """The positions of the tokens whose context belongs to a wave."""
+    return np.flatnonzero(np.roll(tokens % summary.waves == wave, 1))
+
+
+def _whole(ngrams: np.ndarray) -> np.ndarray:
+    """Without those that reach back beyond the start of their text."""
+    return ngrams.compress(ngrams[:, -1] != UNKNOWN, axis=0)
+
+
+def _tally_discounts(texts: DataFrame, summary: Summary, length: int) -> list[float]:
+    """The discounts of one length, from a count of digests. Knowing them first lets a table be written once."""
+
+    def send(batch: pa.RecordBatch) -> Iterator[Columns]:
+        tokens = unpack(batch["tokens"], summary.frequencies.dtype)
+        codes = summary.codes(_whole(ngrams_ending_at(tokens, np.arange(len(tokens)), length)))
+        digests, counts = np.unique(mix(codes) & ~_TALLY_MASK, return_counts=True)
+        tallies = digests | np.minimum(counts.view(np.uint64), _TALLY_MASK)
+        yield deal(tallies, digests >> np.uint64(32), summary.shards * summary.waves)
+
+    def tally(shard: pa.Table) -> Columns:
+        tallies = np.sort(unpack(shard["records"], np.uint64))
+        totals = bounds_of((tallies & _TALLY_MASK).view(np.int64))
+        counts = np.diff(totals[run_starts(tallies & ~_TALLY_MASK)], append=totals[-1])
+        kinds = np.bincount(np.minimum(counts, int(_TALLY_MASK)))
+        return {"count": np.arange(len(kinds)), "kinds": kinds}
+
+    kinds = map_groups(map_batches(texts, send, DEALT), ["shard"], tally, "count long, kinds long")
+    kinds = staged(kinds.groupBy("count").agg(F.sum("kinds").alias("kinds")), "tallies").toArrow()
+    return _discounts(kinds["count"].to_numpy(), kinds["kinds"].to_numpy())
+
+
+def _counted_type(summary: Summary, with_shorter: bool) -> np.dtype:
+    return summary.record_type(summary.order, count=np.int64, **({"shorter": np.float64} if with_shorter else {}))
+
+
+def _count_ngrams(summary: Summary, wave: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """A batch's longest n-grams, for their own shard if they are pairs, or else first for that of their ending."""
+    tokens, length = unpack(batch["tokens"], summary.frequencies.dtype), summary.order
+    ngrams = _whole(ngrams_ending_at(tokens, _in_wave(summary, wave, tokens), length))
+    records, codes = summed(records_of(_counted_type(summary, False), ngrams, 1), summary.codes(ngrams))
+    yield summary.dealt(records, records["tokens"][:, : max(length - 1, 2)], codes)
+
+
+def _add_shorter(summary: Summary, counts: pa.Table, shard: pa.Table) -> Columns:
+    """Give each n-gram the probability of its ending, which was seen because it was, and send it to its own shard."""
+    records = unpack(counts["records"], _counted_type(summary, False))
+    records, _ = summed(records, summary.codes(records["tokens"]))
+    ngrams = records["tokens"]
+    _, shorter = look_up(summary, shard, ngrams[:, :-1])
+    return summary.dealt(records_of(_counted_type(summary, True), ngrams, records["count"], shorter), ngrams)
+
+
+def _build(summary: Summary, counts: pa.Table) -> Columns:
+    records = unpack(counts["records"], _counted_type(summary, summary.order > 2))
+    return {"shard": counts["shard"][:1], **build_shard(summary, records)}
+
+
+def _question_type(summary: Summary, length: int) -> np.dtype:
+    return summary.record_type(length, row=np.int64, place=np.int32)
+
+
+def _questions(summary: Summary, wave: int, per_token: bool, batch: pa.RecordBatch) -> np.ndarray:
+    dtype = summary.frequencies.dtype
+    tokens, bounds = unpack(batch["tokens"], dtype), bounds_of(lengths_of(batch["tokens"], dtype))
+    ends = _in_wave(summary, wave, tokens)
+    per_text = np.diff(np.searchsorted(ends, bounds))
+    rows, places = np.repeat(batch["row"].to_numpy(), per_text), ends - np.repeat(bounds[:-1], per_text)
+    ngrams = ngrams_ending_at(tokens, ends, summary.order)
+    return records_of(_question_type(summary, summary.order), ngrams, rows, places if per_token else 0)
+
+
+def _answer(summary: Summary, length: int, asked: pa.Table, shard: pa.Table) -> Columns:
+    """One step of the recursion: a seen n-gram is scored, and an unseen one backs off to the next shorter."""
+    questions = unpack(asked["records"], _question_type(summary, length))
+    is_seen, factors = look_up(summary, shard, questions["tokens"])
+    unseen = questions.compress(~is_seen)
+    shorter = records_of(_question_type(summary, length - 1), unseen["tokens"][:, :-1], unseen["row"], unseen["place"])
+    return _pass_on(summary, shorter, _with_factors(unpack(asked["terms"], _TERM), questions, factors))
+
+
+def _pass_on(summary: Summary, questions: np.ndarray, terms: np.ndarray) -> Columns:
+    """Send questions to their shards, and the terms so far along with them. Single tokens are scored on the spot."""
+    ngrams = questions["tokens"]
+    if ngrams.shape[1] == 1:
+        terms = _with_factors(terms, questions, summary.token_probabilities(ngrams[:, 0]))
+        return {name: terms[name].copy() for name in _TERM.names}
+    asking = pa.table(summary.dealt(questions, ngrams, questions["row"]))
+    carried = pa.table(deal(terms, mix(terms["row"].astype(np.uint64)), summary.shards))
+    both = pa.concat_tables([asking, carried.rename_columns(["shard", "terms"])], promote_options="default")
+    return {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def _with_factors(terms: np.ndarray, questions: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The terms and the logarithms of more factors, with neighbours of the same row and place added up."""
+    rows, places = (np.concatenate([terms[name], questions[name]]) for name in ("row", "place"))
+    order = np.argsort(rows, kind="stable")
+    rows, places, scores = rows[order], places[order], np.concatenate([terms["score"], np.log10(factors)])[order]
+    starts = run_starts(rows, places)
+    return records_of(_TERM, rows[starts], places[starts], np.add.reduceat(scores, starts))
+
+
+def _add_one_scores(frequencies: Frequencies, batch: pa.RecordBatch) -> Iterator[Columns]:
+    counts = frequencies.of(unpack(batch["tokens"], frequencies.dtype))
+    lengths = lengths_of(batch["tokens"], frequencies.dtype)
+    scores = np.log10((counts + 1) / (frequencies.tokens + frequencies.distinct_tokens + 1))
+    figures = {"n_tokens": lengths, "n_known": sum_runs(counts > 0, lengths), "base_score": sum_runs(scores, lengths)}
+    yield columns_of(batch) | figures

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import packed, setsketch
-from tillbook.llm.arrays import bounds_of, hash_columns, hash_spans, hash_windows, places, sum_runs
+from tillbook.llm import setsketch
+from tillbook.llm.arrays import bounds_of, hash_columns, places, sum_runs
 from tillbook.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -37,9 +37,9 @@ from tillbook.llm.corpus import (
     staged_counting,
     whole_row,
 )
-from tillbook.llm.packed import Block, Hop, PackedTable, numbered_blocks, pack, shards_for, unpack
-from tillbook.llm.tasks import Columns, columns_of, map_groups, map_rows, map_texts
-from tillbook.llm.tokens import split_words
+from tillbook.llm.packed import Block, numbered_blocks, pack, shards_for, with_counts
+from tillbook.llm.tasks import Columns, columns_of, map_groups, map_texts
+from tillbook.llm.tokens import shingle_sets
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.relational import allowing_skew_split, never_broadcast
 from tillbook.sources.scratch import materialize_observing
@@ -94,20 +94,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     return kept.dropDuplicates(KEY).select("row.*")
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's different shingles, text after text, and how many each text has."""
-    words = split_words(texts)
-    windows, bounds = hash_windows(words.hashes, width), bounds_of(words.counts)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < width))
-    sets = [windows[start : max(start, end - width + 1)] for start, end in zip(bounds, bounds[1:])]
-    for text, whole in zip(short, hash_spans(words.hashes, bounds[short], bounds[short + 1])):
-        sets[text] = np.array([whole])
-    sizes = np.array([len(shingles) for shingles in sets])
-    elements = np.concatenate([np.sort(shingles) for shingles in sets])
-    is_new = (places(sizes) == 0) | (elements != np.roll(elements, 1))
-    return elements[is_new], sum_runs(is_new, sizes)
-
-
 def _groups(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     schema = f"{KEY_SCHEMA}, doc_id long, node long, n_shingles long, registers binary"
     sketches = staged(map_texts(keyed(docs), partial(_sketch, similarity), schema), "sketches")
@@ -236,22 +222,16 @@ def _shareable_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     def to_block(batch: pa.RecordBatch) -> Columns:
         elements, sizes = shingle_sets(batch["text"], similarity.shingle_words)
         in_component = hash_columns([elements, np.repeat(batch["component"].to_numpy().view(np.uint64), sizes)])
-        keys = np.concatenate([elements, in_component]).view(np.int64)[np.newaxis]
-        return {"nodes": [batch["node"].to_numpy()], "sizes": [sizes], "key_count": [keys.size], "keys": [pack(keys)]}
-
-    def count(block: Block) -> Columns:
-        keys = unpack(block["keys"])
-        return hop.deal((keys, np.ones(keys.shape)))
+        hashes = np.concatenate([elements, in_component])
+        return {"nodes": [batch["node"].to_numpy()], "sizes": [sizes], "count": [len(hashes)], "hashes": pack(hashes)}
 
     def compare(block: Block, counts: np.ndarray) -> Columns:
-        in_crowd, in_component = np.split(counts[0], 2)
+        in_crowd, in_component = np.split(counts, 2)
         return {"node": block["nodes"], "shareable": sum_runs(in_crowd > in_component, np.array(block["sizes"]))}
 
-    schema = "nodes array<long>, sizes array<long>, key_count long, keys binary"
+    schema = "nodes array<long>, sizes array<long>, count long, hashes binary"
     blocks = numbered_blocks(map_texts(crowd, to_block, schema, _BLOCK_BYTES), "shingles")
-    hop = Hop.first(shards_for(blocks.agg(F.sum("key_count")).first()[0]))
-    table = PackedTable.summing(map_rows(blocks, count, packed.SCHEMA), hop.shards)
-    return table.look_up(blocks, lambda block: unpack(block["keys"]), compare, "node long, shareable long", 1)
+    return with_counts(blocks, shards_for(blocks.agg(F.sum("count")).first()[0]), compare, "node long, shareable long")
 
 
 def _with_probes(members: DataFrame) -> DataFrame:

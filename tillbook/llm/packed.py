@@ -1,67 +1,86 @@
-"""A hash-partitioned table from tuples of integers to numbers, for keys too many to shuffle one by one.
+"""Hand Spark many small records in one value, where a row for each would cost more than the work done on it.
 
-A Spark row holds a compressed matrix of keys and one of values, which takes a few bytes a key where a row of
-its own would take dozens. Every task sums or deduplicates its keys before it sends them, so a key that fills
-a third of the input weighs no more in its shard than any other key that all tasks have.
-
-Divided among very many shards, a task's keys would be too few to pack. They then travel by way of relays, each of
-which pools the keys of many senders for a range of shards and divides them further.
+A record is a few numbers of fixed width. Those of a batch that go to the same shard lie end to end in one binary
+value, which Spark partitions, compresses and stores like any other. The more shards there are, the fewer records a
+value has, down to one: the plan is the same at every size, and at worst costs what plain rows would.
 """
 
-import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Any, Self
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import hash_columns
-from tillbook.llm.corpus import part_of, releasing_shuffles
+from tillbook.llm.arrays import bounds_of, run_starts
+from tillbook.llm.corpus import releasing_shuffles
 from tillbook.llm.tasks import Columns, map_cogroups, map_groups, map_rows
 from tillbook.sources.scratch import scratch_folder
 
 Block = dict[str, Any]
-# Keys (64-bit integers) and values (doubles), each a matrix with one column per entry.
-Entries = tuple[np.ndarray, np.ndarray]
-
-SCHEMA = "shard int, keys binary, values binary"
 
-# The most parts into which a task divides its keys.
-FAN_OUT = 1024
-KEYS_PER_SHARD = 1_000_000
+# What `deal` returns.
+DEALT = "shard long, records binary"
+RECORDS_PER_SHARD = 2**20
 
-_MIN_SHARDS = 8
-_ANSWER_SCHEMA = "block long, shard int, found binary"
+_MIN_SHARDS = 4
 
 # Parquet's defaults would buffer a hundred such rows and copy them into dictionaries.
 _LARGE_ROW_OPTIONS = {
-    "compression": "none",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(2**23),
 }
 
 
-def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix of 8-byte numbers, with the bytes of equal significance side by side."""
-    height, width = matrix.shape
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(height, width, 8).transpose(0, 2, 1)
-    return bytes([height]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+def records_of(dtype: DTypeLike, *fields: np.ndarray | int) -> np.ndarray:
+    """Records from the values of each field, in the order of the type's fields."""
+    records = np.empty(len(fields[0]), dtype)
+    for name, values in zip(records.dtype.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
+def pack(records: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
+    """A binary value for each of consecutive runs of records, or one for them all."""
+    offsets = pa.array(bounds_of([len(records)] if lengths is None else lengths) * records.itemsize, pa.int32())
+    data = pa.py_buffer(np.ascontiguousarray(records).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, offsets.buffers()[1], data])
+
+
+def unpack(values: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    """The records of all values, end to end. A null has none."""
+    values = values.drop_null()
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    if not len(values):
+        return np.zeros(0, dtype)
+    _, offsets, data = values.buffers()
+    first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data or b"", np.uint8)[first:last].view(dtype)
+
+
+def lengths_of(values: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    """How many records each value has."""
+    return pc.binary_length(values).to_numpy() // np.dtype(dtype).itemsize
+
+
+def shards_for(record_count: int, per_shard: int = RECORDS_PER_SHARD) -> int:
+    return max(-(-record_count // per_shard), _MIN_SHARDS)
 
 
-def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
-    height = packed[0]
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(height, 8, -1)
-    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view(dtype)[:, :, 0]
+def deal(records: np.ndarray, hashes: np.ndarray, shards: int) -> Columns:
+    """A row for each `shard` into which a hash falls, with its `records` in their given order."""
+    order, numbers, lengths = _by_shard(hashes, shards)
+    return {"shard": numbers, "records": pack(records.take(order), lengths)}
 
 
 def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
-    """Write rows of packed matrices to a new folder and read them back."""
+    """Write rows with large values to a new folder and read them back."""
     with releasing_shuffles(blocks.sparkSession):
         blocks.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
     return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
@@ -73,203 +92,41 @@ def numbered_blocks(blocks: DataFrame, label: str) -> DataFrame:
     return store_blocks(blocks.withColumn("block", F.monotonically_increasing_id()), path)
 
 
-def shards_for(key_count: int, keys_per_shard: int = KEYS_PER_SHARD) -> int:
-    return max(_MIN_SHARDS, math.ceil(key_count / keys_per_shard))
-
-
-def entries_of(row: Block) -> Entries:
-    """The contents of one of a table's rows."""
-    return _unpack_keys(row["keys"]), unpack(row["values"], np.float64)
-
-
-@dataclass(frozen=True)
-class Hop:
-    """One leg of the keys' way to their shards: to ranges of `span` shards, each named by its first."""
-
-    shards: int
-    span: int
-
-    @classmethod
-    def first(cls, shards: int) -> Self:
-        span = 1
-        while shards > span * FAN_OUT:
-            span *= FAN_OUT
-        return cls(shards, span)
-
-    def following(self) -> Self:
-        return replace(self, span=self.span // FAN_OUT)
-
-    def divide(self, keys: np.ndarray) -> dict[int, np.ndarray]:
-        """The positions of each range's keys, ascending."""
-        shards = hash_columns(keys.view(np.uint64)) % self.shards
-        ranges = (shards // self.span * self.span).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(ranges, kind="stable")
-        parts = np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1)
-        return {int(ranges[part[0]]): part for part in parts if len(part)}
-
-    def deal(self, entries: Entries) -> Columns:
-        """Entries summed by key and divided. From the `first` hop, these are rows for `PackedTable.summing`."""
-        keys, values = _summed(entries)
-        parts = self.divide(keys)
-        return {
-            "shard": list(parts),
-            "keys": [_pack_keys(keys.take(part, axis=1)) for part in parts.values()],
-            "values": [pack(values.take(part, axis=1)) for part in parts.values()],
-        }
-
-
-@dataclass(frozen=True)
-class PackedTable:
-    """One row for each of `shards` shards that has keys."""
-
-    rows: DataFrame
-    shards: int
-
-    @classmethod
-    def summing(cls, parts: DataFrame, shards: int, finish: Callable[[int, Entries], np.ndarray] | None = None) -> Self:
-        """Add up dealt rows by key. `finish` may turn a shard's sums into the values that are kept."""
-
-        def add_up(group: pa.Table) -> Columns:
-            shard, (keys, values) = group["shard"][0].as_py(), _summed(_pooled(group))
-            kept = finish(shard, (keys, values)) if finish else values
-            return {"shard": [shard], "keys": [_pack_keys(keys)], "values": [pack(kept)]}
-
-        def pass_on(onward: Hop, group: pa.Table) -> Columns:
-            return onward.deal(_pooled(group))
-
-        hop = Hop.first(shards)
-        while hop.span > 1:
-            relayed, hop = parts.withColumn("relay", part_of(F.lit(hop.span), "keys", "values")), hop.following()
-            parts = map_groups(relayed, ["shard", "relay"], partial(pass_on, hop), SCHEMA)
-        return cls(map_groups(parts, ["shard"], add_up, SCHEMA), shards)
-
-    @classmethod
-    def read(cls, spark: SparkSession, path: str, shards: int) -> Self:
-        return cls(spark.read.schema(SCHEMA).parquet(path), shards)
-
-    def store(self, path: str) -> Self:
-        return type(self)(store_blocks(self.rows, path), self.shards)
-
-    def as_blocks(self) -> DataFrame:
-        """The table's own rows, as blocks for `look_up`."""
-        return self.rows.select(F.col("shard").cast("long").alias("block"), "keys", "values")
-
-    def look_up(
-        self,
-        blocks: DataFrame,
-        keys_of: Callable[[Block], np.ndarray],
-        finish: Callable[[Block, np.ndarray], Columns],
-        schema: str,
-        value_count: int,
-        hop: Hop | None = None,
-    ) -> DataFrame:
-        """Join the table to the keys of each block, and make rows from the block and their values.
-
-        Args:
-            blocks: Stored rows with a unique long `block`. They are read twice.
-            keys_of: The keys that a block asks for, repeats allowed.
-            finish: Gets a block and the values of its keys, in their order; zeros for an absent key.
-            schema: What `finish` returns.
-            value_count: How many values the table has for a key.
-            hop: Where the blocks are relays, the next leg of the way.
-        """
-        hop = hop or Hop.first(self.shards)
-
-        def ask(block: Block) -> Columns:
-            keys, _ = _distinct(keys_of(block))
-            parts = hop.divide(keys)
-            asked = [_pack_keys(keys.take(part, axis=1)) for part in parts.values()]
-            return {"shard": list(parts), "block": [block["block"]] * len(parts), "asked": asked}
-
-        def gather(own: pa.Table, answers: pa.Table) -> Columns:
-            (block,) = own.to_pylist()
-            keys, inverse = _distinct(keys_of(block))
-            parts = hop.divide(keys)
-            values = np.zeros((value_count, keys.shape[1]))
-            for shard, found in zip(answers["shard"].to_pylist(), answers["found"].to_pylist()):
-                values[:, parts[shard]] = unpack(found, np.float64)
-            return finish(block, values.take(inverse, axis=1))
-
-        questions = map_rows(blocks, ask, "shard int, block long, asked binary")
-        if hop.span == 1:
-            answers = map_cogroups(questions, self.rows, ["shard"], _answer, _ANSWER_SCHEMA)
-        else:
-            relays = _relays(questions, hop)
-            answers = self.look_up(relays, _pooled_questions, _hand_back, _ANSWER_SCHEMA, value_count, hop.following())
-        return map_cogroups(blocks, answers, ["block"], gather, schema)
-
-
-def _answer(questions: pa.Table, stored: pa.Table) -> Columns:
-    if not (len(questions) and len(stored)):
-        return {"block": [], "shard": [], "found": []}
-    keys, values = entries_of(stored.to_pylist()[0])
-    known, *wanted = _codes(keys, *map(_unpack_keys, questions["asked"].to_pylist()))
-    found = []
-    for codes in wanted:
-        nearest = np.searchsorted(known, codes).clip(max=len(known) - 1)
-        found.append(pack(np.where(known[nearest] == codes, values.take(nearest, axis=1), 0)))
-    return {"block": questions["block"], "shard": questions["shard"], "found": found}
-
-
-def _relays(questions: DataFrame, hop: Hop) -> DataFrame:
-    """Blocks that each ask on behalf of many others. A range gets as many as it has shards."""
-    pooled = questions.groupBy("shard", part_of(F.lit(hop.span), "block").alias("relay"))
-    return numbered_blocks(pooled.agg(F.collect_list(F.struct("block", "asked")).alias("questions")), "relays")
-
-
-def _pooled_questions(relay: Block) -> np.ndarray:
-    return np.hstack([_unpack_keys(question["asked"]) for question in relay["questions"]])
-
-
-def _hand_back(relay: Block, values: np.ndarray) -> Columns:
-    questions = relay["questions"]
-    ends = np.cumsum([unpack(question["asked"]).shape[1] for question in questions])
-    return {
-        "block": [question["block"] for question in questions],
-        "shard": [relay["shard"]] * len(questions),
-        "found": list(map(pack, np.hsplit(values, ends[:-1]))),
-    }
-
-
-def _pooled(group: pa.Table) -> Entries:
-    # A fixed order makes the sums of fractions repeatable.
-    pieces = sorted(group.to_pylist(), key=lambda piece: (piece["keys"], piece["values"]))
-    keys, values = zip(*map(entries_of, pieces))
-    return np.hstack(keys), np.hstack(values)
-
-
-def _pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys, with the first part of each as its difference from the one before."""
-    return pack(np.vstack([np.diff(keys[0], prepend=0), keys[1:]]))
-
-
-def _unpack_keys(packed: bytes) -> np.ndarray:
-    keys = unpack(packed)
-    np.cumsum(keys[0], out=keys[0])
-    return keys
-
-
-def _codes(*matrices: np.ndarray) -> list[np.ndarray]:
-    """One integer for each key, in the keys' own order. Keys of several parts must not be negative."""
-    parts = (np.concatenate(part) for part in zip(*matrices))
-    codes = next(parts)
-    for part in parts:
-        span = int(part.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * span >= 2**63:
-            codes, part = (np.unique(numbers, return_inverse=True)[1] for numbers in (codes, part))
-            span = len(part)
-        codes = codes * span + part
-    return np.split(codes, np.cumsum([keys.shape[1] for keys in matrices])[:-1])
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in order, and which of them each key is."""
-    codes, inverse = np.unique(_codes(keys)[0], return_inverse=True)
-    examples = np.empty(len(codes), np.int64)
-    examples[inverse] = np.arange(len(inverse))
-    return keys.take(examples, axis=1), inverse
-
-
-def _summed(entries: Entries) -> Entries:
-    keys, inverse = _distinct(entries[0])
-    return keys, np.array([np.bincount(inverse, values, keys.shape[1]) for values in entries[1]], np.float64)
+def with_counts(
+    blocks: DataFrame, shards: int, finish: Callable[[Block, np.ndarray], Columns], schema: str
+) -> DataFrame:
+    """Make rows from each of `numbered_blocks` and from how often each of its packed `hashes` occurs in them all.
+
+    A block sends each of its different hashes once, so a very frequent one weighs no more than one that all have.
+    """
+    counted = np.dtype([("hash", np.uint64), ("count", np.uint32)])
+
+    def ask(block: Block) -> Columns:
+        hashes, counts = np.unique(np.frombuffer(block["hashes"], np.uint64), return_counts=True)
+        dealt = deal(records_of(counted, hashes, counts), hashes, shards)
+        return dealt | {"block": np.full(len(dealt["shard"]), block["block"])}
+
+    def answer(asked: pa.Table) -> Columns:
+        records = unpack(asked["records"], counted)
+        numbers = np.unique(records["hash"], return_inverse=True)[1]
+        totals = np.bincount(numbers, records["count"]).astype(np.int64)[numbers]
+        lengths = lengths_of(asked["records"], counted)
+        return {"block": asked["block"], "shard": asked["shard"], "totals": pack(totals, lengths)}
+
+    def gather(own: pa.Table, answers: pa.Table) -> Columns:
+        hashes, numbers = np.unique(unpack(own["hashes"], np.uint64), return_inverse=True)
+        totals = np.empty(len(hashes), np.int64)
+        totals[_by_shard(hashes, shards)[0]] = unpack(answers.sort_by("shard")["totals"], np.int64)
+        return finish(own.to_pylist()[0], totals[numbers])
+
+    questions = map_rows(blocks, ask, f"{DEALT}, block long")
+    answers = map_groups(questions, ["shard"], answer, "block long, shard long, totals binary")
+    return map_cogroups(blocks, answers, ["block"], gather, schema)
+
+
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order by shard, the shards that occur, and how many hashes each has."""
+    numbers = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(numbers, kind="stable")
+    starts = run_starts(numbers[order])
+    return order, numbers[order[starts]].astype(np.int64), np.diff(starts, append=len(order))

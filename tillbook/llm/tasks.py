@@ -49,15 +49,16 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[C
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Apply a function to runs of whole rows that hold about `slice_bytes` of `text`."""
+    """Apply a function to each of the `text_slices` of every batch."""
+    return map_batches(rows, lambda batch: map(function, text_slices(batch, slice_bytes)), schema)
 
-    def apply(batch: pa.RecordBatch) -> Iterator[Columns]:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
-        cuts = [0, *np.flatnonzero(np.diff(slice_numbers)) + 1, len(batch)]
-        return (function(batch.slice(start, end - start)) for start, end in pairwise(cuts))
 
-    return map_batches(rows, apply, schema)
+def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows that hold about `slice_bytes` of `text`."""
+    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+    slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
+    cuts = [0, *np.flatnonzero(np.diff(slice_numbers)) + 1, len(batch)]
+    return (batch.slice(start, end - start) for start, end in pairwise(cuts))
 
 
 def map_rows(rows: DataFrame, function: Callable[[dict[str, Any]], Columns], schema: str) -> DataFrame:

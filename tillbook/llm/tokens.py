@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.arrays import bounds_of, hash_spans
+from tillbook.llm.arrays import bounds_of, hash_spans, hash_windows, places, sum_runs
+from tillbook.llm.packed import pack
 
 SEPARATOR, LETTER, DIGIT, SYMBOL = range(4)
 
@@ -63,13 +64,36 @@ def decoded(texts: pa.Array) -> list[str]:
 
 def split_words(texts: pa.Array) -> Tokens:
     """The runs between ASCII white space, with A to Z in lower case."""
-    data, bounds = utf8_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+    data, bounds = _lower_bytes(texts)
     is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
     edges = np.flatnonzero(np.diff(is_space, prepend=True))
     starts, ends = edges[0::2], edges[1::2]
     return Tokens(data, starts, ends, np.diff(np.searchsorted(starts, bounds)))
 
 
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's different shingles, text after text, and how many each text has."""
+    words = split_words(texts)
+    windows, bounds = hash_windows(words.hashes, width), bounds_of(words.counts)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < width))
+    sets = [windows[start : max(start, end - width + 1)] for start, end in zip(bounds, bounds[1:])]
+    for text, whole in zip(short, hash_spans(words.hashes, bounds[short], bounds[short + 1])):
+        sets[text] = np.array([whole])
+    sizes = np.array([len(shingles) for shingles in sets])
+    elements = np.concatenate([np.sort(shingles) for shingles in sets])
+    is_new = (places(sizes) == 0) | (elements != np.roll(elements, 1))
+    return elements[is_new], sum_runs(is_new, sizes)
+
+
+def split_letters(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of lower-cased ASCII letters and characters beyond ASCII, as bytes, and how many each text has."""
+    data, bounds = _lower_bytes(texts)
+    is_letter = (data >= 0x80) | (data - ord("a") <= ord("z") - ord("a"))
+    edges = np.flatnonzero(np.diff(is_letter, prepend=False))
+    starts, ends = edges[0::2], edges[1::2]
+    return pack(data[is_letter], ends - starts), np.diff(np.searchsorted(starts, bounds))
+
+
 def split_terms(texts: Iterable[str]) -> Terms:
     """Runs of letters, numbers and single symbols, whatever their case, Unicode form and punctuation.
 
@@ -88,6 +112,11 @@ def split_terms(texts: Iterable[str]) -> Terms:
     return Terms(_lower_case().take(written), starts, ends, np.diff(np.searchsorted(starts, bounds)), written)
 
 
+def _lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """`utf8_bytes` with A to Z in lower case, and a space after each text."""
+    return utf8_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+
+
 @cache
 def _character_classes() -> np.ndarray:
     def classify(unit: int) -> int:
