@@ -29,6 +29,8 @@ def tables(folder) -> duckdb.DuckDBPyConnection:
         (queries.nearest_embeddings, "nearest_embeddings"),
         (queries.near_duplicate_groups, "near_duplicate_groups"),
         (queries.language_model_scores, "add_one_scores"),
+        (queries.source_divergence, "source_divergence"),
+        (queries.jaccard_components, "jaccard_components"),
     ],
 )
 def test_a_query_has_the_columns_and_rows_of_its_sql(spark, folder, tables, query, statement):

@@ -1,14 +1,19 @@
 """Each corpus operator applied to whole tables with its production settings, given a folder of those tables."""
 
+import os
 from collections.abc import Sequence
 from itertools import cycle, islice
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.alignment import Alignment
 from tillbook.llm.corpus import staged
 from tillbook.llm.decontamination import flag_contaminated
+from tillbook.llm.divergence import TermProfiles
 from tillbook.llm.extraction import extract_main_text
+from tillbook.llm.jaccard import JaccardJoin
 from tillbook.llm.katz import KatzModel
 from tillbook.llm.lines import remove_repeated_lines
 from tillbook.llm.mixing import Mixture, Recipe
@@ -16,6 +21,7 @@ from tillbook.llm.near_duplicates import group_near_duplicates
 from tillbook.llm.neighbours import quantise, top_inner_products
 from tillbook.llm.passages import remove_repeated_passages
 from tillbook.llm.sharding import SlotMap, with_sizes
+from tillbook.llm.subwords import TokenizerFiles
 from tillbook.llm.toxicity import THRESHOLD, ToxicityModel
 from tillbook.sources.scratch import scratch_folder
 
@@ -23,12 +29,18 @@ SHARDS = 8
 NGRAM_ORDER = 3
 SOURCE_WEIGHTS = (3, 1, 2)
 RECIPE = Recipe(volume=1.5, max_epochs=2)
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_tokenizers(folder: str | None = None) -> TokenizerFiles:
+    """The `TOKENIZER_FILES` of a folder; by default of the one that the environment's `TOKENIZER_DIR` names."""
+    return TokenizerFiles.read(*(Path(folder or os.environ["TOKENIZER_DIR"], name) for name in TOKENIZER_FILES))
+
+
 def cycling_weights(sources: Sequence[str | None]) -> list[int]:
     """`SOURCE_WEIGHTS`, repeated along the sources."""
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
@@ -75,8 +87,11 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a trigram backoff model of six sevenths of the corpus."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
-    model = KatzModel.train(docs.where(~held_out), scratch_folder(spark, "language-model"), NGRAM_ORDER)
-    return model.score(docs).select(
+    model_folder = scratch_folder(spark, "language-model")
+    vocabulary = KatzModel.count_words(docs.where(~held_out), model_folder)
+    encoded = vocabulary.encode(docs)
+    model = KatzModel.fit(vocabulary, encoded.where(~held_out), model_folder, NGRAM_ORDER)
+    return model.score_encoded(encoded).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -121,6 +136,29 @@ def mixture_usage(spark: SparkSession, folder: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language and source, how far it is from each other source, and its 200 most distinctive terms."""
+    profiles = TermProfiles.of(read_table(spark, folder, "documents"), min_documents=3)
+    parts = {"pair": profiles.divergences(), "term": profiles.distinctive_terms(top=200)}
+    first, second = (
+        rows.toDF("lang", "source", "item", "value", "rank").withColumn("part", F.lit(part))
+        for part, rows in parts.items()
+    )
+    return first.unionByName(second).select("lang", "source", "part", "item", "value", "rank")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens align with its SentencePiece tokens, and how usual those links are."""
+    aligned = Alignment.of(read_table(spark, folder, "documents"), read_tokenizers(tokenizer_folder)).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, linked by sharing 85% of their four-word shingles, with no link missed."""
+    return JaccardJoin.of(read_table(spark, folder, "documents"), percent=85, shingle_words=4).components()
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """By a checksum of the id. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
