@@ -2,15 +2,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_rows, with_clashing_columns
 from tests.sample import frame, values
-from tillbook.llm.divergence import Cube, TermProfiles
+from tillbook.llm.divergence import Cube, TermProfiles, shares
 
 COLUMNS = "lang string, source string, text string"
-SMALL_BLOCKS = Cube(groups=3, terms=7)
+SMALL_BLOCKS = Cube(groups=3, text_bytes=300)
 
 
 def made_up_rows() -> list[tuple]:
@@ -22,20 +22,20 @@ def made_up_rows() -> list[tuple]:
         liked = [*words[sources.index(source) :], f"rare{chr(97 + len(rows) % 26)}"]
         text = draw.choice([" ", "_", "1", "@[`{\x7f"]).join(draw.choices(liked, k=draw.randrange(12)))
         rows.append((draw.choice(["en", "en", None, ""]), source, text))
-    rows += [("en", "odd", text) for _, text in odd_rows()] + [("en", "silent", "123"), *[("en", "twin", "ba bax")] * 3]
+    rows += [("en", "silent", "123"), *[("en", "twin", "ba bax")] * 3]
     return [*rows, ("xx", "a", "once"), ("xx", "b", None), *[("yy", "alone", "ba")] * 3]
 
 
-def plain_audit(rows: list[tuple], top: int, times: int = 1) -> tuple[list[tuple], list[tuple]]:
+def plain_audit(rows: list[tuple], top: int) -> tuple[list[tuple], list[tuple]]:
     counts, documents = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
     for lang, source, text in ([value or "" for value in row] for row in rows):
         terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.encode().lower().decode())
         counts[lang][source].update(terms)
         documents[lang].update(set(terms))
 
-    def shares(count: Counter, kept: list[str]) -> dict[str, int]:
-        total = times * sum(count[term] for term in kept) + len(kept)
-        return {term: 1 + 10**9 * (times * count[term] + 1) // total for term in kept}
+    def smoothed(count: Counter, kept: list[str]) -> dict[str, int]:
+        total = sum(count[term] for term in kept) + len(kept)
+        return {term: 1 + 10**9 * (count[term] + 1) // total for term in kept}
 
     def ranked(group: tuple, by_item: dict[str, int]) -> list[tuple]:
         in_order = sorted(by_item.items(), key=lambda entry: (-entry[1], entry[0].encode()))
@@ -44,8 +44,8 @@ def plain_audit(rows: list[tuple], top: int, times: int = 1) -> tuple[list[tuple
     pairs, terms = [], []
     for lang, of_source in counts.items():
         kept = [term for term, count in documents[lang].items() if count >= 3]
-        usual = shares(sum(of_source.values(), Counter()), kept)
-        own = {source: shares(count, kept) for source, count in of_source.items()}
+        usual = smoothed(sum(of_source.values(), Counter()), kept)
+        own = {source: smoothed(count, kept) for source, count in of_source.items()}
         for source, p in own.items():
             sums = {other: sum((p[t] - q[t]) ** 2 // q[t] for t in kept) for other, q in own.items() if other != source}
             favoured = {t: (p[t] - usual[t]) ** 2 // usual[t] for t in kept if of_source[source][t] and p[t] > usual[t]}
@@ -54,39 +54,34 @@ def plain_audit(rows: list[tuple], top: int, times: int = 1) -> tuple[list[tuple
     return sorted(pairs), sorted(terms)
 
 
-@pytest.fixture(scope="module")
-def profiles(spark) -> TermProfiles:
-    docs = with_clashing_columns(frame(spark, COLUMNS, made_up_rows()).repartition(3))
-    return TermProfiles.of(docs.withColumns(dict.fromkeys(["term", "count", "member", "language", "id"], F.lit(0))))
+def profiles_of(spark, rows: list[tuple], cube: Cube) -> TermProfiles:
+    docs = with_clashing_columns(frame(spark, COLUMNS, rows).repartition(3))
+    return TermProfiles.of(docs.withColumns(dict.fromkeys(["bytes", "member", "language", "id"], F.lit(0))), 3, cube)
 
 
-@pytest.mark.parametrize("cube", [Cube(), SMALL_BLOCKS])
-def test_divergences_equal_plain_sums_however_the_cube_is_cut(profiles, cube):
-    pairs, _ = plain_audit(made_up_rows(), top=0)
-    assert values(profiles.divergences(cube)) == pairs
+def test_divergences_and_terms_equal_plain_sums_with_odd_rows(spark):
+    rows = made_up_rows() + [("en", "odd", text) for _, text in odd_rows()]
+    profiles = profiles_of(spark, rows, Cube())
+    pairs, terms = plain_audit(rows, top=6)
+    assert values(profiles.divergences()) == pairs and values(profiles.distinctive_terms(top=6)) == terms
     assert ("xx", "a", "b", 0, 1) in pairs and ("en", "silent") in {pair[:2] for pair in pairs}
 
 
-def test_distinctive_terms_equal_a_plain_ranking(profiles):
-    assert values(profiles.distinctive_terms(top=6)) == plain_audit(made_up_rows(), top=6)[1]
+def test_small_cells_get_two_blocks_of_groups_and_add_up_to_the_same(spark):
+    profiles = profiles_of(spark, made_up_rows(), SMALL_BLOCKS)
+    assert (values(profiles.divergences()), values(profiles.distinctive_terms(3))) == plain_audit(made_up_rows(), top=3)
+    english = profiles.groups.where("lang = 'en'").first()
+    copies = profiles.cells().where(F.col("language") == english.language).collect()
+    in_cell = Counter((row.first_block, row.second_block, row.term_block) for row in copies)
+    assert max(in_cell.values()) == 2 * SMALL_BLOCKS.groups and english.term_blocks > 3
+    of_slice = Counter((row.member, row.term_block) for row in copies)
+    assert set(of_slice.values()) == {-(-english.n_groups // SMALL_BLOCKS.groups)}
 
 
-def test_a_cell_has_two_blocks_of_groups_and_a_count_goes_to_one_cell_for_each_block(profiles):
-    slices = profiles.slices(SMALL_BLOCKS).join(profiles.groups.where("lang = 'en'"), ["language", "member"]).collect()
-    members, cells = defaultdict(set), Counter((row.member, bytes(row.term)) for row in slices if row.term)
-    for row in slices:
-        members[row.first_block, row.second_block, row.term_block].add(row.member)
-    assert max(map(len, members.values())) == 2 * SMALL_BLOCKS.groups and len({cell[2] for cell in members}) > 2
-    assert set(cells.values()) == {-(-slices[0].n_groups // SMALL_BLOCKS.groups)}
-
-
-def test_counts_of_trillions_are_still_exact(profiles):
-    def scaled(rows, *names):
-        return rows.withColumns({name: F.col(name) * 10**11 for name in names})
-
-    huge = TermProfiles(scaled(profiles.groups, "total", "lang_total"), scaled(profiles.counts, "count", "lang_count"))
-    found = values(huge.divergences(SMALL_BLOCKS)), values(huge.distinctive_terms(3))
-    assert found == plain_audit(made_up_rows(), top=3, times=10**11)
+def test_shares_of_trillions_are_still_exact():
+    counts, total, n_terms = [0, 1, 10**10, 3 * 10**14 - 1], 9 * 10**14 + 7, 10**9
+    expected = [1 + 10**9 * (count + 1) // (total + n_terms) for count in counts]
+    assert shares(np.array(counts), total, n_terms).tolist() == expected
 
 
 def test_an_empty_corpus_has_no_groups(spark):

@@ -8,20 +8,24 @@ blocks of groups and one block of terms, and gets a copy of those two slices of
 are then added up along the term axis. A task's size is thus fixed, however many groups and terms there are.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import owners_of, run_starts
-from tillbook.llm.corpus import every_part, part_of, parts_for, staged
-from tillbook.llm.tasks import BATCH_BYTES, Columns, map_groups, map_texts
+from tillbook.llm.arrays import bounds_of, hash_spans, owners_of, run_starts, sum_runs
+from tillbook.llm.corpus import every_part, parts_for, staged
+from tillbook.llm.packed import Block, lengths_of, pack, records_of, store_blocks, unpack
+from tillbook.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups, map_rows, text_slices
 from tillbook.llm.tokens import split_letters
-from tillbook.operators.relational import allowing_skew_split, broadcast_if_small
+from tillbook.operators.relational import allowing_skew_split, broadcast_if_small, never_broadcast
+from tillbook.sources.scratch import scratch_folder
 
 SCALE = 10**9
 
@@ -29,17 +33,26 @@ SCALE = 10**9
 _GROUP = ["language", "member"]
 _CELL = ["language", "first_block", "second_block", "term_block"]
 
+# What a batch says of a term in one group, and what a slice does. The terms' bytes lie in a column of their own.
+_COUNTED = np.dtype([("length", np.int32), ("member", np.int32), ("count", np.int32), ("documents", np.int32)])
+_KEPT = np.dtype([("length", np.int32), ("number", np.int32), ("count", np.int64), ("lang_count", np.int64)])
+
 
 @dataclass(frozen=True)
 class Cube:
-    """The `groups` and, on average, the `terms` of a block. Neither affects the result."""
+    """How the cube is cut. Neither affects the result.
 
-    groups: int = 16
-    terms: int = 16_384
+    Attributes:
+        groups: In one block.
+        text_bytes: A language has a block of terms for so much of its text.
+    """
+
+    groups: int = 8
+    text_bytes: int = 2**24
 
     def __post_init__(self) -> None:
-        if min(self.groups, self.terms) < 1:
-            raise ValueError("a block needs a group and a term at least")
+        if min(self.groups, self.text_bytes) < 1:
+            raise ValueError("a block cannot be empty")
 
 
 @dataclass(frozen=True)
@@ -52,48 +65,40 @@ class TermProfiles:
 
     Attributes:
         groups: Each `lang` and `source` with its numbers, its `total` of kept terms, and its language's `n_groups`,
-            `n_terms` and `lang_total`.
-        counts: For each group and kept `term` that it has, the `count` there and the `lang_count`.
+            `term_blocks`, `n_terms` and `lang_total`.
+        counts: The slice of each group and `term_block`: the kept `terms` that it has, and `records` of their counts.
     """
 
+    cube: Cube
     groups: DataFrame
     counts: DataFrame
 
     @classmethod
-    def of(cls, docs: DataFrame, min_documents: int = 3) -> Self:
+    def of(cls, docs: DataFrame, min_documents: int = 3, cube: Cube = Cube()) -> Self:
         """A language keeps the terms that are in at least `min_documents` of its documents."""
         names = ["lang", "source"]
         docs = docs.select(*(F.col(name).cast("string") for name in [*names, "text"])).fillna("")
-        groups = _numbered(docs.select(*names).distinct())
-        texts = docs.join(broadcast_if_small(groups), names).select(*_GROUP, "text")
-        schema = "language long, member int, term binary, count long, documents long"
-        counts = map_texts(texts, _count_terms, schema, BATCH_BYTES).groupBy("term", *_GROUP)
-        counts = counts.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
-
-        of_term = Window.partitionBy("term", "language")
-        kept = counts.select(
-            *_GROUP,
-            "term",
-            "count",
-            F.sum("count").over(of_term).alias("lang_count"),
-            (F.col("member") == F.min("member").over(of_term)).alias("is_first"),
-            (F.sum("documents").over(of_term) >= min_documents).alias("is_kept"),
-        )
-        kept = staged(kept.where("is_kept").drop("is_kept"), "term-counts")
-
-        totals = kept.groupBy(*_GROUP).agg(F.sum("count").alias("total"), F.count_if("is_first").alias("firsts"))
+        groups = _numbered(docs.groupBy(*names).agg(F.sum(F.octet_length("text")).alias("bytes")), cube)
+        texts = docs.join(broadcast_if_small(groups), names).select(*_GROUP, "term_blocks", "text")
+        packed = "language long, term_block int, records binary, terms binary"
+        counted, schema = map_batches(texts, _count_terms, packed), f"{packed}, member int, total long, new_terms long"
+        counts = map_groups(counted, ["language", "term_block"], partial(_keep_terms, min_documents), schema)
+        counts = store_blocks(counts, f"{scratch_folder(docs.sparkSession, 'term-counts')}/slices")
+
+        sums = ["total", "new_terms"]
+        totals = counts.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in sums))
         of_language = Window.partitionBy("language")
-        figures = {"n_terms": F.sum("firsts").over(of_language), "lang_total": F.sum("total").over(of_language)}
-        groups = groups.join(totals, _GROUP, "left").fillna(0, ["total", "firsts"]).withColumns(figures).drop("firsts")
-        return cls(staged(groups, "groups"), kept.drop("is_first"))
+        figures = {"n_terms": F.sum("new_terms").over(of_language), "lang_total": F.sum("total").over(of_language)}
+        groups = groups.join(totals, _GROUP, "left").fillna(0, sums).withColumns(figures).drop("new_terms")
+        return cls(cube, staged(groups, "groups"), counts.drop(*sums))
 
-    def divergences(self, cube: Cube = Cube()) -> DataFrame:
+    def divergences(self) -> DataFrame:
         """Each `lang` and `source` with each `other` source of the language, and their `divergence` over all its terms.
 
         `rank` counts a group's others from the furthest, with ties by name. Without kept terms all divergences are 0.
         """
         schema = "language long, member int, other int, divergence long"
-        partial_sums = map_groups(self.slices(cube), _CELL, partial(_diverge, cube.groups), schema)
+        partial_sums = map_groups(self.cells(), _CELL, partial(_diverge, self.cube.groups), schema)
         sums = partial_sums.groupBy(*_GROUP, "other").agg(F.sum("divergence").alias("divergence"))
         others = self.groups.selectExpr("language", "member AS other", "source AS other_source")
         named = self._with_groups(sums.join(broadcast_if_small(others), ["language", "other"]))
@@ -104,46 +109,37 @@ class TermProfiles:
 
         `rank` counts from the `term` with the highest `divergence` of the two shares, with ties by term.
         """
-        shares = {"share": _share("count", "total"), "usual": _share("lang_count", "lang_total")}
-        favoured = self._with_groups(self.counts).withColumns(shares).where("share > usual")
-        divergence = "(share - usual) * (share - usual) div usual AS divergence"
-        terms = favoured.selectExpr("lang", "source", "string(term) AS term", divergence)
-        return _ranked(terms, "term").where(F.col("rank") <= top)
-
-    def slices(self, cube: Cube) -> DataFrame:
-        """Each `share`, copied to the cells of its block of groups and its block of terms.
-
-        A cell serves both directions between its two blocks. In each of its cells a group also has a row without a
-        `term`, with the share of the terms that it lacks.
-        """
-        blocks = {"term_blocks": parts_for(F.col("n_terms"), cube.terms)}
-        present = self._with_groups(self.counts).withColumns(blocks)
-        present = present.withColumn("term_block", part_of("term_blocks", "term"))
-        absent = self.groups.withColumns(blocks | {"count": F.lit(0)})
-        absent = absent.withColumn("term_block", every_part("term_blocks"))
-        own_block = F.expr(f"int(member div {cube.groups})")
+        schema = "lang string, source string, term binary, divergence long"
+        best = map_rows(self._with_groups(self.counts), partial(_best_terms, top), schema)
+        return _ranked(best.withColumn("term", F.col("term").cast("string")), "term").where(F.col("rank") <= top)
+
+    def cells(self) -> DataFrame:
+        """Each slice, also an empty one, in every cell of its blocks. A cell serves both directions between two."""
+        grid = self.groups.where("n_groups > 1").withColumn("term_block", every_part("term_blocks"))
+        own_block = F.expr(f"int(member div {self.cube.groups})")
+        blocks = {"first_block": F.least(own_block, "partner"), "second_block": F.greatest(own_block, "partner")}
         return (
-            present.unionByName(absent, allowMissingColumns=True)
-            .where("n_groups > 1")
-            .withColumns({"share": _share("count", "total"), "group_blocks": parts_for(F.col("n_groups"), cube.groups)})
-            .withColumn("other_block", every_part("group_blocks"))
-            .select(
-                "language",
-                F.least(own_block, "other_block").alias("first_block"),
-                F.greatest(own_block, "other_block").alias("second_block"),
-                "term_block",
-                "member",
-                "term",
-                "share",
-                F.when(F.col("term").isNull() & (F.col("term_block") == 0), F.col("n_terms")).alias("n_terms"),
-            )
+            grid.join(never_broadcast(self.counts.drop("terms")), [*_GROUP, "term_block"], "left")
+            .withColumn("group_blocks", parts_for(F.col("n_groups"), self.cube.groups))
+            .withColumn("partner", every_part("group_blocks"))
+            .withColumns(blocks)
+            .select(*_CELL, "member", "total", "n_terms", "records")
         )
 
     def _with_groups(self, rows: DataFrame) -> DataFrame:
         return allowing_skew_split(rows.join(broadcast_if_small(self.groups), _GROUP))
 
 
-def _numbered(groups: DataFrame) -> DataFrame:
+def shares(counts: np.ndarray, totals: np.ndarray | int, n_terms: int) -> np.ndarray:
+    """With one more of every kept term. This is long division, since a count times `SCALE` may not fit 64 bits."""
+    quotients, remainders = 0, counts + 1
+    for _ in range(3):
+        digits, remainders = np.divmod(remainders * 1000, np.maximum(totals + n_terms, 1))
+        quotients = quotients * 1000 + digits
+    return 1 + quotients
+
+
+def _numbered(groups: DataFrame, cube: Cube) -> DataFrame:
     """Number each `language` and its `member`s from 0. A language is known by the stored id of one of its groups."""
     groups = staged(groups.withColumn("id", F.monotonically_increasing_id()), "groups")
     of_lang = Window.partitionBy("lang")
@@ -151,13 +147,9 @@ def _numbered(groups: DataFrame) -> DataFrame:
         "language": F.min("id").over(of_lang),
         "member": F.row_number().over(of_lang.orderBy("source")) - 1,
         "n_groups": F.count("*").over(of_lang),
+        "term_blocks": parts_for(F.sum("bytes").over(of_lang), cube.text_bytes),
     }
-    return staged(groups.withColumns(numbers).drop("id"), "groups")
-
-
-def _share(count: str, total: str) -> Column:
-    """With one more of every kept term. The product outgrows a long from nine billion occurrences on."""
-    return F.expr(f"1 + (CAST({count} + 1 AS DECIMAL(19)) * {SCALE}) div greatest({total} + n_terms, 1)")
+    return staged(groups.withColumns(numbers).drop("id", "bytes"), "groups")
 
 
 def _ranked(rows: DataFrame, item: str) -> DataFrame:
@@ -165,43 +157,89 @@ def _ranked(rows: DataFrame, item: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(furthest_first))
 
 
-def _count_terms(batch: pa.RecordBatch) -> Columns:
-    """For each group and term of a batch, its occurrences and the documents that have it."""
-    terms, lengths = split_letters(batch["text"])
-    terms, texts = terms.dictionary_encode(), owners_of(lengths)
-    groups, group_of = np.unique(np.column_stack([batch[name] for name in _GROUP]), axis=0, return_inverse=True)
-    pairs = terms.indices.to_numpy().astype(np.int64) * len(groups) + group_of.ravel()[texts]
-    uses = np.sort(pairs * len(batch) + texts)
+def _count_terms(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """For each group and term of a batch, its occurrences and the documents that have it, by blocks of terms."""
+    for language in pc.unique(batch["language"]):
+        rows = batch.filter(pc.equal(batch["language"], language)).sort_by("member")
+        yield from map(_count_in_language, text_slices(rows, BATCH_BYTES))
+
+
+def _count_in_language(rows: pa.RecordBatch) -> Columns:
+    terms, lengths = split_letters(rows["text"])
+    terms = terms.dictionary_encode()
+    spans = bounds_of(lengths_of(terms.dictionary, np.uint8))
+    hashes = hash_spans(unpack(terms.dictionary, np.uint8), spans[:-1], spans[1:])
+    blocks = (hashes % rows["term_blocks"][0].as_py()).astype(np.int32)
+    by_block = np.argsort(blocks)
+
+    uses = np.sort(np.argsort(by_block)[terms.indices.to_numpy()] << 32 | owners_of(lengths))
     in_texts = run_starts(uses)
-    pairs = uses[in_texts] // len(batch)
-    starts = run_starts(pairs)
-    numbers, group_of = np.divmod(pairs[starts], len(groups))
-    return {
-        "language": groups[group_of, 0],
-        "member": groups[group_of, 1],
-        "term": terms.dictionary.take(numbers),
-        "count": np.diff(in_texts[starts], append=len(uses)),
-        "documents": np.diff(starts, append=len(in_texts)),
+    places, members = uses[in_texts] >> 32, rows["member"].to_numpy()[uses[in_texts] & (2**32 - 1)]
+    starts = run_starts(places, members)
+    numbers, counts = by_block[places[starts]], np.diff(in_texts[starts], append=len(uses))
+    documents = np.diff(starts, append=len(in_texts))
+    records = records_of(_COUNTED, np.diff(spans)[numbers], members[starts], counts, documents)
+    term_blocks, sizes = np.unique(blocks[numbers], return_counts=True)
+    languages = np.full(len(sizes), rows["language"][0].as_py())
+    return {"language": languages, "term_block": term_blocks, **_packed(records, terms.dictionary.take(numbers), sizes)}
+
+
+def _packed(records: np.ndarray, terms: pa.Array, sizes: np.ndarray) -> Columns:
+    return {"records": pack(records, sizes), "terms": pack(unpack(terms, np.uint8), sum_runs(records["length"], sizes))}
+
+
+def _keep_terms(min_documents: int, block: pa.Table) -> Columns:
+    """A block's slices, in which its kept terms are numbered. The first also says how many `new_terms` those are."""
+    counted = unpack(block["records"], _COUNTED)
+    terms = pack(unpack(block["terms"], np.uint8), counted["length"]).dictionary_encode()
+    numbers = terms.indices.to_numpy()
+    is_kept = np.bincount(numbers, counted["documents"]) >= min_documents
+    counted, numbers = counted.compress(is_kept[numbers]), (np.cumsum(is_kept) - 1)[numbers[is_kept[numbers]]]
+    terms, lang_counts = terms.dictionary.filter(is_kept), np.zeros(is_kept.sum(), np.int64)
+
+    keys = counted["member"].astype(np.int64) << 32 | numbers
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    counts, numbers = np.add.reduceat(counted["count"][order], starts, dtype=np.int64), numbers[order[starts]]
+    np.add.at(lang_counts, numbers, counts)
+    records = records_of(_KEPT, lengths_of(terms, np.uint8)[numbers], numbers, counts, lang_counts[numbers])
+    members, sizes = np.unique(counted["member"][order[starts]], return_counts=True)
+    return {name: np.full(len(members), block[name][0].as_py()) for name in ("language", "term_block")} | {
+        "member": members,
+        "total": sum_runs(counts, sizes),
+        "new_terms": len(terms) * (np.arange(len(members)) == 0),
+        **_packed(records, terms.take(numbers), sizes),
     }
 
 
+def _best_terms(top: int, row: Block) -> Columns:
+    """The only terms of a slice that can be among its group's `top`."""
+    records = np.frombuffer(row["records"], _KEPT)
+    own = shares(records["count"], row["total"], row["n_terms"])
+    usual = shares(records["lang_count"], row["lang_total"], row["n_terms"])
+    terms = pack(np.frombuffer(row["terms"], np.uint8), records["length"])
+    best = pa.table({"term": terms, "divergence": (own - usual) ** 2 // usual}).filter(own > usual)
+    best = best.sort_by([("divergence", "descending"), ("term", "ascending")])[:top].to_pydict()
+    return best | {name: [row[name]] * len(best["term"]) for name in ("lang", "source")}
+
+
 def _diverge(block_groups: int, cell: pa.Table) -> Columns:
     """A cell's part of the divergence of each of its groups from each in the other block.
 
     The terms that no group of a cell has are never listed. Instead the first block of terms counts all terms as
     lacking in both groups, and every cell takes that back for those that it does have.
     """
-    lacking = cell.filter(cell["term"].is_null()).sort_by("member")
-    present = cell.filter(cell["term"].is_valid())
-    members, terms = lacking["member"].to_numpy(), present["term"].combine_chunks().dictionary_encode()
+    language, first_block, second_block, term_block, n_terms = (cell[name][0].as_py() for name in [*_CELL, "n_terms"])
+    records, members = unpack(cell["records"], _KEPT), cell["member"].to_numpy()
+    listed, columns = np.unique(records["number"], return_inverse=True)
+    counts = np.zeros((len(members), len(listed) + 1), np.int64)
+    counts[owners_of(lengths_of(cell["records"].fill_null(b""), _KEPT)), columns] = records["count"]
     # The last column stands for the terms that are not listed.
-    weights = np.append(np.ones(len(terms.dictionary), np.int64), lacking["n_terms"][0].as_py() or 0)
-    weights[-1] -= len(terms.dictionary)
-    shares = np.repeat(lacking["share"].to_numpy()[:, np.newaxis], len(weights), axis=1)
-    shares[np.searchsorted(members, present["member"].to_numpy()), terms.indices.to_numpy()] = present["share"]
-
-    blocks, both_blocks = members // block_groups, cell["first_block"][0].as_py() + cell["second_block"][0].as_py()
-    rows, others = np.nonzero((blocks[:, np.newaxis] + blocks == both_blocks) & (members[:, np.newaxis] != members))
-    sums = [(shares[row] - shares[other]) ** 2 // shares[other] @ weights for row, other in zip(rows, others)]
-    languages = np.full(len(rows), cell["language"][0].as_py())
-    return {"language": languages, "member": members[rows], "other": members[others], "divergence": sums}
+    weights = np.append(np.ones(len(listed), np.int64), n_terms * (term_block == 0) - len(listed))
+    given = shares(counts, cell["total"].to_numpy()[:, np.newaxis], n_terms)
+
+    blocks = members // block_groups
+    is_pair = (blocks[:, np.newaxis] + blocks == first_block + second_block) & (members[:, np.newaxis] != members)
+    rows, others = np.nonzero(is_pair)
+    sums = [(given[row] - given[other]) ** 2 // given[other] @ weights for row, other in zip(rows, others)]
+    return {"language": [language] * len(rows), "member": members[rows], "other": members[others], "divergence": sums}
