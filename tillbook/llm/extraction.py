@@ -1,64 +1,14 @@
-"""Extract the main text of web pages by two passes of rules over their blocks (after Pomikálek, 2011).
-
-The first pass judges each block alone, by its length and its shares of links and of stop words. The second
-gives the blocks that are too short to judge the label of their nearest judged neighbours.
-
-Within the article the rules give a block the benefit of the doubt. Where a page does not mark its article, the
-labels of the first pass show which element holds it.
-"""
-
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from enum import Enum
-from itertools import pairwise, takewhile
+"""Extract the main text of web pages: cut each into blocks, find its article, and judge every block in two passes."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.markup import Outline, TextBlock, Zone, outline_of
+from tillbook.llm.block_rules import BlockRules, judge
+from tillbook.llm.layout import settings_of
+from tillbook.llm.markup import outline_of
 from tillbook.llm.tasks import Columns, columns_of, map_texts
 from tillbook.llm.tokens import decoded
-from tillbook.llm.wordlists import STOP_WORDS
-
-_WORD = re.compile(r"\w+")
-# The heading of a page's reader comments, in the languages of the stop words.
-_COMMENTS_HEADING = re.compile(
-    r"\W*\d*\s*((readers?'? |user )?comments|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
-    re.IGNORECASE,
-)
-
-
-class Label(Enum):
-    BAD = "bad"
-    SHORT = "short"
-    NEARLY_GOOD = "nearly good"
-    GOOD = "good"
-
-
-@dataclass(frozen=True)
-class BlockRules:
-    """The thresholds of both passes. Lengths are in characters.
-
-    Attributes:
-        max_link_density: A block with a greater share of its text in links is bad.
-        short_length: A shorter block cannot be judged alone.
-        long_length: From this length, a block with many stop words is good.
-        few_stop_words: Below this share of its words a block is not prose.
-        many_stop_words: From this share it certainly is.
-        min_article_share: A marked part without a title and with less of the page's unlinked text is a teaser.
-        stop_words: In lower case, for all languages of the pages.
-    """
-
-    max_link_density: float = 0.5
-    short_length: int = 70
-    long_length: int = 200
-    few_stop_words: float = 0.08
-    many_stop_words: float = 0.16
-    min_article_share: float = 0.2
-    stop_words: frozenset[str] = STOP_WORDS
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -79,163 +29,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
-    """The article of one page.
-
-    A wrapper around the whole article may look like furniture, as a form or one of the class `sidebar-left` does.
-    So a page that has lost its title is read again, with the elements around that title taken for wrappers.
-    """
+    """The article of one page."""
     outline = outline_of(page)
-    texts = _kept_texts(outline, rules)
-    if outline.around_lost_title and not any(block.is_title for block in outline.blocks):
-        unwrapped = _kept_texts(outline_of(page, outline.around_lost_title), rules)
-        if len(unwrapped) > 1 and sum(map(len, unwrapped)) > 2 * sum(map(len, texts)) + rules.short_length:
-            texts = unwrapped
-    return "\n\n".join(texts)
-
-
-def judge_alone(block: TextBlock, rules: BlockRules, is_marked: bool) -> Label:
-    """The first pass."""
-    length = len(block.text)
-    if _is_links(block, rules):
-        return Label.BAD
-    if not is_marked and ("©" in block.text or (block.link_length and length < rules.short_length)):
-        return Label.BAD
-    if length < rules.short_length:
-        return Label.NEARLY_GOOD if block.is_heading else Label.SHORT
-    words = _WORD.findall(block.text.lower())
-    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
-    if density >= rules.many_stop_words and (is_marked or length >= rules.long_length):
-        return Label.GOOD
-    return Label.NEARLY_GOOD if is_marked or density >= rules.few_stop_words else Label.BAD
-
-
-def judge_in_context(labels: Sequence[Label], is_marked: bool) -> list[bool]:
-    """The second pass: whether each block is kept.
-
-    A nearly good block needs good text on one side. A short one also needs good or nearly good text on the
-    other, unless the article is marked. The edges of a marked article are good, and those of a page are bad.
-    """
-    edge = Label.GOOD if is_marked else Label.BAD
-
-    def preceding(sequence: Sequence[Label]) -> Iterator[tuple[Label, Label]]:
-        """For each block, the nearest label before it that is decided, and the nearest that is not short."""
-        decided = substantial = edge
-        for label in sequence:
-            yield decided, substantial
-            decided = label if label in (Label.GOOD, Label.BAD) else decided
-            substantial = substantial if label is Label.SHORT else label
-
-    def is_kept(label: Label, before: tuple[Label, Label], after: tuple[Label, Label]) -> bool:
-        decided, substantial = zip(before, after)
-        if label in (Label.GOOD, Label.BAD):
-            return label is Label.GOOD
-        return Label.GOOD in decided and (is_marked or label is Label.NEARLY_GOOD or Label.BAD not in substantial)
-
-    return list(map(is_kept, labels, preceding(labels), reversed(list(preceding(labels[::-1])))))
-
-
-def _is_links(block: TextBlock, rules: BlockRules) -> bool:
-    return block.link_length > rules.max_link_density * len(block.text)
-
-
-def _kept_texts(outline: Outline, rules: BlockRules) -> list[str]:
-    positions, zone = _marked_positions(outline.blocks, rules)
-    is_marked = zone > Zone.UNMARKED
-    judged = {position: judge_alone(outline.blocks[position], rules, is_marked) for position in positions}
-    if zone < Zone.ARTICLE:
-        judged = _judge_by_place(outline, judged, rules)
-    blocks, labels = [outline.blocks[position] for position in judged], list(judged.values())
-    end = _comments_start(blocks, labels, rules)
-    blocks, labels = blocks[:end], labels[:end]
-    if not is_marked and Label.GOOD not in labels and Label.NEARLY_GOOD in labels:
-        # A brief article has no long block to start from, so its longest prose stands in.
-        prose = (position for position, label in enumerate(labels) if label is Label.NEARLY_GOOD)
-        labels[max(prose, key=lambda position: len(blocks[position].text))] = Label.GOOD
-    return [block.text for block, is_good in zip(blocks, judge_in_context(labels, is_marked)) if is_good]
-
-
-def _marked_positions(blocks: Sequence[TextBlock], rules: BlockRules) -> tuple[Sequence[int], Zone]:
-    """The most plainly marked blocks that can be the article, and their zone.
-
-    Beside an article with a title and a body, those without a title are teasers or reader comments.
-    """
-
-    def unlinked_length(positions: Sequence[int]) -> int:
-        return sum(len(blocks[position].text) - blocks[position].link_length for position in positions)
-
-    page = range(len(blocks))
-    titled = {block.article for block in blocks if block.article and block.is_title}
-    marked = [position for position in page if blocks[position].article in titled]
-    if any(len(blocks[position].text) >= rules.short_length and not blocks[position].is_heading for position in marked):
-        return marked, Zone.ARTICLE
-    for zone in (Zone.ARTICLE, Zone.CONTENT):
-        marked = [position for position in page if blocks[position].zone >= zone]
-        if marked and unlinked_length(marked) >= rules.min_article_share * unlinked_length(page):
-            return marked, zone
-    return page, Zone.UNMARKED
-
-
-def _judge_by_place(outline: Outline, labels: dict[int, Label], rules: BlockRules) -> dict[int, Label]:
-    """Revise the labels of the first pass, given by position, once they show where the article is.
-
-    Its body is the part that itself holds most text that is not bad, and its frame the smallest part with both that
-    body and its title. Outside the frame only later sections count. Inside, it is judged like a marked article.
-    """
-    blocks, holders, lengths = outline.blocks, outline.holders(), Counter()
-    comments = _thread_entries(blocks, holders, labels, rules)
-    labels = {position: label for position, label in labels.items() if holders[position] not in comments}
-    for position, label in labels.items():
-        if label is not Label.BAD:
-            lengths[holders[position]] += len(blocks[position].text)
-    if not lengths:
-        return labels
-    frame = body = max(lengths, key=lengths.get)
-    longest = max(body, key=lambda position: len(blocks[position].text))
-    title = max((at for at in labels if at <= longest and blocks[at].is_title), default=body.start)
-    if blocks[title].is_heading:
-        frame = next(part for part in outline.parts if title in part and body[0] in part and body[-1] in part)
-        sections = {part for part in lengths if part.start >= frame.stop and blocks[part.start].element == "h2"}
-        sections -= {holders[position] for position in labels if _is_boundary(blocks[position], rules)}
-        labels |= {at: Label.BAD for at in labels if at not in frame and holders[at] not in sections}
-    trusted = [position for position in _article_run(blocks, [frame, body], title, rules) if position in labels]
-    kept = judge_in_context([judge_alone(blocks[position], rules, True) for position in trusted], True)
-    return labels | {position: Label.GOOD if is_kept else Label.BAD for position, is_kept in zip(trusted, kept)}
-
-
-def _is_boundary(block: TextBlock, rules: BlockRules) -> bool:
-    return _is_links(block, rules) or "©" in block.text
-
-
-def _article_run(blocks: Sequence[TextBlock], parts: Sequence[range], title: int, rules: BlockRules) -> Iterable[int]:
-    """The first of the parts that is not the page itself, or else what lies between the title and the next menu."""
-    for part in parts:
-        if len(part) < len(blocks) and not _is_links(blocks[part[0]], rules) and "©" not in blocks[part[-1]].text:
-            return part
-    onward = range(title, len(blocks)) if blocks[title].is_heading else ()
-    return takewhile(lambda position: not _is_boundary(blocks[position], rules), onward)
-
-
-def _thread_entries(
-    blocks: Sequence[TextBlock], holders: Sequence[range], labels: dict[int, Label], rules: BlockRules
-) -> set[range]:
-    """Reader comments by their shape: adjoining parts that each open with a byline, after some other prose."""
-
-    def opens_with_byline(part: range) -> bool:
-        first = blocks[part.start]
-        is_byline = len(first.text) < rules.short_length and first.element in ("div", "li")
-        return is_byline and len(part) > 1 and blocks[part[-1]].element != first.element
-
-    entries = sorted(filter(opens_with_byline, set(holders)), key=lambda part: (part.start, -part.stop))
-    threaded = {entry for pair in pairwise(entries) if pair[0].stop == pair[1].start for entry in pair}
-    prose = (at for at, label in labels.items() if label in (Label.GOOD, Label.NEARLY_GOOD))
-    first_prose = next((at for at in prose if not blocks[at].is_heading and holders[at] not in threaded), len(blocks))
-    return {entry for entry in threaded if entry.start > first_prose}
-
-
-def _comments_start(blocks: Sequence[TextBlock], labels: Sequence[Label], rules: BlockRules) -> int:
-    """Where a heading after the first good block announces reader comments, or else the number of blocks."""
-    first_good = labels.index(Label.GOOD) if Label.GOOD in labels else len(blocks)
-    for position, block in enumerate(blocks[first_good:], first_good):
-        if len(block.text) < rules.short_length and not block.link_length and _COMMENTS_HEADING.fullmatch(block.text):
-            return position
-    return len(blocks)
+    verdicts = judge(outline.blocks, settings_of(outline, rules), rules)
+    return "\n\n".join(block.text for block, is_kept in zip(outline.blocks, verdicts) if is_kept)

@@ -2,32 +2,56 @@
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import lru_cache
-from typing import NamedTuple
+from functools import cached_property, lru_cache
+from typing import NamedTuple, Self
 
 
 class Zone(IntEnum):
-    """What a page's own markup says about one of its parts."""
+    """How plainly a page's markup says that one of its parts is its text."""
 
-    FURNITURE = 0
-    FORM = 1
-    UNMARKED = 2
-    CONTENT = 3
-    ARTICLE = 4
+    UNMARKED = 0
+    CONTENT = 1
+    ARTICLE = 2
+
+
+class Suspicion(IntEnum):
+    """How plainly it says that an element is furniture."""
+
+    NONE = 0
+    # A name has a word that may mean something else, as in `social-impact`.
+    HINTED = 1
+    # It has a name such as `ad-slot`, or is a form, a page's header or an article within another.
+    NAMED = 2
+    # Its element or role means that, or it is named as reader comments.
+    DECLARED = 3
+
+
+class Suspect(NamedTuple):
+    """An element that may be furniture, and the number of the suspect `around` it. Number 0 is the page."""
+
+    suspicion: Suspicion
+    around: int
 
 
 @dataclass(frozen=True)
 class TextBlock:
-    """A run of text in the block `element`. Blocks of one marked article have the same `article` number."""
+    """A run of text in the block `element`, with the numbers of its marked `article` and innermost `suspect`, or 0."""
 
     text: str
     link_length: int
     zone: Zone
     element: str
     article: int
+    suspect: int
+
+    @cached_property
+    def words(self) -> list[str]:
+        return _WORD.findall(self.text.lower())
 
     @property
     def is_heading(self) -> bool:
@@ -40,17 +64,23 @@ class TextBlock:
 
 @dataclass(frozen=True)
 class Outline:
-    """A page without its furniture.
+    """All the text that a page shows.
 
     Attributes:
         blocks: In page order, with references decoded and white space made single.
         parts: The positions of the blocks in each element that has several, inner ones first, and then in the page.
-        around_lost_title: The numbers of the elements around the last title that went with the furniture.
+        suspects: By number, outer ones first.
     """
 
     blocks: list[TextBlock]
     parts: list[range]
-    around_lost_title: frozenset[int]
+    suspects: list[Suspect]
+
+    def only(self, positions: Sequence[int]) -> Self:
+        """The page as if it had just the blocks at these ascending positions."""
+        parts = [range(bisect_left(positions, part.start), bisect_left(positions, part.stop)) for part in self.parts]
+        several = [part for part in parts[:-1] if len(part) > 1]
+        return type(self)([self.blocks[at] for at in positions], [*several, parts[-1]], self.suspects)
 
     def holders(self) -> list[range]:
         """The smallest part around each block."""
@@ -75,16 +105,26 @@ _CONTAINERS = frozenset("article center div form li main section td".split())
 # Elements without an end tag, and those whose end tag may be left out before the next of their kind.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIBLINGS = frozenset("dd dt li td th tr".split())
-# Elements, ARIA roles, and words of a class or id that mark what surrounds an article.
-_FURNITURE_ELEMENTS = frozenset(
-    "aside audio button canvas dialog footer label menu nav noscript object select svg template video".split()
-)
+# Elements that show no running text, and those within which a `div` is still a part of theirs.
+_UNREAD = frozenset("audio button canvas label noscript object select svg template video".split())
+_QUOTING = frozenset("blockquote figure pre".split())
+# Elements, ARIA roles and words of a class or id that declare something not to be the article.
+_FURNITURE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments replies".split())
+# Words that name furniture in any company.
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs footer gdpr masthead modal nav navbar newsletter
+    pager pagination popup promo sidebar signup sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that surely do so only alone, with each other or with words for a piece of layout.
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising banner consent cookie cookies copyright disclaimer foot login menu navigation notice recommended
+    related reply share sharing side social sponsor""".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons col column container icons left links list main page panel posts
+    primary right secondary section site slot stories tools top wrap wrapper""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -96,20 +136,22 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Class names that describe a page's layout or topic, not the element itself: "has-sidebar", "tag-cookies".
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Names that describe a page's layout, topic or state, not the element: "has-sidebar", "tag-cookies", "share-enabled".
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\S*[-_](?:allowed|closed|disabled|enabled|free|open)(?!\S)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile(r"\w+")
+# A slash at the end of a tag, unless it ends a value that has no quotes.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # More digits than any character has, and possibly more than `int` accepts.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-def outline_of(page: str, wrappers: frozenset[int] = frozenset()) -> Outline:
-    """Read a page. One line break is white space, and two in a row end a block.
-
-    The elements numbered in `wrappers` are not taken for furniture by their class or id, or for being a form.
-    """
-    reader = _Reader(wrappers)
+def outline_of(page: str) -> Outline:
+    """Read a page. One line break is white space, and two in a row end a block."""
+    reader = _Reader()
     position = 0
     for token in _TOKEN.finditer(page):
         if token.start() > position:
@@ -123,50 +165,53 @@ def outline_of(page: str, wrappers: frozenset[int] = frozenset()) -> Outline:
     return reader.finish()
 
 
+class _Tag(NamedTuple):
+    """What a start tag says by itself. `names` are the words of the class or id that raises its `suspicion`."""
+
+    is_shown: bool = True
+    zone: Zone = Zone.UNMARKED
+    suspicion: Suspicion = Suspicion.NONE
+    names: frozenset[str] = frozenset()
+    is_main: bool = False
+
+
 class _Element(NamedTuple):
-    name: str
-    zone: Zone
-    in_link: bool
+    name: str = ""
+    is_shown: bool = True
+    zone: Zone = Zone.UNMARKED
+    in_link: bool = False
     # The innermost block element at or around it.
-    block: str
-    # Counted in the order of the start tags.
-    number: int
-    # The number of the outermost article at or around it, or 0.
-    article: int
+    block: str = ""
+    first_block: int = 0
+    # The numbers of the outermost article and the innermost suspect at or around it, or 0.
+    article: int = 0
+    suspect: int = 0
 
 
 class _Reader:
-    def __init__(self, wrappers: frozenset[int]) -> None:
-        self._wrappers = wrappers
+    def __init__(self) -> None:
         self._blocks: list[TextBlock] = []
         self._parts: list[range] = []
-        self._stack = [_Element("", Zone.UNMARKED, False, "", 0, 0)]
-        # By the number of each element, that of its parent and the position of its first block.
-        self._parents, self._first_blocks = [0], [0]
-        self._lost_title = 0
+        self._suspects = [Suspect(Suspicion.NONE, 0)]
+        self._articles = 0
+        # The names of the suspects that have no block yet.
+        self._unheard: dict[int, frozenset[str]] = {}
+        self._stack = [_Element()]
         self._open_counts: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._owner: _Element | None = None
-        self._link_length = 0
+        self._pieces: list[tuple[str, _Element]] = []
         self._after_break = False
 
     def add_text(self, source: str) -> None:
-        element = self._stack[-1]
-        if element.zone < Zone.UNMARKED:
-            return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
-        self._pieces.append(text)
-        if text.strip():
-            self._owner = self._owner or element
-            self._after_break = False
-            if element.in_link:
-                self._link_length += len(" ".join(text.split()))
+        if self._stack[-1].is_shown:
+            text = html.unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+            self._pieces.append((text, self._stack[-1]))
+            self._after_break &= not text.strip()
 
     def open(self, name: str, attributes: str) -> None:
         if name == "br":
             if self._after_break:
                 self.end_block()
-            self._pieces.append(" ")
+            self.add_text(" ")
             self._after_break = True
         elif name in _BLOCKS:
             self.close("p")
@@ -174,20 +219,23 @@ class _Reader:
                 self.close(name)
         elif name == "a":
             self.close("a")
-        if name in _VOID or (attributes.endswith("/") and name != "a"):
+        if name in _VOID or (_SELF_CLOSING.search(attributes[-2:]) and name != "a"):
             return
         parent = self._stack[-1]
+        tag = _read_tag(name, attributes, parent.zone)
+        zone, suspect = max(parent.zone, tag.zone), 0 if tag.is_main else parent.suspect
+        # In a listing, classes such as `comment` colour the code.
+        if tag.suspicion and not (self._open_counts["pre"] or self._open_counts["code"]):
+            self._suspects.append(Suspect(tag.suspicion, suspect))
+            suspect = len(self._suspects) - 1
+            self._unheard[suspect] = tag.names
+        self._articles += zone == Zone.ARTICLE and not parent.article
+        article = self._articles if zone == Zone.ARTICLE else 0
         in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
-        block = name if name in _BLOCKS else parent.block
-        number = len(self._parents)
-        zone = _zone(name, attributes, parent.zone, number in self._wrappers)
-        article = (parent.article or number) if zone == Zone.ARTICLE else 0
-        self._stack.append(_Element(name, zone, in_link, block, number, article))
-        self._parents.append(parent.number)
-        self._first_blocks.append(len(self._blocks))
+        block = name if name in _BLOCKS and not (name == "div" and parent.block in _QUOTING) else parent.block
+        is_shown = parent.is_shown and tag.is_shown
+        self._stack.append(_Element(name, is_shown, zone, in_link, block, len(self._blocks), article, suspect))
         self._open_counts[name] += 1
-        if name == "h1" and zone < Zone.UNMARKED:
-            self._lost_title = number
 
     def close(self, name: str) -> None:
         """Close the innermost such element, with whatever was left open inside it."""
@@ -197,45 +245,66 @@ class _Reader:
         while self._open_counts[name] > remaining >= 0:
             element = self._stack.pop()
             self._open_counts[element.name] -= 1
-            part = range(self._first_blocks[element.number], len(self._blocks))
+            part = range(element.first_block, len(self._blocks))
             if len(part) > 1 and element.name in _CONTAINERS:
                 self._parts.append(part)
 
     def end_block(self) -> None:
-        if owner := self._owner:
-            text = " ".join("".join(self._pieces).split())
-            self._blocks.append(TextBlock(text, self._link_length, owner.zone, owner.block, owner.article))
-        self._pieces, self._owner, self._link_length = [], None, 0
+        """Furniture that stands within a line of other text, such as a share button, is no part of that line."""
+        pieces, self._pieces = self._pieces, []
+        owners = [element for text, element in pieces if text.strip()]
+        if not owners:
+            return
+        owner = min(owners, key=lambda element: element.suspect)
+        pieces = [
+            (text, element)
+            for text, element in pieces
+            if element.suspect == owner.suspect or self._suspects[element.suspect].suspicion < Suspicion.NAMED
+        ]
+        link_length = sum(len(" ".join(text.split())) for text, element in pieces if element.in_link)
+        text = " ".join("".join(text for text, _ in pieces).split())
+        block = TextBlock(text, link_length, owner.zone, owner.block, owner.article, owner.suspect)
+        self._blocks.append(block)
+        # A name that spells out its heading, as in "ad-blocking", is an anchor for links and says little.
+        names = self._unheard.pop(owner.suspect, frozenset())
+        if block.is_heading and names - _FURNITURE_WORDS - _AMBIGUOUS_WORDS - _LAYOUT_WORDS and names == {*block.words}:
+            self._suspects[owner.suspect] = self._suspects[owner.suspect]._replace(suspicion=Suspicion.HINTED)
 
     def finish(self) -> Outline:
         self.end_block()
         while len(self._stack) > 1:
             self.close(self._stack[-1].name)
-        around = [self._lost_title]
-        while around[-1]:
-            around.append(self._parents[around[-1]])
-        return Outline(self._blocks, [*self._parts, range(len(self._blocks))], frozenset(around[:-1]))
+        return Outline(self._blocks, [*self._parts, range(len(self._blocks))], self._suspects)
 
 
 @lru_cache(maxsize=1024)
-def _zone(name: str, source: str, around: Zone, is_wrapper: bool) -> Zone:
+def _read_tag(name: str, source: str, around: Zone) -> _Tag:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
     role = attributes.get("role", "").lower()
     if name in ("html", "body"):
-        return around
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return Zone.FURNITURE
+        return _Tag()
+    if name in _UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        return _Tag(is_shown=False)
     # Whatever a wrapper is called, it is not furniture if the page's main part is inside.
     if name == "main" or role == "main":
-        return max(around, Zone.CONTENT)
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = set() if is_wrapper else {word.lower() for word in _NAME_WORD.findall(names)}
+        return _Tag(zone=Zone.CONTENT, is_main=True)
+    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}").split()
+    names = [frozenset(word.lower() for word in _NAME_WORD.findall(name)) for name in names] or [frozenset()]
+    worst, words = max(names, key=_suspicion_of), frozenset().union(*names)
+    is_article = name == "article" or role == "article"
+    is_body = is_article or attributes.get("itemprop") == "articleBody"
+    zone = Zone.ARTICLE if is_body else Zone.CONTENT if words & _CONTENT_WORDS else Zone.UNMARKED
+    if name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES:
+        return _Tag(zone=zone, suspicion=Suspicion.DECLARED)
     is_page_header = (name == "header" or "header" in words) and around < Zone.CONTENT
-    is_furniture = name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
-    if around == Zone.FURNITURE or is_page_header or is_furniture:
-        return Zone.FURNITURE
-    if name == "form" and not is_wrapper:
-        return Zone.FORM
-    if name == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        return Zone.ARTICLE
-    return max(around, Zone.CONTENT) if words & _CONTENT_WORDS else around
+    if name == "form" or is_page_header or (is_article and around == Zone.ARTICLE):
+        return _Tag(zone=zone, suspicion=max(_suspicion_of(worst), Suspicion.NAMED))
+    return _Tag(zone=zone, suspicion=_suspicion_of(worst), names=worst)
+
+
+def _suspicion_of(words: frozenset[str]) -> Suspicion:
+    if words & _FURNITURE_WORDS:
+        return Suspicion.DECLARED if words & _COMMENT_WORDS else Suspicion.NAMED
+    if words & _AMBIGUOUS_WORDS:
+        return Suspicion.NAMED if words <= _AMBIGUOUS_WORDS | _LAYOUT_WORDS | _CONTENT_WORDS else Suspicion.HINTED
+    return Suspicion.NONE
