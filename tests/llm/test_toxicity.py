@@ -1,11 +1,17 @@
 """The insults and the sentences about groups of people in these tests are made up for them."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import CLASHING_NAMES, corpus, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, corpus, odd_rows, prose, reworded, with_clashing_columns
 from tests.sample import frame, ordered, values
+from tillbook.llm import toxicity
+from tillbook.llm.arrays import mix
+from tillbook.llm.tokens import split_terms
 from tillbook.llm.toxicity import THRESHOLD, IdentitySwapper, ToxicityModel, Training
 from tillbook.llm.wordlists import IDENTITY_TERMS
 
@@ -55,6 +61,37 @@ def test_new_forms_of_a_stem_count_even_at_the_end_of_a_very_long_text(spark, mo
     assert clean < THRESHOLD <= toxic
 
 
+def test_texts_with_one_footer_are_all_learned_from_and_a_copied_rant_teaches_no_word(spark):
+    draw, footer, rant = random.Random(2), prose(7000, 200), f"{prose(7001, 300)} dolt cretin"
+
+    def text(seed: int) -> tuple[str, int]:
+        abuse = " ".join(draw.sample(INSULTS, 2)) if seed % 5 == 0 else ""
+        return f"{prose(seed, draw.randint(5, 80))} {abuse} {footer}", int(bool(abuse))
+
+    examples = [*map(text, range(800)), *((reworded(rant, 1, seed), 1) for seed in range(60))]
+    assert toxicity._examples(*labelled(spark, examples), max_examples=1000).count() == len(examples)
+    held_out = [*map(text, range(1000, 1200)), (prose(7001, 40), 0)]
+    found = scores(spark, ToxicityModel.train(*labelled(spark, examples)), [text for text, _ in held_out])
+    assert [int(score >= THRESHOLD) for score in found] == [label for _, label in held_out]
+
+
+def test_scores_equal_a_plain_sum_over_each_word_s_best_cue(spark, model):
+    ranks = {cue: rank for rank, cue in enumerate(model.cues.tolist())}
+
+    def plain_score(text: str) -> float:
+        words, found = re.findall(r"\w+", text.lower()), Counter()
+        for word in words:
+            hashes = split_terms([word, *(word[:length] for length in range(3, min(len(word), 8) + 1))]).hashes
+            found.update(sorted(ranks[cue] for cue in [hashes[0], *mix(hashes[1:])] if cue in ranks)[:1])
+        evidence = sum(model.strengths[rank] * (1 + math.log(times)) for rank, times in found.items())
+        steepness, midpoint, slope = model.head
+        length = math.log1p(len(words)) - model.log_length
+        return 1 / (1 + math.exp(-math.exp(steepness) * (math.log1p(evidence) - midpoint) - slope * length))
+
+    texts = ["", "Dolt! dolt, DOLT", *(f"{prose(n, 9 * n)} gay {' '.join(INSULTS[:n])}" for n in range(8))]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_odd_rows_are_scored_and_kept_unchanged_and_only_the_toxic_text_of_an_id_goes(spark, model):
     rows = [*odd_rows(), (9011, "dolt, numbskull"), (None, "cretin, dolt")]
     docs = with_clashing_columns(corpus(spark, rows))

@@ -7,6 +7,9 @@ function of the evidence and the text's length gives the score.
 Training adds counterfactual logit pairing (Garg and others, 2019): the sentences of a labelled text that name a
 group are paired with copies that name other groups, and any difference within a pair is penalised. A neutral word
 that happens to be frequent in abusive texts thereby loses its strength.
+
+Every different labelled text is an example. Near copies of one text share a single vote for the words that they have
+in common, or each rare word of a much-copied rant would look like a cue. Their own words count in full.
 """
 
 import json
@@ -22,10 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import HashIndex, as_lists, bounds_of, hash_columns, hash_spans, hash_windows, mix, owners_of
+from tillbook.llm.arrays import HashIndex, as_lists, bounds_of, hash_columns, hash_spans, mix, owners_of
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged, staged_counting, whole_row
 from tillbook.llm.tasks import SLICE_BYTES, Columns, columns_of, map_texts
-from tillbook.llm.tokens import Terms, decoded, split_terms
+from tillbook.llm.tokens import Terms, decoded, shingle_sets, split_terms
 from tillbook.llm.wordlists import IDENTITY_TERMS
 from tillbook.sources import files
 from tillbook.sources.scratch import scratch_scope
@@ -35,7 +38,11 @@ THRESHOLD = 0.7
 _STEM_LENGTHS = range(3, 9)
 # In choosing cues, a text speaks for a stem once for each different word with it, up to this often.
 _VOTES_PER_TEXT = 3
-_SIGNATURE_WORDS = 5
+# Votes are added as whole numbers of such parts, so that no order of addition changes the model.
+_VOTE_PARTS = 2**20
+# Examples are near copies if they have the same least shingle of so many words, and share this part of them all.
+_SHINGLE_WORDS = 5
+_COPY_SHARE = 0.5
 _SENTENCE_END = re.compile(r"(?<=[.!?\n])\s")
 
 # The range of a cue's strength before fitting, and the variances of its log-odds and of the head's weights.
@@ -45,21 +52,24 @@ _CUE_VARIANCE, _HEAD_VARIANCES = 2.0, np.array([1.0, 0.25, 0.25])
 _FIRST_HEAD = np.array([2.0, 0.7, 0.0])
 _STEPS, _STEP_SIZE = 400, 0.1
 
+_ROW_SCHEMA = (
+    "example long, variant int, toxic boolean, weight double, n_terms long, cues array<int>, weights array<float>"
+)
+
 
 @dataclass(frozen=True)
 class Training:
     """How a classifier is fitted.
 
     Attributes:
-        max_examples: The most labelled documents that are learned from, chosen by a hash of their ids.
-        max_cues: The most cues in the model. Fitting holds the examples' cue counts in one process.
+        max_examples: The most labelled documents that are learned from, chosen by a hash of their ids. This
+            also bounds the cues, and the examples' counts of them that fitting holds in one process.
         counterfactual_weight: Of the penalty on score changes; 0 turns it off.
         swaps: Counterfactual copies of each example that names a group.
         identity_terms: Sets of lower-case words that can replace each other.
     """
 
     max_examples: int = 40_000
-    max_cues: int = 20_000
     counterfactual_weight: float = 1.0
     swaps: int = 3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -83,9 +93,8 @@ class ToxicityModel:
         """
         with scratch_scope():
             examples = _examples(docs, labels, training.max_examples)
-            cues, priors = _select_cues(examples, training.max_cues)
-            schema = "example long, variant int, toxic boolean, n_terms long, cues array<int>, weights array<float>"
-            rows = map_texts(examples, partial(_training_rows, cues, training), schema).toArrow()
+            cues, priors = _select_cues(examples)
+            rows = map_texts(examples.drop("original"), partial(_training_rows, cues, training), _ROW_SCHEMA).toArrow()
         return _fit(cues, priors, rows.sort_by([("example", "ascending"), ("variant", "ascending")]), training)
 
     @classmethod
@@ -186,42 +195,73 @@ def _features(terms: Terms) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The sampled texts as `example`, `toxic` and `text`.
+    """Each different `text` and `toxic` label of the sample, as an `example` with a `weight`.
 
-    Texts with the same least shingle count once. Otherwise every rare word of a text that was copied many times
-    would look like a cue.
+    A near copy also has the `original` that stands for its family. Copies with one label share the weight of one
+    text. Where some have the other label, what they differ in is what matters, and each of those adds one more.
     """
-
-    def sign(batch: pa.RecordBatch) -> Columns:
-        terms = split_terms(decoded(batch["text"]))
-        shingles, bounds = hash_windows(terms.hashes, _SIGNATURE_WORDS), bounds_of(terms.counts)
-        signatures = hash_spans(terms.hashes, bounds[:-1], bounds[1:])
-        # One shared shingle says little about short texts, which count once only if they are equal.
-        for text in np.flatnonzero(terms.counts >= 10 * _SIGNATURE_WORDS):
-            signatures[text] = shingles[bounds[text] : bounds[text + 1] - _SIGNATURE_WORDS + 1].min()
-        return columns_of(batch) | {"signature": signatures.view(np.int64)}
-
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     marks = marks.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     texts = keyed(docs).select("doc_id", "text")
     sample = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     sampled = texts.join(broadcast_if_few(sample, max_examples), "doc_id")
-    signed = map_texts(sampled, sign, "signature long, toxic boolean, text string")
-    distinct = signed.groupBy(F.xxhash64("signature", "toxic").alias("example"), "toxic")
-    return staged(distinct.agg(F.min("text").alias("text")), "examples")
+    different = sampled.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "text").distinct()
+    columns = "example long, toxic boolean, text string, family long"
+    signed = staged(map_texts(different, _sign, columns), "examples")
+
+    firsts = signed.groupBy("family").agg(F.min("example").alias("example"), F.count("*").alias("size"))
+    originals = signed.join(broadcast_if_few(firsts.where("size > 1").select("example"), max_examples), "example")
+    paired = signed.join(originals.selectExpr("family", "text AS original").hint("merge"), "family", "left")
+    is_comparable = F.octet_length("original") * _COPY_SHARE <= 2 * F.octet_length("text")
+    paired = paired.withColumn("original", F.when(is_comparable, F.col("original")))
+    confirmed = staged(map_texts(paired, _confirm_copies, f"{columns}, original string"), "examples")
+
+    kinds = [F.count_if("toxic").alias("toxics"), F.count_if(~F.col("toxic")).alias("cleans")]
+    copies = staged(confirmed.where("original IS NOT NULL").groupBy("family").agg(*kinds), "copies")
+    shared = F.expr("least(1, if(toxic, (1 + cleans) / toxics, (1 + toxics) / cleans))")
+    weight = F.when(F.col("original").isNull(), 1.0).otherwise(shared).alias("weight")
+    weighed = confirmed.join(broadcast_if_few(copies, max_examples), "family", "left")
+    return weighed.select("example", "toxic", "text", "original", weight)
+
+
+def _sign(batch: pa.RecordBatch) -> Columns:
+    """A text's `family` is its least shingle."""
+    shingles, sizes = shingle_sets(batch["text"], _SHINGLE_WORDS)
+    least = np.append(shingles.view(np.int64), 0)[bounds_of(sizes)[:-1]]
+    return columns_of(batch) | {"family": np.where(sizes > 0, least, batch["example"].to_numpy())}
+
+
+def _confirm_copies(batch: pa.RecordBatch) -> Columns:
+    """Keep the `original` of those texts only whose whole sets of shingles are alike."""
+    rows = np.flatnonzero(batch["original"].is_valid().to_numpy(zero_copy_only=False))
+    is_copy = np.zeros(len(batch), bool)
+    if len(rows):
+        own, other = (shingle_sets(batch[name].take(rows), _SHINGLE_WORDS) for name in ("text", "original"))
+        shared = np.bincount(owners_of(own[1]), _is_among(*own, *other), len(rows))
+        is_copy[rows] = shared >= _COPY_SHARE * (own[1] + other[1] - shared)
+    return columns_of(batch) | {"original": batch["original"].take(pa.array(np.arange(len(batch)), mask=~is_copy))}
+
+
+def _is_among(hashes: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Whether each hash of consecutive texts is among the `others` of the same text."""
+    index = HashIndex(hash_columns([others, owners_of(other_sizes).view(np.uint64)]))
+    return index.find(hash_columns([hashes, owners_of(sizes).view(np.uint64)])) >= 0
 
 
 def _count_features(batch: pa.RecordBatch) -> Columns:
-    """The votes of toxic and of clean texts for each word and stem."""
-    terms = split_terms(decoded(batch["text"]))
+    """The votes of toxic and of clean texts for each word and stem, in `_VOTE_PARTS`."""
+    terms, originals = (split_terms(decoded(batch[name])) for name in ("text", "original"))
     owners = owners_of(terms.counts)
     _, firsts = np.unique(hash_columns([terms.hashes, owners.view(np.uint64)]), return_index=True)
+    is_copied = _is_among(terms.hashes, terms.counts, originals.hashes, originals.counts)[firsts]
+    weights = np.where(is_copied, batch["weight"].to_numpy()[owners[firsts]], 1)
     different = replace(terms, starts=terms.starts[firsts], ends=terms.ends[firsts])
     positions, hashes = map(np.concatenate, zip(*_features(different)))
     features, numbers = np.unique(hashes, return_inverse=True)
-    pairs, words = np.unique(numbers * len(batch) + owners[firsts[positions]], return_counts=True)
+    pairs, in_pair = np.unique(numbers * len(batch) + owners[firsts[positions]], return_inverse=True)
     numbers, texts = np.divmod(pairs, len(batch))
-    votes, is_toxic = np.minimum(words, _VOTES_PER_TEXT), batch["toxic"].to_numpy(zero_copy_only=False)[texts]
+    votes = np.bincount(in_pair, weights[positions]) * np.minimum(_VOTES_PER_TEXT / np.bincount(in_pair), 1)
+    votes, is_toxic = np.rint(votes * _VOTE_PARTS), batch["toxic"].to_numpy(zero_copy_only=False)[texts]
     return {
         "cue": features.view(np.int64),
         "toxic": np.bincount(numbers, votes * is_toxic).astype(np.int64),
@@ -229,23 +269,23 @@ def _count_features(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that favour toxic texts most clearly, each with a first guess of its strength.
+def _select_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that clearly favour toxic texts, each with a first guess of its strength.
 
     The guess is the squared size of the effect times the chance that it is no accident among so many features.
     """
     counts = map_texts(examples, _count_features, "cue long, toxic long, clean long", 4 * SLICE_BYTES)
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("cue").agg(*((F.sum(kind) / _VOTE_PARTS).alias(kind) for kind in ("toxic", "clean")))
     counts, feature_count = staged_counting(counts, "features")
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not (toxic and clean):
         return np.zeros(0, np.uint64), np.zeros(0)
     # By accident, a rare word follows the toxic texts' share of all words, and a common one their share of texts.
-    usual = max(toxic / (toxic + clean), examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0])
+    usual = max(toxic / (toxic + clean), examples.selectExpr("sum(if(toxic, weight, 0)) / sum(weight)").first()[0])
     rate = (F.col("toxic") + usual) / (F.col("toxic") + F.col("clean") + 1)
     support = F.col("toxic") * F.log(rate / usual) + F.col("clean") * F.log((1 - rate) / (1 - usual))
     prior = ((rate - usual) / (1 - usual)) ** 2 / (1 + feature_count * F.exp(-support))
-    best = counts.where((rate > usual) & (prior >= _WEAKEST_CUE)).orderBy(support.desc(), "cue").limit(max_cues)
+    best = counts.where((rate > usual) & (prior >= _WEAKEST_CUE))
     chosen = best.select("cue", F.least(prior, F.lit(_STRONGEST_CUE)).alias("prior"), support.alias("support"))
     ranked = chosen.toArrow().sort_by([("prior", "descending"), ("support", "descending"), ("cue", "ascending")])
     return ranked["cue"].to_numpy().view(np.uint64), ranked["prior"].to_numpy()
@@ -262,7 +302,7 @@ def _training_rows(cues: np.ndarray, training: Training, batch: pa.RecordBatch)
         rows += [row] * (training.swaps + 1)
         variants += range(1, training.swaps + 2)
     counts = _CueCounts.in_texts(texts, cues)
-    return columns_of(batch.select(["example", "toxic"]).take(rows)) | {
+    return columns_of(batch.select(["example", "toxic", "weight"]).take(rows)) | {
         "variant": variants,
         "n_terms": counts.n_terms,
         "cues": as_lists(counts.cues.astype(np.int32), counts.sizes),
@@ -272,7 +312,7 @@ def _training_rows(cues: np.ndarray, training: Training, batch: pa.RecordBatch)
 
 def _fit(cues: np.ndarray, priors: np.ndarray, rows: pa.Table, training: Training) -> ToxicityModel:
     """Minimise cross-entropy, squared logit gaps of the pairs and distance from the first guesses, by Adam."""
-    variants, toxic = rows["variant"].to_numpy(), rows["toxic"].to_numpy()
+    variants, toxic, importance = (rows[name].to_numpy() for name in ("variant", "toxic", "weight"))
     present, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("cues", "weights"))
     counts = _CueCounts(rows["n_terms"].to_numpy(), pc.list_value_length(rows["cues"]).to_numpy(), present, weights)
     is_labelled, copies = variants == 0, np.flatnonzero(variants > 1)
@@ -290,7 +330,7 @@ def _fit(cues: np.ndarray, priors: np.ndarray, rows: pa.Table, training: Trainin
         strengths, steepness = _sigmoid(odds), np.exp(head[0])
         evidence = counts.evidence(strengths)
         logits = _logits(head, evidence, lengths)
-        errors = np.where(is_labelled, _sigmoid(logits) - toxic, 0)
+        errors = np.where(is_labelled, importance * (_sigmoid(logits) - toxic), 0)
         gaps = training.counterfactual_weight * (logits[copies] - logits[originals]) / max(training.swaps, 1)
         pulls = errors + np.bincount(copies, gaps, len(rows)) - np.bincount(originals, gaps, len(rows))
         by_strength = np.bincount(present, np.repeat(pulls / (1 + evidence), counts.sizes) * weights, len(cues))
