@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.sample import frame, ordered, values
 from tillbook.llm.edit_distance import bounded_edit_distance
-from tillbook.llm.lines import LineMatching, remove_repeated_lines, similar_lines
+from tillbook.llm.lines import LineMatching, _candidates, _distinct_lines, remove_repeated_lines, similar_lines
+from tillbook.llm.queries import line_deduplication
 
 ALPHABET = "abé𝄞"
 
@@ -62,11 +63,25 @@ def test_links_and_removals_equal_brute_force(spark, matching):
     assert sum(n_near for *_, n_near in result) == len(near) > 100
 
 
-def test_short_lines_must_be_equal_blank_ones_stay_and_odd_rows_are_unchanged(spark):
+def test_the_lines_of_one_template_meet_few_others_however_many_there_are(spark):
+    draw, matching = random.Random(3), LineMatching()
+    templates = {"Your order number is {}": 2000, "Thank you. Parcel {} has left our warehouse today.": 12_000}
+    lines = [text.format(draw.randrange(10**9, 10**10)) for text, count in templates.items() for _ in range(count)]
+    docs = corpus(spark, enumerate(edited(line, number % 50 == 0, draw) for number, line in enumerate(lines)))
+    later, earlier, same_tile = _candidates(docs, _distinct_lines(docs, matching), matching)
+    same_key = "cell = earlier_cell AND tile = earlier_tile AND seeks_indexed = earlier_is_indexed"
+    meeting = later.join(earlier, F.expr(f"{same_key} AND earlier_first < first"))
+    counts = values(meeting.groupBy(F.length("line") > 40).agg(F.count("*"), F.count_if(same_tile)))
+    for (_, met, compared), count in zip(counts, templates.values(), strict=True):
+        assert met < 4 * matching.crowd * count and compared < 3 * count
+
+
+def test_short_lines_must_be_equal_blank_ones_stay_and_odd_rows_are_unchanged(spark, tmp_path):
     long_line = prose(1, 20_000)
     mistyped = f"{long_line[:-9]}#{long_line[-9:]}"
     rows = [(1, f"Menu\n\n{long_line}\n\nMenu"), (2, f"Menus\n\n{mistyped}\nMenu\n"), *odd_rows()]
-    result = remove_repeated_lines(with_clashing_columns(corpus(spark, rows)))
+    with_clashing_columns(corpus(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = line_deduplication(spark, str(tmp_path))
     found = values(result, "doc_id", "text", "n_lines", "n_near", "removed_lines")
     assert found[1:3] == [(1, f"Menu\n\n{long_line}\n", 5, 0, [4]), (2, "Menus\n\n", 5, 1, [2, 3])]
     assert [row[:2] for row in found if not row[4]] == ordered(odd_rows())

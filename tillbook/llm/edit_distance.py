@@ -62,6 +62,53 @@ def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
     return let(all_tails, lambda tails: F.array(*(key(tails, *choice) for choice in own + probes)))
 
 
+def telling_edges(samples: Column, length: Column, max_edits: int) -> Column:
+    """Where to cut strings of one `length`, so that each segment has its share of what differs among the `samples`.
+
+    The edges run from 0 to that length. Any edges find every partner; these find few strings that are none.
+    """
+    segments = max_edits + 1
+
+    def differences(spelled: Column) -> Column:
+        def with_next(letters: Column, number: Column) -> Column:
+            following = F.get(spelled, (number + 1) % F.size(spelled))
+            differs = F.zip_with(letters, following, lambda own, other: own != other)
+            return F.array_compact(F.transform(differs, lambda is_different, at: F.when(is_different, at)))
+
+        return F.sort_array(F.flatten(F.transform(spelled, with_next)))
+
+    def edges(places: Column) -> Column:
+        inner = (F.get(places, (F.size(places) * number / segments).cast("int")) for number in range(1, segments))
+        return F.array(F.lit(0), *(F.least(edge, length) for edge in inner), length)
+
+    return let(let(F.transform(samples, lambda sample: F.split(sample, "")), differences), edges)
+
+
+def keys_at_edges(text: Column, edges: Column, max_edits: int) -> Column:
+    """`segment_keys` for partners of one length that are cut at `edges`. A probe that cannot be needed is null."""
+    shorter_by = F.length(text) - edges[max_edits + 1]
+
+    def key(segment: int, shift: int) -> Column:
+        cut = F.substr(text, edges[segment] + shift + 1, edges[segment + 1] - edges[segment])
+        return F.when(F.abs(shorter_by - shift) <= max_edits - segment, F.xxhash64(F.lit(segment), cut))
+
+    segments = range(max_edits + 1)
+    shifted = [key(segment, shift) for segment in segments for shift in range(-segment, segment + 1) if shift]
+    return F.array(*(key(segment, 0) for segment in segments), *shifted)
+
+
+def pair_parities(text: Column) -> Column:
+    """A long in which each pair of neighbouring characters flips one bit. An edit therefore flips four at most."""
+
+    def flips(letters: Column) -> Column:
+        def bit(letter: Column, at: Column) -> Column:
+            return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(letter, F.get(letters, at + 1)))
+
+        return F.aggregate(F.transform(letters, bit), F.lit(0).cast("long"), lambda bits, flip: bits.bitwiseXOR(flip))
+
+    return let(F.split(text, ""), flips)
+
+
 def projection_keys(text: Column, max_edits: int) -> Column:
     """Hashes of which two strings within `max_edits` share one, wherever in them the edits are.
 

@@ -1,9 +1,10 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Only DataFrame functions are used. Equal lines are reduced to one first, and the search for partners shuffles
-hashes alone (`segment_keys`). Texts are fetched just for the lines that found one. A segment that many lines
-share, such as the fixed start of a template, is divided further by `projection_keys`, and what is crowded
-even then is spread over tiles. Neither step loses a pair.
+hashes alone (`segment_keys`). Texts are fetched just for the lines that found one. The many lines that share
+a segment, such as the fixed start of a template, are partitioned again, into segments that divide what varies among
+them, and again for as long as that halves their pairs. What stays crowded is divided by `projection_keys` and spread
+over tiles. No step loses a pair.
 """
 
 from dataclasses import dataclass
@@ -23,8 +24,22 @@ from tillbook.llm.corpus import (
     staged,
     staged_counting,
 )
-from tillbook.llm.edit_distance import MAX_EDITS, bounded_edit_distance, projection_keys, segment_keys
-from tillbook.operators.relational import allowing_skew_split
+from tillbook.llm.edit_distance import (
+    MAX_EDITS,
+    bounded_edit_distance,
+    keys_at_edges,
+    pair_parities,
+    projection_keys,
+    segment_keys,
+    telling_edges,
+)
+from tillbook.operators.relational import allowing_skew_split, union_all
+
+# So many lines of a crowd show where it varies. They decide where it is cut, never what is found.
+_SAMPLES = 8
+
+# A line in a `cell`. All probe there, and those whose own segment the cell stands for are also indexed.
+_ENTRY = ["digest", "first", "line", "parities", "is_indexed", "cell"]
 
 
 @dataclass(frozen=True)
@@ -147,23 +162,67 @@ def _candidates(docs: DataFrame, distinct: DataFrame, matching: LineMatching) ->
     texts = _occurrences(docs).join(broadcast_if_few(suspects.select("digest"), count), "digest", "left_semi")
     texts = texts.groupBy("digest").agg(F.min("place").alias("first"), F.first("line").alias("line"))
 
-    projections = F.when(F.col("in_crowd"), projection_keys(F.col("line"), matching.max_edits))
-    divided = F.transform("projections", lambda projection: F.xxhash64("key", projection))
-    cells = F.explode(F.when(F.col("is_crowded"), divided).otherwise(F.array("key")))
-    entries = (
-        texts.join(suspects, "digest")
-        .withColumn("projections", projections)
-        .select("digest", "first", "line", "projections", F.inline("hits"))
-        .select("digest", "first", "line", "is_indexed", cells.alias("cell"))
-    )
-    entries = staged(entries, "cells")
+    parities = F.when(F.col("in_crowd"), pair_parities(F.col("line")))
+    entries = texts.join(suspects, "digest").withColumn("parities", parities).select(*_ENTRY[:4], F.inline("hits"))
+    entries = _partition_crowds(staged(entries.withColumnRenamed("key", "cell"), "entries"), matching)
+
+    divided = F.transform(projection_keys(F.col("line"), matching.max_edits), lambda key: F.xxhash64("cell", key))
+    cells = F.explode(F.when(F.col("is_crowded"), divided).otherwise(F.array("cell")))
+    entries = staged(entries.withColumn("cell", cells).select(*_ENTRY), "cells")
 
     sizes = entries.groupBy("cell").count().where("count > 1")
     tilings = sizes.select("cell", parts_for(F.col("count"), matching.tile_lines).alias("tiles"))
     entries = entries.join(allowing_skew_split(tilings), "cell")
-    later = entries.withColumn("tile", every_part("tiles"))
+    # Two lines that only probe a cell need not meet there, and with this in the key of the join they never do.
+    seeks_indexed = F.explode(F.expr("if(is_indexed, array(true, false), array(true))"))
+    later = entries.withColumn("tile", every_part("tiles")).withColumn("seeks_indexed", seeks_indexed)
     earlier = entries.withColumn("tile", part_of("tiles", "digest"))
     same_tile = F.expr(
-        "cell = earlier_cell AND tile = earlier_tile AND (is_indexed OR earlier_is_indexed) AND earlier_first < first"
+        "cell = earlier_cell AND tile = earlier_tile AND seeks_indexed = earlier_is_indexed"
+        f" AND coalesce(bit_count(parities ^ earlier_parities), 0) <= {4 * matching.max_edits}"
+        " AND earlier_first < first"
     )
     return later, earlier.toDF(*(f"earlier_{name}" for name in earlier.columns)), same_tile
+
+
+def _partition_crowds(entries: DataFrame, matching: LineMatching) -> DataFrame:
+    """The entries with smaller cells in place of crowded ones. A cell that could not be divided `is_crowded` still."""
+    done, crowds = [entries.where("NOT is_crowded")], entries.where("is_crowded")
+    while not crowds.isEmpty():
+        cut = staged(_cut_again(crowds, matching), "crowds")
+        parts = cut.select("*", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
+        is_indexed = F.col("is_indexed") & (F.col("probe") <= matching.max_edits)
+        parts = parts.withColumns({"crowd": F.col("cell"), "cell": F.xxhash64("cell", "key"), "is_indexed": is_indexed})
+        sizes = parts.groupBy("crowd", "pairs", "cell").agg(*_cell_sizes())
+        sizes = staged(sizes.where("members > 0 AND lines > 1"), "sizes")
+        remaining = sizes.groupBy("crowd", "pairs").agg(F.expr("sum(double(members) * lines) AS remaining"))
+        stubborn = remaining.where("2 * remaining > pairs").select("crowd")
+
+        divided = parts.select(*_ENTRY).join(sizes.join(allowing_skew_split(stubborn), "crowd", "left_anti"), "cell")
+        divided = staged(divided.select(*_ENTRY, (F.col("members") > matching.crowd).alias("is_crowded")), "entries")
+        done += [cut.join(allowing_skew_split(stubborn.toDF("cell")), "cell"), divided.where("NOT is_crowded")]
+        crowds = divided.where("is_crowded")
+    return union_all(rows.select(*_ENTRY, "is_crowded") for rows in done)
+
+
+def _cell_sizes() -> list[Column]:
+    return [F.count_if("is_indexed").alias("members"), F.count("*").alias("lines")]
+
+
+def _cut_again(crowds: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add each line's `keys` at the edges that suit its crowd, and the number of `pairs` in that crowd.
+
+    The indexed lines of a cell all have one length, its shortest, so the same edges fit them all.
+    """
+    classes = crowds.groupBy("cell", part_of(F.lit(_SAMPLES), "digest", "cell")).agg(
+        F.min(F.struct("digest", "line")).alias("sample"), F.min(F.length("line")).alias("length"), *_cell_sizes()
+    )
+    described = classes.groupBy("cell").agg(
+        F.sort_array(F.collect_list("sample"))["line"].alias("samples"),
+        F.min("length").alias("length"),
+        F.expr("double(sum(members)) * sum(lines) AS pairs"),
+    )
+    edges = telling_edges(F.col("samples"), F.col("length"), matching.max_edits)
+    edges = described.select("cell", "pairs", edges.alias("edges"))
+    keys = keys_at_edges(F.col("line"), F.col("edges"), matching.max_edits)
+    return crowds.join(allowing_skew_split(edges), "cell").withColumn("keys", keys).drop("edges")
