@@ -1,6 +1,8 @@
 """The benchmark questions in these tests are made up for them."""
 
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
@@ -9,6 +11,7 @@ from tests.sample import frame, ordered, values
 from tillbook.llm import corpus as shared
 from tillbook.llm import decontamination
 from tillbook.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
+from tillbook.llm.wordlists import NUMBER_WORDS, UNITS
 
 QUESTION = (
     "{0} walks {2} {4} to the market with {1} and then {5} rides home, while {6} runs for {3} {4} "
@@ -69,6 +72,85 @@ def test_matched_terms_equal_a_plain_search_for_windows(spark):
     assert values(leaks, "doc_id", "item_id", "matched_terms") == expected and len(expected) > 15
 
 
+def test_values_of_several_words_are_caught_either_way_and_short_items_match_whole(spark):
+    apples = "{0} has {2} apples and {1} gives him {3} more. How many apples does {0} have now?"
+    values_of = [
+        ("Tom", "Ann", "3", "5"),
+        ("Tom", "Ann", "twenty-five", "thirty-two"),
+        ("John Smith", "Mary Jane", "3", "5"),
+        ("Marie-Claire Dupont", "Ann", "one hundred and five", "2 1/2"),
+    ]
+    questions = {number: apples.format(*chosen) for number, chosen in enumerate(values_of)}
+    short = {10: "Define photosynthesis briefly.", 11: "Why not?"}
+    docs = {number: planted(number, text) for number, text in (questions | short).items()} | {12: "why not"}
+    leaks = find_leaks(corpus(spark, docs), benchmark(spark, list((questions | short).items())))
+    expected = [(doc, item, 1, doc != item) for doc in questions for item in questions]
+    found = values(leaks, "doc_id", "item_id", "coverage", "reparameterised")
+    assert found == [*expected, (10, 10, 1, False), (12, 11, 1, False)]
+
+
+def plain_matched_terms(text: str, item: str) -> int:
+    """Try every window of the item at every place of the text."""
+
+    def read(source: str, joining: bool) -> list[tuple[str, str, list[int]]]:
+        slots = []
+        for at, term in enumerate(re.findall(r"\w+", source)):
+            is_number = term.isdigit() or term in NUMBER_WORDS
+            kind = "number" if is_number else "unit" if term in UNITS else "name" if term.istitle() else ""
+            earlier = slots.pop() if joining and kind in ("number", "name") and slots[-1][0] == kind else ("", "", [])
+            slots.append((kind, f"{earlier[1]} {term.lower()}", [*earlier[2], at]))
+        return slots
+
+    def forms(window: list[tuple]) -> set[tuple]:
+        blanked = [
+            tuple(kind if kind in kinds else value for kind, value, _ in window)
+            for kinds in ([], ["number", "unit"], ["number", "unit", "name"])
+            if 2 * sum(kind in kinds for kind, *_ in window) <= len(window)
+        ]
+        return set(blanked)
+
+    covered = set()
+    for joining in (False, True):
+        sides = read(text, joining), read(item, joining)
+        found, wanted = ([slots[at : at + 8] for at in range(len(slots) - 7)] for slots in sides)
+        places, aligned = defaultdict(set), defaultdict(list)
+        for at, window in enumerate(found):
+            for form in forms(window):
+                places[form].add(at)
+        for start, window in enumerate(wanted):
+            for at in set().union(*(places[form] for form in forms(window))):
+                aligned[at - start].append(list(zip(window, found[at])))
+        for windows in aligned.values():
+            fillings = {(own[1], other[1]) for window in windows for own, other in window if own[0]}
+            is_consistent = all(len(set(side)) >= 0.75 * len(fillings) for side in zip(*fillings))
+            counted = (w for w in windows if is_consistent or all(own[1] == other[1] for own, other in w))
+            covered |= {term for window in counted for own, _ in window for term in own[2]}
+    return len(covered)
+
+
+def test_reparameterised_items_agree_with_a_plain_matcher(spark):
+    draw = random.Random(3)
+    names = ["Tom", "Mei", "John Smith", "Mary Jane Lee", "Ann"]
+    numbers = ["3", "250", "twenty-five", "two hundred six"]
+    choices = [names, names, numbers, numbers, ["km", "miles", "euros"]]
+
+    def filled(template: list[str | int], consistently: bool = True) -> str:
+        chosen = list(map(draw.choice, choices))
+        pick = chosen.__getitem__ if consistently else lambda slot: draw.choice(choices[slot])
+        return " ".join(pick(part) if isinstance(part, int) else part for part in template)
+
+    templates = [
+        [part for at in range(7) for part in (prose(100 * number + at, draw.randint(2, 5)), draw.randrange(5))]
+        for number in range(1, 7)
+    ]
+    items = dict(enumerate(map(filled, templates)))
+    texts = {n: planted(900 + n, filled(draw.choice(templates)[: draw.randint(4, 20)], n % 4 > 0)) for n in range(80)}
+    matched = ((n, item, plain_matched_terms(texts[n], items[item])) for n in texts for item in items)
+    expected = [row for row in matched if row[2] >= min(13, 0.6 * len(re.findall(r"\w+", items[row[1]])))]
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, list(items.items())))
+    assert values(leaks, "doc_id", "item_id", "matched_terms") == expected and 30 < len(expected) < 75
+
+
 def test_odd_rows_are_kept_and_an_item_is_found_at_any_depth_but_not_across_documents(spark):
     halves = [(1, "which planet has"), (2, "the most moons")]
     rows = [*halves, *odd_rows(), (3, f"{prose(3, 50_000)} {ORIGINAL}"), (9011, ORIGINAL), (None, ORIGINAL)]

@@ -127,7 +127,8 @@ def test_a_phrase_that_fills_half_the_corpus_makes_no_shard_hot(spark, tmp_path,
     model = KatzModel.train(corpus(spark, texts), str(tmp_path), 3, Partitioning(2000, waves=1))
     foreign = {1000 + n: prose(1000 + n, 120).replace(" ", "q ") for n in range(300)}
     assert model.score(corpus(spark, texts | foreign)).count() == 600
-    assert model.summary.shards > 15 and len(loads) == 7 and max(loads) < 1.5
+    # A shard with all occurrences of one of the phrase's words would have over three times the mean.
+    assert model.summary.shards > 18 and len(loads) == 7 and max(loads) < 2
 
 
 def test_odd_rows_are_counted_and_scored_whole(spark, tmp_path):

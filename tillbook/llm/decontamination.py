@@ -1,16 +1,17 @@
 """Find benchmark items in a corpus, even where their numbers, names and units were changed.
 
-Items and documents are reduced to `Templates`, and their windows are joined by hash. Windows that match at the
-same offset form an alignment. An alignment counts if it fills the item's slots consistently: what was one name
-is still one name, and different names stay different. Otherwise only its verbatim windows count.
+Items and documents are reduced to `Templates`, and their windows are joined by hash. Windows of one reading that
+match at the same offset form an alignment. An alignment counts if it fills the item's slots consistently: what was
+one name is still one name, and different names stay different. Otherwise only its verbatim windows count.
 
 Documents with the same matching windows in the same arrangement share a `pattern`, which is aligned once. So a
 phrase that opens every item and stands in a third of the corpus meets each item once, not once a document.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_lists, places
+from tillbook.llm.arrays import as_lists, constants, places
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged, staged_counting, whole_row
 from tillbook.llm.tasks import Columns, columns_of, map_texts
-from tillbook.llm.templates import WORD, Templates
+from tillbook.llm.templates import Templates
 from tillbook.llm.tokens import decoded
 from tillbook.operators.relational import allowing_skew_split
 
@@ -33,6 +34,11 @@ _FILTER_SHIFTS = (40, 46, 52)
 _WINDOW_ROW_WEIGHT = 8
 
 _WINDOW_SCHEMA = "key long, position int, terms array<long>"
+# These keep the windows of the two readings from matching each other.
+_READING_SALTS = constants(2, seed=6)
+
+# Windows of one width after another: that width, their starts and their keys.
+_Windows = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -40,15 +46,14 @@ class Matching:
     """When a document holds an item. Case, punctuation and spacing never matter.
 
     Attributes:
-        window: Terms in a window. A shorter item must match as a whole.
-        min_item_terms: An item with fewer terms identifies nothing and is ignored.
+        window: Words and slots in a window. A shorter item must match as a whole, and one of fewer than four also
+            verbatim. One that is little but function words, such as "Why not?", must be the whole document.
         min_terms: A match of this many of an item's terms is enough.
         min_coverage: So is a match of this share of them.
         min_consistency: The share of an alignment's slot fillings that must be one to one.
     """
 
     window: int = 8
-    min_item_terms: int = 4
     min_terms: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.75
@@ -58,7 +63,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Each `doc_id` with each `item_id` that it holds, the item's `matched_terms` and `coverage`.
 
     `reparameterised` says that a slot has another value than in the item. The benchmark has `item_id` and
-    `text`. Its repeated rows count once, a null id is an id, and a null text matches nothing.
+    `text`. Its repeated rows count once, a null id is an id, and a text without terms matches nothing.
     """
     hits, leaks = _search(docs, benchmark, matching)
     return _by_document(hits, leaks).drop(*KEY)
@@ -89,7 +94,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[
     """The documents' `_hits`, and each of their patterns with each item that it holds."""
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"item_id {id_type}, item long, item_terms int, is_slot array<boolean>, {_WINDOW_SCHEMA}"
+    in_item = "reading int, first_term int, last_term int, is_slot array<boolean>"
+    schema = f"item_id {id_type}, item long, item_terms int, {in_item}, {_WINDOW_SCHEMA}"
     windows = map_texts(items.withColumn("item", F.xxhash64("text")), partial(_item_windows, matching), schema)
     windows, window_count = staged_counting(windows, "item-windows")
 
@@ -99,7 +105,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[
 
     pair = ["pattern", "item_id", "item", "item_terms"]
     leaks = _alignments(matches, pair, matching).groupBy(*pair).agg(
-        F.size(_union("covered")).alias("matched_terms"), F.bool_or("reparameterised").alias("reparameterised")
+        F.size(_union("covered")).alias("matched_terms"),
+        (F.size(_union("verbatim")) < F.size(_union("covered"))).alias("reparameterised"),
     )
     return hits, (
         leaks.withColumn("coverage", F.col("matched_terms") / F.col("item_terms"))
@@ -135,22 +142,18 @@ def _by_document(hits: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _alignments(matches: DataFrame, pair: Sequence[str], matching: Matching) -> DataFrame:
-    """For each offset between a pattern and an item, the item's positions that count as `covered`."""
-    positions = F.sequence("position", F.col("position") + F.size("terms") - 1)
+    """For each offset between a pattern and an item, the item's terms that are `covered`, and those `verbatim`."""
+    positions = F.sequence("first_term", "last_term")
     fillings = F.filter(F.arrays_zip("is_slot", "terms", "found"), lambda term: term["is_slot"])
-    aligned = matches.groupBy(*pair, F.col("found_at") - F.col("position")).agg(
+    aligned = matches.groupBy(*pair, "reading", F.col("found_at") - F.col("position")).agg(
         _union(positions).alias("matched"),
         _union(F.when(F.col("terms") == F.col("found"), positions)).alias("verbatim"),
         _union(fillings).alias("fillings"),
     )
     one_to_one = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("terms", "found")))
     is_consistent = one_to_one >= matching.min_consistency * F.size("fillings")
-    is_changed = F.exists("fillings", lambda filling: filling["terms"] != filling["found"])
-    return aligned.select(
-        *pair,
-        F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim")).alias("covered"),
-        (is_consistent & is_changed).alias("reparameterised"),
-    )
+    covered = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
+    return aligned.select(*pair, covered.alias("covered"), "verbatim")
 
 
 def _union(arrays: Column | str) -> Column:
@@ -167,47 +170,54 @@ def _bloom_filter(windows: DataFrame, window_count: int) -> np.ndarray:
 
 
 def _item_windows(matching: Matching, batch: pa.RecordBatch) -> Columns:
-    templates = Templates.of(decoded(batch["text"]))
-    widths = np.minimum(templates.counts, matching.window)
-
-    def windows() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for width in range(min(matching.min_item_terms, matching.window), matching.window + 1):
+    def windows(templates: Templates, salt: np.uint64) -> _Windows:
+        widths = np.minimum(templates.counts, matching.window)
+        for width in range(1, matching.window + 1):
             for starts, keys in templates.window_keys(width):
-                texts, _ = templates.locate(starts)
-                wanted = (widths[texts] == width) & (templates.counts[texts] >= matching.min_item_terms)
-                yield width, starts[wanted], keys[wanted]
+                wanted = widths[templates.locate(starts)[0]] == width
+                yield width, starts[wanted], keys[wanted] ^ salt
 
-    return _window_rows(batch, templates, windows())
+    return _window_rows(batch, windows)
 
 
 def _likely_windows(widths: Sequence[int], bloom: Broadcast, batch: pa.RecordBatch) -> Columns:
-    templates, longs = Templates.of(decoded(batch["text"])), bloom.value
+    longs = bloom.value
 
-    def windows() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def windows(templates: Templates, salt: np.uint64) -> _Windows:
         for width in widths:
             for starts, keys in templates.window_keys(width):
+                keys ^= salt
                 stored = longs[keys.view(np.int64) & (len(longs) - 1)]
                 bits = reduce(np.bitwise_and, (stored >> ((keys >> shift) & 63) for shift in _FILTER_SHIFTS))
                 likely = np.flatnonzero(bits & 1)
                 yield width, starts[likely], keys[likely]
 
-    return _window_rows(batch, templates, windows())
-
-
-def _window_rows(
-    batch: pa.RecordBatch, templates: Templates, windows: Iterator[tuple[int, np.ndarray, np.ndarray]]
-) -> Columns:
-    """A row for each of the windows, given by width, starts and keys, that lies within one text."""
-    parts = ((np.full(len(starts), width), starts, keys) for width, starts, keys in windows)
-    widths, starts, keys = map(np.concatenate, zip(*parts))
-    texts, positions = templates.locate(starts)
-    inside = positions + widths <= templates.counts[texts]
-    widths, starts, texts = widths[inside], starts[inside], texts[inside]
-    terms = places(widths, starts)
-    return columns_of(batch.drop_columns("text").take(texts)) | {
-        "key": keys[inside].view(np.int64),
-        "position": positions[inside],
-        "terms": as_lists(templates.values[terms].view(np.int64), widths),
-        "is_slot": as_lists(templates.kinds[terms] != WORD, widths),
-        "item_terms": templates.counts[texts],
-    }
+    return _window_rows(batch, windows)
+
+
+def _window_rows(batch: pa.RecordBatch, windows: Callable[[Templates, np.uint64], _Windows]) -> Columns:
+    """A row for each of the chosen windows of either reading that lies within one text."""
+
+    def rows(reading: int, templates: Templates) -> pa.Table:
+        parts = ((np.full(len(at), width), at, keys) for width, at, keys in windows(templates, _READING_SALTS[reading]))
+        widths, starts, keys = map(np.concatenate, zip(*parts))
+        texts, positions = templates.locate(starts)
+        inside = positions + widths <= templates.counts[texts]
+        widths, starts, texts, positions = widths[inside], starts[inside], texts[inside], positions[inside]
+        held, terms, text_starts = places(widths, starts), templates.first_terms, starts - positions
+        return pa.table(
+            columns_of(batch.drop_columns("text").take(texts))
+            | {
+                "key": keys[inside].view(np.int64),
+                "position": positions,
+                "terms": as_lists(templates.values[held].view(np.int64), widths),
+                "reading": np.full(len(starts), reading),
+                "first_term": terms[starts] - terms[text_starts],
+                "last_term": terms[starts + widths] - terms[text_starts] - 1,
+                "is_slot": as_lists(templates.is_slot[held], widths),
+                "item_terms": terms[text_starts + templates.counts[texts]] - terms[text_starts],
+            }
+        )
+
+    both = pa.concat_tables(starmap(rows, enumerate(Templates.readings(decoded(batch["text"])))))
+    return columns_of(both)

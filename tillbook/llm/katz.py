@@ -310,8 +310,7 @@ def _pass_on(summary: Summary, questions: np.ndarray, terms: np.ndarray) -> Colu
         return {name: terms[name].copy() for name in _TERM.names}
     asking = pa.table(summary.dealt(questions, ngrams, questions["row"]))
     carried = pa.table(deal(terms, mix(terms["row"].astype(np.uint64)), summary.shards))
-    both = pa.concat_tables([asking, carried.rename_columns(["shard", "terms"])], promote_options="default")
-    return {name: both[name].combine_chunks() for name in both.column_names}
+    return columns_of(pa.concat_tables([asking, carried.rename_columns(["shard", "terms"])], promote_options="default"))
 
 
 def _with_factors(terms: np.ndarray, questions: np.ndarray, factors: np.ndarray) -> np.ndarray:

@@ -87,9 +87,10 @@ def map_cogroups(
     return groups.applyInArrow(lambda first, second: pa.table(dict(function(first, second)), arrow_schema), schema)
 
 
-def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+def columns_of(batch: pa.RecordBatch | pa.Table) -> dict[str, pa.Array]:
     """A batch's columns by name. A result may include them all, since its schema picks what is returned."""
-    return dict(zip(batch.schema.names, batch.columns))
+    columns = [column.combine_chunks() for column in batch.columns] if isinstance(batch, pa.Table) else batch.columns
+    return dict(zip(batch.schema.names, columns))
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:

@@ -7,31 +7,59 @@ from typing import Self
 
 import numpy as np
 
-from tillbook.llm.arrays import HashIndex, bounds_of, constants, hash_windows
-from tillbook.llm.tokens import split_terms
+from tillbook.llm.arrays import HashIndex, bounds_of, constants, hash_spans, hash_windows
+from tillbook.llm.tokens import Terms, split_terms
 from tillbook.llm.wordlists import NUMBER_WORDS, STOP_WORDS, UNITS
 
-WORD, NUMBER, UNIT, NAME = range(4)
+WORD, FUNCTION_WORD, NUMBER, UNIT, NAME = range(5)
 
-_PLACEHOLDERS = constants(4, seed=3)
+# A narrower window has no slots, since any text would fit it.
+MIN_TEMPLATE_TERMS = 4
+
+_PLACEHOLDERS = constants(5, seed=3)
+# What may stand between two terms of one name or number, and the words after which "and" may.
+_JOINERS = np.array(list(map(ord, " -‐'’/")))
+_SCALE_WORDS = ("hundred", "thousand", "million", "billion")
 
 
 @dataclass(frozen=True)
 class Templates:
-    """The terms of consecutive texts: the hashes of their `values`, their `kinds`, and each text's `counts`."""
+    """One reading of consecutive texts, as a sequence of words and slots.
+
+    Attributes:
+        values: The hash of what each stands for.
+        kinds: The kind of each.
+        counts: How many each text has.
+        first_terms: The first term of each, followed by the number of all terms.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     counts: np.ndarray
+    first_terms: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[str]) -> Self:
-        """A name is any capitalised word but a function word, so a term's kind does not depend on its place."""
+    def readings(cls, texts: Sequence[str]) -> tuple[Self, Self]:
+        """The texts with a slot for every term, and with one for every whole name or number.
+
+        The first survives any change of punctuation, and the second lets "John Smith" take the place of "Tom". A name
+        is made of capitalised words but function words, so a term's kind does not depend on its place in a sentence.
+        """
         terms = split_terms(texts)
         kinds = np.where(terms.is_number, NUMBER, np.where(terms.is_capitalised, NAME, WORD))
         index, listed_kinds = _listed_words()
         listed = index.find(terms.hashes)
-        return cls(terms.hashes, np.where(listed >= 0, listed_kinds[listed], kinds), terms.counts)
+        kinds = np.where(listed >= 0, listed_kinds[listed], kinds).astype(np.uint8)
+
+        edges = np.flatnonzero(np.append(~_continues_slot(terms, kinds), True))
+        values, long = terms.hashes[edges[:-1]], np.flatnonzero(np.diff(edges) > 1)
+        values[long] = hash_spans(terms.hashes, edges[long], edges[long + 1])
+        whole = cls(values, kinds[edges[:-1]], np.diff(np.searchsorted(edges, bounds_of(terms.counts))), edges)
+        return cls(terms.hashes, kinds, terms.counts, np.arange(len(kinds) + 1)), whole
+
+    @property
+    def is_slot(self) -> np.ndarray:
+        return self.kinds >= NUMBER
 
     def window_keys(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Starts and hashes of all windows: with numbers and units as slots, and then with names as well.
@@ -39,20 +67,43 @@ class Templates:
         The first form survives a change of case, which hides names. A window that would be mostly slots fits
         unrelated text, and keeps its values instead. Some windows run on into the next text: see `locate`.
         """
-        templates = np.where(self.kinds == WORD, self.values, _PLACEHOLDERS[self.kinds])
+        if width < MIN_TEMPLATE_TERMS:
+            yield self._narrow_keys(width)
+            return
+        templates = np.where(self.is_slot, _PLACEHOLDERS[self.kinds], self.values)
         is_name = self.kinds == NAME
-        slots, names = (_window_sums(marks, width) for marks in (self.kinds != WORD, is_name))
+        slots, names = (_window_sums(marks, width) for marks in (self.is_slot, is_name))
         named = hash_windows(np.where(is_name, self.values, templates), width)
         yield np.arange(len(named)), np.where(2 * (slots - names) <= width, named, hash_windows(self.values, width))
         starts = np.flatnonzero((names > 0) & (2 * slots <= width))
         yield starts, hash_windows(templates, width)[starts]
 
     def locate(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text of each term, and its position in that text."""
+        """The text of each word or slot, and its position in that text."""
         bounds = bounds_of(self.counts)
         texts = np.searchsorted(bounds, starts, side="right") - 1
         return texts, starts - bounds[texts]
 
+    def _narrow_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A few terms identify something if two of them are not function words, or if they are a whole text."""
+        is_telling = _window_sums(self.kinds != FUNCTION_WORD, width) >= 2
+        is_telling[bounds_of(self.counts)[:-1][self.counts == width]] = True
+        starts = np.flatnonzero(is_telling)
+        return starts, hash_windows(self.values, width)[starts]
+
+
+def _continues_slot(terms: Terms, kinds: np.ndarray) -> np.ndarray:
+    """Whether each term belongs to the same name or number as the one before it."""
+    conjunction, *scales = split_terms(["and", *_SCALE_WORDS]).hashes
+    kinds, ands = kinds.copy(), np.flatnonzero(terms.hashes[1:-1] == conjunction) + 1
+    kinds[ands[np.isin(terms.hashes[ands - 1], scales) & (kinds[ands + 1] == NUMBER)]] = NUMBER
+    later = np.flatnonzero((kinds[1:] == kinds[:-1]) & ((kinds[1:] == NUMBER) | (kinds[1:] == NAME))) + 1
+    gaps = terms.ends[later - 1]
+    continues = np.zeros(len(kinds) + 1, bool)
+    continues[later[(terms.starts[later] == gaps + 1) & np.isin(terms.written[gaps], _JOINERS)]] = True
+    continues[bounds_of(terms.counts)] = False
+    return continues[:-1]
+
 
 def _window_sums(marks: np.ndarray, width: int) -> np.ndarray:
     totals = bounds_of(marks)
@@ -61,6 +112,6 @@ def _window_sums(marks: np.ndarray, width: int) -> np.ndarray:
 
 @cache
 def _listed_words() -> tuple[HashIndex, np.ndarray]:
-    lists = {WORD: STOP_WORDS, NUMBER: NUMBER_WORDS, UNIT: UNITS}
+    lists = {FUNCTION_WORD: STOP_WORDS, NUMBER: NUMBER_WORDS, UNIT: UNITS}
     kinds = {word: kind for kind, words in lists.items() for word in words}
     return HashIndex(split_terms(kinds).hashes), np.array(list(kinds.values()))
