@@ -1,12 +1,15 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import with_clashing_columns
 from tests.sample import frame, values
-from tillbook.llm.neighbours import Partitioning, quantise, route, top_inner_products
+from tillbook.llm import neighbours
+from tillbook.llm.neighbours import Partitioning, quantise, top_inner_products
 
 SMALL_TASKS = Partitioning(pivots=12, group_rows=8, strip_rows=100)
 
@@ -43,13 +46,42 @@ def test_results_equal_brute_force_with_a_hot_vector_ties_and_odd_rows(spark):
     assert values(found) == brute_force(queries, rows, 5)
 
 
-def test_separate_clusters_get_only_some_of_their_own_candidates(spark):
+@pytest.fixture
+def copies(monkeypatch) -> list[tuple[int, int]]:
+    """The queries and the candidates that each of a search's two steps sends to its tasks."""
+    sent, map_cogroups = [], neighbours.map_cogroups
+
+    def counting(asking, offered, *arguments):
+        sent.append((asking.count(), offered.count()))
+        return map_cogroups(asking, offered, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_cogroups", counting)
+    return sent
+
+
+def test_separate_clusters_get_only_their_own_candidates(spark, copies):
     rows = clustered(600)
-    queries, candidates = vectors(spark, rows[:48]), vectors(spark, rows)
-    asking, offered = route(queries, candidates, 3, SMALL_TASKS)
-    assert asking.select("group", "part").distinct().count() == 6
-    assert offered.count() == offered.select("vec_id").distinct().count() < len(rows)
-    assert values(top_inner_products(queries, candidates, 3, True, SMALL_TASKS)) == brute_force(rows[:48], rows, 3)
+    queries = [row for row in rows[:48] if row[0] % 6 < 3]
+    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 3, True, SMALL_TASKS)
+    assert values(found) == brute_force(queries, rows, 3) and copies == [(24, 300), (0, 0)]
+
+
+def test_noisy_clusters_in_many_dimensions_are_pruned_and_stay_exact(spark, copies):
+    draw, count = np.random.default_rng(1), 20_000
+    points = draw.normal(size=(100, 64))[draw.integers(100, size=count)] + draw.normal(0, 0.4, (count, 64))
+    points = np.floor(64 * points).astype(np.int64)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "vector": list(points)}))
+    found = top_inner_products(rows.where("vec_id % 20 = 0"), rows, 20, partitioning=Partitioning(None, 256, 1024))
+
+    expected = []
+    for query in range(0, count, 20):
+        scores = points @ points[query]
+        best = [other for other in np.argsort(-scores, kind="stable")[:21] if other != query][:20]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    assert values(found) == expected
+    # Unpruned, twenty strips would each get all the queries, and four groups of those each all the candidates.
+    queries_sent, candidates_sent = map(sum, zip(*copies))
+    assert queries_sent < 20 * (count // 20) / 10 and candidates_sent < 4 * count / 2
 
 
 @pytest.mark.parametrize("scale", [2**29, 2**40])

@@ -1,17 +1,18 @@
 """Exact top-k search by inner product, as a kNN join over Voronoi cells (Lu, Shen, Chen and Ooi, 2012).
 
-An extra coordinate lifts all candidates onto one sphere, and queries are scaled onto it, so that the nearest
-candidate is the one with the highest inner product. Then:
+Candidates are grouped by their nearest pivot, and a cell is summarised by its radius. Neighbouring cells form a
+region, which is cut into strips of bounded size. A query belongs to the pivot with which it scores highest. Then:
 
-1. Both sides are grouped by their nearest pivot, and each cell is summarised by distances to its pivot.
-2. The summaries bound how far the k-th neighbour of any query in a cell can be, and so which candidates it needs.
-3. Neighbouring query cells form groups. Each gets a copy of just those candidates and is solved locally.
+1. Each query is solved in one strip of its own region. Its k-th score there is a floor for its final one.
+2. A candidate at a distance d from the pivot p scores at most q·p + |q| d with the query q (Ram and Gray, 2012). So a
+   query is copied only to the regions with a cell that can reach its floor, and meets only candidates far enough out.
 
-Pivots come from a bounded sample. They decide how much is copied, never the result.
+Pivots come from a bounded sample. They decide how much is copied, never the result. Vectors without any clusters
+allow no pruning, and are then compared in square tiles, which copy least.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,19 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import owners_of, places
-from tillbook.llm.corpus import every_part, part_of, staged
+from tillbook.llm.arrays import bounds_of, owners_of, places, run_starts
+from tillbook.llm.corpus import every_part, part_of, parts_for, staged
 from tillbook.llm.tasks import Columns, columns_of, map_batches, map_cogroups
 
-# The table of routes has a row for two pivots at most, and is broadcast.
-MAX_PIVOTS = 1024
+# A few numbers for each pivot are collected and broadcast.
+MAX_PIVOTS = 4096
 
 _SAMPLE_PER_PIVOT = 16
 _REFINEMENTS = 4
-_CLASSES_PER_RANK = 4
 _SCORES_AT_ONCE = 2**21
-# Covers the rounding of distances on the unit sphere, so that no tie is pruned.
-_SLACK = 1e-6
+# Covers the rounding of a bound, as a share of the highest possible score, so that no tie is pruned.
+_SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
 
 
@@ -42,17 +42,17 @@ class Partitioning:
     """How the search is divided. None of this affects the result.
 
     Attributes:
-        pivots: The number of cells.
-        group_rows: Queries that are solved together. A fuller cell is split.
+        pivots: The number of cells; by default twice the square root of the candidates, up to `MAX_PIVOTS`.
+        group_rows: Queries that are solved together.
         strip_rows: Candidates that one task compares them with, however they crowd into cells.
     """
 
-    pivots: int = 256
-    group_rows: int = 1024
+    pivots: int | None = None
+    group_rows: int = 8192
     strip_rows: int = 8192
 
     def __post_init__(self) -> None:
-        if not 1 <= self.pivots <= MAX_PIVOTS:
+        if self.pivots is not None and not 1 <= self.pivots <= MAX_PIVOTS:
             raise ValueError(f"pivots must be from 1 to {MAX_PIVOTS}")
 
 
@@ -78,49 +78,73 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asking, offered = route(queries, candidates, k, partitioning)
-    schema = "query_id long, query long, vec_id long, score long"
-    local = map_cogroups(asking, offered, ["group", "part", "strip"], partial(_solve, k, skip_own_id), schema)
+    # Equal vectors tie for every query, so beyond their first k ids and the query's own none can take a rank.
+    among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    contenders = _usable(candidates).withColumn("place", among_equals).where(F.col("place") <= k + 1).drop("place")
+    candidates, cells = _in_cells(staged(contenders, "vectors"), partitioning)
+    regions = F.broadcast(queries.sparkSession.createDataFrame(cells.table()))
+    candidates = candidates.join(regions, "cell").withColumn("strip", F.col("first_strip") + part_of("strips", "row"))
+
+    homed = map_batches(_usable(queries).distinct(), cells.find_homes, "vec_id long, vector array<long>, cell long")
+    queries = staged(homed.withColumn("row", F.monotonically_increasing_id()), "queries").join(regions, "cell")
+    queries = queries.withColumn("home", F.col("first_strip") + part_of("strips", "row"))
+    visitors = queries.groupBy("region", "strips").count()
+    parts = visitors.select("region", parts_for(F.expr("count / strips"), partitioning.group_rows).alias("parts"))
+    at_home = queries.withColumns({"strip": F.col("home"), "floor": F.lit(_LONG.min)})
+    near = staged(_solve_tiles(at_home, candidates, parts, k, skip_own_id), "neighbours")
+
+    floors = near.groupBy(F.col("query").alias("row")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    bounded = queries.join(floors, "row", "left").withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
+    bounded = staged(bounded.select("row", "vec_id", "vector", "home", "floor"), "queries")
+    far = _solve_tiles(*_route(bounded, candidates, cells, partitioning), k, skip_own_id)
+
     best_first = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
-    ranked = local.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    ranked = near.unionByName(far).withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def route(queries: DataFrame, candidates: DataFrame, k: int, partitioning: Partitioning) -> tuple[DataFrame, DataFrame]:
-    """The copies of queries and of candidates that meet in each `group`, `part` and `strip`."""
-    queries, candidates = _usable(queries).distinct(), staged(_usable(candidates), "vectors")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    count, width, radius = candidates.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
-    sphere = _Sphere(width or 0, radius or 1.0)
-    pivots = _choose_pivots(candidates, sphere, partitioning.pivots)
-    candidates = _in_cells(candidates, sphere.lift, pivots)
-    queries = _in_cells(queries, sphere.project, pivots)
+@dataclass(frozen=True)
+class _Cells:
+    """The cells that have candidates: their `numbers`, `pivots`, `radii` and `regions`, and each region's `strips`."""
+
+    numbers: np.ndarray
+    pivots: np.ndarray
+    radii: np.ndarray
+    regions: np.ndarray
+    strips: np.ndarray
 
-    groups, routes = map(queries.sparkSession.createDataFrame, _plan(queries, candidates, pivots, k, partitioning))
-    strips = F.lit(max(math.ceil(count / partitioning.strip_rows), 1))
-    asking = queries.join(F.broadcast(groups), "cell").withColumn("strips", strips)
-    asking = asking.select("*", part_of("parts", "row").alias("part"), every_part("strips").alias("strip"))
-    offered = candidates.join(F.broadcast(routes), "cell").where(F.col("distance") >= F.col("least_distance"))
-    offered = offered.select("*", every_part("parts").alias("part"), part_of(strips, "row").alias("strip"))
-    columns = ["group", "part", "strip", "vec_id", "vector"]
-    return asking.select(*columns, "row"), offered.select(*columns)
+    def table(self) -> pa.Table:
+        return pa.table({"cell": self.numbers, **self._describe(self.regions)})
 
+    def find_homes(self, queries: pa.RecordBatch) -> Iterator[Columns]:
+        for batch, vectors in self._slices(queries):
+            yield columns_of(batch) | {"cell": self.numbers[(vectors @ self.pivots.T).argmax(axis=1)]}
 
-@dataclass(frozen=True)
-class _Sphere:
-    """Maps vectors onto the unit sphere, given the greatest `width` and length (`radius`) of a candidate."""
+    def find_visits(self, queries: pa.RecordBatch) -> Iterator[Columns]:
+        """Each query once for every region that it still needs."""
+        for batch, vectors in self._slices(queries):
+            rows, cells = np.nonzero(self._least_distances(batch, vectors) <= self.radii)
+            rows, regions = np.divmod(np.unique(rows * len(self.strips) + self.regions[cells]), len(self.strips))
+            yield columns_of(batch.take(rows)) | self._describe(regions)
 
-    width: int
-    radius: float
+    def find_needs(self, queries: pa.RecordBatch) -> Iterator[Columns]:
+        """For each cell, the `least_distance` from its pivot at which a candidate matters to any of these queries."""
+        for batch, vectors in self._slices(queries):
+            yield {"cell": self.numbers, "least_distance": self._least_distances(batch, vectors).min(axis=0)}
 
-    def lift(self, vectors: pa.Array) -> np.ndarray:
-        points = _matrix(vectors, self.width) / self.radius
-        return np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))])
+    def _least_distances(self, batch: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
+        floors, lengths = batch["floor"].to_numpy(), np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+        floors = np.where(floors == _LONG.min, -np.inf, floors)[:, np.newaxis]
+        slack = _SLACK * (np.linalg.norm(self.pivots, axis=1) + self.radii).max()
+        is_home = bounds_of(self.strips)[self.regions] == batch["home"].to_numpy()[:, np.newaxis]
+        is_searched = is_home & (self.strips[self.regions] == 1)
+        return np.where(is_searched, np.inf, (floors - vectors @ self.pivots.T) / lengths - slack)
 
-    def project(self, vectors: pa.Array) -> np.ndarray:
-        """A zero vector stays at the centre, from which all candidates are equally far."""
-        points = np.pad(_matrix(vectors, self.width).astype(np.float64), [(0, 0), (0, 1)])
-        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
+    def _describe(self, regions: np.ndarray) -> Columns:
+        return {"region": regions, "first_strip": bounds_of(self.strips)[regions], "strips": self.strips[regions]}
+
+    def _slices(self, queries: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        return _vector_slices(queries, self.pivots) if len(self.pivots) else iter(())
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -136,97 +160,98 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1, keepdims=True) - 2 * points @ pivots.T + (pivots**2).sum(axis=1)
-    return np.sqrt(np.maximum(squares, 0))
+def _row_slices(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
+    """Runs of rows that are few enough to be compared with so many partners at once."""
+    return np.array_split(matrix, min(math.ceil(len(matrix) * partners / _SCORES_AT_ONCE), len(matrix)) or 1)
+
 
+def _vector_slices(batch: pa.RecordBatch, pivots: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for rows in map(batch.take, _row_slices(np.arange(len(batch)), len(pivots))):
+        yield rows, _matrix(rows["vector"], pivots.shape[1]).astype(np.float64)
 
-def _choose_pivots(candidates: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
+
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return ((pivots**2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)
+
+
+def _choose_pivots(candidates: DataFrame, count: int, width: int) -> np.ndarray:
     """A few steps of k-means over a sample."""
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(count * _SAMPLE_PER_PIVOT).toArrow()
-    points = sphere.lift(sample["vector"])
-    if not len(points):
-        return np.zeros((1, sphere.width + 1))
-    pivots = np.unique(points[:count], axis=0)
-    for _ in range(_REFINEMENTS):
-        cells = np.concatenate([_distances(part, pivots).argmin(axis=1) for part in _row_slices(points, len(pivots))])
-        pivots = np.array([points[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+    points = _matrix(sample["vector"], width).astype(np.float64)
+    pivots = points[:count]
+    for _ in range(_REFINEMENTS if len(points) else 0):
+        cells = np.concatenate([_nearest(part, pivots) for part in _row_slices(points, len(pivots))])
+        starts = run_starts(np.sort(cells))
+        pivots = np.add.reduceat(points[np.argsort(cells)], starts) / np.diff(starts, append=len(cells))[:, np.newaxis]
     return pivots
 
 
-def _row_slices(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
-    """Runs of rows that are few enough to be compared with so many partners at once."""
-    return np.array_split(matrix, max(math.ceil(len(matrix) * partners / _SCORES_AT_ONCE), 1))
-
-
-def _in_cells(rows: DataFrame, to_points: Callable[[pa.Array], np.ndarray], pivots: np.ndarray) -> DataFrame:
-    """Store the rows with their `cell`, their `distance` to its pivot and a unique `row`."""
+def _in_cells(candidates: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, _Cells]:
+    """Store the candidates with their `cell`, their `distance` to its pivot and a unique `row`, and sum them up."""
+    count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    pivots = _choose_pivots(candidates, partitioning.pivots or min(2 * math.isqrt(count), MAX_PIVOTS), width or 0)
 
     def assign(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in _row_slices(np.arange(len(batch)), len(pivots)):
-            vectors = batch.take(part)
-            distances = _distances(to_points(vectors["vector"]), pivots)
-            yield columns_of(vectors) | {"cell": distances.argmin(axis=1), "distance": distances.min(axis=1)}
-
-    assigned = map_batches(rows, assign, "vec_id long, vector array<long>, cell long, distance double")
-    return staged(assigned.withColumn("row", F.monotonically_increasing_id()), "cells")
-
-
-def _plan(
-    queries: DataFrame, candidates: DataFrame, pivots: np.ndarray, k: int, partitioning: Partitioning
-) -> tuple[pa.Table, pa.Table]:
-    """The `group` of each query cell, and for each group the `least_distance` of what it needs from each cell."""
-    asked = queries.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
-    cells, counts, spreads = (column.to_numpy() for column in asked.columns)
-    between = _distances(pivots[cells], pivots)
-
-    # Each cell names its innermost candidate of each class of ids. Candidates of k + 1 classes are k + 1 different
-    # ids, one more than needed because one may be the query's own.
-    classes = _CLASSES_PER_RANK * (k + 1)
-    summary = candidates.groupBy("cell", part_of(F.lit(classes), "vec_id")).agg(F.min("distance"), F.max("distance"))
-    in_cell, in_class, nearest, furthest = (column.to_numpy() for column in summary.toArrow().columns)
-    innermost, radii = np.full((len(pivots), classes), np.inf), np.full(len(pivots), -np.inf)
-    innermost[in_cell, in_class] = nearest
-    np.maximum.at(radii, in_cell, furthest)
-    reach = spreads + [np.partition((row[:, np.newaxis] + innermost).min(axis=0), k)[k] for row in between]
-    # A candidate at distance d from its pivot is at least `between - spread - d` from every query of a cell.
-    least = between - (spreads + reach + _SLACK)[:, np.newaxis]
-
-    groups = _group_cells(between[:, cells], counts, partitioning.group_rows)
-    parts = np.ceil(np.bincount(groups, counts) / partitioning.group_rows).astype(np.int32)
-    needed = np.full((len(parts), len(pivots)), np.inf)
-    np.minimum.at(needed, groups, least)
-    takers, givers = np.nonzero(needed <= radii)
-    return (
-        pa.table({"cell": cells, "group": groups, "parts": parts[groups]}),
-        pa.table({"cell": givers, "group": takers, "parts": parts[takers], "least_distance": needed[takers, givers]}),
-    )
-
-
-def _group_cells(between: np.ndarray, counts: np.ndarray, group_rows: int) -> np.ndarray:
-    """Start a group with the fullest free cell, and add its nearest free cells while they fit."""
-    groups = np.full(len(counts), -1)
+        for rows, vectors in _vector_slices(batch, pivots):
+            cells = _nearest(vectors, pivots)
+            yield columns_of(rows) | {"cell": cells, "distance": np.linalg.norm(vectors - pivots[cells], axis=1)}
+
+    assigned = map_batches(candidates, assign, "vec_id long, vector array<long>, cell long, distance double")
+    assigned = staged(assigned.withColumn("row", F.monotonically_increasing_id()), "cells")
+    summary = assigned.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
+    numbers, counts, radii = (column.to_numpy() for column in summary.columns)
+    regions = _form_regions(pivots[numbers], counts, partitioning.strip_rows)
+    strips = np.ceil(np.bincount(regions, counts) / partitioning.strip_rows).astype(np.int64)
+    return assigned, _Cells(numbers, pivots[numbers], radii, regions, strips)
+
+
+def _form_regions(pivots: np.ndarray, counts: np.ndarray, strip_rows: int) -> np.ndarray:
+    """Start a region with the fullest free cell, and add the free cell nearest to any of its own while that fits."""
+    regions, squares = np.full(len(counts), -1), (pivots**2).sum(axis=1)
     for seed in np.argsort(-counts, kind="stable"):
-        if groups[seed] < 0:
-            groups[seed] = groups.max() + 1
-            free = np.flatnonzero(groups < 0)
-            nearest = free[np.argsort(between[seed, free], kind="stable")]
-            groups[nearest[counts[seed] + np.cumsum(counts[nearest]) <= group_rows]] = groups[seed]
-    return groups
+        cell, region, rows, gaps = seed, regions.max() + 1, 0, np.full(len(counts), np.inf)
+        while regions[cell] < 0 and (cell == seed or rows + counts[cell] <= strip_rows):
+            regions[cell], rows = region, rows + counts[cell]
+            gaps = np.minimum(gaps, squares + squares[cell] - 2 * pivots @ pivots[cell])
+            cell = np.where(regions < 0, gaps, np.inf).argmin()
+    return regions
+
+
+def _route(
+    queries: DataFrame, candidates: DataFrame, cells: _Cells, partitioning: Partitioning
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The queries in each `strip` that they still need, the candidates that any needs, and each region's `parts`."""
+    schema = f"{queries.schema.toDDL()}, region long, first_strip long, strips long"
+    visits = staged(map_batches(queries, cells.find_visits, schema), "visits")
+    parts = visits.groupBy("region").agg(parts_for(F.count("*"), partitioning.group_rows).alias("parts"))
+    asking = visits.withColumn("strip", every_part("strips")).withColumn("strip", F.expr("first_strip + strip"))
+    needs = map_batches(queries, cells.find_needs, "cell long, least_distance double")
+    needs = needs.groupBy("cell").agg(F.min("least_distance").alias("least_distance"))
+    offered = candidates.join(F.broadcast(needs), "cell").where("distance >= least_distance")
+    return asking.where("strip != home"), offered, parts
+
+
+def _solve_tiles(queries: DataFrame, candidates: DataFrame, parts: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """The queries of a strip are solved in its region's number of `parts`, each against a copy of the strip."""
+    parts, columns = F.broadcast(parts), ["strip", "part", "vec_id", "vector"]
+    asking = queries.join(parts, "region").withColumn("part", part_of("parts", "row", "strip"))
+    offered = candidates.join(parts, "region").withColumn("part", every_part("parts"))
+    solve, schema = partial(_solve, k, skip_own_id), "query_id long, query long, vec_id long, score long"
+    return map_cogroups(asking.select(*columns, "row", "floor"), offered.select(*columns), columns[:2], solve, schema)
 
 
 def _solve(k: int, skip_own_id: bool, queries: pa.Table, candidates: pa.Table) -> Columns:
-    """The best `k` of these candidates for each of these queries."""
+    """The best `k` of these candidates for each of these queries, as far as they reach its `floor`."""
     if not (len(queries) and len(candidates)):
         return {"query_id": [], "query": [], "vec_id": [], "score": []}
     candidates = candidates.sort_by("vec_id")
-    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    query_ids, floors, ids = queries["vec_id"].to_numpy(), queries["floor"].to_numpy(), candidates["vec_id"].to_numpy()
     width = pc.max(pc.list_value_length(candidates["vector"])).as_py()
     asking, offered = _exactly_multipliable(_matrix(queries["vector"], width), _matrix(candidates["vector"], width))
     found = []
     for rows in _row_slices(np.arange(len(queries)), len(ids)):
         scores = (asking[rows] @ offered.T).clip(_LONG.min, _LONG.max).astype(np.int64)
-        is_allowed = (query_ids[rows, np.newaxis] != ids) | (not skip_own_id)
+        is_allowed = ((query_ids[rows, np.newaxis] != ids) | (not skip_own_id)) & (scores >= floors[rows, np.newaxis])
         scores[~is_allowed] = _LONG.min
         last = np.partition(scores, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
         is_better, is_tied = scores > last, (scores == last) & is_allowed
