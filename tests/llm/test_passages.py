@@ -1,38 +1,69 @@
 import random
+import re
 import string
+from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.sample import ordered, values
 from tillbook.llm import passages
-from tillbook.llm.passages import CUT_RADIUS, MAX_CHUNK_BYTES, chunk_edges, gear_hashes, remove_repeated_passages
+from tillbook.llm.arrays import mix
+from tillbook.llm.passages import CHUNK_WORDS, MAX_CHUNK_BYTES, chunk, remove_repeated_passages
+from tillbook.llm.queries import passage_deduplication
 from tillbook.llm.tokens import utf8_bytes
 
 
 def chunks_of(*texts: str) -> list[bytes]:
     data, bounds = utf8_bytes(pa.array(texts))
-    return [data[start:end].tobytes() for start, end in pairwise(chunk_edges(data, bounds))]
-
-
-def test_cuts_fall_after_the_local_maxima_of_the_rolling_hash():
-    data, bounds = utf8_bytes(pa.array([prose(1, 300)]))
-    rolled, state = [], 0
-    for byte in data:
-        state = (2 * state + int(passages._GEARS[byte])) % 2**16
-        rolled.append(state)
-    assert gear_hashes(data, bounds)[16:-1].tolist() == rolled[16:-1]
-    inner = range(2 * CUT_RADIUS, len(data) - 2 * CUT_RADIUS)
-    peaks = [at + 1 for at in inner if rolled[at] == max(rolled[at - CUT_RADIUS : at + CUT_RADIUS + 1])]
-    assert [edge for edge in chunk_edges(data, bounds) if edge - 1 in inner] == peaks
+    edges, cuts = chunk(data, bounds)
+    return [data[start:end].tobytes() for start, end in pairwise(edges[cuts])]
+
+
+def plain_chunks(text: str) -> list[bytes]:
+    """Roll the hash byte by byte over the three words before each, and cut at the highest of every eight."""
+    words, readings = re.findall(rb"\S+\s*", text.encode()), []
+    for at in range(len(words)):
+        state, before = 0, b"".join(words[max(at - 3, 0) : at])[-16:]
+        for byte in before:
+            state = (2 * state + int(passages._GEARS[byte])) % 2 ** len(before)
+        readings.append((int(mix(np.array([state + 2 ** len(before)], np.uint64))[0]) % 2**32, at))
+    cuts = {max(readings[at : at + CHUNK_WORDS])[1] for at in range(len(words) - CHUNK_WORDS + 1)}
+    return [b"".join(words[start:end]) for start, end in pairwise(sorted({0, *cuts, len(words)}))]
+
+
+def test_cuts_fall_where_the_rolling_hash_is_highest():
+    for text in (prose(1, 300), " ".join(random.Random(1).choices("abc", k=300)), prose(2, 7)):
+        assert chunks_of(text) == plain_chunks(text)
+        assert max(len(piece.split()) for piece in chunks_of(text)) <= CHUNK_WORDS
+
+
+def test_removed_bytes_equal_those_of_a_plain_dictionary_of_chunk_runs(spark, tmp_path):
+    draw = random.Random(2)
+    pool = [prose(seed, 10 + 5 * seed) for seed in range(12)] + [" ".join(draw.choices("abcdef", k=70))]
+    texts = {n: " ".join(draw.choices([*pool, prose(100 + n, 30), prose(200 + n, 3)], k=4)) for n in range(40)}
+    seen, expected = set(), defaultdict(set)
+    for number, pieces in zip(texts, map(plain_chunks, texts.values())):
+        for first in range(len(pieces)):
+            runs = (b"".join(pieces[first:stop]) for stop in range(first + 1, len(pieces) + 1))
+            run = next((run for run in runs if len(run.split()) >= (8 if len(run) >= 128 else 25)), None)
+            if run and run in seen:
+                start = sum(map(len, pieces[:first]))
+                expected[number] |= set(range(start + run.index(b" ") + 1, start + len(run)))
+            seen.add(run)
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(passage_deduplication(spark, str(tmp_path)).where("removed_bytes > 0"), "doc_id", "removed_spans")
+    assert {number: {at for span in spans for at in range(*span)} for number, spans in found} == expected
+    assert len(expected) > 30
 
 
 def test_chunks_make_up_the_text_ignore_other_texts_and_survive_an_insertion():
     texts = [prose(1, 500), "", "ab", "z" * 2000, prose(2, 9)]
-    assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_of(text)]
+    assert chunks_of(*texts) == [piece for text in texts for piece in chunks_of(text)]
     assert b"".join(chunks_of(*texts)) == "".join(texts).encode()
-    assert max(map(len, chunks_of(*texts))) == MAX_CHUNK_BYTES
+    assert max(map(len, chunks_of(*texts))) <= MAX_CHUNK_BYTES == 256
     shifted = f"A new start. {texts[0][:1500]}!{texts[0][1500:]}"
     assert len(set(chunks_of(texts[0])) - set(chunks_of(shifted))) <= 5
 

@@ -48,6 +48,14 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return hash_columns(hashes[offset : offset + count] for offset in range(width))
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each `hashes[start:end]`, from running sums, so that long and overlapping runs cost no more."""
+    inverse = np.uint64(pow(int(_GOLDEN), -1, 2**64))
+    rising, falling = (np.cumprod(np.full(len(hashes), factor)) for factor in (_GOLDEN, inverse))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * rising))
+    return mix((sums[ends] - sums[starts]) * falling[starts])
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each `data[start:end]`, read eight bytes at a time."""
     starts, lengths = starts * data.itemsize, (ends - starts) * data.itemsize

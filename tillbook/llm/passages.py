@@ -1,12 +1,12 @@
 """Remove passages that repeat an earlier part of the corpus, found by content-defined chunking.
 
-A text is cut wherever a gear hash of its last bytes is as high as anywhere else nearby. The cuts depend on the
-neighbouring bytes alone, so an insertion moves no cut further away, and a passage falls into the same chunks
-wherever it stands. A chunk is only a few words, which recur by chance. Each is therefore deduplicated by a digest
-that also covers the chunks after it, as many as make up `min_bytes`.
+A gear hash rolls over a text, and is read wherever a word starts. Of every `CHUNK_WORDS` such places in a row, the one
+with the highest hash is a cut. Cuts thus depend on the neighbouring words alone: an insertion moves none further away,
+and a passage falls into the same chunks wherever it stands. Nor is any chunk longer than that many words. Text without
+spaces is divided into words by the hash too.
 
-A passage of short words may hold too few whole chunks for that. So runs of `min_words` words are deduplicated
-as well, of which winnowing (Schleimer et al., 2003) picks the same one from every copy of a passage twice as long.
+A chunk is only a few words, which recur by chance. Each is therefore deduplicated by a digest that also covers the
+chunks after it, as many as make up `min_words` or `min_bytes`.
 """
 
 from collections.abc import Iterator
@@ -17,22 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import constants, extend_hash, hash_columns, hash_spans, hash_windows, owners_of, places
+from tillbook.llm.arrays import constants, hash_columns, hash_runs, hash_spans, mix, owners_of, places
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, keyed, staged
 from tillbook.llm.tasks import Columns, map_texts
 from tillbook.llm.tokens import utf8_bytes
 from tillbook.operators.relational import never_broadcast
 
-# No hash within this many positions of a cut is higher, which makes chunks of about twice as many bytes.
-CUT_RADIUS = 16
-MAX_CHUNK_BYTES = 256
+CHUNK_WORDS = 8
+# A longer word is divided where the hash starts with three zeros, and at the latest after so many bytes.
+MAX_WORD_BYTES = 32
+MAX_CHUNK_BYTES = CHUNK_WORDS * MAX_WORD_BYTES
 MIN_WORDS = 25
 
+# A reading of the hash leaves out the bits that depend on more than so many words.
+_HASHED_WORDS = 3
 # The hash shifts by one bit a byte, so its width is also the number of bytes that it depends on.
 _GEAR_BITS = 16
 _GEARS = constants(256, seed=2).astype(np.uint16)
 
-# For each run of chunks or words: the number of its text, its start and end among all bytes, and its digest.
+# For each run of chunks: the number of its text, its start and end among all bytes, and its digest.
 _Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -40,8 +43,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, min_words: i
     """For each row its `doc_id` and its `text` without the passages that occurred before, in it or elsewhere.
 
     Only repeats that reach `min_bytes` or `min_words` are removed, and no word or character is cut apart. A
-    verbatim repeat of more than twice `min_words` is always found, and one of fewer words dependably from about
-    256 bytes by default. The ends of a passage stay, typically some 30 bytes each, since their chunks reach
+    verbatim repeat of 26 words more than `min_words` is always found, however short they are, since it holds a
+    whole run of chunks. The ends of a passage stay, typically some 30 bytes each, since their chunks reach
     beyond it. A null text stays null. Rows that share an id are not compared.
 
     The other columns count UTF-8 bytes:
@@ -65,46 +68,62 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, min_words: i
     )
 
 
-def gear_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """`hash = (hash << 1) + gear[byte]` at every byte of consecutive texts, by doubling the bytes covered.
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """`hash = (hash << 1) + gear[byte]` at every byte, by doubling the bytes covered.
 
-    The hash is 0 near the ends of a text, so that no cut falls there and no text affects the next one's.
+    Its lowest n bits depend on the last n bytes only.
     """
     hashes = _GEARS.take(data)
     covered = 1
     while covered < _GEAR_BITS:
         hashes[covered:] += hashes[:-covered] << covered
         covered *= 2
-    margins = (bounds[:, np.newaxis] + np.arange(-1, max(_GEAR_BITS, CUT_RADIUS))).ravel()
-    hashes[margins[(margins >= 0) & (margins < len(data))]] = 0
     return hashes
 
 
-def chunk_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where the chunks of consecutive texts start and end, in order."""
-    hashes = gear_hashes(data, bounds)
-    # In the end, `highest[i]` is the highest of the `CUT_RADIUS` hashes before position i.
-    highest = np.pad(hashes, (CUT_RADIUS, CUT_RADIUS + 1))
+def chunk(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of consecutive texts start, and which of them start a chunk. Both lists end with the end."""
+    hashes = gear_hashes(data)
+    edges = _word_edges(data, bounds, hashes)
+    firsts = np.searchsorted(edges, bounds)
+    starts, texts = edges[:-1], owners_of(np.diff(firsts))
+    reach = starts - np.maximum(np.pad(starts, (_HASHED_WORDS, 0))[: len(starts)], bounds[texts])
+    limits = np.uint64(1) << np.minimum(reach, _GEAR_BITS).view(np.uint64)
+    # With a word's number in the low half of its reading, a maximum also tells where it is. Ties go to the last.
+    highest = mix(hashes[starts - 1] & (limits - 1) | limits) << 32 | np.arange(len(starts), dtype=np.uint64)
     covered = 1
-    while covered < CUT_RADIUS:
+    while covered < CHUNK_WORDS:
         highest = np.maximum(highest[:-covered], highest[covered:])
         covered *= 2
-    peaks = np.flatnonzero(hashes >= np.maximum(highest[: len(data)], highest[CUT_RADIUS + 1 :][: len(data)]))
-    # Ties cut a word that is said over and over once each time, but do not cut a run of one byte.
-    peaks = peaks[hashes[peaks] > hashes[peaks - 1]]
-    edges = np.sort(np.concatenate([peaks + 1, bounds]))
-    pieces = -(-np.diff(edges) // MAX_CHUNK_BYTES)
-    return np.append(np.repeat(edges[:-1], pieces) + MAX_CHUNK_BYTES * places(pieces), len(data))
+    is_cut = np.zeros(len(edges), bool)
+    is_cut[highest[texts[: len(highest)] == texts[CHUNK_WORDS - 1 :]].astype(np.uint32)] = is_cut[firsts] = True
+    return edges, np.flatnonzero(is_cut)
+
+
+def _word_edges(data: np.ndarray, bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A word includes the white space after it."""
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    is_edge = np.append(False, is_space) & np.append(~is_space, True)
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    long = np.flatnonzero(np.diff(edges) > MAX_WORD_BYTES)
+    if not len(long):
+        return edges
+    inside = places(edges[long + 1] - edges[long] - MAX_WORD_BYTES, edges[long] + MAX_WORD_BYTES)
+    # In a run of one byte the hash stands still, and would divide it everywhere or nowhere.
+    is_edge[inside] = (hashes[inside - 1] < 2 ** (_GEAR_BITS - 3)) & (hashes[inside - 1] != hashes[inside - 2])
+    edges = np.flatnonzero(is_edge)
+    pieces = -(-np.diff(edges) // MAX_WORD_BYTES)
+    return np.append(np.repeat(edges[:-1], pieces) + MAX_WORD_BYTES * places(pieces), len(data))
 
 
 def _digests(min_bytes: int, batch: pa.RecordBatch, min_words: int = MIN_WORDS) -> Columns:
-    """The runs of chunks and of words by which texts are compared; an echo repeats one of its own text.
+    """The runs of chunks by which texts are compared; an echo repeats one of its own text.
 
     Successive echoes with one digest become one row, so the tiny chunks of a monotonous text make few rows.
     """
     data, bounds = utf8_bytes(batch["text"])
-    runs = _chunk_runs(data, bounds, min_bytes), _word_runs(data, bounds, min_words)
-    texts, starts, ends, digests = map(np.concatenate, zip(*runs))
+    texts, starts, ends, digests = _chunk_runs(data, bounds, min_bytes, min_words)
     in_text, is_echo = hash_columns([digests, texts.view(np.uint64)]), np.ones(len(digests), bool)
     is_echo[np.unique(in_text, return_index=True)[1]] = False
     continues = is_echo & np.roll(is_echo, 1) & (in_text == np.roll(in_text, 1)) & (starts <= np.roll(ends, 1))
@@ -118,42 +137,22 @@ def _digests(min_bytes: int, batch: pa.RecordBatch, min_words: int = MIN_WORDS)
     }
 
 
-def _chunk_runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> _Runs:
-    """For each chunk, the shortest run of chunks from it that has `min_bytes`."""
-    edges = chunk_edges(data, bounds)
-    chunks = hash_spans(data, edges[:-1], edges[1:])
-    texts = np.searchsorted(bounds, edges[:-1], side="right") - 1
-    firsts = np.flatnonzero(edges[:-1] + min_bytes <= bounds[texts + 1])
-    texts, stops = texts[firsts], np.searchsorted(edges, edges[firsts] + min_bytes)
-    digests, longer = chunks[firsts], np.arange(len(firsts))
-    for step in range(1, (stops - firsts).max(initial=0)):
-        longer = longer[firsts[longer] + step < stops[longer]]
-        digests[longer] = extend_hash(digests[longer], chunks[firsts[longer] + step])
-    return texts, edges[firsts], edges[stops], digests
+def _chunk_runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int, min_words: int) -> _Runs:
+    """For each chunk, the shortest run of chunks from it that has `min_words`, or `min_bytes` in `CHUNK_WORDS`.
 
-
-def _word_runs(data: np.ndarray, bounds: np.ndarray, width: int) -> _Runs:
-    """Of every `width` successive runs of `width` words, the first with the lowest digest.
-
-    A word includes the white space after it. A run's first word counts for its digest but lies before its start,
-    so that a word which is said over and over never vanishes altogether.
+    A run's first word counts for its digest but lies before its start, so that a word which is said over and over
+    never vanishes altogether.
     """
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    may_start = np.append(True, is_space)
-    may_start[bounds] = True
-    starts = np.flatnonzero(may_start[:-1] & ~is_space)
-    texts = owners_of(np.diff(np.searchsorted(starts, bounds)))
-    ends = np.minimum(np.append(starts, len(data))[1:], bounds[texts + 1])
-    digests = hash_windows(hash_spans(data, starts, ends), width)
-    # With a run's position in the low half of its digest, a minimum also tells where it is.
-    lowest, covered = digests >> 32 << 32 | np.arange(len(digests), dtype=np.uint64), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        covered += step
-    in_one_text = texts[: len(lowest)] == texts[2 * width - 2 :]
-    firsts = np.unique(lowest[in_one_text].astype(np.uint32)).astype(np.int64)
-    return texts[firsts], ends[firsts], ends[firsts + width - 1], digests[firsts]
+    edges, cuts = chunk(data, bounds)
+    offsets = edges[cuts]
+    by_bytes = np.maximum(np.searchsorted(offsets, offsets + min_bytes), np.searchsorted(cuts, cuts + CHUNK_WORDS))
+    stops = np.minimum(by_bytes, np.searchsorted(cuts, cuts + min_words))[:-1]
+    text_cuts = np.searchsorted(offsets, bounds)
+    texts = owners_of(np.diff(text_cuts))
+    firsts = np.flatnonzero(stops <= text_cuts[texts + 1])
+    starts, ends = cuts[firsts], cuts[stops[firsts]]
+    digests = hash_runs(hash_spans(data, edges[:-1], edges[1:]), starts, ends)
+    return texts[firsts], edges[starts + 1], edges[ends], digests
 
 
 def _remove(batch: pa.RecordBatch) -> Columns:
@@ -193,4 +192,4 @@ def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
                 return at
         return next((at for at in positions if text[at] & 0xC0 != 0x80), positions[0])
 
-    return nearest(range(start, start + 2 * CUT_RADIUS)), nearest(range(end, end - 2 * CUT_RADIUS, -1))
+    return nearest(range(start, start + MAX_WORD_BYTES)), nearest(range(end, end - MAX_WORD_BYTES, -1))
