@@ -1,9 +1,12 @@
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.sample import ordered, values
+from tillbook.llm.queries import shard_manifest
 from tillbook.llm.sharding import SlotMap, with_sizes
 
 ROWS = [(number, prose(number % 900, 5 + number % 900 % 40)) for number in range(1000)]
@@ -24,6 +27,38 @@ def test_shards_are_even_and_keep_equal_texts_together_unless_these_fill_a_third
     assert SlotMap.plan(records.repartition(7), 8) == slot_map
 
 
+def test_copies_that_fit_a_shard_stay_whole_and_those_that_arrive_later_or_outgrow_it_are_spread(spark):
+    first, second = prose(5000, 25), prose(5001, 25)
+
+    def grown(firsts: int, seconds: int):
+        return with_sizes(corpus(spark, [*ROWS, *enumerate([first] * firsts + [second] * seconds, 1000)]))
+
+    slot_map = SlotMap.plan(grown(0, 0), 8)
+    for records, scattered in [(grown(110, 110), set()), (grown(110, 500), {second}), (grown(110, 20), set())]:
+        slot_map = slot_map.rebalanced(records)
+        shards_of_text = Counter(text for text, _ in set(values(slot_map.assign(records), "text", "shard")))
+        assert {text for text, shards in shards_of_text.items() if shards > 1} == scattered
+        sizes = loads(slot_map, records)
+        assert max(sizes) < 1.02 * min(sizes)
+
+
+def test_the_manifest_equals_a_plain_hashing_and_greedy_placement(spark, tmp_path):
+    texts = dict(ROWS) | {1000: None, 1001: ""}
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = {number: (text or "").encode() for number, text in texts.items()}
+    # Spark hashes from the seed 42, which a null leaves as it is.
+    slots = {n: 42 if texts[n] is None else xxhash.xxh64_intdigest(data, 42) % 4096 for n, data in encoded.items()}
+    sizes, shard_sizes, owners = Counter(), [(0, 0)] * 8, {}
+    for number, slot in slots.items():
+        sizes[slot] += len(encoded[number]) + 1
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        owners[slot] = shard = shard_sizes.index(min(shard_sizes))
+        shard_sizes[shard] = (shard_sizes[shard][0] + sizes[slot], shard_sizes[shard][1] + 1)
+    manifest = shard_manifest(spark, str(tmp_path))
+    expected = [(n, len(data) + 1, zlib.crc32(data), slots[n], owners[slots[n]]) for n, data in encoded.items()]
+    assert values(manifest, "doc_id", "size", "text_crc32", "virtual_slot", "shard") == expected
+
+
 def test_every_odd_row_keeps_its_columns_and_gets_a_position_of_its_own(spark):
     rows = [*ROWS[:60], *odd_rows()]
     records = with_sizes(with_clashing_columns(corpus(spark, rows)))

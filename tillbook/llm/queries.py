@@ -61,7 +61,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shard, balanced by bytes, with its `slot` (its position there) and a checksum of its text."""
+    """Each document's shard, balanced by bytes, with its `slot` (its position there) and a checksum of its text.
+
+    A null text has the size and the checksum of an empty one, 1 and 0.
+    """
     docs = with_sizes(read_table(spark, folder, "documents"))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     records = staged(docs.select("doc_id", "size", "text_hash", checksum), "records")

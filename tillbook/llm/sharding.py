@@ -3,8 +3,8 @@
 A record's slot is a hash and never changes. Only the small map from slots to shards does: rebalancing edits it
 and stores it as a new version, so that just the records of the reassigned slots have to move.
 
-The hash is that of the text, which keeps equal texts together. A text whose copies would fill half a shard is
-hashed with the id instead.
+The hash is that of the text, which keeps equal texts together. Only a text whose copies fit into no shard is
+hashed with the id instead. Each version finds those anew.
 """
 
 import json
@@ -19,6 +19,8 @@ from tillbook.operators.ordered import number_rows
 from tillbook.sources import files
 
 _UNASSIGNED = -1
+# A text whose copies are more than this share of a shard is placed before all others, and may overfill one by as much.
+_HEAVY_SHARE = 0.05
 # A shard's records are numbered in two to the power of this many blocks.
 _BLOCK_BITS = 10
 
@@ -38,7 +40,7 @@ class SlotMap:
         version: Counted from 1.
         shards: Their number.
         owners: The shard of each slot.
-        spread_texts: The hashes of the texts that are placed by id; fewer than two for each shard.
+        spread_texts: The hashes of the texts that are placed by id; fewer than twenty for each shard.
     """
 
     version: int
@@ -49,11 +51,7 @@ class SlotMap:
     @classmethod
     def plan(cls, records: DataFrame, shards: int, slots: int = 4096) -> Self:
         """The first version for a corpus."""
-        total = records.agg(F.sum("size")).first()[0] or 0
-        texts = records.groupBy("text_hash").agg(F.sum("size").alias("size"))
-        heavy = texts.where(F.col("size") * 2 * shards > total).collect()
-        blank = cls(0, shards, [_UNASSIGNED] * slots, sorted(text.text_hash for text in heavy))
-        return blank.rebalanced(records, tolerance=0)
+        return cls(0, shards, [_UNASSIGNED] * slots, []).rebalanced(records, tolerance=0)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
@@ -73,18 +71,19 @@ class SlotMap:
     def rebalanced(self, records: DataFrame, shards: int | None = None, tolerance: float = 0.01) -> Self:
         """The next version, for a corpus that has changed or another number of shards.
 
-        Slots without a shard go to the lightest one, heaviest first. Then slots move from heavy shards to the
-        lightest, until it is within `tolerance` of the mean of the heaviest or no move brings them closer.
+        Heavy texts are placed first. Slots without a shard then go to the lightest one, heaviest first. Last, slots
+        move from heavy shards to the lightest, until it is within `tolerance` of the mean of the heaviest or no move
+        brings them closer.
         """
         shards = self.shards if shards is None else shards
         if not 1 <= shards <= len(self.owners):
             raise ValueError(f"shards must be from 1 to the number of slots, {len(self.owners)}")
+        owners, spread_texts = self._place_heavy_texts(records, shards)
+        following = replace(self, version=self.version + 1, shards=shards, spread_texts=spread_texts)
         # Less than a byte for all slots together, so that the empty ones are dealt out evenly as well.
         sizes = np.full(len(self.owners), 0.5 / len(self.owners))
-        for slot, size in records.groupBy(self._slot()).agg(F.sum("size")).collect():
+        for slot, size in records.groupBy(following._slot()).agg(F.sum("size")).collect():
             sizes[slot] += size
-        owners = np.array(self.owners)
-        owners[owners >= shards] = _UNASSIGNED
         loads = np.array([sizes[owners == shard].sum() for shard in range(shards)])
         for slot in sorted(np.flatnonzero(owners == _UNASSIGNED), key=lambda slot: -sizes[slot]):
             owners[slot] = loads.argmin()
@@ -98,7 +97,7 @@ class SlotMap:
             slot = helpful[np.lexsort([gains[helpful], loads[owners[helpful]]])[-1]]
             loads[[owners[slot], lightest]] += [-sizes[slot], sizes[slot]]
             owners[slot] = lightest
-        return replace(self, version=self.version + 1, shards=shards, owners=owners.tolist())
+        return replace(following, owners=owners.tolist())
 
     def assign(self, records: DataFrame) -> DataFrame:
         """Add each record's `virtual_slot` and `shard`, in place of any columns so named. Nothing is shuffled."""
@@ -120,6 +119,28 @@ class SlotMap:
         """Store the records in a new folder, as Parquet files under `shard=<number>`, by many tasks a shard."""
         self.assign(records).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
+    def _place_heavy_texts(self, records: DataFrame, shards: int) -> tuple[np.ndarray, list[int]]:
+        """The owners with room made for each heavy text, where possible in its present shard, and those without any.
+
+        Other texts are light enough to make way afterwards.
+        """
+        mean = (records.agg(F.sum("size")).first()[0] or 0) / shards
+        texts = records.groupBy("text_hash").agg(F.sum("size").alias("size"))
+        heavy = texts.where(F.col("size") > _HEAVY_SHARE * mean).select("size", "text_hash").collect()
+        owners, loads, taken, spread = np.array(self.owners), np.zeros(shards), set(), []
+        owners[owners >= shards] = _UNASSIGNED
+        for size, text_hash in sorted(heavy, reverse=True):
+            slot, has_room = text_hash % len(owners), loads + size <= (1 + _HEAVY_SHARE) * mean
+            stays = slot in taken or (owners[slot] != _UNASSIGNED and has_room[owners[slot]])
+            shard = owners[slot] if stays else loads.argmin()
+            if has_room[shard]:
+                owners[slot] = shard
+                loads[shard] += size
+                taken.add(slot)
+            else:
+                spread.append(text_hash)
+        return owners, sorted(spread)
+
     def _slot(self) -> Column:
         is_spread = F.col("text_hash").isin(self.spread_texts)
         key = F.when(is_spread, F.xxhash64(F.col("doc_id").cast("long"), "text_hash")).otherwise(F.col("text_hash"))
