@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given. Null and empty texts pass the filters and are left
 out by the mixture, which takes words. No documents give no documents.
+
+Repeated rows share one verdict in the two filters, and become one row among the near duplicates. Should the last
+two stages be given some, each is a document of its own, which is drawn separately and gets its own position.
 """
 
 from pyspark.sql import DataFrame, SparkSession
