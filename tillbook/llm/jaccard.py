@@ -45,6 +45,7 @@ from tillbook.sources.scratch import materialize_observing
 
 # Within a shard, 32 bits of a shingle will do: two that are taken for one only loosen the bound.
 _OWNED = np.dtype([("shingle", np.uint32), ("node", np.int64)])
+_PARTIAL_COUNT = np.dtype([("node", np.int64), ("count", np.uint32)])
 _SEVERAL_NODES = 0
 # What a node adds to a tile besides its shingles, which bounds the number of short texts in one.
 _NODE_WEIGHT = 256
@@ -253,10 +254,15 @@ def _private_shingles(texts: DataFrame, shingle_words: int, shards: int) -> Data
         records = unpack(shard["records"], _OWNED)
         _, owners = _sole_owners(records["shingle"].copy(), records["node"].copy())
         nodes, counts = np.unique(owners[owners != _SEVERAL_NODES], return_counts=True)
-        return {"node": nodes, "private": counts}
+        return deal(records_of(_PARTIAL_COUNT, nodes, counts), nodes.view(np.uint64), shards)
 
-    counts = map_groups(map_texts(texts, send, DEALT, BATCH_BYTES // 4), ["shard"], count, "node long, private long")
-    return counts.groupBy("node").agg(F.sum("private").alias("private"))
+    def add_up(shard: pa.Table) -> Columns:
+        records = unpack(shard["records"], _PARTIAL_COUNT)
+        nodes, numbers = np.unique(records["node"], return_inverse=True)
+        return {"node": nodes, "private": np.bincount(numbers, records["count"]).astype(np.int64)}
+
+    partial_counts = map_groups(map_texts(texts, send, DEALT, BATCH_BYTES // 2), ["shard"], count, DEALT)
+    return map_groups(partial_counts, ["shard"], add_up, "node long, private long")
 
 
 def _sole_owners(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
