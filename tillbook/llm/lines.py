@@ -157,12 +157,12 @@ def _index_hits(distinct: DataFrame, matching: LineMatching) -> DataFrame:
 def _candidates(docs: DataFrame, distinct: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame, Column]:
     """Two sides and a join condition under which every line meets each earlier line that it may match."""
     hits = F.collect_list(F.struct("key", "is_crowded", "is_indexed")).alias("hits")
-    suspects = _index_hits(distinct, matching).groupBy("digest").agg(hits, F.bool_or("is_crowded").alias("in_crowd"))
+    suspects = _index_hits(distinct, matching).groupBy("digest").agg(hits)
     suspects, count = staged_counting(suspects, "suspects")
     texts = _occurrences(docs).join(broadcast_if_few(suspects.select("digest"), count), "digest", "left_semi")
     texts = texts.groupBy("digest").agg(F.min("place").alias("first"), F.first("line").alias("line"))
 
-    parities = F.when(F.col("in_crowd"), pair_parities(F.col("line")))
+    parities = pair_parities(F.col("line"))
     entries = texts.join(suspects, "digest").withColumn("parities", parities).select(*_ENTRY[:4], F.inline("hits"))
     entries = _partition_crowds(staged(entries.withColumnRenamed("key", "cell"), "entries"), matching)
 
