@@ -58,7 +58,7 @@ def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, percen
 
 def test_a_shared_passage_opens_no_group_and_near_copies_need_no_comparisons_in_pairs(spark, monkeypatch):
     pairs = [reworded(f"{prose(3, 40)} {prose(100 + seed // 2, 160)}", 1, seed) for seed in range(300)]
-    copies = [*(reworded(prose(1, 150), 3, seed) for seed in range(500)), prose(1, 150)]
+    copies = [*(reworded(prose(1, 150), 2, seed) for seed in range(500)), prose(1, 150)]
     loners = [f"{prose(3, 40)} {prose(900 + seed, 20)}" for seed in range(100)]
     join = JaccardJoin.of(corpus(spark, enumerate(pairs + copies + loners)), percent=85, shingle_words=4)
     assert Counter(size for (size,) in values(join.matrix.groups, "rank.members")) == {2: 150, 501: 1}

@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns, words_of
 from tests.sample import ordered, values
 from tillbook.llm.mixing import Mixture, Recipe, Schedule, capped_targets, permute
+from tillbook.llm.queries import mixture_usage
 
 RECIPE = Recipe(volume=1.5, max_epochs=2, block_words=16, shard_blocks=25)
 WEIGHTS = {"hot": 1, "rare": 5, "é": 2, None: 1}
@@ -59,6 +60,21 @@ def test_blocks_documents_and_usage_hold_the_same_words_and_meet_the_targets(spa
         assert sum(block.n_words < 16 for block in blocks if block.source == source) <= 2
 
 
+def test_the_query_takes_what_plainly_filling_the_sources_word_by_word_would(spark, tmp_path):
+    rows = numbered_words()
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = Counter(source for _, text, source in rows for _ in text.split())
+    weights, filled = dict(zip(["hot", "rare", "unwanted", "é", None], [3, 1, 2, 3, 1])), Counter()
+    for _ in range(sizes.total() * 3 // 2):
+        with_room = (source for source in weights if filled[source] < 2 * sizes[source])
+        filled[min(with_room, key=lambda source: filled[source] / weights[source])] += 1
+    taken = Counter()
+    for row in mixture_usage(spark, str(tmp_path)).collect():
+        assert row.taken <= 2 * row.size and row.source_size == sizes[row.source]
+        taken[row.source] += row.taken
+    assert dict(taken) == pytest.approx(dict(filled), abs=2)
+
+
 def test_only_the_seed_changes_the_mixture(spark):
     docs, other_seed = corpus(spark, numbered_words()), Recipe(1.5, 2, 16, 25, seed=1)
     usage = values(Mixture.of(docs, WEIGHTS, RECIPE).usage())

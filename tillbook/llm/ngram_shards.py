@@ -5,7 +5,7 @@ An n-gram is a row of token numbers, newest first: the predicted token, and then
 It lies in the shard of the shortest end of its context that is not frequent. So a context has all its followers in
 one shard, which works out its backoff weight alone. Only the followers of a frequent context are spread over all
 shards, and these report partial sums for it. What is known of frequent n-grams is sent to every task, so that a
-question about one can be answered anywhere. No shard is therefore hot, whatever word or phrase fills the corpus.
+question about one can be answered anywhere. No word or phrase that fills the training texts makes a shard hot.
 """
 
 from collections.abc import Sequence
