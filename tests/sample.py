@@ -20,6 +20,13 @@ DAY = "2024-03-05"
 # Ids of the three closures of `ten_tickets` that close on that day.
 MORNING, EVENING, NEW_STORE = "2403051400001011", "2403052100001011", "2403052000001021"
 
+# Their rows in the ledger, header, detail, prices, tenders, deposits, guides and guide detail, and gross sales.
+LOADED = [
+    (MORNING, 1, 1, 3, 3, 5, 1, 1, 2, 5192),
+    (NEW_STORE, 1, 0, 0, 0, 0, 0, 0, 0, 0),
+    (EVENING, 1, 1, 1, 1, 2, 0, 0, 0, 1190),
+]
+
 
 def at(moment: str) -> datetime:
     """A moment in ISO form; a time alone is on `DAY`."""

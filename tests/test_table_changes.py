@@ -7,9 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.sample import frame, on_the_day, ordered, ten_tickets, values
+from tests.sample import LOADED, MORNING, frame, on_the_day, ordered, ten_tickets, values
 from tillbook.concurrency import run_for_each
-from tillbook.jobs.controls import row_census
+from tillbook.jobs.controls import closure_inventory, row_census
 from tillbook.jobs.load import LoadResult, load
 from tillbook.sources import files
 from tillbook.sources.embedded import embedded_database
@@ -149,4 +149,5 @@ class TestDatabase:
         restarted = PlainWarehouse(RepeatingDatabase(**vars(database)), journal)
         assert load(tables, restarted, on_the_day()) == LoadResult(found=3, loaded=3, pending=0)
         assert values(row_census(restarted.read_all())) == values(row_census(clean.read_all()))
+        assert values(closure_inventory(restarted.read_all())) == [(MORNING, 1, 1, 3, 3, 5, 2, 1, 2, 5192), *LOADED[1:]]
         assert not staging_tables(database)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.sample import (
     DAY,
     EVENING,
+    LOADED,
     MORNING,
     NEW_STORE,
     frame,
@@ -41,13 +42,6 @@ from tillbook.sources.schemas import FACT_TABLES, LEDGER, POS_TABLES, WAREHOUSE_
 from tillbook.sources.stores import CatalogStore, FileStore, JdbcStore
 from tillbook.sources.warehouse import Run, Warehouse
 
-# Rows in the ledger, header, detail, prices, tenders, deposits, guides and guide detail, and gross sales.
-LOADED = [
-    (MORNING, 1, 1, 3, 3, 5, 1, 1, 2, 5192),
-    (NEW_STORE, 1, 0, 0, 0, 0, 0, 0, 0, 0),
-    (EVENING, 1, 1, 1, 1, 2, 0, 0, 0, 1190),
-]
-
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -249,8 +243,9 @@ class TestCommandLine:
                 columns["ticketnumber"] = pa.array(texts)
             pq.write_table(pa.table(columns), raw / f"{name}.parquet")
         cli.main(["snapshot", "--source", str(raw), "--target", str(snapshot), "--text-ticket-numbers"])
-        choice = "--modules DEPOSITOS --first-day 20240305 --last-day 20240305"
+        choice = "--no-gates --first-day 20240305 --last-day 20240305"
         cli.main(["load", "--source", str(snapshot), "--target", warehouse.store.root, *choice.split()])
+        assert values(closure_inventory(warehouse.read_all()))[0] == LOADED[0]
         assert values(warehouse.read("deposits"), "folio") == [(7001,), (7002,)]
         rejected = rejected_rows(FileStore(warehouse.store.spark, str(snapshot)))
         assert values(rejected["rejected_tickets"], "ticketnumber") == [(None,), ("18A",)]

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import ClassVar, Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -164,11 +165,12 @@ class CatalogStore:
 
     def can_replace(self, table: str) -> bool:
         is_flat = not any(c.isPartition or c.isBucket for c in self.spark.catalog.listColumns(self._name(table)))
-        return is_flat and self._files(table).file_format in ("parquet", "orc")
+        return is_flat and self._details(table).get("Provider", "").lower() in ("parquet", "orc")
 
     def recover(self, table: str) -> None:
-        self._files(table).finish()
-        self.spark.catalog.refreshTable(self._name(table))
+        if self.can_replace(table):
+            self._files(table).finish()
+            self.spark.catalog.refreshTable(self._name(table))
 
     def create_view(self, view: str, select: ViewQuery) -> None:
         self.spark.sql(f"CREATE VIEW {self._name(view)} AS {select(self._name, '`{}`'.format)}")
@@ -176,8 +178,11 @@ class CatalogStore:
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
+    def _details(self, table: str) -> dict[str, str]:
+        return {name: value for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)}").collect()}
+
     def _files(self, table: str) -> TableFiles:
-        details = {name: value for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)}").collect()}
+        details = self._details(table)
         return TableFiles(self.spark, details["Location"], details["Provider"].lower())
 
 
@@ -186,6 +191,9 @@ _NO_SUCH_TABLE = {"S0002", "42P01", "42S02", "42704", "42X05"}
 
 _ALL_ROWS = "1 = 1"
 
+# Tables are written side by side, but two changes to a database's catalog at once can deadlock.
+_DEFINING = Lock()
+
 # Columns by whose ranges a read is divided, best first. Ticket numbers spread any day and any large store.
 _SPLIT_COLUMNS = ("ticketnumber", "ticketsequencenumber", "ticketnumberclosed", "ticketnumber_closed", "localid")
 
@@ -280,7 +288,8 @@ class JdbcStore:
         jvm.execute(self.spark, self.url, self.options, *statements)
 
     def _define(self, statement: str) -> None:
-        jvm.execute(self.spark, self.url, self.options, statement)
+        with _DEFINING:
+            jvm.execute(self.spark, self.url, self.options, statement)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[StagingTable]:
@@ -293,13 +302,12 @@ class JdbcStore:
                 numbered, values = materialize_observing(numbered, "staged", **value_counts)
                 marked = numbered.withColumn(COPY_MARK, copy_mark())
                 self.send(name, marked, createTableColumnTypes=f"{COPY_MARK} {COPY_MARK_TYPE}")
-            counting = f'SELECT COUNT(*) AS copies, COUNT(DISTINCT "{ROW_NUMBER}") AS arrived FROM {name}'
-            (copies, arrived), sent = self._reader().load(query=counting).first(), values[ROW_NUMBER]
+            counting = f'SELECT COUNT(DISTINCT "{ROW_NUMBER}") AS arrived FROM {name}'
+            (arrived,), sent = self._reader().load(query=counting).first(), values[ROW_NUMBER]
             if arrived != sent:
                 raise RowCountMismatch(f"{arrived} of {sent} rows have reached the staging table")
-            staged = StagingTable(name, rows.schema, [c for c in rows.columns if values[c] < sent], copies > sent)
-            if staged.has_copies:
-                self._define(staged.index_on([ROW_NUMBER]))
+            staged = StagingTable(name, rows.schema, [c for c in rows.columns if values[c] < sent])
+            self._define(staged.index_on([ROW_NUMBER]))
             yield staged
         finally:
             if self.exists(name):
