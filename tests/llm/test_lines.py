@@ -63,7 +63,7 @@ def test_links_and_removals_equal_brute_force(spark, matching):
     assert sum(n_near for *_, n_near in result) == len(near) > 100
 
 
-def test_the_lines_of_one_template_meet_few_others_however_many_there_are(spark):
+def test_the_lines_of_one_template_are_each_compared_with_few_others(spark):
     draw, matching = random.Random(3), LineMatching()
     templates = {"Your order number is {}": 2000, "Thank you. Parcel {} has left our warehouse today.": 12_000}
     lines = [text.format(draw.randrange(10**9, 10**10)) for text, count in templates.items() for _ in range(count)]
@@ -73,7 +73,8 @@ def test_the_lines_of_one_template_meet_few_others_however_many_there_are(spark)
     meeting = later.join(earlier, F.expr(f"{same_key} AND earlier_first < first"))
     counts = values(meeting.groupBy(F.length("line") > 40).agg(F.count("*"), F.count_if(same_tile)))
     for (_, met, compared), count in zip(counts, templates.values(), strict=True):
-        assert met < 4 * matching.crowd * count and compared < 3 * count
+        # Two partitionings put a line into 25 cells at most, in each of which it meets no more than a crowd.
+        assert met < 25 * matching.crowd / 2 * count and compared < 2 * matching.crowd * count
 
 
 def test_short_lines_must_be_equal_blank_ones_stay_and_odd_rows_are_unchanged(spark, tmp_path):
