@@ -4,8 +4,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from tillbook.llm.arrays import HashIndex, bounds_of, constants, hash_spans, hash_windows
-from tillbook.llm.packed import Hop, entries_of
+from tillbook.llm.arrays import HashIndex, bounds_of, constants, hash_columns, hash_runs, hash_spans, hash_windows
+from tillbook.llm.ngram_shards import summed
+from tillbook.llm.packed import deal, records_of, unpack
 from tillbook.llm.tokens import split_terms, split_words
 
 TEXTS = st.lists(st.none() | st.text("aAbBéÉ \t\n\x0b\x0c\r\x00\x1c 𝄞", max_size=40), max_size=8)
@@ -46,6 +47,14 @@ def test_an_index_finds_its_hashes_and_no_others():
 
 def test_keys_too_wide_for_one_long_are_summed_and_packed_without_loss():
     keys = np.array([[2**60, 5, 2**60, 5], [2**61, 2**61, 2**61, 0], [2**40, 1, 2**40, 1]])
-    rows = pa.table(Hop.first(2).deal((keys, np.array([[1, 2, 4, 0.1]])))).to_pylist()
-    found = {tuple(key): value for row in rows for key, (value,) in zip(*(part.T for part in entries_of(row)))}
-    assert found == {(2**60, 2**61, 2**40): 5, (5, 2**61, 1): 2, (5, 0, 1): 0.1}
+    records = records_of([("key", np.int64, (3,)), ("count", np.int64)], keys.T, np.array([1, 2, 4, 2**50]))
+    dealt = deal(*summed(records, hash_columns(keys.view(np.uint64))), shards=2)
+    shards = (unpack(dealt["records"][row : row + 1], records.dtype) for row in range(len(dealt["shard"])))
+    found = {tuple(key): count for shard in shards for key, count in shard}
+    assert found == {(2**60, 2**61, 2**40): 5, (5, 2**61, 1): 2, (5, 0, 1): 2**50}
+
+
+def test_a_run_s_hash_depends_on_its_order_and_not_on_its_place():
+    hashes = constants(3, seed=2)[[0, 1, 2, 0, 1, 0]]
+    first, again, turned, longer = hash_runs(hashes, np.array([0, 3, 4, 0]), np.array([2, 5, 6, 3]))
+    assert first == again and len({first, turned, longer}) == 3
