@@ -7,28 +7,53 @@ from pyspark.sql import DataFrame
 
 from tests.jumble import jumbled_source
 from tests.sample import Source, at, on_the_day, values
+from tillbook import jvm
 from tillbook.operators import predecessors, relational
 from tillbook.operators.closures import closure_ranges, select_closures
 from tillbook.parameters import RunParameters
-from tillbook.sources import scratch
+from tillbook.plans.settlement import totals_for
+from tillbook.sources import scratch, tables
+from tillbook.sources.embedded import embedded_database
 
 BOUNDS = ["pos", "ticketnumberopened", "ticketnumberclosed"]
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Run a query, and add up what its exchanges have written."""
+def measured(rows: DataFrame, operator: str, metric: str) -> int:
+    """Run a query, and add up one metric of its operators of one kind."""
 
-    def written(node) -> int:
+    def total(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return written(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
 
     rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan())
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    return measured(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def fetched_rows(rows: DataFrame) -> int:
+    return measured(rows, "RowDataSourceScanExec", "numOutputRows")
+
+
+@pytest.fixture
+def steps(monkeypatch) -> list[DataFrame]:
+    """The plans of the intermediate tables that a test has stored so far."""
+    recorded, materialize = [], scratch.materialize
+
+    def recording(rows: DataFrame, label: str) -> DataFrame:
+        recorded.append(rows)
+        return materialize(rows, label)
+
+    for module in (scratch, predecessors, tables):
+        monkeypatch.setattr(module, "materialize", recording)
+    return recorded
 
 
 def registers_with_history(days: int) -> Source:
@@ -42,15 +67,7 @@ def registers_with_history(days: int) -> Source:
     return source.closure("08:00", "20:00", 10_000).closure("08:00", "20:00", 9, pos=2).closure(None, "20:00", 4, pos=4)
 
 
-def test_one_day_shuffles_as_few_rows_after_ten_years_as_after_two_months(tables_of, monkeypatch):
-    steps, materialize = [], scratch.materialize
-
-    def recording(rows: DataFrame, label: str) -> DataFrame:
-        steps.append(rows)
-        return materialize(rows, label)
-
-    monkeypatch.setattr(scratch, "materialize", recording)
-    monkeypatch.setattr(predecessors, "materialize", recording)
+def test_one_day_shuffles_as_few_rows_after_ten_years_as_after_two_months(tables_of, steps):
     shuffled = []
     for days in (60, 3650):
         steps.clear()
@@ -61,6 +78,30 @@ def test_one_day_shuffles_as_few_rows_after_ten_years_as_after_two_months(tables
     assert shuffled[0] == shuffled[1] < shuffled_rows(closure_ranges(totals)) / 100
 
 
+def test_a_database_sends_one_day_its_last_week_and_the_history_of_idle_registers_only(spark, tables_of, steps):
+    if not jvm.runs_in_utc(spark):
+        pytest.skip("conditions reach a database only from a JVM in UTC")
+    source = Source().closure(at("08:00") - timedelta(400), at("20:00") - timedelta(400), 7, pos=2)
+    source.closure("08:00", "20:00", 9, pos=2).closure("08:00", "20:00", 4, pos=3)
+    for ago in range(1000):
+        source.closure(at("08:00") - timedelta(ago), at("20:00") - timedelta(ago), 10_000 - ago)
+    # The last week and the day itself, whose record is read again as a closure.
+    daily = predecessors.RECENT_DAYS + 2
+    runs = [
+        (on_the_day(register=1), [(1, 9999, 10_000)], daily),
+        (on_the_day(), [(1, 9999, 10_000), (2, 7, 9), (3, 0, 4)], daily + 5),
+        (RunParameters(first_day=date.min, last_day=date.max, register=2), [(2, 0, 7), (2, 7, 9)], 2),
+    ]
+    with embedded_database(spark) as database:
+        database.create("pos_totals", tables_of(source).pos_totals)
+        live = tables.SourceTables.in_store(database)
+        for parameters, bounds, fetched in runs:
+            steps.clear()
+            closures = select_closures(totals_for(live, parameters), parameters)
+            assert values(closures, *BOUNDS) == bounds
+            assert (sum(map(fetched_rows, steps)), fetched_rows(closures)) == (fetched, 0)
+
+
 @pytest.mark.parametrize(
     ("first_day", "last_day", "recent_days"),
     [("20240220", "20240220", 7), ("20240210", "20240225", 0), (date.min, "20240201", 1), ("20240310", date.max, 2)],

@@ -1,8 +1,10 @@
 """Find the predecessors of a few closing records without shuffling the whole history.
 
 Nearly every predecessor opened a few days earlier at most, and those days are read through a condition that the scan
-applies. That leaves the registers that are new, stood idle or have a wrong clock. Only their history is searched, and
-each task folds it to the latest opening before each day in question.
+applies. That leaves the registers that are new, stood idle or have a wrong clock. The scan is then asked for their
+stores' history alone, and each task folds it to the latest opening before each day in question.
+
+Whatever is read is stored at once, so the records may come straight from a live database.
 """
 
 from datetime import date
@@ -10,10 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import day_literal, day_of, days_before, within_days
+from tillbook.functions.clock import day_literal, day_of, days_before, latest_day, within_days
 from tillbook.keys import REGISTER
 from tillbook.operators.relational import broadcast_if_small, prefilter, union_all
-from tillbook.sources.scratch import materialize, materialize_counting
+from tillbook.sources.scratch import materialize, materialize_observing
 
 # This affects the cost of the search, never its result.
 RECENT_DAYS = 7
@@ -31,10 +33,11 @@ def with_predecessors(wanted: DataFrame, records: DataFrame, first_day: date, la
     start = days_before(first_day, RECENT_DAYS)
     is_recent = within_days("opened", start, last_day)
     known = materialize(union_all([wanted, records.where(is_recent).select(*_AS_PREDECESSOR)]), "records")
-    doubts, doubt_count = materialize_counting(_days_in_doubt(known, is_recent, start), "doubts")
-    if not doubt_count:
+    doubts, may_settle_doubt = _stored_with_extent(_days_in_doubt(known, is_recent, start))
+    if may_settle_doubt is None:
         return known
-    history = records.where(F.col("opened").isNotNull() & ~is_recent).select(*_AS_PREDECESSOR)
+    history = records.where(may_settle_doubt & ~is_recent).select(*_AS_PREDECESSOR)
+    history = materialize(prefilter(history, doubts, REGISTER), "history")
     found = prefilter(history, _latest_openings(history, doubts), [*REGISTER, "opened"])
     return union_all([known, materialize(found, "predecessors")])
 
@@ -48,13 +51,31 @@ def _days_in_doubt(known: DataFrame, is_recent: Column, start: date) -> DataFram
     return known.groupBy(*REGISTER).agg(days.alias("days")).where(F.size("days") > 0)
 
 
+def _stored_with_extent(doubts: DataFrame) -> tuple[DataFrame, Column | None]:
+    """Store the doubts. If there are any, add a condition for the scan that every record which bears on them meets.
+
+    Only trading stores have closing records, so the condition lists a few hundred at most.
+    """
+    doubts, extent = materialize_observing(
+        doubts,
+        "doubts",
+        stores=F.collect_set("localid"),
+        first_register=F.min("pos"),
+        last_register=F.max("pos"),
+        last_day=latest_day("array_max(days)"),
+    )
+    if not extent.stores:
+        return doubts, None
+    of_those = F.col("localid").isin(*extent.stores) & F.col("pos").between(extent.first_register, extent.last_register)
+    return doubts, of_those & within_days("opened", date.min, extent.last_day)
+
+
 def _latest_openings(history: DataFrame, doubts: DataFrame) -> DataFrame:
     """Each register's openings on its days in doubt, and its last one before each of them."""
     day = day_of("opened")
     next_day = F.array_min(F.filter("days", lambda in_doubt: in_doubt >= day))
     return (
-        prefilter(history.select(*REGISTER, "opened"), doubts, REGISTER)
-        .join(broadcast_if_small(doubts), REGISTER)
+        history.join(broadcast_if_small(doubts), REGISTER)
         .withColumn("next_day", next_day)
         .where(F.col("next_day").isNotNull())
         .groupBy(*REGISTER, "next_day", F.when(F.col("next_day") == day, F.col("opened")).alias("on_that_day"))

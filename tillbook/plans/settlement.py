@@ -13,6 +13,7 @@ is shared, `sale_lines` and `guide_items` both come from that single pass over t
 """
 
 from collections.abc import Iterable
+from datetime import date
 from functools import cached_property, partial
 from threading import Lock
 from typing import Literal, Self, get_args
@@ -24,7 +25,7 @@ from tillbook.concurrency import run_for_each
 from tillbook.functions.clock import day_of, earliest_day, latest_day
 from tillbook.keys import STORELESS_TICKET, TICKET
 from tillbook.operators import gates, guides, sales, tenders
-from tillbook.operators.closures import closing_records, select_closures
+from tillbook.operators.closures import closing_records, of_registers, select_closures
 from tillbook.operators.relational import prefilter
 from tillbook.operators.tickets import (
     assign_closures,
@@ -79,7 +80,7 @@ class Settlement:
     def of(cls, tables: SourceTables, parameters: RunParameters | None = None) -> Self:
         """The settlement of the closures that `parameters` select; by default, of all."""
         parameters = parameters or RunParameters.all_days()
-        totals = tables.extracted(["pos_totals"]).pos_totals
+        totals = totals_for(tables, parameters)
         closures = select_closures(totals, parameters)
         if parameters.covers_everything:
             return cls(tables, closures, parameters, closing_records(totals))
@@ -216,6 +217,18 @@ class Settlement:
         return sales.sales_with_lines(self.documents, self.tables.ticketitems, self.tables.measure_units)
 
 
+def totals_for(tables: SourceTables, parameters: RunParameters) -> DataFrame:
+    """The totals from which to `select_closures`, such that a live database sends little more than the run needs.
+
+    The search of a range of days asks for its own rows and stores them. For all days, the run's registers are
+    extracted once.
+    """
+    chosen = tables.filtered("pos_totals", of_registers(parameters.stores, parameters.register))
+    if parameters.closing_days == (date.min, date.max):
+        chosen = chosen.extracted(["pos_totals"])
+    return chosen.pos_totals
+
+
 def sources_of(modules: Iterable[Module]) -> list[str]:
     """Names of the source tables that these modules read, besides the totals."""
     return list(dict.fromkeys(name for module in modules for name in _MODULE_SOURCES[module]))
