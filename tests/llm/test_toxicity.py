@@ -117,3 +117,12 @@ def test_swaps_replace_whole_words_by_others_of_their_kind():
     swapper = IdentitySwapper(IDENTITY_TERMS)
     assert swapper.sentences("A manual. A Muslim woman sang. The end.") == "A Muslim woman sang."
     assert swapper.swap("A Muslim woman, a manual.", 0) == "A jewish man, a manual."
+
+
+def test_a_large_family_of_near_copies_meets_its_original_in_many_tasks(spark, set_option):
+    set_option("spark.sql.shuffle.partitions", "16")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    signed = spark.range(6000).selectExpr("id AS example", "string(id) AS text", "if(id < 5000, 0, id) AS family")
+    paired = toxicity._with_originals(signed, 6000).selectExpr("original", "spark_partition_id()").collect()
+    assert Counter(original for original, _ in paired) == {"0": 5000, None: 1000}
+    assert max(Counter(task for _, task in paired).values()) < len(paired) / 4

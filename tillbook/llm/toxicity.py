@@ -26,7 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import HashIndex, as_lists, bounds_of, hash_columns, hash_spans, mix, owners_of
-from tillbook.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_few, keyed, staged, staged_counting, whole_row
+from tillbook.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    broadcast_if_few,
+    every_part,
+    keyed,
+    part_of,
+    parts_for,
+    staged,
+    staged_counting,
+    whole_row,
+)
 from tillbook.llm.tasks import SLICE_BYTES, Columns, columns_of, map_texts
 from tillbook.llm.tokens import Terms, decoded, shingle_sets, split_terms
 from tillbook.llm.wordlists import IDENTITY_TERMS
@@ -43,6 +54,8 @@ _VOTE_PARTS = 2**20
 # Examples are near copies if they have the same least shingle of so many words, and share this part of them all.
 _SHINGLE_WORDS = 5
 _COPY_SHARE = 0.5
+# A family of near copies meets its original in parts of so many texts. This does not affect the result.
+_FAMILY_PART = 128
 _SENTENCE_END = re.compile(r"(?<=[.!?\n])\s")
 
 # The range of a cue's strength before fitting, and the variances of its log-odds and of the head's weights.
@@ -209,11 +222,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     columns = "example long, toxic boolean, text string, family long"
     signed = staged(map_texts(different, _sign, columns), "examples")
 
-    firsts = signed.groupBy("family").agg(F.min("example").alias("example"), F.count("*").alias("size"))
-    originals = signed.join(broadcast_if_few(firsts.where("size > 1").select("example"), max_examples), "example")
-    paired = signed.join(originals.selectExpr("family", "text AS original").hint("merge"), "family", "left")
     is_comparable = F.octet_length("original") * _COPY_SHARE <= 2 * F.octet_length("text")
-    paired = paired.withColumn("original", F.when(is_comparable, F.col("original")))
+    paired = _with_originals(signed, max_examples).withColumn("original", F.when(is_comparable, F.col("original")))
     confirmed = staged(map_texts(paired, _confirm_copies, f"{columns}, original string"), "examples")
 
     kinds = [F.count_if("toxic").alias("toxics"), F.count_if(~F.col("toxic")).alias("cleans")]
@@ -224,6 +234,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return weighed.select("example", "toxic", "text", "original", weight)
 
 
+def _with_originals(signed: DataFrame, max_examples: int) -> DataFrame:
+    """Add to each example of a `family` of several the text of its first, the `original`."""
+    sizes = signed.groupBy("family").agg(F.min("example").alias("first"), F.count("*").alias("size"))
+    families = sizes.where("size > 1").select("family", "first", parts_for(F.col("size"), _FAMILY_PART).alias("parts"))
+    members = signed.join(broadcast_if_few(staged(families, "families"), max_examples), "family", "left")
+    firsts = members.where("example = first")
+    originals = firsts.select("family", every_part("parts").alias("part"), F.col("text").alias("original"))
+    dealt = members.withColumn("part", part_of("parts", "example"))
+    return dealt.join(originals.hint("merge"), ["family", "part"], "left").select(*signed.columns, "original")
+
+
 def _sign(batch: pa.RecordBatch) -> Columns:
     """A text's `family` is its least shingle."""
     shingles, sizes = shingle_sets(batch["text"], _SHINGLE_WORDS)
