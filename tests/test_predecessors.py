@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.jumble import jumbled_source
+from tests.measuring import fetched_rows, shuffled_rows
 from tests.sample import Source, at, on_the_day, values
 from tillbook import jvm
 from tillbook.operators import predecessors, relational
@@ -18,30 +19,6 @@ from tillbook.sources.embedded import embedded_database
 BOUNDS = ["pos", "ticketnumberopened", "ticketnumberclosed"]
 
 
-def measured(rows: DataFrame, operator: str, metric: str) -> int:
-    """Run a query, and add up one metric of its operators of one kind."""
-
-    def total(node) -> int:
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return total(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return total(node.plan())
-        own = node.metrics().apply(metric).value() if kind == operator else 0
-        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
-
-    rows.collect()
-    return total(rows._jdf.queryExecution().executedPlan())
-
-
-def shuffled_rows(rows: DataFrame) -> int:
-    return measured(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
-
-
-def fetched_rows(rows: DataFrame) -> int:
-    return measured(rows, "RowDataSourceScanExec", "numOutputRows")
-
-
 @pytest.fixture
 def steps(monkeypatch) -> list[DataFrame]:
     """The plans of the intermediate tables that a test has stored so far."""

@@ -16,7 +16,7 @@ from tillbook.operators.relational import allowing_skew_split, prefilter
 from tillbook.operators.sales import ticket_gross
 from tillbook.operators.tickets import count_holders, is_sale, sale_documents
 from tillbook.parameters import Module, RunParameters
-from tillbook.plans.settlement import Settlement, lines_of
+from tillbook.plans.settlement import Settlement, lines_of, totals_for
 from tillbook.sources.schemas import CLOSURE_KEY, LONG, MOMENT, MONEY_TOTAL, TICKET_KEY, schema
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import Reach, SourceTables
@@ -45,7 +45,7 @@ class Supplements:
         """
         parameters = RunParameters(modules=[Module.SALES], first_day=first_day, last_day=date.max)
         with scratch_scope():
-            closures = materialize(select_closures(tables.extracted(["pos_totals"]).pos_totals, parameters), "closures")
+            closures = materialize(select_closures(totals_for(tables, parameters), parameters), "closures")
             settlement = Settlement(tables.restricted([Reach(first_day, date.max)]), closures, parameters).share()
             booked = self.booked.read().where(~before_day("opendate", first_day))
             sales = materialize(unheld_sales(settlement).join(booked, TICKET, "left_anti"), "sales")

@@ -63,12 +63,17 @@ def closure_ranges(totals: DataFrame, first_day: date = date.min, last_day: date
     )
 
 
+def select_records(totals: DataFrame, parameters: RunParameters) -> DataFrame:
+    """A run's closing records and their predecessors, which can stand in for the totals on any of its days."""
+    records, days = closing_records(totals, parameters.stores, parameters.register), parameters.closing_days
+    if days == (date.min, date.max):
+        return records
+    return with_predecessors(records.where(within_days("closed", *days)), records, *days)
+
+
 def select_closures(totals: DataFrame, parameters: RunParameters) -> DataFrame:
     """The closures that a run covers. For a range of days, the rest of history is not shuffled."""
-    records, days = closing_records(totals, parameters.stores, parameters.register), parameters.closing_days
-    if days != (date.min, date.max):
-        records = with_predecessors(records.where(within_days("closed", *days)), records, *days)
-    return closure_ranges(records, *days)
+    return closure_ranges(select_records(totals, parameters), *parameters.closing_days)
 
 
 def order_by_closure(rows: DataFrame) -> DataFrame:
