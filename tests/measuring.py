@@ -23,5 +23,20 @@ def shuffled_rows(rows: DataFrame) -> int:
     return measured(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
+def shuffles_of(rows: DataFrame, table: str) -> list[int]:
+    """For each scan of a Parquet table in a query that has not run, how many shuffles its rows pass through."""
+
+    def counts(node) -> list[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return counts(node.executedPlan())
+        if kind == "FileSourceScanExec":
+            return [0] if node.relation().location().rootPaths().head().getName() == f"{table}.parquet" else []
+        below = (counts(node.children().apply(number)) for number in range(node.children().size()))
+        return [count + (kind == "ShuffleExchangeExec") for found in below for count in found]
+
+    return counts(rows._jdf.queryExecution().executedPlan())
+
+
 def fetched_rows(rows: DataFrame) -> int:
     return measured(rows, "RowDataSourceScanExec", "numOutputRows")

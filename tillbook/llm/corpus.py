@@ -1,12 +1,11 @@
 """What the corpus operators share: a document's key, durable intermediate tables and size-checked joins."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize, materialize_counting
+from tillbook.sources.scratch import materialize, materialize_counting, releasing_shuffles
 
 # `doc` is the id with null as the greatest number, and `version` tells apart texts that share an id.
 KEY = ["doc", "version"]
@@ -19,7 +18,6 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 MAX_BROADCAST_ROWS = 500_000
 
 _GREATEST_ID = 2**63 - 1
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -49,17 +47,6 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write in this block as it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
-
-
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """`materialize` in the shared folder, after which the shuffles that led to the rows are not needed."""
     with releasing_shuffles(rows.sparkSession):
