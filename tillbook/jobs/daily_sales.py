@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import total
+from tillbook.operators.relational import texts_last
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.schemas import DAY, LONG, MONEY_TOTAL, TEXT, schema
-from tillbook.sources.scratch import scratch_scope
+from tillbook.sources.scratch import scratch_scope, sparing_disk
 from tillbook.sources.tables import SourceTables
 from tillbook.sources.versioned import VersionedTable
 
@@ -23,6 +24,9 @@ _TOTALS = {
     "discount": "discountamount",
 }
 
+# A day's items are divided among at most so many tasks, each of which writes one file of it.
+_PARTS_PER_DAY = 16
+
 _DAILY_SALES = schema(
     closing_day=DAY, localid=LONG, item=TEXT, description=TEXT, closure_ids=LONG, **dict.fromkeys(_TOTALS, MONEY_TOTAL)
 )
@@ -31,15 +35,16 @@ _DAILY_SALES = schema(
 def sum_by_day(detail: DataFrame) -> DataFrame:
     """Sales detail per closing day, store and item, under the description of the day's last closure.
 
-    The detail is an aggregate already, so one shuffle of its rows is cheaper than the two of a distinct count.
+    The detail is an aggregate already, so one shuffle of its rows is cheaper than the two of a distinct count. That
+    shuffle also gathers each day in a few tasks, so the result can be stored by day as it lies.
     """
-    key = ["item", "localid", "closing_day"]
-    by_day = detail.withColumn("closing_day", day_of("closed")).repartition(*key).groupBy(*key)
+    parts = {"closing_day": day_of("closed"), "part": F.pmod(F.xxhash64("item"), _PARTS_PER_DAY)}
+    by_day = texts_last(detail.withColumns(parts)).repartition(*parts).groupBy("item", "localid", *parts)
     return by_day.agg(
         F.max(F.struct("closed", "description"))["description"].alias("description"),
         F.count_distinct("id").alias("closure_ids"),
         *(total(source).alias(name) for name, source in _TOTALS.items()),
-    )
+    ).drop("part")
 
 
 class DailyItemSales:
@@ -56,7 +61,7 @@ class DailyItemSales:
         if parameters.stores is not None or parameters.register is not None:
             raise ValueError("a day is replaced for the whole chain, so a refresh cannot choose stores or a register")
         first, last = parameters.first_day.isoformat(), parameters.last_day.isoformat()
-        with scratch_scope():
+        with scratch_scope(), sparing_disk(tables.spark):
             settlement = Settlement.of(tables, replace(parameters, modules=[Module.SALES]))
             days = [day for day in self.table.periods() if first <= day <= last]
-            self.table.commit(self.table.gathered(sum_by_day(settlement.sales_detail())), replacing=days)
+            self.table.commit(sum_by_day(settlement.sales_detail()), replacing=days)
