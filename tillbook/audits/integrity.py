@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_for_each
 from tillbook.keys import STORELESS_TICKET, TICKET, TICKET_SECOND
-from tillbook.operators.relational import allowing_skew_split, broadcast_if_small, count_rows, literal_rows, union_all
+from tillbook.operators.relational import (
+    allowing_skew_split,
+    broadcast_if_small,
+    count_rows,
+    join_sparse,
+    literal_rows,
+    union_all,
+)
 from tillbook.operators.sales import with_second
 from tillbook.operators.tickets import has_key, is_sale
 from tillbook.sources.schemas import SOURCE_TABLES, TEXT, conform, schema
-from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.scratch import materialize, scratch_scope, sparing_disk
 from tillbook.sources.stores import Store
 from tillbook.sources.tables import SourceTables
 
@@ -31,7 +38,7 @@ def quarantine_failures(tables: SourceTables, quarantine: Store) -> DataFrame:
 
     Returns every rule with the number of rows in its table and the number that were quarantined for it.
     """
-    with scratch_scope():
+    with scratch_scope(), sparing_disk(tables.spark):
         inspections = _inspect(tables)
         failures = {name: _failures(name, inspection) for name, inspection in inspections.items()}
         run_for_each(tables.spark, lambda name: quarantine.create(name, failures[name]), failures)
@@ -49,7 +56,7 @@ def quarantine_failures(tables: SourceTables, quarantine: Store) -> DataFrame:
 def _inspect(tables: SourceTables) -> dict[str, _Inspection]:
     irregular = materialize(_irregular_keys(tables), "irregular")
     scans, payments, tickets = (
-        rows.join(irregular, TICKET, "left") for rows in (tables.ticketitems, tables.payments, tables.tickets)
+        join_sparse(rows, irregular, TICKET, "left") for rows in (tables.ticketitems, tables.payments, tables.tickets)
     )
     is_unmatched = F.col("is_matched").isNull()
 
