@@ -75,6 +75,19 @@ def test_a_shared_passage_opens_no_group_and_near_copies_need_no_comparisons_in_
     assert values(join.components(), "doc_id", "component_id") == list(enumerate(expected)) and compared == [0]
 
 
+def test_the_members_of_a_large_group_do_not_look_up_what_it_shares_with_a_stray(spark, monkeypatch):
+    members = spark.range(301).selectExpr(
+        "id AS node", "id DIV 300 AS group", "50L AS n_shingles", "50L AS shareable", "sequence(1L, 50L) AS tokens"
+    )
+    rank = F.struct(F.count("*").alias("members"), "group").alias("rank")
+    groups = members.groupBy("group").agg(rank, F.lit(50).alias("smallest"), F.lit(50).alias("largest"))
+    unions, stored = members.select(F.explode("tokens").alias("token"), "group").distinct(), {}
+    monkeypatch.setattr(token_groups, "staged", lambda rows, name: stored.setdefault(name, shared.staged(rows, name)))
+    openings = token_groups.TokenGroupMatrix(85, members, groups, unions).openings()
+    assert values(openings.where(~F.col("is_own")), "node", "group") == [(300, 0)]
+    assert values(stored["queries"], "node") == [(300,)]
+
+
 def test_shared_tokens_are_counted_alike_in_rare_and_frequent_ones(monkeypatch):
     monkeypatch.setattr(jaccard, "_DENSE_SHINGLES", 7)
     draw = random.Random(1)

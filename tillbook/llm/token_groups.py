@@ -93,13 +93,20 @@ class TokenGroupMatrix:
 
         A union with enough of a member's tokens has one of the few that are in the fewest unions, so only those are
         looked up. A passage that many groups share thus leads to none of them, unless a text is little else.
+
+        Only tokens that a group of higher rank holds too can count. That is settled once for each group, so the many
+        near copies in a large one do not each look up what it shares with a few strays.
         """
         spread = staged(self.unions.groupBy("token").count().where("count > 1"), "shared-tokens")
         shared = staged(prefilter(self.unions, spread, ["token"]), "shared-unions")
+        holders = shared.join(self.groups, "group").groupBy("token")
+        holders = holders.agg(F.count("*").alias("count"), F.max("rank")["group"].alias("highest")).where("count > 1")
+        outranked = shared.join(allowing_skew_split(holders), "token").where("group != highest")
+        outranked = staged(outranked.drop("highest"), "outranked-unions")
         tokens = self.members.select("node", "group", "n_shingles", F.explode("tokens").alias("token"))
         queries = (
-            prefilter(tokens, spread, ["token"])
-            .join(spread.hint("shuffle_hash"), "token")
+            prefilter(tokens, outranked, ["token", "group"])
+            .join(outranked.hint("shuffle_hash"), ["token", "group"])
             .groupBy("node", "group", "n_shingles")
             .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
             .withColumns(partner_sizes(F.size("tokens").cast("long"), self.percent))
