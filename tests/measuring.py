@@ -1,5 +1,7 @@
 """What a query moves, by the metrics of its executed plan."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -38,5 +40,11 @@ def shuffles_of(rows: DataFrame, table: str) -> list[int]:
     return counts(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffle_keys(rows: DataFrame) -> list[list[str]]:
+    """For each shuffle of a query that has not run, the columns by which it divides the rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
+
+
 def fetched_rows(rows: DataFrame) -> int:
     return measured(rows, "RowDataSourceScanExec", "numOutputRows")

@@ -5,9 +5,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.measuring import measured
+from tests.measuring import measured, shuffle_keys
 from tests.sample import frame, values
-from tillbook.operators import narrowing, registers
+from tillbook.operators import guides, narrowing, registers
 from tillbook.operators.narrowing import frequent_labels, repartition_narrowly
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize
@@ -52,3 +52,10 @@ def test_numbered_and_spread_scans_give_the_same_lines(wordy, several_tasks, mon
     expected = values(numbered)
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     assert values(Settlement.of(wordy).sale_lines, *numbered.columns) == expected and len(expected) > PRODUCTS
+
+
+def test_the_items_of_a_guide_are_shuffled_together(wordy):
+    settlement = Settlement.of(wordy).share("guide_items")
+    items = materialize(settlement.with_destinations(settlement.guide_items), "items")
+    shuffles = shuffle_keys(guides.guide_detail(items))
+    assert shuffles and all("item" not in keys for keys in shuffles)
