@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.measuring import measured, shuffle_keys
 from tests.sample import frame, values
-from tillbook.operators import guides, narrowing, registers
+from tillbook.operators import guides, narrowing, registers, sales
 from tillbook.operators.narrowing import frequent_labels, repartition_narrowly
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize
@@ -59,3 +59,9 @@ def test_the_items_of_a_guide_are_shuffled_together(wordy):
     items = materialize(settlement.with_destinations(settlement.guide_items), "items")
     shuffles = shuffle_keys(guides.guide_detail(items))
     assert shuffles and all("item" not in keys for keys in shuffles)
+
+
+def test_the_repeated_lines_of_a_closure_are_shuffled_together(wordy):
+    lines = Settlement.of(wordy).share("sale_lines").sale_lines
+    for rows in (sales.sales_detail(lines), sales.item_prices(lines, wordy.measure_units)):
+        assert shuffle_keys(rows) == [["closed", "localid", "pos"]]
