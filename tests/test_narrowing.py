@@ -9,6 +9,7 @@ from tests.measuring import measured, shuffle_keys
 from tests.sample import frame, values
 from tillbook.operators import guides, narrowing, registers, sales
 from tillbook.operators.narrowing import frequent_labels, repartition_narrowly
+from tillbook.operators.tickets import is_guide
 from tillbook.plans.settlement import Settlement
 from tillbook.sources.scratch import materialize
 
@@ -65,3 +66,8 @@ def test_the_repeated_lines_of_a_closure_are_shuffled_together(wordy):
     lines = Settlement.of(wordy).share("sale_lines").sale_lines
     for rows in (sales.sales_detail(lines), sales.item_prices(lines, wordy.measure_units)):
         assert shuffle_keys(rows) == [["closed", "localid", "pos"]]
+
+
+def test_only_the_lines_of_guides_keep_the_sums_for_guides(sample):
+    lines = Settlement.of(sample).all_lines.groupBy(is_guide()).agg(F.count(F.coalesce(*guides.ITEM_SUMS)) > 0)
+    assert dict(lines.collect()) == {False: False, True: True}
