@@ -12,6 +12,8 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _PRESENCE_BITS = 20
+# Numpy orders numbers of up to so many bits in linear time.
+_RADIX_BITS = 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -24,6 +26,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def short_hashes(values: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many bits for each unsigned 64-bit number, for one multiplication."""
+    hashes = values * _GOLDEN
+    hashes >>= 64 - bits
+    return hashes
+
+
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """`values % divisor` by way of the quotients, of which numpy works out several at once."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
+
+
 def constants(count: int, seed: int) -> np.ndarray:
     """Pseudorandom 64-bit numbers that are the same on every machine and in every release."""
     return mix(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN + mix(np.array([seed], np.uint64)))
@@ -107,6 +123,31 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `argsort` of unsigned 64-bit keys, and the keys in that order.
+
+    Plain numbers sort several times faster, so each key carries its position in its low bits. The bits for which that
+    leaves no room are ordered beforehand.
+    """
+    place_bits = len(keys).bit_length()
+    surplus_bits = int(keys.max(initial=0)).bit_length() + place_bits - 64
+    if surplus_bits <= 0:
+        placed = keys << place_bits
+        order = np.arange(len(keys), dtype=np.uint64)
+        placed |= order
+        placed.sort()
+        np.bitwise_and(placed, 2**place_bits - 1, out=order)
+        placed >>= place_bits
+        return order.view(np.int64), placed
+    if surplus_bits <= _RADIX_BITS:
+        mask = 2**surplus_bits - 1
+        by_surplus = np.argsort(keys.astype(np.min_scalar_type(mask)) & mask, kind="stable")
+        order = by_surplus.take(in_order(keys.take(by_surplus) >> surplus_bits)[0])
+    else:
+        order = np.argsort(keys)
+    return order, keys.take(order)
+
+
 def positions_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value is in a sorted array, or -1."""
     if not len(ascending):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, mix, run_starts, sum_runs
+from tillbook.llm.arrays import bounds_of, mix, remainders, run_starts, sum_runs
 from tillbook.llm.corpus import staged
 from tillbook.llm.ngram_shards import (
     FREQUENT_SUMS,
@@ -38,10 +38,21 @@ from tillbook.llm.ngram_shards import (
     build_shard,
     context_values,
     look_up,
+    merged,
     ngrams_ending_at,
-    summed,
+    side_by_side,
+)
+from tillbook.llm.packed import (
+    DEALT,
+    RECORDS_PER_SHARD,
+    deal,
+    deal_ascending,
+    lengths_of,
+    records_of,
+    shards_for,
+    store_blocks,
+    unpack,
 )
-from tillbook.llm.packed import DEALT, RECORDS_PER_SHARD, deal, lengths_of, records_of, shards_for, store_blocks, unpack
 from tillbook.llm.tasks import Columns, columns_of, map_batches, map_cogroups, map_groups
 from tillbook.llm.vocabulary import UNKNOWN, Frequencies, Vocabulary
 from tillbook.operators.relational import never_broadcast, union_all
@@ -178,7 +189,8 @@ class KatzModel:
         rows = map_batches(texts, ask, schema_for(summary.order))
         for length in range(summary.order, 1, -1):
             table = _table(encoded.sparkSession, self.folder, length, wave).drop("frequent")
-            rows = map_cogroups(rows, table, ["shard"], partial(_answer, summary, length), schema_for(length - 1))
+            answer = partial(_answer, summary, length, per_token)
+            rows = map_cogroups(rows, table, ["shard"], answer, schema_for(length - 1))
         return rows
 
 
@@ -223,7 +235,7 @@ def _frequent(vocabulary: Vocabulary, frequent_count: int, tables: list[DataFram
 
 def _in_wave(summary: Summary, wave: int, tokens: np.ndarray) -> np.ndarray:
     """The positions of the tokens whose context belongs to a wave."""
-    return np.flatnonzero(np.roll(tokens % summary.waves == wave, 1))
+    return np.flatnonzero(np.roll(remainders(tokens, summary.waves) == wave, 1))
 
 
 def _whole(ngrams: np.ndarray) -> np.ndarray:
@@ -236,10 +248,14 @@ def _tally_discounts(texts: DataFrame, summary: Summary, length: int) -> list[fl
 
     def send(batch: pa.RecordBatch) -> Iterator[Columns]:
         tokens = unpack(batch["tokens"], summary.frequencies.dtype)
-        codes = summary.codes(_whole(ngrams_ending_at(tokens, np.arange(len(tokens)), length)))
-        digests, counts = np.unique(mix(codes) & ~_TALLY_MASK, return_counts=True)
-        tallies = digests | np.minimum(counts.view(np.uint64), _TALLY_MASK)
-        yield deal(tallies, digests >> np.uint64(32), summary.shards * summary.waves)
+        ngrams = ngrams_ending_at(tokens, None, length)
+        digests = mix(summary.codes(ngrams)[ngrams[:, -1] != UNKNOWN])
+        digests &= ~_TALLY_MASK
+        digests.sort()
+        starts = run_starts(digests)
+        tallies = digests.take(starts)
+        tallies |= np.minimum(np.diff(starts, append=len(digests)).view(np.uint64), _TALLY_MASK)
+        yield deal_ascending(tallies, summary.shards * summary.waves)
 
     def tally(shard: pa.Table) -> Columns:
         tallies = np.sort(unpack(shard["records"], np.uint64))
@@ -254,21 +270,25 @@ def _tally_discounts(texts: DataFrame, summary: Summary, length: int) -> list[fl
 
 
 def _counted_type(summary: Summary, with_shorter: bool) -> np.dtype:
-    return summary.record_type(summary.order, count=np.int64, **({"shorter": np.float64} if with_shorter else {}))
+    """No n-gram occurs more often than the most frequent token, which bounds the width of a count."""
+    count = np.uint32 if summary.frequencies.counts.max(initial=0) < 2**32 else np.int64
+    return summary.record_type(summary.order, count=count, **({"shorter": np.float64} if with_shorter else {}))
 
 
 def _count_ngrams(summary: Summary, wave: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """A batch's longest n-grams, for their own shard if they are pairs, or else first for that of their ending."""
     tokens, length = unpack(batch["tokens"], summary.frequencies.dtype), summary.order
     ngrams = _whole(ngrams_ending_at(tokens, _in_wave(summary, wave, tokens), length))
-    records, codes = summed(records_of(_counted_type(summary, False), ngrams, 1), summary.codes(ngrams))
-    yield summary.dealt(records, records["tokens"][:, : max(length - 1, 2)], codes)
+    order, starts = side_by_side(summary.codes(ngrams))
+    ngrams = ngrams.take(order.take(starts), axis=0)
+    records = records_of(_counted_type(summary, False), ngrams, np.diff(starts, append=len(order)))
+    yield summary.dealt(records, ngrams[:, : max(length - 1, 2)], summary.codes(ngrams))
 
 
 def _add_shorter(summary: Summary, counts: pa.Table, shard: pa.Table) -> Columns:
     """Give each n-gram the probability of its ending, which was seen because it was, and send it to its own shard."""
     records = unpack(counts["records"], _counted_type(summary, False))
-    records, _ = summed(records, summary.codes(records["tokens"]))
+    records = merged(records, *side_by_side(summary.codes(records["tokens"])))
     ngrams = records["tokens"]
     _, shorter = look_up(summary, shard, ngrams[:, :-1])
     return summary.dealt(records_of(_counted_type(summary, True), ngrams, records["count"], shorter), ngrams)
@@ -279,8 +299,8 @@ def _build(summary: Summary, counts: pa.Table) -> Columns:
     return {"shard": counts["shard"][:1], **build_shard(summary, records)}
 
 
-def _question_type(summary: Summary, length: int) -> np.dtype:
-    return summary.record_type(length, row=np.int64, place=np.int32)
+def _question_type(summary: Summary, length: int, per_token: bool) -> np.dtype:
+    return summary.record_type(length, row=np.int64, **({"place": np.int32} if per_token else {}))
 
 
 def _questions(summary: Summary, wave: int, per_token: bool, batch: pa.RecordBatch) -> np.ndarray:
@@ -288,17 +308,19 @@ def _questions(summary: Summary, wave: int, per_token: bool, batch: pa.RecordBat
     tokens, bounds = unpack(batch["tokens"], dtype), bounds_of(lengths_of(batch["tokens"], dtype))
     ends = _in_wave(summary, wave, tokens)
     per_text = np.diff(np.searchsorted(ends, bounds))
-    rows, places = np.repeat(batch["row"].to_numpy(), per_text), ends - np.repeat(bounds[:-1], per_text)
+    rows = np.repeat(batch["row"].to_numpy(), per_text)
+    places = [ends - np.repeat(bounds[:-1], per_text)] if per_token else []
     ngrams = ngrams_ending_at(tokens, ends, summary.order)
-    return records_of(_question_type(summary, summary.order), ngrams, rows, places if per_token else 0)
+    return records_of(_question_type(summary, summary.order, per_token), ngrams, rows, *places)
 
 
-def _answer(summary: Summary, length: int, asked: pa.Table, shard: pa.Table) -> Columns:
+def _answer(summary: Summary, length: int, per_token: bool, asked: pa.Table, shard: pa.Table) -> Columns:
     """One step of the recursion: a seen n-gram is scored, and an unseen one backs off to the next shorter."""
-    questions = unpack(asked["records"], _question_type(summary, length))
+    questions = unpack(asked["records"], _question_type(summary, length, per_token))
     is_seen, factors = look_up(summary, shard, questions["tokens"])
     unseen = questions.compress(~is_seen)
-    shorter = records_of(_question_type(summary, length - 1), unseen["tokens"][:, :-1], unseen["row"], unseen["place"])
+    ngrams, *askers = (unseen[name] for name in unseen.dtype.names)
+    shorter = records_of(_question_type(summary, length - 1, per_token), ngrams[:, :-1], *askers)
     return _pass_on(summary, shorter, _with_factors(unpack(asked["terms"], _TERM), questions, factors))
 
 
@@ -315,9 +337,13 @@ def _pass_on(summary: Summary, questions: np.ndarray, terms: np.ndarray) -> Colu
 
 def _with_factors(terms: np.ndarray, questions: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The terms and the logarithms of more factors, with neighbours of the same row and place added up."""
-    rows, places = (np.concatenate([terms[name], questions[name]]) for name in ("row", "place"))
-    order = np.argsort(rows, kind="stable")
-    rows, places, scores = rows[order], places[order], np.concatenate([terms["score"], np.log10(factors)])[order]
+    places = questions["place"] if "place" in questions.dtype.names else np.zeros(len(questions), np.int32)
+    terms = np.concatenate([terms, _added_up(questions["row"], places, np.log10(factors))])
+    terms = terms.take(np.argsort(terms["row"], kind="stable"))
+    return _added_up(*(terms[name] for name in _TERM.names))
+
+
+def _added_up(rows: np.ndarray, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
     starts = run_starts(rows, places)
     return records_of(_TERM, rows[starts], places[starts], np.add.reduceat(scores, starts))
 

@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import HashIndex, mix, owners_of, positions_in, run_starts, sum_runs
+from tillbook.llm.arrays import HashIndex, in_order, mix, owners_of, positions_in, run_starts, short_hashes, sum_runs
 from tillbook.llm.packed import deal, pack, unpack
 from tillbook.llm.tasks import Columns
 from tillbook.llm.vocabulary import UNKNOWN, Frequencies
@@ -36,6 +36,9 @@ SHARD_SCHEMA = (
     f"frequent array<struct<code: long, {', '.join(f'{name}: double' for name in FREQUENT_SUMS)}>>"
 )
 
+_SPARE_SLOT_BITS = 6
+_MAX_SLOT_BITS = 24
+
 
 @dataclass(frozen=True)
 class Frequent:
@@ -48,7 +51,22 @@ class Frequent:
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The position of each code, or -1."""
-        return self._index.find(mix(codes))
+        found = self._slots.take(short_hashes(codes, self._slot_bits).view(np.int64))
+        likely = np.flatnonzero(found >= 0)
+        displaced = likely[self.codes.take(found.take(likely)) != codes.take(likely)]
+        found[displaced] = self._index.find(mix(codes[displaced]))
+        return found
+
+    @property
+    def _slot_bits(self) -> int:
+        return min(len(self.codes).bit_length() + _SPARE_SLOT_BITS, _MAX_SLOT_BITS)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """For each short hash the position of one code that has it, or -1. This answers nearly every question."""
+        slots = np.full(2**self._slot_bits, -1, np.int32)
+        slots[short_hashes(self.codes, self._slot_bits)] = np.arange(len(self.codes))
+        return slots
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -111,7 +129,9 @@ class Summary:
 
     def extended(self, codes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Codes with one more digit, to an odd base so that none is ever shifted out."""
-        return codes.view(np.uint64) * np.uint64((self.distinct_tokens + 2) | 1) + tokens
+        longer = codes.view(np.uint64) * np.uint64((self.distinct_tokens + 2) | 1)
+        longer += tokens
+        return longer
 
     def dealt(self, records: np.ndarray, ngrams: np.ndarray, spread: np.ndarray | None = None) -> Columns:
         """Send each record to the shard of an n-gram.
@@ -119,36 +139,60 @@ class Summary:
         If that is frequent, or is sought under an unknown token, every shard knows as much, and `spread` chooses one.
         """
         keys, is_free = self.codes(ngrams[:, 1:2]), ngrams[:, 1] == UNKNOWN
-        crowded = np.flatnonzero(self.frequent.find(keys) >= 0)
+        # Tokens are numbered from the most frequent one on.
+        frequent_tokens = int(self.frequencies.kinds[self.frequencies.counts > self.frequent_count].sum())
+        crowded = np.flatnonzero((ngrams[:, 1] <= frequent_tokens) & ~is_free)
         for part in [*(slice(1, end) for end in range(3, ngrams.shape[1] + 1)), slice(None)]:
-            longer = ngrams[crowded, part]
-            keys[crowded], is_free[crowded] = self.codes(longer), (longer[:, 0] == UNKNOWN) | (longer[:, -1] == UNKNOWN)
-            crowded = crowded[self.frequent.find(keys[crowded]) >= 0]
+            longer = ngrams.take(crowded, axis=0)[:, part]
+            keys[crowded] = codes = self.codes(longer)
+            is_free[crowded] = (longer[:, 0] == UNKNOWN) | (longer[:, -1] == UNKNOWN)
+            crowded = crowded[self.frequent.find(codes) >= 0]
         is_free[crowded] = True
         if spread is not None:
-            keys[is_free] = spread[is_free]
+            free = np.flatnonzero(is_free)
+            keys[free] = spread[free]
         return deal(records, mix(keys), self.shards)
 
 
-def ngrams_ending_at(tokens: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Of consecutive texts. An end mark precedes a text's first word, and what would precede that is unknown."""
-    ngrams, is_inside = np.empty((len(ends), length), tokens.dtype), np.ones(len(ends), bool)
+def ngrams_ending_at(tokens: np.ndarray, ends: np.ndarray | None, length: int) -> np.ndarray:
+    """Of consecutive texts, at these positions or else at all.
+
+    An end mark precedes a text's first word, and what would precede that is unknown.
+    """
+    ngrams = np.empty((len(tokens if ends is None else ends), length), tokens.dtype)
+    # The last token is an end mark, which the first text needs before it too.
+    padded, outside = np.concatenate([np.repeat(tokens[-1], length), tokens]), np.zeros(0, np.int64)
     for back in range(length):
-        # Before the first text comes the last token, which is an end mark too.
-        earlier = tokens.take(ends - back, mode="wrap")
-        ngrams[:, back] = np.where(is_inside, earlier, UNKNOWN)
-        if back:
-            is_inside &= earlier != tokens[-1]
+        shifted = padded[length - back : len(padded) - back]
+        ngrams[:, back] = earlier = shifted if ends is None else shifted.take(ends)
+        ngrams[outside, back] = UNKNOWN
+        if 0 < back < length - 1:
+            outside = np.append(outside, np.flatnonzero(earlier == tokens[-1]))
     return ngrams
 
 
+def side_by_side(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal codes form runs, and where each run starts.
+
+    Very rarely a code has several runs, so this serves for partial sums only.
+    """
+    order, _ = in_order(short_hashes(codes, 64 - len(codes).bit_length()))
+    return order, run_starts(codes.take(order))
+
+
+def merged(records: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A record for each run in this order, with the `count` of the whole run."""
+    distinct = records.take(order.take(starts))
+    running = np.cumsum(records["count"].take(order), dtype=np.int64)
+    distinct["count"] = np.diff(running.take(np.append(starts, len(order))[1:] - 1), prepend=0)
+    return distinct
+
+
 def summed(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A record for each key, with the `count` of all that have it, and those keys, ascending."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    distinct = records.take(order[starts])
-    distinct["count"] = np.diff(np.cumsum(records["count"][order])[np.append(starts, len(order))[1:] - 1], prepend=0)
-    return distinct, keys[order[starts]]
+    order, keys = in_order(keys)
+    starts = run_starts(keys)
+    return merged(records, order, starts), keys.take(starts)
 
 
 def context_values(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,9 +207,11 @@ def context_values(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) ->
 def build_shard(summary: Summary, records: np.ndarray) -> Columns:
     """A shard's row from all its n-grams, with their `count` and, beyond two tokens, their `shorter` probability."""
     length = records["tokens"].shape[1]
-    contexts, numbers = np.unique(summary.codes(records["tokens"][:, 1:]), return_inverse=True)
+    order, contexts = in_order(summary.codes(records["tokens"][:, 1:]))
+    records, starts = records.take(order), run_starts(contexts)
+    contexts, numbers = contexts.take(starts), owners_of(np.diff(starts, append=len(order)))
     records, keys = summed(records, summary.extended(numbers, records["tokens"][:, 0]))
-    followers, counts = records["tokens"][:, 0], records["count"]
+    followers, counts = records["tokens"][:, 0].copy(), records["count"].astype(np.int64)
     sizes = np.diff(run_starts(keys - followers), append=len(keys))
     shorter = records["shorter"] if length > 2 else summary.token_probabilities(followers)
     sums = np.array([sum_runs(values, sizes) for values in (counts, summary.freed_from(counts, length), shorter)])
@@ -184,22 +230,23 @@ def build_shard(summary: Summary, records: np.ndarray) -> Columns:
 def look_up(summary: Summary, shard: pa.Table, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each n-gram was seen, and if so its probability, or else its context's backoff weight."""
     stored = {name: unpack(shard[name], dtype or ngrams.dtype) for name, dtype in _PACKED.items()}
-    contexts = summary.codes(ngrams[:, 1:])
-    # Asking in order keeps both searches in the processor's cache.
-    order = np.argsort(contexts)
-    context_at, ngram_at = np.empty((2, len(ngrams)), np.int64)
-    context_at[order] = in_order = positions_in(stored["contexts"], contexts[order])
+    # Asking in order keeps both searches, and all that is read after them, in the processor's cache.
+    order, contexts = in_order(summary.codes(ngrams[:, 1:]))
+    ngrams = ngrams.take(order, axis=0)
+    context_at = positions_in(stored["contexts"], contexts)
     keys = summary.extended(owners_of(stored["sizes"]), stored["followers"])
-    ngram_at[order] = positions_in(keys, summary.extended(in_order, ngrams[:, 0][order]))
+    ngram_at = positions_in(keys, summary.extended(context_at, ngrams[:, 0]))
 
-    counts = np.append(stored["counts"], 0)[ngram_at]
-    denominators, backoffs = (np.append(stored[name], 1.0)[context_at] for name in ("denominators", "backoffs"))
+    counts = np.append(stored["counts"], 0).take(ngram_at)
+    denominators, backoffs = (np.append(stored[name], 1.0).take(context_at) for name in ("denominators", "backoffs"))
     frequent = summary.frequent
     context_at = frequent.find(contexts)
     split = np.flatnonzero(context_at >= 0)
-    context_at, ngram_at = context_at[split], frequent.find(summary.codes(ngrams[split]))
-    denominators[split], backoffs[split] = frequent.denominators[context_at], frequent.backoffs[context_at]
+    context_at, ngram_at = context_at.take(split), frequent.find(summary.codes(ngrams.take(split, axis=0)))
+    denominators[split], backoffs[split] = frequent.denominators.take(context_at), frequent.backoffs.take(context_at)
     counts[split[ngram_at >= 0]] = frequent.counts[ngram_at[ngram_at >= 0]]
 
-    is_seen = counts > 0
-    return is_seen, np.where(is_seen, (counts - summary.freed_from(counts, ngrams.shape[1])) / denominators, backoffs)
+    probabilities = (counts - summary.freed_from(counts, ngrams.shape[1])) / denominators
+    is_seen, factors = np.empty(len(order), bool), np.empty(len(order))
+    is_seen[order], factors[order] = counts > 0, np.where(counts > 0, probabilities, backoffs)
+    return is_seen, factors

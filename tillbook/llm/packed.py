@@ -15,7 +15,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, run_starts
+from tillbook.llm.arrays import bounds_of, remainders, run_starts
 from tillbook.llm.corpus import releasing_shuffles
 from tillbook.llm.tasks import Columns, map_cogroups, map_groups, map_rows
 from tillbook.sources.scratch import scratch_folder
@@ -79,6 +79,14 @@ def deal(records: np.ndarray, hashes: np.ndarray, shards: int) -> Columns:
     return {"shard": numbers, "records": pack(records.take(order), lengths)}
 
 
+def deal_ascending(hashes: np.ndarray, shards: int) -> Columns:
+    """`deal` sorted hashes themselves, without moving any: each shard gets a range of their high 32 bits."""
+    limits = (np.arange(1, shards, dtype=np.uint64) * np.uint64(2**32 // shards)) << 32
+    lengths = np.diff(np.searchsorted(hashes, limits), prepend=0, append=len(hashes))
+    numbers = np.flatnonzero(lengths)
+    return {"shard": numbers, "records": pack(hashes, lengths[numbers])}
+
+
 def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
     """Write rows with large values to a new folder and read them back."""
     with releasing_shuffles(blocks.sparkSession):
@@ -126,7 +134,7 @@ def with_counts(
 
 def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order by shard, the shards that occur, and how many hashes each has."""
-    numbers = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    numbers = remainders(hashes, np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(numbers, kind="stable")
     starts = run_starts(numbers[order])
     return order, numbers[order[starts]].astype(np.int64), np.diff(starts, append=len(order))

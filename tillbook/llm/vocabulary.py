@@ -6,23 +6,21 @@ a short table of the different counts tells any task how frequent a number is.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from functools import cached_property, partial
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_lists, bounds_of, sum_runs
+from tillbook.llm.arrays import as_lists, bounds_of, positions_in, run_starts
 from tillbook.llm.corpus import keyed, releasing_shuffles, staged
-from tillbook.llm.packed import lengths_of, numbered_blocks, pack, store_blocks, unpack
-from tillbook.llm.tasks import Columns, columns_of, map_batches, map_texts, text_slices
+from tillbook.llm.packed import DEALT, deal, lengths_of, numbered_blocks, pack, records_of, shards_for, store_blocks, unpack
+from tillbook.llm.tasks import Columns, columns_of, map_batches, map_cogroups, map_rows, text_slices
 from tillbook.llm.tokens import split_words
 from tillbook.operators.ordered import magnitude_block, number_rows
-from tillbook.operators.relational import never_broadcast
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 UNKNOWN = 0
@@ -33,8 +31,12 @@ COMMON_WORDS = 2**19
 _SLOT_BITS = 21
 _END_HASH = 0
 _SCHEMA = "word long, count long, number long"
+_DRAFT_SCHEMA = "doc_ids array<long>, lengths binary, tokens binary, rare binary, gaps long"
+_ENTRY = np.dtype([("word", np.uint64), ("number", np.int64)])
 # Words rarer than this are so many to a count that they are numbered in several blocks.
 _CROWDED_COUNTS = 256
+# The counts of so many of the most frequent words are listed one by one, which spares most tokens a search.
+_LISTED_WORDS = 2**16
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,16 @@ class Frequencies:
 
     def of(self, numbers: np.ndarray) -> np.ndarray:
         """The count of each token; 0 for an unknown one."""
+        counts = self._listed.take(numbers, mode="clip")
+        unlisted = np.flatnonzero(numbers >= len(self._listed))
+        counts[unlisted] = self._search(numbers[unlisted])
+        return counts
+
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        return self._search(np.arange(min(self.distinct_tokens, _LISTED_WORDS) + 1))
+
+    def _search(self, numbers: np.ndarray) -> np.ndarray:
         return np.append(0, self.counts)[np.searchsorted(bounds_of(self.kinds).astype(numbers.dtype), numbers)]
 
 
@@ -93,17 +105,33 @@ class Vocabulary:
         common, path = spark.sparkContext.broadcast(self._common_slots()), f"{scratch_folder(spark, 'encoded')}/rows"
         with scratch_scope():
             texts = keyed(docs).select("doc_id", "text")
-            drafts = map_texts(texts, partial(_number_common, common), "doc_id long, tokens binary, rare array<long>")
-            drafts = numbered_blocks(drafts, "drafts").withColumnRenamed("block", "row")
-            found = (
-                drafts.select("row", F.posexplode("rare").alias("gap", "word"))
-                .join(never_broadcast(self.words), "word")
-                .groupBy("row")
-                .agg(F.collect_list(F.struct("gap", "number")).alias("found"))
-            )
-            filled = drafts.drop("rare").join(never_broadcast(staged(found, "rare-words")), "row", "left")
-            schema = "doc_id long, row long, tokens binary"
-            return store_blocks(map_batches(filled, partial(_number_rare, dtype), schema), path)
+            drafts = numbered_blocks(map_batches(texts, partial(_draft, common), _DRAFT_SCHEMA), "drafts")
+            fill, schema = partial(_number_rare, dtype), "doc_id long, tokens binary"
+            filled = map_cogroups(drafts, self._rare_entries(drafts), ["block"], fill, schema)
+            return store_blocks(filled.select("doc_id", F.monotonically_increasing_id().alias("row"), "tokens"), path)
+
+    def _rare_entries(self, drafts: DataFrame) -> DataFrame:
+        """Each `block` of drafts asks once for each of its rare words, and gets it back with its number."""
+        shards = shards_for(self.frequencies.distinct_tokens + (drafts.agg(F.sum("gaps")).first()[0] or 0))
+
+        def ask(draft: dict[str, Any]) -> Columns:
+            rare = np.sort(np.frombuffer(draft["rare"], np.uint64))
+            words = rare[run_starts(rare)]
+            dealt = deal(words, words, shards)
+            return dealt | {"block": np.full(len(dealt["shard"]), draft["block"])}
+
+        def offer(batch: pa.RecordBatch) -> Iterator[Columns]:
+            words = batch["word"].to_numpy().view(np.uint64)
+            yield deal(records_of(_ENTRY, words, batch["number"].to_numpy()), words, shards)
+
+        def answer(asked: pa.Table, offered: pa.Table) -> Columns:
+            words = unpack(asked["records"], np.uint64)
+            entries = records_of(_ENTRY, words, _numbers_of(words, offered))
+            return {"block": asked["block"], "records": pack(entries, lengths_of(asked["records"], np.uint64))}
+
+        questions = map_rows(drafts.select("block", "rare"), ask, f"{DEALT}, block long")
+        offers = map_batches(self.words.select("word", "number"), offer, DEALT)
+        return map_cogroups(questions, offers, ["shard"], answer, "block long, records binary")
 
     def _common_slots(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash and number of the most frequent word whose hash starts with each pattern of bits."""
@@ -130,21 +158,31 @@ def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield {"word": words.view(np.int64), "count": counts}
 
 
-def _number_common(common: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """Tokens with a gap for each word that is not common, and the hashes of those `rare` words."""
+def _draft(common: Broadcast, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """One row for a batch: its tokens with a gap for each word that is not common, and those `rare` words' hashes."""
+    slices = (_number_common(common, texts) for texts in text_slices(batch))
+    lengths, tokens, rare = map(np.concatenate, zip(*slices))
+    packed = {"lengths": pack(lengths), "tokens": pack(tokens), "rare": pack(rare)}
+    yield {"doc_ids": as_lists(batch["doc_id"], np.array([len(batch)])), **packed, "gaps": [len(rare)]}
+
+
+def _number_common(common: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     (hashes, lengths), (words, numbers) = _token_hashes(batch), common.value
     slots = _slots(hashes)
     tokens = numbers.take(slots) * (words.take(slots) == hashes)
-    is_rare = tokens == UNKNOWN
-    rare = as_lists(hashes[is_rare].view(np.int64), sum_runs(is_rare, lengths))
-    return {"doc_id": batch["doc_id"], "tokens": pack(tokens, lengths), "rare": rare}
-
-
-def _number_rare(dtype: np.dtype, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Fill the gaps whose words were `found`. The others stay unknown."""
-    tokens, lengths = unpack(batch["tokens"], dtype).copy(), lengths_of(batch["tokens"], dtype)
-    gaps = np.flatnonzero(tokens == UNKNOWN)
-    first_gaps = np.searchsorted(gaps, bounds_of(lengths)[:-1])
-    found, counts = pc.list_flatten(batch["found"]), pc.list_value_length(batch["found"]).fill_null(0).to_numpy()
-    tokens[gaps[np.repeat(first_gaps, counts) + found.field("gap").to_numpy()]] = found.field("number").to_numpy()
-    yield columns_of(batch) | {"tokens": pack(tokens, lengths)}
+    return lengths, tokens, hashes[tokens == UNKNOWN]
+
+
+def _numbers_of(words: np.ndarray, known: pa.Table) -> np.ndarray:
+    """The number that packed entries give each word, which is unknown if none has it."""
+    entries = unpack(known["records"], _ENTRY)
+    order = np.argsort(entries["word"].copy())
+    return np.append(entries["number"][order], UNKNOWN)[positions_in(entries["word"][order], words)]
+
+
+def _number_rare(dtype: np.dtype, draft: pa.Table, answers: pa.Table) -> Columns:
+    """A row for each text of a draft, with its gaps filled."""
+    tokens = unpack(draft["tokens"], dtype).copy()
+    tokens[tokens == UNKNOWN] = _numbers_of(unpack(draft["rare"], np.uint64), answers)
+    lengths = unpack(draft["lengths"], np.int64)
+    return {"doc_id": columns_of(draft)["doc_ids"].flatten(), "tokens": pack(tokens, lengths)}
