@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -48,3 +49,9 @@ def shuffle_keys(rows: DataFrame) -> list[list[str]]:
 
 def fetched_rows(rows: DataFrame) -> int:
     return measured(rows, "RowDataSourceScanExec", "numOutputRows")
+
+
+def stored_columns(rows: DataFrame, having: str) -> set[str]:
+    """All columns, read or not, of those files behind a query that have this one."""
+    schemas = (pq.read_schema(path).names for path in rows.inputFiles())
+    return {name for names in schemas if having in names for name in names}

@@ -38,11 +38,11 @@ def vat_book(headers: DataFrame, vat_rate: Decimal = codes.VAT_RATE) -> DataFram
 
 def tax_at_rates(settlement: Settlement, vat_rates: Iterable[Decimal]) -> DataFrame:
     """Each store's tax in headers, details, discounts and payments at each rate. Sources are joined once."""
-    settlement.share("documents").share("sale_lines", "paid")
+    settlement.share("documents").share("line_values", "paid")
 
     def taxes(rate: Decimal) -> DataFrame:
-        headers = sales.sales_header(settlement.closures, settlement.sale_lines, rate)
-        detail = sales.sales_detail(settlement.sale_lines, rate)
+        headers = sales.sales_header(settlement.closures, settlement.line_values, rate)
+        detail = sales.sales_detail(settlement.line_values, rate)
         takings = tenders.payment_totals(
             settlement.paid, settlement.tables.paymentmodes, rate, settlement.parameters.excluded_modes
         )
