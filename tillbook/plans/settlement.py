@@ -59,6 +59,10 @@ Step = Literal[
 # The steps whose stored rows are summed per closure and item.
 _ITEM_STEPS: set[Step] = {"all_lines", "sale_lines", "line_values"}
 
+# What `all_lines` holds for the sales alone, and for the guides alone.
+_SALES_COLUMNS = ("description", "unitamount", "measure", "umquantity", "amount", "discountamount", "is_sole")
+_GUIDE_COLUMNS = ("opendate", "ticketnumber", *guides.ITEM_SUMS)
+
 # A session that began more days before its closing day widens the scans of its own register only.
 _USUAL_SESSION_DAYS = 1
 
@@ -152,14 +156,14 @@ class Settlement:
         tables, figures = self.tables, guides.item_sums(self.parameters.vat_rate)
         documents = self.documents.where(is_fiscal() | is_guide()).drop("document")
         held = sales.document_lines(tables.ticketitems, tables.discounts, documents, self._line_tasks, figures)
-        # Only guides read these sums, and a null takes no room when the lines are stored.
-        held = held.withColumns({name: F.when(is_guide(), F.col(name)) for name in guides.ITEM_SUMS})
+        # A null takes no room when the lines are stored.
+        held = held.withColumns({name: F.when(is_guide(), F.col(name)) for name in _GUIDE_COLUMNS})
         return sales.measurable(held, tables.measure_units, exempt=is_guide()).drop("second")
 
     @cached_property
     def sale_lines(self) -> DataFrame:
         if "all_lines" in self._shared:
-            return self.all_lines.where(is_fiscal())
+            return self.all_lines.where(is_fiscal()).drop(*_GUIDE_COLUMNS)
         return _lines_of(self.documents, self.tables, self._line_tasks)
 
     @cached_property
@@ -184,7 +188,7 @@ class Settlement:
     @cached_property
     def guide_items(self) -> DataFrame:
         if "all_lines" in self._shared:
-            return self._with_records(self.all_lines)
+            return self._with_records(self.all_lines.drop(*_SALES_COLUMNS))
         return guides.guide_items(self.held_guides, self._likely_guide_scans(), self.parameters.vat_rate)
 
     @cached_property
