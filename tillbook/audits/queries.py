@@ -30,8 +30,8 @@ def ticket_payment_mismatches(spark: SparkSession, source_dir: str) -> DataFrame
 
 def header_detail_differences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closures whose item detail does not add up to their sales header."""
-    settlement = Settlement.of_folder(spark, source_dir).share("sale_lines")
-    return reconciliation.unbalanced_details(settlement.sale_lines, settlement.sales_detail())
+    settlement = Settlement.of_folder(spark, source_dir).share("line_values")
+    return reconciliation.unbalanced_details(settlement.line_values, settlement.sales_detail())
 
 
 def load_report_comparison(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -206,7 +206,8 @@ class Settlement:
         return sales.sales_header(self.closures, self.sale_lines, self.parameters.vat_rate)
 
     def sales_detail(self) -> DataFrame:
-        return sales.sales_detail(self.sale_lines, self.parameters.vat_rate)
+        lines = self.line_values if "line_values" in self._shared else self.sale_lines
+        return sales.sales_detail(lines, self.parameters.vat_rate)
 
     def item_prices(self) -> DataFrame:
         return sales.item_prices(self.sale_lines, self.tables.measure_units, self.parameters.vat_rate)
