@@ -1,13 +1,15 @@
-"""The rows of closures that pass a gate stay where they are."""
+"""Gates shuffle and store little more than the closures that they judge."""
 
 from pyspark.sql import functions as F
 
 from tests.measuring import shuffled_rows
-from tests.sample import values
+from tests.sample import EVENING, MORNING, scan, ten_tickets, values
 from tillbook.keys import CLOSURE
 from tillbook.operators import relational
 from tillbook.operators.gates import admit
 from tillbook.parameters import Module
+from tillbook.plans import settlement
+from tillbook.plans.queries import load_tenders
 from tillbook.sources.scratch import materialize
 
 
@@ -22,3 +24,18 @@ def test_hardly_any_admitted_row_is_shuffled(spark, set_option, monkeypatch):
     admitted = admit(rows, closures.withColumn("stopped_at", stop), [Module.SALES])
     assert shuffled_rows(admitted) < 100
     assert values(admitted) == values(rows.where(place != 0))
+
+
+def test_tenders_face_the_sales_gate_without_stored_lines(spark, tmp_path, monkeypatch):
+    stored = set()
+
+    def recording(rows, label):
+        stored.update(rows.columns)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(settlement, "materialize", recording)
+    # The other store's only sale is paid, but has no line because its measure is unknown.
+    source = ten_tickets().ticket(4, "11:00", scan("A", measure=77), payments=[(1, None, 1190)], localid=102)
+    tenders = load_tenders(spark, source.write(tmp_path))
+    assert dict(tenders.groupBy("id").count().collect()) == {MORNING: 5, EVENING: 2}
+    assert stored and "item" not in stored

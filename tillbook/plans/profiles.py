@@ -1,6 +1,6 @@
 """The seven fact tables of a settlement, as the load writes them or as the report shows them."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -52,16 +52,19 @@ class FactTables(Mapping[str, DataFrame]):
 
     The sources are joined here, once. A table's own plan is built when it is asked for, so writers in
     several threads do not wait for one another's plans, nor for gates that their table does not need.
+    With `only` some of the tables, all gates still apply, but lines that just a gate reads are not stored.
     """
 
-    def __init__(self, settlement: Settlement, profile: Profile):
+    def __init__(self, settlement: Settlement, profile: Profile, only: Collection[str] | None = None):
         self.settlement = settlement
         self.profile = profile
         self._modules = settlement.parameters.modules
-        self._names = tables_of(self._modules)
+        self._names = [name for name in tables_of(self._modules) if only is None or name in only]
         if len(set(self._modules) - {Module.DEPOSITS}) > 1:
             settlement.share("documents")
         steps = {step for module, step in _SHARED_STEPS.items() if module in self._modules}
+        if "sale_lines" in steps and set(self._names).isdisjoint(_TABLES[Module.SALES]):
+            steps = steps - {"sale_lines"} | {"selling_closures"}
         settlement.share(*(steps - _LINE_STEPS | {"all_lines"} if steps >= _LINE_STEPS else steps))
 
     def __iter__(self) -> Iterator[str]:

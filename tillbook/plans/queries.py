@@ -110,7 +110,8 @@ def report_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load's tender table: payments and all cash rounding, of closures that have sales and takings."""
     parameters = RunParameters.all_days(modules=[Module.SALES, Module.PAYMENTS, Module.ROUNDING])
-    return FactTables(Settlement.of(SourceTables.in_folder(spark, source_dir), parameters), Profile.LOAD)["tenders"]
+    settlement = Settlement.of(SourceTables.in_folder(spark, source_dir), parameters)
+    return FactTables(settlement, Profile.LOAD, only=["tenders"])["tenders"]
 
 
 def closure_deposits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ Step = Literal[
     "all_lines",
     "sale_lines",
     "line_values",
+    "selling_closures",
     "paid",
     "guide_scans",
     "guide_items",
@@ -172,6 +173,10 @@ class Settlement:
         labels = ["documenttype", "invoicetype", "item", "description"]
         return self.sale_lines.select(*CLOSURE, *labels, "umquantity", "amount", "discountamount")
 
+    @cached_property
+    def selling_closures(self) -> DataFrame:
+        return self.sale_lines.where(is_sale()).select(*CLOSURE).distinct()
+
     @cached_property
     def paid(self) -> DataFrame:
         payments = self.tables.payments
@@ -248,6 +253,8 @@ class Settlement:
 
     def _sold(self) -> DataFrame:
         """Rows of the closures that have a sold line: those lines if they are at hand, or else their documents."""
+        if "selling_closures" in self._shared:
+            return self.selling_closures
         if self._shared & {"sale_lines", "all_lines"}:
             return self.sale_lines.where(is_sale())
         return sales.sales_with_lines(self.documents, self.tables.ticketitems, self.tables.measure_units)
