@@ -165,7 +165,8 @@ class Settlement:
     def sale_lines(self) -> DataFrame:
         if "all_lines" in self._shared:
             return self.all_lines.where(is_fiscal()).drop(*_GUIDE_COLUMNS)
-        return _lines_of(self.documents, self.tables, self._line_tasks)
+        # Documents travel packed, so Spark cannot see that no output reads their number.
+        return _lines_of(self.documents.drop("document"), self.tables, self._line_tasks)
 
     @cached_property
     def line_values(self) -> DataFrame:
