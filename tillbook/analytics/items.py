@@ -7,6 +7,7 @@ from tillbook.functions.clock import day_of, month_of, week_of
 from tillbook.functions.money import ratio, total
 from tillbook.keys import DISCOUNTED_ITEM
 from tillbook.operators.graphs import connected_components
+from tillbook.operators.narrowing import repartition_narrowly
 from tillbook.operators.relational import allowing_skew_split
 from tillbook.operators.sales import with_second
 from tillbook.operators.scans import is_purchase
@@ -22,13 +23,18 @@ def best_sellers(detail: DataFrame, places: int = 10) -> DataFrame:
     ranking = Window.partitionBy("localid", "closing_month").orderBy(F.desc("gross"), "item")
     by_month = Window.partitionBy("item", "localid").orderBy("closing_month")
     sold_last_month = F.lag("closing_month").over(by_month) == F.add_months("closing_month", -1)
+    is_best = F.col("place") <= places
+    totals = detail.groupBy("localid", month_of("closed").alias("closing_month"), "item").agg(
+        total("grossamount").alias("gross"), total("umquantity").alias("quantity")
+    )
     return (
-        detail.groupBy("item", "localid", month_of("closed").alias("closing_month"))
-        .agg(total("grossamount").alias("gross"), total("umquantity").alias("quantity"))
+        repartition_narrowly(totals, ["localid", "closing_month"])
         .withColumn("place", F.row_number().over(ranking))
+        # The other items travel on only to tell the next month their place.
+        .withColumn("figures", F.when(is_best, F.struct("gross", "quantity")))
         .withColumn("previous_place", F.when(sold_last_month, F.lag("place").over(by_month)))
-        .where(F.col("place") <= places)
-        .select("localid", "closing_month", "place", "item", "gross", "quantity", "previous_place")
+        .where(is_best)
+        .select("localid", "closing_month", "place", "item", "figures.*", "previous_place")
     )
 
 
