@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import week_of
 from tillbook.keys import CLOSURE, REGISTER
 from tillbook.operators.closures import closing_records, loaded_ids, pending_closures, select_closures
+from tillbook.operators.registers import register_tasks
 from tillbook.operators.relational import join_nulls_equal
 from tillbook.operators.sales import sales_header
-from tillbook.operators.tickets import assign_closures, closure_days, sale_documents
+from tillbook.operators.tickets import assign_closures, closure_days, documents_held_if
 from tillbook.parameters import Module, RunParameters
 from tillbook.plans.settlement import Settlement, lines_of
 from tillbook.sources.schemas import FACT_TABLES, MOMENT, schema
@@ -69,6 +70,8 @@ class RestatableHeaders:
 
 def _headers_at_cutoff(settlement: Settlement) -> DataFrame:
     """The sales headers without the tickets that were received after their closure's `cutoff`."""
-    held = settlement.held_tickets.where(F.col("received") <= F.col("cutoff"))
-    lines = lines_of(sale_documents(held, per=CLOSURE), settlement.tables)
+    tickets, bounds = settlement.tables.tickets, settlement.parameters.ticket_bounds
+    in_time = F.col("received") <= F.col("cutoff")
+    documents = documents_held_if(tickets, settlement.days, bounds, in_time, register_tasks(tickets))
+    lines = lines_of(documents.drop("document"), settlement.tables)
     return sales_header(settlement.closures, lines, settlement.parameters.vat_rate)

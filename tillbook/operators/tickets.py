@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import codes
 from tillbook.functions.clock import day_of
-from tillbook.keys import REGISTER, REGISTER_DAY, TICKET
+from tillbook.keys import CLOSURE, REGISTER, REGISTER_DAY, TICKET
 from tillbook.operators.relational import allowing_skew_split, never_broadcast, prefilter
 from tillbook.parameters import Bounds
 
@@ -121,8 +121,21 @@ def held_documents(tickets: DataFrame, days: DataFrame, bounds: Bounds, tasks: i
     """`assign_closures` for the `sale_documents`. Given the `register_tasks`, one shuffle serves both."""
     if tasks is None:
         return assign_closures(sale_documents(tickets), days, bounds)
-    dated = tickets.withColumn("day", day_of("opendate")).repartition(tasks, *REGISTER_DAY)
-    return _held(sale_documents(dated, per=["day"]), days, bounds)
+    return _held(sale_documents(_by_day(tickets, tasks), per=["day"]), days, bounds)
+
+
+def documents_held_if(
+    tickets: DataFrame, days: DataFrame, bounds: Bounds, condition: Column, tasks: int | None = None
+) -> DataFrame:
+    """`held_documents` of only those ticket rows that meet a condition on them and their closure."""
+    if tasks is None:
+        return sale_documents(assign_closures(tickets, days, bounds).where(condition), per=CLOSURE)
+    held = _by_day(tickets, tasks).join(days, REGISTER_DAY).where(within_bounds(bounds) & condition)
+    return sale_documents(held, per=[*CLOSURE, "day"]).drop("day")
+
+
+def _by_day(tickets: DataFrame, tasks: int) -> DataFrame:
+    return tickets.withColumn("day", day_of("opendate")).repartition(tasks, *REGISTER_DAY)
 
 
 def _held(dated: DataFrame, days: DataFrame, bounds: Bounds) -> DataFrame:
