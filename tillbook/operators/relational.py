@@ -77,6 +77,11 @@ def texts_last(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name, kind in sorted(rows.dtypes, key=lambda column: column[1] == "string")))
 
 
+def columns_first(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows with any of these columns ahead. Values that repeat together shuffle smaller side by side."""
+    return rows.select(*(name for name in names if name in rows.columns), *rows.drop(*names).columns)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join (outer, semi or anti) in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook import codes
 from tillbook.functions.clock import day_of
 from tillbook.keys import CLOSURE, REGISTER, REGISTER_DAY, TICKET
-from tillbook.operators.relational import allowing_skew_split, never_broadcast, prefilter
+from tillbook.operators.narrowing import repartition_narrowly
+from tillbook.operators.relational import allowing_skew_split, columns_first, never_broadcast, prefilter
 from tillbook.parameters import Bounds
 
 # A session of up to this many days is listed day by day.
@@ -135,7 +136,8 @@ def documents_held_if(
 
 
 def _by_day(tickets: DataFrame, tasks: int) -> DataFrame:
-    return tickets.withColumn("day", day_of("opendate")).repartition(tasks, *REGISTER_DAY)
+    dated = columns_first(tickets.withColumn("day", day_of("opendate")), ["rounded", "opendate", "day", "ticketnumber"])
+    return repartition_narrowly(dated, REGISTER_DAY, tasks)
 
 
 def _held(dated: DataFrame, days: DataFrame, bounds: Bounds) -> DataFrame:
