@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.measuring import measured
-from tillbook.keys import REGISTER_DAY
+from tillbook.keys import REGISTER, REGISTER_DAY, TICKET_COLUMNS
+from tillbook.operators.narrowing import frequent_labels, repartition_narrowly
+from tillbook.operators.sales import document_lines
 from tillbook.operators.tickets import held_documents
 from tillbook.parameters import Bounds
 from tillbook.sources.scratch import materialize
@@ -38,3 +40,22 @@ def test_tickets_meet_their_closures_in_fewer_bytes_than_their_plain_rows(ticket
     held = held_documents(tickets, F.broadcast(materialize(ranges, "days")), Bounds.INCLUSIVE, 2)
     assert shuffled_bytes(held) < 0.95 * shuffled_bytes(dated.repartition(2, *REGISTER_DAY))
     assert held.agg(F.sum("copies"), F.sum("rounded")).first() == tickets.agg(F.count("*"), F.sum("rounded")).first()
+
+
+def test_a_product_travels_next_to_its_price(tickets, sample):
+    scanned = tickets.withColumn("place", F.explode(F.array(*map(F.lit, range(3))))).selectExpr(
+        "1L AS measure",
+        *TICKET_COLUMNS,
+        "string(pmod(xxhash64(opendate, place), 100)) AS item",
+        "concat('Item ', item) AS description",
+        "cast(1 + pmod(xxhash64(place, opendate), 3) AS decimal(19,4)) AS umsignedquantity",
+        "cast(pmod(xxhash64(item), 9000) AS decimal(19,4)) AS unitamount",
+        "cast(umsignedquantity * unitamount AS decimal(19,4)) AS signednationalamount",
+    )
+    scans = materialize(scanned, "scans")
+    document = materialize(tickets.limit(1).withColumn("copies", F.lit(1)), "documents")
+    lines = document_lines(scans, sample.discounts, document, 3)
+    as_stored = repartition_narrowly(scans, REGISTER, 3, frequent_labels(scans, ["item", "description", "measure"]))
+    assert shuffled_bytes(lines) < 0.95 * shuffled_bytes(as_stored)
+    expected = scans.join(document, TICKET_COLUMNS).agg(F.sum("signednationalamount"))
+    assert lines.agg(F.sum("amount")).first() == expected.first()

@@ -13,7 +13,7 @@ from tillbook.keys import CLOSURE, DISCOUNTED_ITEM, REGISTER, TICKET, TICKET_SEC
 from tillbook.operators.facts import as_fact
 from tillbook.operators.narrowing import frequent_labels, repartition_narrowly
 from tillbook.operators.registers import LEAST_TASKS, sum_beside_documents, under_documents
-from tillbook.operators.relational import broadcast_if_small, never_broadcast, union_all
+from tillbook.operators.relational import broadcast_if_small, columns_first, never_broadcast, union_all
 from tillbook.operators.tickets import has_key, is_cancellation, is_fiscal, is_sale, times_copies, with_scans
 
 # What tells the lines of one item on a ticket apart, and what is summed for each.
@@ -21,6 +21,8 @@ _LINE = ["opendate", "description", "unitamount", "measure"]
 _SUMS = {"umquantity": "umsignedquantity", "amount": "signednationalamount"}
 # What the scans of one product repeat.
 _LABEL = ["item", "description", "measure"]
+# What they often repeat too.
+_PRICED = ["unitamount", "signednationalamount", "amount"]
 
 
 def with_second(rows: DataFrame) -> DataFrame:
@@ -96,7 +98,8 @@ def document_lines(
     sums = [*_line_sums(), *figures]
     # Few scans do not repay the pass that counts their labels.
     labels = frequent_labels(scans, _LABEL) if tasks > LEAST_TASKS else None
-    netted = sum_beside_documents(_stacked(scans, discounts), documents.drop("rounded"), tasks, keys, sums, labels)
+    stacked = columns_first(_stacked(scans, discounts), [*TICKET, *_LABEL, *_PRICED])
+    netted = sum_beside_documents(stacked, documents.drop("rounded"), tasks, keys, sums, labels)
     # With the turn ahead of the item, one sort serves the discounts and the documents.
     discount = or_zero(F.sum("discountamount").over(Window.partitionBy(*TICKET_SECOND, "turn", "item")))
     lines = under_documents(netted.withColumn("discountamount", discount).where("is_scan OR turn = 0"), TICKET_SECOND)
